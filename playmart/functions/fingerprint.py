@@ -1,0 +1,22 @@
+"""A narrow stand-in for a whole row, so that finding repeats does not shuffle long texts."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+FINGERPRINT = ("fingerprint_high", "fingerprint_low")
+
+
+def fingerprint(columns: Iterable[str]) -> list[Column]:
+    """A 128-bit hash of ``columns`` as two bigint columns, named as in ``FINGERPRINT``.
+
+    Spark's hash functions pass over nulls, so each value is preceded by whether it is null. Rows
+    that ``distinct`` takes as equal, with nulls, NaN or signed zeros, hash alike.
+    """
+    values = ", ".join(f"isnull(`{name}`), `{name}`" for name in columns)
+    return [
+        F.expr(f"xxhash64({seed}, {values})").alias(name) for seed, name in enumerate(FINGERPRINT)
+    ]
