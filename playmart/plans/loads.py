@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.json_values import is_blank
 from playmart.operators.joins import spread_join
 from playmart.schema import QUARANTINE, STAGING_EVENTS, TRACED_EVENTS
 from playmart.scratch import materialize
 from playmart.session import cached
+from playmart.sources.delivery import type_log
 from playmart.sources.records import LOADED, all_or_nothing, bad_records, good_records
 from playmart.warehouse import Load, Table, Warehouse
 
@@ -32,18 +35,21 @@ def load_all_or_nothing(warehouse: Warehouse, table: Table, records: DataFrame)
     return warehouse.append(table, all_or_nothing(records, table))
 
 
-def load_file_by_file(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def load_file_by_file(warehouse: Warehouse, lines: DataFrame, mapping: Sequence[str]) -> DataFrame:
     """Stage the events of the files without a bad record, and list the others as refused.
 
     Returns:
-        Each file's outcome.
+        Each file's outcome. A file of blank lines only is loaded, with no records.
     """
     is_bad = F.col("outcome") != LOADED
     is_refused = F.col("bad_records") > 0
-    with cached(records.drop("text")) as checked:
+    blanks = lines.where(is_blank(F.col("text"))).select("file_path")
+    with cached(type_log(lines, mapping).drop("text")) as checked:
         files = materialize(
-            checked.groupBy("file_path").agg(
-                F.count("*").alias("records"),
+            checked.unionByName(blanks, allowMissingColumns=True)
+            .groupBy("file_path")
+            .agg(
+                F.count("outcome").alias("records"),
                 F.count_if(is_bad).alias("bad_records"),
                 F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
             ),

@@ -113,9 +113,8 @@ def load_song_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_files_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the clients' uploads file by file, and report which files were refused."""
-    data = Dataset(spark, folder)
-    records = type_log(data.retry_lines(), data.log_mapping())
-    return loads.load_file_by_file(Warehouse.new(spark, "uploads"), records)
+    data, warehouse = Dataset(spark, folder), Warehouse.new(spark, "uploads")
+    return loads.load_file_by_file(warehouse, data.retry_lines(), data.log_mapping())
 
 
 def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
