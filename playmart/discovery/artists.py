@@ -33,7 +33,7 @@ def flow_rank(plays: DataFrame, iterations: int = 20) -> DataFrame:
         .agg(F.count("*").alias("weight")),
         "artist-steps",
     )
-    nodes = steps.select(F.col("source").alias("node")).distinct()
+    nodes = steps.select(F.col("source").alias("node"))
     edges = steps.where(F.col("source") != F.col("target"))
     return graphs.page_rank(nodes, edges, iterations).toDF("artist_id", "score")
 
@@ -45,22 +45,15 @@ def scenes(plays: DataFrame) -> DataFrame:
     ``scene_id`` is its best connected artist, and ``ties`` tells how much listening an artist's
     place rests on. An artist who is never heard next to another is a scene of one.
     """
-    members = graphs.modular_communities(materialize(artist_ties(plays), "artist-ties"))
+    plays = materialize(plays.select(*SESSION_KEY, "ts", "artist_id"), "plays")
+    ties = materialize(artist_ties(plays), "artist-ties")
+    members = graphs.modular_communities(plays.select(F.col("artist_id").alias("node")), ties)
     named = members.groupBy("community").agg(
         F.max(F.struct("degree", "node"))["node"].alias("scene_id"),
         F.count("*").alias("scene_size"),
     )
-    placed = spread_join(members, named, ["community"]).withColumnRenamed("node", "artist_id")
-    return (
-        plays.select("artist_id")
-        .distinct()
-        .join(placed, "artist_id", "left")
-        .select(
-            "artist_id",
-            F.coalesce("scene_id", "artist_id").alias("scene_id"),
-            F.coalesce("scene_size", F.lit(1)).alias("scene_size"),
-            F.coalesce("degree", F.lit(0)).alias("ties"),
-        )
+    return spread_join(members, named, ["community"]).selectExpr(
+        "node AS artist_id", "scene_id", "scene_size", "coalesce(degree, 0) AS ties"
     )
 
 

@@ -7,11 +7,22 @@ expressions give null for everything that does not fit exactly, so that the call
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# The number grammar of RFC 8259.
+# The number grammar of RFC 8259, and the integers in it that cannot overflow a bigint.
 _JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_PLAIN_INTEGER = r"^-?(0|[1-9][0-9]{0,17})\z"
+
+_END_KEY = "playmart end mark"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def is_blank(text: Column) -> Column:
@@ -19,63 +30,77 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(r"[^ \t\r\n]")
 
 
-def parse_enclosed(text: Column) -> Column:
-    """Parse ``text`` as the first element of a list, for :func:`only_object` to take it out.
+def parse_members(text: Column, keys: Mapping[str, T.DataType] | None = None) -> Column:
+    """Parse ``text`` in one pass. Store the result in a column and hand it to :func:`members`.
 
-    The list ends with the text's own hash, which the text cannot imitate. So the hash comes second
-    only if the text was exactly one JSON value.
+    The text is put in a list between two marks that hold its own hash, which it cannot imitate. So
+    the marks come first and third only if the text is exactly one JSON value.
+
+    Args:
+        text: The JSON text.
+        keys: The top-level keys to read, as the fields ``_0``, ``_1`` and so on. A string field
+            holds other values in their JSON form; a variant field keeps all digits of a number.
+            Without ``keys``, all members are read into a map of variants.
     """
-    end_mark = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]")))
 
+    def enclosing(element: T.DataType) -> T.StructType:
+        return T.StructType().add("list", T.ArrayType(element)).add("corrupt", "string")
 
-def only_object(enclosed: Column, text: Column) -> Column:
-    """The object in the result of :func:`parse_enclosed`, or null if ``text`` was anything else."""
-    alone = F.try_variant_get(enclosed, "$[1]", "bigint") == F.xxhash64(text)
-    is_object = text.rlike(r"^[ \t\r\n]*\{")
-    return F.when(alone & is_object, F.try_variant_get(enclosed, "$[0]", "variant"))
+    def fields(names: Iterable[str]) -> T.StructType:
+        return T.StructType(list(map(T.StructField, names, keys.values()))).add(_END_KEY, "string")
 
+    mark = F.concat(F.lit(f'{{"{_END_KEY}":"'), F.xxhash64(text).cast("string"), F.lit('"}'))
+    enclosed = F.concat(F.lit('{"list":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    if keys is None:
+        return F.from_json(enclosed, enclosing(T.MapType(T.StringType(), T.VariantType())), _STRICT)
+    by_position = fields(f"_{position}" for position in range(len(keys)))
+    return F.from_json(enclosed, enclosing(fields(keys)), _STRICT).cast(enclosing(by_position))
 
-def json_type(value: Column) -> Column:
-    """'string', 'number', 'boolean', 'null', 'object' or 'array' for a variant value."""
-    names = {
-        "STRING": "string",
-        "BOOLEAN": "boolean",
-        "VOID": "null",
-        "OBJECT": "object",
-        "ARRAY": "array",
-    }
-    lookup = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
-    outer_type = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
-    return F.coalesce(F.try_element_at(lookup, outer_type), F.lit("number"))
 
+def members(parsed: str, text: str) -> Column:
+    """The members in the column ``parsed``, or null unless ``text`` is exactly one JSON object."""
+    marks_are_intact = " AND ".join(
+        f"string(get(`{parsed}`.list, {end})['{_END_KEY}']) = string(xxhash64(`{text}`))"
+        for end in (0, 2)
+    )
+    return F.expr(
+        f"if(`{parsed}`.corrupt IS NULL AND {marks_are_intact}, get(`{parsed}`.list, 1), NULL)"
+    )
 
-def as_text(value: str, text: Column, path: str) -> Column:
-    """The column ``value``, taken from a variant at ``path``, as it stands in the JSON ``text``.
 
-    A variant reorders keys and respells numbers, so the rare values that look like an object, a
-    list or a number are read from the text again.
-    """
-    maybe_respelled = F.expr(rf"`{value}` RLIKE r'^([\[{{]|-?[0-9][-+.0-9E]*\z)'")
-    return F.coalesce(F.when(maybe_respelled, F.get_json_object(text, path)), F.col(value))
+def json_type(variant_schema: Column) -> Column:
+    """'string', 'number', 'boolean', 'null', 'object' or 'array' for a ``schema_of_variant``."""
+    outer = F.lower(F.substring_index(F.coalesce(variant_schema, F.lit("VOID")), "<", 1))
+    return (
+        F.when(outer.isin("string", "boolean", "object", "array"), outer)
+        .when(outer == "void", "null")
+        .otherwise("number")
+    )
 
 
-def as_number(value: str, sql_type: str) -> Column:
-    """The text column ``value`` as ``sql_type``, or null if it is not a JSON number that fits."""
+def nearest_number(value: str, sql_type: str) -> Column:
+    """The text column ``value`` as ``sql_type``; null unless it is a JSON number within range.
+
+    Integer types round, so test the result with :func:`is_same_number`.
+    """
     text = f"`{value}`"
     is_number = f"{text} RLIKE r'{_JSON_NUMBER}'"
-    direct = f"try_cast({text} AS {sql_type})"
     if sql_type == "double":
-        return F.expr(f"CASE WHEN {is_number} AND abs({direct}) < double('inf') THEN {direct} END")
-
-    # Rounding changes the significant digits of every number that is not whole.
-    rounded = f"try_cast(try_cast({text} AS decimal(38, 0)) AS {sql_type})"
-    is_whole = f"{_significant_digits(text)} = {_significant_digits(f'string({rounded})')}"
-    return F.expr(
-        f"CASE WHEN string({direct}) = {text} THEN {direct} "
-        f"WHEN {is_number} AND {is_whole} THEN {rounded} END"
+        return F.expr(f"if({is_number} AND abs(double({text})) < double('inf'), double({text}), NULL)")
+    nearest = (
+        f"CASE WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN bigint({text}) "
+        f"WHEN {is_number} THEN try_cast(try_cast({text} AS decimal(38, 0)) AS bigint) END"
     )
+    return F.expr(f"try_cast({nearest} AS {sql_type})")
 
 
-def _significant_digits(number: str) -> str:
-    return f"trim(BOTH '0' FROM regexp_replace({number}, '[eE].*|[-.]', ''))"
+def is_same_number(value: str, integer: str) -> Column:
+    """Whether the text column ``value`` spells exactly the column ``integer`` it was rounded to.
+
+    Rounding changes the significant digits of every number that is not whole.
+    """
+    mantissa = f"replace(substring_index(replace(`{value}`, 'e', 'E'), 'E', 1), '.')"
+    return F.expr(
+        f"`{value}` = string(`{integer}`) "
+        f"OR trim(BOTH '-0' FROM {mantissa}) = trim(BOTH '-0' FROM string(`{integer}`))"
+    )

@@ -7,6 +7,8 @@ never fit worse than that plain rule.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,15 +71,12 @@ def segment_listeners(
 
 def nearest_segment(centres: dict[int, list[float]]) -> Column:
     """The number of the centre that is nearest to the column ``profile``."""
-
-    def distance(centre: list[float]) -> str:
-        return " + ".join(f"power(profile[{hour}] - {centre[hour]!r}D, 2)" for hour in _HOURS)
-
-    options = (
-        f"struct({distance(centre)} AS distance, {number} AS segment)"
-        for number, centre in centres.items()
+    listed = json.dumps([{"number": number, "mean": mean} for number, mean in centres.items()])
+    distance = "aggregate(zip_with(profile, c.mean, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d)"
+    return F.expr(
+        f"array_min(transform(from_json('{listed}', 'array<struct<number int, mean array<double>>>'),"
+        f" c -> struct({distance} AS distance, c.number AS segment))).segment"
     )
-    return F.expr(f"array_min(array({', '.join(options)})).segment")
 
 
 def _first_greatest(values: Column) -> Column:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from playmart.operators.joins import spread_join
 from playmart.scratch import materialize
 
-_RANK_ITERATIONS_PER_TABLE = 7
+_POOL = -1
+_RANK_ITERATIONS_PER_TABLE = 10
 _UPHILL_ONLY_PASSES = 2
 
 
@@ -60,6 +61,24 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
 
 
+def _numbered(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nodes with an ``id`` from 0 up and their outgoing ``degree``, and edges between those ids.
+
+    Iterations then shuffle numbers instead of names. Each edge carries its source's degree.
+    """
+    weights = edges.select(F.col("source").alias("node"), "weight")
+    degrees = (
+        weights.unionByName(nodes, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.sum("weight").alias("degree"))
+    )
+    nodes = materialize(degrees.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    sources = nodes.selectExpr("node AS source", "id AS source_id", "degree")
+    targets = nodes.selectExpr("node AS target", "id AS target_id")
+    edges = spread_join(spread_join(edges, sources, ["source"]), targets, ["target"])
+    return nodes, edges.selectExpr("source_id AS source", "target_id AS target", "weight", "degree")
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
@@ -71,45 +90,37 @@ def page_rank(
     passes on what all nodes together would. An iteration then needs no global total, and is a
     single join and sum, so that several can share one shuffle of the edges.
     """
-    node_type = nodes.schema["node"].dataType
+    nodes, edges = _numbered(nodes, edges)
     node_count = nodes.count()
-    if not node_count:
-        return nodes.select("node", F.lit(None).cast("double").alias("score"))
-
-    def key(column: str | None):
-        return F.struct((F.col(column) if column else F.lit(None)).cast(node_type).alias("node"))
-
-    def flows(rows: DataFrame, source: str | None, target: str | None, share) -> DataFrame:
-        return rows.select(key(source), key(target), share).toDF("source", "target", "share")
-
-    def flow(scores: DataFrame, along: DataFrame) -> DataFrame:
-        moved = spread_join(along, scores, ["source"]).groupBy("target")
-        return moved.agg(F.sum(F.col("score") * F.col("share"))).toDF("source", "score")
-
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    followed = damping * F.col("weight") / F.col("total")
-    pooled = F.when(F.isnull("total"), 1.0).otherwise(1 - damping) / node_count
-    from_nodes = flows(
-        spread_join(edges, totals, ["source"]), "source", "target", followed
-    ).unionByName(flows(nodes.toDF("source").join(totals, "source", "left"), "source", None, pooled))
-    from_both = F.explode(F.array("source", key(None))).alias("source")
+    even_share = 1 / max(node_count, 1)
+
+    followed = edges.select("source", "target", damping * F.col("weight") / F.col("degree"))
+    spread = F.when(F.isnull("degree"), 1.0).otherwise(1 - damping) * even_share
+    from_nodes = followed.union(nodes.select("id", F.lit(_POOL), spread))
     transitions = materialize(
-        from_nodes.select(from_both, "target", "share")
+        from_nodes.toDF("source", "target", "share")
+        .withColumn("source", F.explode(F.array("source", F.lit(_POOL))))
         .groupBy("source", "target")
         .agg(F.sum("share").alias("share")),
         "transitions",
     )
 
-    start = F.lit(1 / node_count).alias("score")
-    scores = nodes.sparkSession.range(1, numPartitions=1).select(key(None).alias("source"), start)
+    pool = nodes.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
+    scores = pool.select("id", F.lit(even_share)).toDF("source", "score")
     for done in range(1, iterations + 1):
-        scores = flow(scores, transitions)
-        if done % _RANK_ITERATIONS_PER_TABLE == 0:
+        scores = (
+            spread_join(transitions, scores, ["source"])
+            .groupBy("target")
+            .agg(F.sum(F.col("score") * F.col("share")))
+            .toDF("source", "score")
+        )
+        if done % _RANK_ITERATIONS_PER_TABLE == 0 or done == iterations:
             scores = materialize(scores, "scores")
 
-    whole = F.lit(1.0)
-    own_and_pool = flows(nodes, "node", "node", whole).unionByName(flows(nodes, None, "node", whole))
-    return flow(scores, own_and_pool).select("source.node", "score")
+    pooled = scores.where(F.col("source") == _POOL).first()
+    score = F.coalesce("score", F.lit(0.0)) + (pooled.score if pooled else 0.0)
+    own = nodes.join(scores, F.col("id") == F.col("source"), "left")
+    return own.select("node", score.alias("score"))
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -120,48 +131,47 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct(*ends), swapped)), *others)
 
 
-def modular_communities(edges: DataFrame, passes: int = 7) -> DataFrame:
-    """Each ``node``'s ``community`` and weighted ``degree``, for stored edges in both directions.
+def modular_communities(nodes: DataFrame, edges: DataFrame, passes: int = 7) -> DataFrame:
+    """Each ``node``'s ``community`` and ``degree``, for weighted ``edges`` in both directions.
 
     In every pass a node joins the neighbouring community that raises modularity most, so hubs do
     not swallow the graph and the number of communities follows from the data. All nodes move at
     once. To keep neighbours from trading places, moves go to larger communities only, except for
     a changing half of the nodes in the later passes.
     """
-    degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    members = materialize(degrees.withColumn("community", F.col("node")), "members")
-    total = members.agg(F.sum("degree")).first()[0]
+    nodes, edges = _numbered(nodes, edges)
+    edges = materialize(edges, "edges")
+    total = nodes.agg(F.sum("degree")).first()[0]
+    # Ids depend on partitioning, so names decide all ties and draws.
+    seed = F.xxhash64("node")
+    members = nodes.select("id", "degree", seed.alias("seed"), seed.alias("community"))
     for number in range(passes if total else 0):
         members = materialize(_move_nodes(edges, members, total, number), "members")
-    return members
+    return members.join(nodes.drop("degree"), "id").select("node", "community", "degree")
 
 
 def _move_nodes(edges: DataFrame, members: DataFrame, total: int, number: int) -> DataFrame:
-    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = spread_join(members, volumes, ["community"])
-
-    offers = placed.select(F.col("node").alias("source"), "community", "volume")
-    pulls = spread_join(edges, offers, ["source"]).select(
-        F.col("target").alias("node"), "community", "volume", "weight"
-    )
-    stay = placed.select("node", "community", "volume", F.lit(0).alias("weight"))
+    neighbours = members.select(F.col("id").alias("target"), "community")
+    pulls = spread_join(edges, neighbours, ["target"]).withColumnRenamed("source", "id")
+    # Only the row for a node's own community carries its seed.
     options = (
-        pulls.unionByName(stay)
-        .groupBy("node", "community", "volume")
-        .agg(F.sum("weight").alias("weight"))
+        pulls.unionByName(members.withColumn("weight", F.lit(0)), allowMissingColumns=True)
+        .groupBy("id", "degree", "community")
+        .agg(F.sum("weight").alias("weight"), F.max("seed").alias("seed"))
     )
+    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
 
-    homes = placed.selectExpr("node", "degree", "community AS home", "volume AS home_volume")
-    is_home = F.col("community") == F.col("home")
-    others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others / total)
-    is_uphill = F.struct("volume", "community") >= F.struct(
-        F.col("home_volume").alias("volume"), F.col("home").alias("community")
-    )
-    is_free = F.lit(number >= _UPHILL_ONLY_PASSES) & (F.xxhash64(F.lit(number), "node") > 0)
+    gain = f"weight - degree * ((volume - if(seed IS NULL, 0, degree)) / {total})"
+    is_free = f"xxhash64('pass {number}', seed) > 0" if number >= _UPHILL_ONLY_PASSES else "false"
     return (
-        spread_join(options, homes, ["node"])
-        .where(is_uphill | is_free)
-        .groupBy("node", "degree")
-        .agg(F.max(F.struct(gain, is_home, "community"))["community"].alias("community"))
+        spread_join(options, volumes, ["community"])
+        .withColumn("option", F.struct("volume", "community"))
+        .groupBy("id", "degree")
+        .agg(
+            F.expr(f"max(struct({gain}, seed IS NOT NULL, option)).option AS best"),
+            F.expr("max(if(seed IS NULL, NULL, option)) AS home"),
+            F.max("seed").alias("seed"),
+        )
+        .withColumn("community", F.expr(f"if(best > home OR {is_free}, best, home).community"))
+        .select(*members.columns)
     )

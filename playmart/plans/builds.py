@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from playmart.operators.constraints import any_null
 from playmart.operators.joins import union_all
 from playmart.operators.ranking import with_identity
-from playmart.plans.star import StagedStar, Star, complete
+from playmart.plans.star import CATALOG_IDS, StagedStar, Star, complete, songplay_candidates
 from playmart.schema import REJECTS, SONGPLAYS, STAR_TABLES, TIME
+from playmart.scratch import materialize
 from playmart.session import cached, concurrently
-from playmart.warehouse import Mode, Table, Warehouse
+from playmart.warehouse import Load, Mode, Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -44,6 +45,8 @@ def store_star(
             candidates = star.candidates(table)
             if table is TIME:
                 set_aside.append(rejects(TIME, star.events, ["ts"]))
+            elif table is SONGPLAYS:
+                set_aside.append(rejects(SONGPLAYS, _incomplete_matches(star)))
             else:
                 candidates = caches.enter_context(cached(candidates))
                 set_aside.append(rejects(table, candidates))
@@ -53,6 +56,15 @@ def store_star(
         warehouse.commit(*warehouse.stage_all(*writes))
 
 
+def _incomplete_matches(star: StagedStar) -> DataFrame:
+    """Only the few incomplete rows of each side are matched again, not both tables in full."""
+    lacks_own = any_null(["ts", "user_id"])
+    without_ids = materialize(star.catalog.where(any_null(CATALOG_IDS)), "songs-without-ids")
+    return songplay_candidates(star.events.where(lacks_own), star.catalog).unionByName(
+        songplay_candidates(star.events.where(~lacks_own), without_ids)
+    )
+
+
 def insert_guarded(warehouse: Warehouse, star: StagedStar) -> DataFrame:
     """Append to each star table unless one of its rows is incomplete; report what happened."""
     warehouse.create(*STAR_TABLES)
@@ -71,7 +83,7 @@ def insert_guarded(warehouse: Warehouse, star: StagedStar) -> DataFrame:
     )
 
 
-def _insert_guarded(warehouse: Warehouse, star: StagedStar, table: Table):
+def _insert_guarded(warehouse: Warehouse, star: StagedStar, table: Table) -> tuple[Load | None, int, int]:
     candidates = star.candidates(table)
     is_bad = any_null(table.required_supplied)
     candidate_rows, bad_rows = candidates.agg(F.count("*"), F.count_if(is_bad)).first()

@@ -8,7 +8,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.calendar import utc_date
 from playmart.operators.constraints import where_not_null
+from playmart.operators.joins import spread_join
 from playmart.operators.timeline import with_next, with_position, with_previous
 from playmart.plans.star import artist_credits, complete
 from playmart.schema import ARTISTS, SONGS, USERS
@@ -152,10 +154,20 @@ def with_action(
 
 
 def level_history(events: DataFrame) -> DataFrame:
-    """One row per period in which a user kept one level. At equal times the greatest level wins."""
-    user, order = ["user_id"], ["ts"]
+    """One row per period in which a user kept one level. At equal times the greatest level wins.
+
+    On most days a user shows one level, and the day's first event speaks for all of it. Only the
+    other days' events are shuffled and put in order.
+    """
+    user, order, user_day = ["user_id"], ["ts"], ["user_id", "day"]
+    seen = where_not_null(events, "user_id", "ts", "level").withColumn("day", utc_date("ts"))
+    firsts = seen.groupBy(*user_day, "level").agg(F.min("ts").alias("ts"))
+    firsts = materialize(firsts, "daily-levels")
+    mixed_days = firsts.groupBy(*user_day).count().where(F.col("count") > 1)
     moments = (
-        where_not_null(events, "user_id", "ts", "level")
+        spread_join(seen, materialize(mixed_days, "mixed-days"), user_day, "left_semi")
+        .select(*firsts.columns)
+        .unionByName(firsts)
         .groupBy("user_id", "ts")
         .agg(F.max("level").alias("level"))
     )

@@ -11,22 +11,20 @@ from playmart.functions.calendar import utc_date
 from playmart.functions.fingerprint import FINGERPRINT, fingerprint
 from playmart.functions.json_values import json_type
 from playmart.schema import STAGING_EVENTS, TRACED_EVENTS
-from playmart.sources.records import good_records, parse_objects
+from playmart.sources.records import good_records, record_members
 
 _DATE_FOLDERS = r"(?:^|/)((?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*\z"
 
 
 def key_drift(lines: DataFrame, mapping: Sequence[str]) -> DataFrame:
     """Each top-level key and value type: its records, its first file and whether it is mapped."""
-    members = F.explode(F.col("object").cast("map<string, variant>")).alias("json_key", "value")
     own_path = F.concat(F.lit("$['"), "json_key", F.lit("']"))
     paths = F.lit(list(mapping)).cast("array<string>")
     return (
-        parse_objects(lines)
-        .select("file_path", members)
-        .groupBy("json_key", json_type(F.col("value")).alias("json_type"), "file_path")
+        record_members(lines)
+        .groupBy("key", F.schema_of_variant("value").alias("schema"), "file_path")
         .count()
-        .groupBy("json_key", "json_type")
+        .groupBy(F.col("key").alias("json_key"), json_type(F.col("schema")).alias("json_type"))
         .agg(F.sum("count").alias("records"), F.min("file_path").alias("first_file"))
         .withColumn("mapped", F.exists(paths, lambda path: path.startswith(own_path)))
     )

@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.schema import STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.delivery import Delivery
 
-_LINES = "file_path string, line_no bigint, line_text string"
-_FILES = "file_path string, file_text string"
-_MAPPING = "column_no bigint, json_path string"
+LINES_SCHEMA = "file_path string, line_no bigint, line_text string"
+_FILES_SCHEMA = "file_path string, file_text string"
+_MAPPING_SCHEMA = "column_no bigint, json_path string"
+
+
+def as_raw_records(lines: DataFrame) -> DataFrame:
+    """Rows of a table of log lines as raw records."""
+    return lines.withColumnRenamed("line_text", "text")
 
 
 @dataclass(frozen=True)
@@ -31,24 +36,28 @@ class Dataset:
 
     def log_lines(self) -> DataFrame:
         """The servers' log lines, as raw records."""
-        return self._read("log_lines", _LINES).withColumnRenamed("line_text", "text")
+        return as_raw_records(self._read("log_lines", LINES_SCHEMA))
 
     def retry_lines(self) -> DataFrame:
         """The log lines that clients uploaded after a lost connection, as raw records."""
-        return self._read("retry_lines", _LINES).withColumnRenamed("line_text", "text")
+        return as_raw_records(self._read("retry_lines", LINES_SCHEMA))
 
     def song_files(self) -> DataFrame:
         """The delivered song files, as raw records."""
-        files = self._read("song_files", _FILES)
+        files = self._read("song_files", _FILES_SCHEMA)
         return files.selectExpr("file_path", "bigint(NULL) AS line_no", "file_text AS text")
 
     def log_mapping(self) -> list[str]:
         """The log's JSON paths, one per column, in column order."""
-        return [path for _, path in sorted(self._read("log_paths", _MAPPING).collect())]
+        return [path for _, path in sorted(self._read("log_paths", _MAPPING_SCHEMA).collect())]
 
     def delivery(self) -> Delivery:
         """The log lines, their mapping and the song files."""
         return Delivery(self.log_lines(), self.log_mapping(), self.song_files())
 
+    def path(self, name: str) -> str:
+        """Where the table ``name`` lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self.path(name))

@@ -6,10 +6,11 @@ A raw record is a row of ``file_path``, ``line_no`` and ``text``.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playmart.functions import json_values
 from playmart.operators.constraints import LoadRefused, refuse
@@ -19,6 +20,7 @@ from playmart.warehouse import Table
 LOADED, MALFORMED, BAD_VALUE = "loaded", "malformed", "bad_value"
 
 _RAW_COLUMNS = ("file_path", "line_no", "text")
+_TOP_LEVEL_PATH = re.compile(r"\$\['([^']*)'\]")
 _JSON_PATH = re.compile(r"""\$(\['[^']*'\]|\["[^"]*"\]|\[[0-9]{1,9}\]|\.[^.\[]+)*""")
 
 
@@ -38,19 +40,15 @@ def check_mapping(table: Table, paths: Sequence[str]) -> None:
             raise LoadRefused(f"the mapping holds {path!r}, which is not a JSON path")
 
 
-def _computed_once(*columns: Column) -> Column:
-    # Spark copies a projection into every filter above it, which would parse each record several
-    # times. It leaves the output of a generator alone.
-    return F.inline(F.array(F.struct(*columns)))
+def _records(raw: DataFrame) -> DataFrame:
+    return raw.where(~json_values.is_blank(F.col("text")))
 
 
-def parse_objects(raw: DataFrame) -> DataFrame:
-    """Drop blank texts and add the variant ``object``: null unless the text is one JSON object."""
-    text = F.col("text")
-    return (
-        raw.where(~json_values.is_blank(text))
-        .select(*_RAW_COLUMNS, _computed_once(json_values.parse_enclosed(text).alias("enclosed")))
-        .select(*_RAW_COLUMNS, json_values.only_object(F.col("enclosed"), text).alias("object"))
+def record_members(raw: DataFrame) -> DataFrame:
+    """``file_path``, ``key`` and variant ``value`` for each top-level member of each JSON object."""
+    parsed = _records(raw).withColumn("_parsed", json_values.parse_members(F.col("text")))
+    return parsed.select("file_path", F.explode_outer(json_values.members("_parsed", "text"))).where(
+        F.isnotnull("key")
     )
 
 
@@ -66,27 +64,51 @@ def type_records(raw: DataFrame, table: Table, paths: Sequence[str]) -> DataFram
         LoadRefused: The mapping does not fit the table. No record has been read by then.
     """
     check_mapping(table, paths)
-    found, typed, misfits = [], [], []
-    for (name, sql_type), path in zip(table.columns.items(), paths):
-        value = f"_found_{name}"
-        found.append(F.try_variant_get("object", path, "string").alias(value))
-        if sql_type == "string":
-            typed.append(json_values.as_text(value, F.col("text"), path).alias(name))
-        else:
-            typed.append(json_values.as_number(value, sql_type).alias(name))
-            misfits.append(F.expr(f"if(`{name}` IS NULL AND `{value}` != '', '{name}', NULL)"))
-
-    values = parse_objects(raw).select(
-        *_RAW_COLUMNS, _computed_once(F.isnull("object").alias("_malformed"), *found)
-    )
-    bad_column = F.coalesce(*misfits, F.lit(None).cast("string"))
-    outcome = (
-        F.when(F.col("_malformed"), MALFORMED)
-        .when(bad_column.isNotNull(), BAD_VALUE)
-        .otherwise(LOADED)
+    numbers = {name: sql_type for name, sql_type in table.columns.items() if sql_type != "string"}
+    converted = (json_values.nearest_number(n, numbers[n]).alias(f"_{n}") for n in numbers)
+
+    def name_if_bad(name: str) -> Column:
+        is_double = numbers[name] == "double"
+        fits = F.isnotnull(f"_{name}") if is_double else json_values.is_same_number(name, f"_{name}")
+        return F.when(fits, None).otherwise(F.expr(f"if(`{name}` != '', '{name}', NULL)"))
+
+    bad_column = F.coalesce(*map(name_if_bad, numbers), F.lit(None).cast("string"))
+    outcome = f"if(_malformed, '{MALFORMED}', if(bad_column IS NULL, '{LOADED}', '{BAD_VALUE}'))"
+    typed = (F.expr(f"`_{name}` AS `{name}`") if name in numbers else name for name in table.columns)
+    return (
+        _find_values(_records(raw), dict(zip(table.columns, paths)), numbers)
+        .select("*", *converted)
+        .select(*_RAW_COLUMNS, _computed_once("_malformed", bad_column.alias("bad_column"), *typed))
+        .select(*_RAW_COLUMNS, F.expr(outcome).alias("outcome"), "bad_column", *table.columns)
     )
-    return values.select("*", _computed_once(*typed)).select(
-        *_RAW_COLUMNS, outcome.alias("outcome"), bad_column.alias("bad_column"), *table.columns
+
+
+def _computed_once(*columns: Column | str) -> Column:
+    # Spark copies a projection into each filter above it, which would parse every record many
+    # times over. It leaves the output of a generator alone.
+    return F.inline(F.array(F.struct(*columns)))
+
+
+def _find_values(records: DataFrame, paths: Mapping[str, str], numbers: Iterable[str]) -> DataFrame:
+    """Add each column's value as text, and ``_malformed``.
+
+    One streaming parse serves all top-level keys. Only a mapping with nested paths pays for a
+    second parse, of the whole record into a variant.
+    """
+    keys = {name: key[1] for name, path in paths.items() if (key := _TOP_LEVEL_PATH.fullmatch(path))}
+    types = dict.fromkeys(keys.values(), T.StringType())
+    types |= {keys[name]: T.VariantType() for name in numbers if name in keys}
+
+    def value(name: str) -> Column:
+        if name in keys:
+            return F.expr(f"string(_members._{list(types).index(keys[name])}) AS `{name}`")
+        return F.try_variant_get("_variant", paths[name], "string").alias(name)
+
+    return (
+        records.withColumn("_parsed", json_values.parse_members(F.col("text"), types))
+        .withColumn("_members", json_values.members("_parsed", "text"))
+        .withColumn("_variant", F.when(F.isnotnull("_members"), F.try_parse_json("text")))
+        .select(*_RAW_COLUMNS, F.isnull("_members").alias("_malformed"), *map(value, paths))
     )
 
 

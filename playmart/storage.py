@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in the file, or in all files under the folder, at ``path``."""
+    files, target = _resolve(spark, path)
+    return files.getContentSummary(target).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob ``pattern``."""
     files, target = _resolve(spark, pattern)

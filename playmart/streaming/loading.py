@@ -14,6 +14,7 @@ from playmart.plans.loads import stage_with_quarantine
 from playmart.plans.star import complete, songplay_candidates
 from playmart.schema import QUARANTINE, REJECTS, SONGPLAYS, STAGING_EVENTS, TIME, TRACED_EVENTS
 from playmart.session import cached
+from playmart.sources.dataset import as_raw_records
 from playmart.sources.delivery import type_log
 from playmart.warehouse import Load, Table, Warehouse
 
@@ -26,7 +27,7 @@ DISTINCT_EVENTS = Table(
 
 def load_lines(warehouse: Warehouse, lines: DataFrame, mapping: Sequence[str]) -> list[Load]:
     """Stage a batch of raw log lines. Bad ones go to the quarantine and never stop the stream."""
-    return stage_with_quarantine(warehouse, type_log(lines, mapping))
+    return stage_with_quarantine(warehouse, type_log(as_raw_records(lines), mapping))
 
 
 def file_totals(warehouse: Warehouse) -> DataFrame:

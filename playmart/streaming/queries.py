@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schema import SONGPLAYS, STAGING_EVENTS
-from playmart.sources.dataset import Dataset
+from playmart.sources.dataset import LINES_SCHEMA, Dataset
 from playmart.sources.records import check_mapping
 from playmart.streaming import journeys, loading, totals
 from playmart.streaming.runner import BatchJob, replay
@@ -16,7 +16,7 @@ from playmart.warehouse import Table, Warehouse
 
 def _after_replay(spark: SparkSession, folder: str, job: BatchJob, table: Table) -> DataFrame:
     warehouse = Warehouse.new(spark, table.name)
-    replay([Dataset(spark, folder).events()], warehouse, job)
+    replay([Dataset(spark, folder).path(STAGING_EVENTS.name)], STAGING_EVENTS.ddl, warehouse, job)
     return warehouse.read(table).drop(*table.partitioned_by)
 
 
@@ -26,7 +26,7 @@ def stream_load_log(spark: SparkSession, folder: str) -> DataFrame:
     mapping = data.log_mapping()
     check_mapping(STAGING_EVENTS, mapping)
     job = partial(loading.load_lines, mapping=mapping)
-    replay([data.log_lines(), data.retry_lines()], warehouse, job)
+    replay([data.path("log_lines"), data.path("retry_lines")], LINES_SCHEMA, warehouse, job)
     return loading.file_totals(warehouse)
 
 

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
+from playmart import storage
 from playmart.operators.joins import union_all
 from playmart.scratch import working_path
 from playmart.session import concurrently
@@ -22,10 +22,7 @@ DEFAULT_BATCH_BYTES = 64 * 2**30
 
 
 def read_inbox(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType | str,
-    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    spark: SparkSession, folder: str, schema: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that arrive under ``folder``, in micro-batches of bounded size."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
@@ -61,22 +58,31 @@ def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob)
 
 
 def replay(
-    tables: Sequence[DataFrame], warehouse: Warehouse, job: BatchJob, deliveries: int = 2
+    tables: Sequence[str], schema: str, warehouse: Warehouse, job: BatchJob, deliveries: int = 2
 ) -> None:
-    """Stream stored ``tables`` of one schema through ``job``, to fill its tables from history.
+    """Stream the Parquet ``tables`` at these paths through ``job``, in several micro-batches.
 
-    The rows reach an inbox unchanged, in several deliveries. The stream stops after each, and
-    resumes from its saved progress for the next. Rows are dealt to the deliveries in turn by their
-    place in their Parquet file, so that every job meets late rows and far-apart copies.
+    Tables of several files are streamed where they lie. A file cannot be split between batches,
+    so a table of one file is handed to an inbox, unchanged and in order, in ``deliveries`` parts.
+    The stream stops after each part, and resumes from its saved progress for the next.
     """
     spark = warehouse.spark
-    inboxes = [working_path(spark, "inbox") for _ in tables]
-    turn = F.col("_metadata.row_index") % deliveries
-    for delivery in range(deliveries):
-        arrivals = (
-            partial(table.where(turn == delivery).write.parquet, f"{inbox}/{delivery}")
-            for table, inbox in zip(tables, inboxes)
-        )
-        concurrently(spark, *arrivals)
-        streams = (read_inbox(spark, inbox, tables[0].schema) for inbox in inboxes)
-        catch_up(union_all(streams), warehouse, "replay", job)
+    streams, arrivals = [], []
+    for path in tables:
+        rows = spark.read.schema(schema).parquet(path)
+        if len(rows.inputFiles()) > 1:
+            batch_bytes = min(storage.size(spark, path) // deliveries, DEFAULT_BATCH_BYTES)
+            streams.append(partial(read_inbox, spark, path, schema, batch_bytes))
+        else:
+            inbox = working_path(spark, "inbox")
+            streams.append(partial(read_inbox, spark, inbox, schema))
+            arrivals.append(partial(_deliver, rows, rows.count() // deliveries + 1, inbox))
+
+    for part in range(deliveries if arrivals else 1):
+        concurrently(spark, *(partial(arrive, part) for arrive in arrivals))
+        catch_up(union_all(stream() for stream in streams), warehouse, "replay", job)
+
+
+def _deliver(rows: DataFrame, part_rows: int, inbox: str, part: int) -> None:
+    in_part = F.col("_metadata.row_index").between(part * part_rows, (part + 1) * part_rows - 1)
+    rows.where(in_part).write.parquet(f"{inbox}/{part}")

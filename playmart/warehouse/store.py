@@ -12,6 +12,7 @@ import hashlib
 import threading
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,6 +119,16 @@ class Warehouse:
         rows = self.spark.table(self._loads(load.table)).where(F.col("load_id") == load.load_id)
         return rows.select(*self._declared[load.table].columns)
 
+    def sql(self, query: str) -> DataFrame:
+        """A SQL query in which the tables created so far go by their bare names."""
+        catalog = self.spark.catalog
+        usual = catalog.currentDatabase()
+        catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(query)
+        finally:
+            catalog.setCurrentDatabase(usual)
+
     def row_counts(self, tables: Iterable[Table]) -> DataFrame:
         """``table_name`` and ``row_count`` for each of ``tables``."""
         return union_all(
@@ -201,9 +212,10 @@ class Warehouse:
         self.commit(load)
         return load
 
-    def compact(self, table: Table) -> Load:
-        """Rewrite the table's many small loads as one. Rows and keys stay the same."""
-        return self.replace(table, self.read(table))
+    def compact(self, table: Table) -> None:
+        """Rewrite the table as one load if it has several. Rows and keys stay the same."""
+        if len(self._ledger.contents[table.name].loads) > 1:
+            self.replace(table, self.read(table))
 
     def discard(self, *loads: Load) -> None:
         """Remove the files of loads that this run wrote and that no table shows."""
@@ -233,12 +245,14 @@ class Warehouse:
         return f"`{self.database}`.`{name}_loads`"
 
     def _open_database(self) -> None:
+        # DROP DATABASE deletes a database's folder, so it gets one that holds no data.
+        home = f"{self.location}/catalog"
         if not self.spark.catalog.databaseExists(self.database):
-            self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION {_literal(self.location)}")
+            self.spark.sql(f"CREATE DATABASE `{self.database}` LOCATION {_literal(home)}")
             return
-        described = dict(self.spark.sql(f"DESCRIBE DATABASE `{self.database}`").collect())
-        if described["Location"] != self.location:
-            raise ValueError(f"database {self.database} is in use for {described['Location']}")
+        found = dict(self.spark.sql(f"DESCRIBE DATABASE `{self.database}`").collect())["Location"]
+        if home not in (found, unquote(found)):
+            raise ValueError(f"database {self.database} is in use for {found}")
 
     def _create_statement(self, table: Table) -> str:
         clauses = [

@@ -81,9 +81,7 @@ class Table:
         if self.keeps_arrival_order:
             return rows
         if self.distributed_by:
-            bucket = F.pmod(F.hash(self.distributed_by), F.lit(buckets))
-            routed = rows.withColumn("_bucket", bucket)
-            return routed.hint("rebalance", *self.partitioned_by, "_bucket").drop("_bucket")
+            return rows.hint("rebalance", buckets, self.distributed_by)
         if self.sorted_by:
             # The hash breaks ties, so that a very common value spans several files.
             return rows.orderBy(*self.partitioned_by, self.sorted_by, F.xxhash64(*rows.columns))
