@@ -115,7 +115,7 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite the seven tables' many small loads as one each."""
+    """Merge the small loads of each of the seven tables."""
     warehouse = _warehouse(options)
     for table in ALL_TABLES:
         warehouse.compact(table)

@@ -64,7 +64,7 @@ def identity_groups(catalog: DataFrame) -> DataFrame:
         where_not_null(catalog, "artist_id").select("artist_id", name).distinct(), "artist-names"
     )
     # Linking each id to its name's least id connects the same ids as linking all of them would.
-    anchors = names.where(F.col("name") != "").groupBy("name").agg(F.min("artist_id").alias("anchor"))
+    anchors = names.where("name != ''").groupBy("name").agg(F.min("artist_id").alias("anchor"))
     links = spread_join(names, anchors, ["name"]).select("artist_id", "anchor")
     followers = graphs.connected_components(links).toDF("artist_id", "group_id")
 

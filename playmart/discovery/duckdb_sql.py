@@ -8,7 +8,8 @@ NEXT_SONGS = """
 WITH steps AS (
     SELECT song, artist, lead(song) OVER w AS next_song, lead(artist) OVER w AS next_artist
     FROM (
-        SELECT DISTINCT user_id, session_id, ts, song, artist FROM staging_events WHERE page = 'Play'
+        SELECT DISTINCT user_id, session_id, ts, song, artist
+        FROM staging_events WHERE page = 'Play'
     )
     WHERE COLUMNS(*) IS NOT NULL
     WINDOW w AS (PARTITION BY user_id, session_id ORDER BY ts, song, artist)

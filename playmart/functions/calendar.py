@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Iterable
 from datetime import date
-from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,17 +12,21 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
-_EPOCH = date(1970, 1, 1)
-_MAX_PUSHED_RANGES = 32
+EPOCH = date(1970, 1, 1)
 
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def epoch_day(day: date) -> int:
+    """A date as the number of days since 1970."""
+    return (day - EPOCH).days
+
+
 def midnight_ms(day: date) -> int:
     """The epoch milliseconds at which a UTC date begins."""
-    return (day - _EPOCH).days * DAY_MS
+    return epoch_day(day) * DAY_MS
 
 
 def slot(ts: Column | str, width_ms: int) -> Column:
@@ -41,8 +41,8 @@ def epoch_second(ts: Column | str) -> Column:
 
 
 def second_to_timestamp(second: Column | str) -> Column:
-    """Epoch seconds as UTC wall-clock time."""
-    elapsed = _column(second) * F.expr("INTERVAL '1' SECOND")
+    """Epoch seconds as UTC wall-clock time; null beyond what a timestamp can hold."""
+    elapsed = F.try_multiply(F.expr("INTERVAL '1' SECOND"), _column(second))
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + elapsed
 
 
@@ -52,8 +52,8 @@ def epoch_ms_to_timestamp(ts: Column | str) -> Column:
 
 
 def utc_date(ts: Column | str) -> Column:
-    """The UTC date of epoch milliseconds."""
-    return F.date_from_unix_date(slot(ts, DAY_MS).cast("int"))
+    """The UTC date of epoch milliseconds; null beyond what a date can hold."""
+    return F.date_from_unix_date(slot(ts, DAY_MS).try_cast("int"))
 
 
 def utc_hour(ts: Column | str) -> Column:
@@ -86,38 +86,3 @@ def calendar_fields(moment: Column | str) -> dict[str, Column]:
         "year": F.year(moment),
         "weekday": weekday_digit(moment),
     }
-
-
-def one_of(day: Column | str, dates: Iterable[date | None]) -> Column:
-    """Whether ``day`` is one of ``dates``, where ``None`` matches null. It prunes partitions."""
-    day, dates = _column(day), set(dates)
-    listed = day.isin([F.expr(f"DATE '{value}'") for value in sorted(dates - {None})])
-    return listed | day.isNull() if None in dates else listed
-
-
-def covering_dates(
-    moment: str,
-    dates: Iterable[date | None],
-    from_epoch_ms: Callable[[Column], Column] = _column,
-) -> Column:
-    """A filter that Parquet scans skip by, true at least where ``moment`` is on one of ``dates``.
-
-    Widely scattered dates share ranges, to keep the filter small, so other dates may pass too.
-
-    Args:
-        moment: The column to test.
-        dates: UTC dates; ``None`` stands for a null ``moment``.
-        from_epoch_ms: Converts epoch milliseconds to the type of ``moment``, if it has another.
-    """
-    dates = set(dates)
-    starts = sorted(midnight_ms(day) for day in dates - {None})
-    tests = [F.col(moment).isNull() if None in dates else F.lit(False)]
-    if starts:
-        gaps = [(one + DAY_MS, later) for one, later in pairwise(starts) if later > one + DAY_MS]
-        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_PUSHED_RANGES - 1]
-        edges = sorted([starts[0], *(edge for gap in widest for edge in gap), starts[-1] + DAY_MS])
-        tests += [
-            F.col(moment).between(from_epoch_ms(F.lit(low)), from_epoch_ms(F.lit(high - 1)))
-            for low, high in zip(edges[::2], edges[1::2])
-        ]
-    return reduce(operator.or_, tests)

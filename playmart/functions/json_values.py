@@ -81,12 +81,13 @@ def json_type(variant_schema: Column) -> Column:
 def nearest_number(value: str, sql_type: str) -> Column:
     """The text column ``value`` as ``sql_type``; null unless it is a JSON number within range.
 
-    Integer types round, so test the result with :func:`is_same_number`.
+    An integer type takes the nearest whole number, so test the result with :func:`is_same_number`.
     """
     text = f"`{value}`"
     is_number = f"{text} RLIKE r'{_JSON_NUMBER}'"
     if sql_type == "double":
-        return F.expr(f"if({is_number} AND abs(double({text})) < double('inf'), double({text}), NULL)")
+        nearest = f"try_cast({text} AS double)"
+        return F.expr(f"if({is_number} AND abs({nearest}) < double('inf'), {nearest}, NULL)")
     nearest = (
         f"CASE WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN bigint({text}) "
         f"WHEN {is_number} THEN try_cast(try_cast({text} AS decimal(38, 0)) AS bigint) END"

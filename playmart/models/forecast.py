@@ -27,7 +27,8 @@ def forecast_week(events: DataFrame, cutoff: date) -> DataFrame:
     """
     first_hour = midnight_ms(cutoff) // HOUR_MS
     hourly = (
-        events.where((F.col("page") == PLAY_PAGE) & (F.col("ts") < (first_hour + WEEK_HOURS) * HOUR_MS))
+        events.where(F.col("page") == PLAY_PAGE)
+        .where(F.col("ts") < (first_hour + WEEK_HOURS) * HOUR_MS)
         .groupBy((slot("ts", HOUR_MS) - first_hour).alias("offset"))
         .count()
     )

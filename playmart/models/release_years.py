@@ -39,7 +39,8 @@ def estimate_years(catalog: DataFrame) -> DataFrame:
         return F.coalesce(F.col(tally) - own, F.lit(0))
 
     years, known = (F.lit(tally or 0).cast("bigint") for tally in songs.agg(*tallies).first())
-    estimated = songs.withColumn("estimated_year", F.try_divide(years - own_year, known - own_count))
+    catalog_mean = F.try_divide(years - own_year, known - own_count)
+    estimated = songs.withColumn("estimated_year", catalog_mean)
     for group in ("artist_name", "artist_id"):
         weighted_years = others("years", own_year) + _PRIOR_SONGS * F.col("estimated_year")
         weight = others("known", own_count) + _PRIOR_SONGS

@@ -72,11 +72,10 @@ def segment_listeners(
 def nearest_segment(centres: dict[int, list[float]]) -> Column:
     """The number of the centre that is nearest to the column ``profile``."""
     listed = json.dumps([{"number": number, "mean": mean} for number, mean in centres.items()])
+    known = f"from_json('{listed}', 'array<struct<number int, mean array<double>>>')"
     distance = "aggregate(zip_with(profile, c.mean, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d)"
-    return F.expr(
-        f"array_min(transform(from_json('{listed}', 'array<struct<number int, mean array<double>>>'),"
-        f" c -> struct({distance} AS distance, c.number AS segment))).segment"
-    )
+    option = f"struct({distance} AS distance, c.number AS segment)"
+    return F.expr(f"array_min(transform({known}, c -> {option})).segment")
 
 
 def _first_greatest(values: Column) -> Column:

@@ -70,14 +70,9 @@ def require_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: ``column_name``, the ``row_count`` and the ``null_rows`` among them."""
-    per_column = (
-        F.struct(F.lit(name).alias("column_name"), F.count_if(F.isnull(name)).alias("null_rows"))
-        for name in columns
-    )
-    totals = rows.agg(F.count("*").alias("row_count"), F.array(*per_column).alias("columns"))
-    return totals.select("row_count", F.inline("columns"))
+def rows_where(condition: str = "true") -> Column:
+    """The sum of ``row_count`` where a SQL ``condition`` holds; 0 if it never does."""
+    return F.expr(f"coalesce(sum(row_count) FILTER (WHERE {condition}), 0)")
 
 
 def rows_per_key(rows: DataFrame, key: str, name: str = "row_count") -> DataFrame:

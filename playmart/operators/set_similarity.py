@@ -75,7 +75,8 @@ def similar_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
         return shared * (top + bottom) >= (size + F.col("other_size")) * top
 
     is_smaller = F.expr("size < other_size OR size = other_size AND set_id < other_set_id")
-    unseen = F.when(F.col("end") <= F.col("other_end"), F.col("rest")).otherwise(F.col("other_rest"))
+    # Beyond the prefix that ends first, a pair can share no more than that set has left.
+    unseen = F.expr("if(end <= other_end, rest, other_rest)")
     pair = ["set_id", "other_set_id", "size", "other_size"]
     candidates = (
         prefix("short")

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.constraints import any_null
+from playmart.operators.constraints import any_null, rows_where
 from playmart.operators.joins import union_all
 from playmart.operators.ranking import with_identity
 from playmart.plans.star import CATALOG_IDS, StagedStar, Star, complete, songplay_candidates
@@ -83,14 +83,16 @@ def insert_guarded(warehouse: Warehouse, star: StagedStar) -> DataFrame:
     )
 
 
-def _insert_guarded(warehouse: Warehouse, star: StagedStar, table: Table) -> tuple[Load | None, int, int]:
-    candidates = star.candidates(table)
-    is_bad = any_null(table.required_supplied)
-    candidate_rows, bad_rows = candidates.agg(F.count("*"), F.count_if(is_bad)).first()
+def _insert_guarded(
+    warehouse: Warehouse, star: StagedStar, table: Table
+) -> tuple[Load | None, int, int]:
+    totals = star.null_patterns(table).agg(rows_where(), rows_where(" OR ".join(table.required)))
+    candidate_rows, bad_rows = totals.first()
     if bad_rows:
         logger.warning("%s refused: %d rows lack a required value", table.name, bad_rows)
         return None, candidate_rows, bad_rows
-    return warehouse.stage(table, candidates, columns=table.supplied), candidate_rows, bad_rows
+    load = warehouse.stage(table, star.candidates(table), columns=table.supplied)
+    return load, candidate_rows, bad_rows
 
 
 def numbered_songplays(star: Star) -> DataFrame:

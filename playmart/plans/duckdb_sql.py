@@ -5,7 +5,7 @@ Generated ``songplay_id`` values are open, so results that hold them are stated
 
 from __future__ import annotations
 
-from playmart.schema import STAR_TABLES
+from playmart.schema import ARTISTS, SONGS, STAR_TABLES, USERS
 from playmart.sources.duckdb_sql import (
     CATALOG_COLUMNS,
     EVENT_COLUMNS,
@@ -35,23 +35,22 @@ def _pairs_of(events: str, catalog: str) -> str:
 
 def _plays_of(events: str, catalog: str) -> str:
     return f"""{_pairs_of(events, catalog)}
-    WHERE ts IS NOT NULL AND user_id IS NOT NULL AND song_id IS NOT NULL AND artist_id IS NOT NULL"""
+    WHERE ts IS NOT NULL AND user_id IS NOT NULL
+        AND song_id IS NOT NULL AND artist_id IS NOT NULL"""
 
 
 def _candidates_of(events: str, catalog: str) -> str:
     return f"""
 songplays_candidates AS (SELECT 0 AS songplay_id, * FROM ({_pairs_of(events, catalog)})),
 users_candidates AS (
-    FROM {events} SELECT user_id, first_name, last_name, gender, level
-    GROUP BY ALL HAVING user_id IS NOT NULL
+    SELECT DISTINCT {", ".join(USERS.columns)} FROM {events} WHERE user_id IS NOT NULL
 ),
 songs_candidates AS (
-    FROM {catalog} SELECT song_id, title, artist_id, year, duration
-    GROUP BY ALL HAVING song_id IS NOT NULL
+    SELECT DISTINCT {", ".join(SONGS.columns)} FROM {catalog} WHERE song_id IS NOT NULL
 ),
-artists_candidates (artist_id, name, location, latitude, longitude) AS (
-    FROM {catalog} SELECT artist_id, artist_name, artist_location, artist_latitude, artist_longitude
-    GROUP BY ALL HAVING artist_id IS NOT NULL
+artists_candidates ({", ".join(ARTISTS.columns)}) AS (
+    SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude
+    FROM {catalog} WHERE artist_id IS NOT NULL
 ),
 time_candidates AS ({_seconds_of(events)})"""
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.constraints import LoadRefused
@@ -99,6 +99,20 @@ def run_etl(
     ]
 
 
+def load_folders(
+    spark: SparkSession,
+    log_folder: str,
+    mapping_file: str,
+    song_folder: str,
+    location: str,
+    mode: RunMode = RunMode.OVERWRITE,
+) -> DataFrame:
+    """Load folders of raw JSON into the warehouse at ``location``, and report on the steps."""
+    warehouse = Warehouse(spark, location)
+    delivery = Delivery.from_folders(spark, log_folder, mapping_file, song_folder)
+    return run_report(warehouse, run_etl(warehouse, delivery, mode))
+
+
 def run_report(warehouse: Warehouse, outcomes: Sequence[StepOutcome]) -> DataFrame:
     """One row per step, with its outcome and the rows that its table holds now."""
     return union_all(

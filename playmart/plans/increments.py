@@ -6,14 +6,13 @@ delivery and not with the history.
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import calendar
 from playmart.functions.fingerprint import FINGERPRINT, fingerprint
 from playmart.operators.constraints import where_not_null
+from playmart.operators.days import covering_days, distinct_days, on_days
 from playmart.operators.joins import spread_join
 from playmart.plans.dimensions import with_action
 from playmart.plans.star import (
@@ -44,11 +43,6 @@ DAILY_PLAYS = Table(
 )
 
 
-def distinct_dates(rows: DataFrame, *days: Column) -> list[date | None]:
-    """All values that the date expressions ``days`` take in ``rows``; the calendar bounds them."""
-    return [day for (day,) in rows.select(F.explode(F.array(*days))).distinct().collect()]
-
-
 def without_known(events: DataFrame, known: DataFrame) -> DataFrame:
     """The ``events`` that equal no row of ``known`` in all 18 columns. Other repeats stay."""
     identity = fingerprint(STAGING_EVENTS.columns)
@@ -59,8 +53,8 @@ def without_known(events: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _stage_unseen_events(warehouse: Warehouse, delivered: DataFrame) -> Load:
-    dates = distinct_dates(delivered, calendar.utc_date("ts"))
-    staged = warehouse.read(STAGING_EVENTS).where(calendar.covering_dates("ts", dates))
+    days = distinct_days(delivered, calendar.utc_date("ts"))
+    staged = warehouse.read(STAGING_EVENTS).where(covering_days("ts", days))
     return warehouse.stage(STAGING_EVENTS, without_known(delivered, staged))
 
 
@@ -75,9 +69,9 @@ def append_new_plays(warehouse: Warehouse, delivered: DataFrame, catalog: DataFr
 
 def missing_seconds(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """The rows that the stored time table lacks for ``events``."""
-    dates = distinct_dates(where_not_null(events, "ts"), calendar.utc_date("ts"))
+    days = distinct_days(where_not_null(events, "ts"), calendar.utc_date("ts"))
     stored = warehouse.read(TIME).where(
-        calendar.covering_dates("start_time", dates, calendar.epoch_ms_to_timestamp)
+        covering_days("start_time", days, calendar.epoch_ms_to_timestamp)
     )
     return complete(TIME, time_candidates(events)).join(stored, "start_time", "left_anti")
 
@@ -127,13 +121,10 @@ def refresh_daily_plays(
     before = warehouse.read(DAILY_PLAYS)
     events = _stage_unseen_events(warehouse, delivered)
     unseen = warehouse.read_load(events)
-    dates = distinct_dates(StagedStar(unseen, catalog).weighted_plays(), F.col("play_date"))
+    days = distinct_days(StagedStar(unseen, catalog).weighted_plays(), "play_date")
 
-    on_dates = warehouse.read(STAGING_EVENTS).where(calendar.covering_dates("ts", dates))
-    recounted = daily_plays(on_dates.unionByName(unseen), catalog)
-    days = warehouse.stage(
-        DAILY_PLAYS, recounted.where(calendar.one_of("play_date", dates)), Mode.REPLACE_PARTITIONS
-    )
-    warehouse.commit(events, days)
+    staged = warehouse.read(STAGING_EVENTS).where(covering_days("ts", days))
+    recounted = daily_plays(staged.unionByName(unseen), catalog).where(on_days("play_date", days))
+    warehouse.commit(events, warehouse.stage(DAILY_PLAYS, recounted, Mode.REPLACE_PARTITIONS))
     after = warehouse.read(DAILY_PLAYS)
     return with_action(after, before, DAILY_PLAYS, ("added", "rewritten", "kept"))

@@ -139,6 +139,27 @@ class StagedStar(Star):
         }
         return builders[table]()
 
+    def null_patterns(self, table: Table) -> DataFrame:
+        """Whether each required column is null, and the ``row_count`` of candidates like that.
+
+        The plays are counted on each side of the match, and never listed one by one.
+        """
+        if table is not SONGPLAYS:
+            flags = (F.isnull(name).alias(name) for name in table.required)
+            return self.candidates(table).select(*flags, F.lit(1).alias("row_count"))
+
+        def counted(rows: DataFrame, *columns: str) -> DataFrame:
+            return rows.groupBy(*MATCH_KEY, *(F.isnull(c).alias(c) for c in columns)).count()
+
+        timed = self.events.withColumn("start_time", calendar.epoch_ms_to_timestamp("ts"))
+        events = counted(timed, "start_time", "user_id")
+        songs = counted(by_match_key(self.catalog, *CATALOG_IDS), *CATALOG_IDS)
+        return events.join(songs, MATCH_KEY).select(
+            F.lit(False).alias(table.key),
+            *table.required_supplied,
+            (events["count"] * songs["count"]).alias("row_count"),
+        )
+
     def table(self, table: Table) -> DataFrame:
         return complete(table, self.candidates(table))
 

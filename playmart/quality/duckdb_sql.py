@@ -41,6 +41,16 @@ SELECT user_id, count(*) AS plays, sum(factor)::bigint AS joined_rows,
     count(*) FILTER (factor = 0) AS lost_plays, count(*) FILTER (factor > 1) AS multiplied_plays
 FROM factors GROUP BY user_id"""
 
+RECONCILED_PLAYS = """
+WITH song_events AS (
+    SELECT row_number() OVER () AS event, * FROM staging_events WHERE song || artist IS NOT NULL
+)
+SELECT epoch_ms(ts - ts % 1000)::date AS event_date, count(DISTINCT event) AS song_events,
+    count(*) - count(title) AS unmatched_events, count(title) AS matches,
+    count(song_id || artist_id) FILTER (ts IS NOT NULL AND user_id IS NOT NULL) AS stored_plays,
+    matches - stored_plays AS rejected_plays, 0::bigint AS unaccounted
+FROM song_events LEFT JOIN staging_songs ON title = song AND artist_name = artist GROUP BY 1"""
+
 
 def _text_figures(name: str, sql_type: str) -> str:
     if sql_type != "string":
@@ -127,7 +137,9 @@ NORMALIZED_MATCHES = f"""
 WITH {_SONG_EVENTS},
 matches AS (
     SELECT *,
-        (SELECT min(song_id) FROM staging_songs WHERE title = song AND artist_name = artist) AS same,
+        (SELECT min(song_id) FROM staging_songs
+         WHERE title = song AND artist_name = artist
+        ) AS same,
         (SELECT min(song_id) FROM staging_songs
          WHERE {_form("title")} = {_form("song")} AND {_form("artist_name")} = {_form("artist")}
         ) AS alike

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.constraints import duplicate_keys, null_counts, rows_per_key
+from playmart.functions.calendar import SECOND_MS, epoch_second
+from playmart.operators.constraints import duplicate_keys, rows_per_key, rows_where
 from playmart.operators.joins import union_all
 from playmart.plans.star import StagedStar, Star, with_versions
-from playmart.schema import ARTISTS, SONGS, STAR_TABLES, USERS
-from playmart.warehouse import Table
+from playmart.quality.matching import daily_match_rate
+from playmart.schema import ARTISTS, REJECTS, SONGPLAYS, SONGS, STAR_TABLES, USERS
+from playmart.warehouse import Table, Warehouse
 
 _NAMED_DIMENSIONS = (USERS, SONGS, ARTISTS)
 
@@ -18,15 +20,17 @@ def required_column_nulls(star: StagedStar) -> DataFrame:
     """For each required column, how many of its table's candidate rows have no value in it."""
 
     def check(table: Table) -> DataFrame:
-        candidates = star.candidates(table)
-        if table.generated_key:
-            candidates = candidates.withColumn(table.key, F.lit(0))
-        return null_counts(candidates, table.required).select(
-            F.lit(table.name).alias("table_name"),
-            "column_name",
-            F.col("row_count").alias("candidate_rows"),
-            "null_rows",
+        per_column = (
+            F.struct(
+                F.lit(table.name).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                rows_where().alias("candidate_rows"),
+                rows_where(name).alias("null_rows"),
+            )
+            for name in table.required
         )
+        totals = star.null_patterns(table).agg(F.array(*per_column).alias("columns"))
+        return totals.select(F.inline("columns"))
 
     return union_all(map(check, STAR_TABLES))
 
@@ -85,3 +89,29 @@ def join_fanout(star: Star) -> DataFrame:
         .otherwise(plays - F.col("lost"))
         .alias("multiplied_plays"),
     )
+
+
+def reconcile_plays(warehouse: Warehouse, source: StagedStar) -> DataFrame:
+    """Per date, whether every match in staging is either a stored play or a reject.
+
+    ``unaccounted`` is above 0 where a load lost plays, and below 0 where it stored some twice.
+    """
+    whole_seconds = source.events.withColumn("ts", epoch_second("ts") * SECOND_MS)
+    expected = daily_match_rate(whole_seconds, source.catalog).selectExpr(
+        "event_date", "events AS song_events", "unmatched AS unmatched_events", "pairs AS matches"
+    )
+    stored = warehouse.read(SONGPLAYS).selectExpr(
+        "date(start_time) AS event_date", "1 AS stored_plays"
+    )
+    rejected_at = F.from_json("record", "start_time timestamp_ntz")["start_time"]
+    rejected = (
+        warehouse.read(REJECTS)
+        .where(F.col("table_name") == SONGPLAYS.name)
+        .select(rejected_at.cast("date").alias("event_date"), F.lit(1).alias("rejected_plays"))
+    )
+    entries = expected.unionByName(stored, True).unionByName(rejected, True).fillna(0)
+    return (
+        entries.groupBy("event_date")
+        .agg(*(F.sum(name).alias(name) for name in entries.columns[1:]))
+        .withColumn("unaccounted", F.expr("matches - stored_plays - rejected_plays"))
+    )

@@ -1,7 +1,9 @@
-"""What each column of a table holds."""
+"""What each column of a table holds, and how its values are spread."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +57,29 @@ def column_profile(table_name: str, rows: DataFrame) -> DataFrame:
         )
         .drop("place")
     )
+
+
+def distribution_skew(rows: DataFrame, columns: Sequence[str], buckets: int = 64) -> DataFrame:
+    """How evenly each of ``columns`` would fill the buckets of a table that is distributed by it.
+
+    ``skew`` is the largest bucket over the mean one. A join on that column takes about that many
+    times as long as it would on an even table.
+    """
+    placements = (
+        F.struct(
+            F.lit(name).alias("column_name"), F.pmod(F.hash(name), F.lit(buckets)).alias("bucket")
+        )
+        for name in columns
+    )
+    return (
+        rows.select(F.inline(F.array(*placements)))
+        .groupBy("column_name", "bucket")
+        .count()
+        .groupBy("column_name")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count("*").alias("used_buckets"),
+            F.max("count").alias("largest_bucket"),
+        )
+        .withColumn("skew", F.col("largest_bucket") * buckets / F.col("row_count"))
+    )

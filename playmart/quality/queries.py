@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.plans.builds import store_star
 from playmart.plans.star import StagedStar
 from playmart.quality import integrity, matching, raw_log
-from playmart.quality.profile import column_profile
-from playmart.schema import STAGING_EVENTS, STAGING_SONGS
+from playmart.quality.profile import column_profile, distribution_skew
+from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.dataset import Dataset
 from playmart.sources.delivery import type_log
+from playmart.warehouse import Warehouse
 
 
 def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +34,19 @@ def join_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.join_fanout(StagedStar.of(Dataset(spark, folder)))
 
 
+def reconcile_stored_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the fact table, and account for each day's matches as stored or rejected."""
+    star, warehouse = StagedStar.of(Dataset(spark, folder)), Warehouse.new(spark, "reconciled")
+    store_star(warehouse, star, [SONGPLAYS])
+    return integrity.reconcile_plays(warehouse, star)
+
+
+def distribution_key_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare how evenly each of the fact table's join columns would distribute it."""
+    plays = StagedStar.of(Dataset(spark, folder)).table(SONGPLAYS)
+    return distribution_skew(plays, SONGPLAYS.required_supplied)
+
+
 def staging_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile all 28 staging columns."""
     data = Dataset(spark, folder)

@@ -42,7 +42,8 @@ UNION ALL
 SELECT 'levels', (row_number() OVER (ORDER BY level NULLS FIRST))::int, level, NULL, plays
 FROM ({_LEVELS})
 UNION ALL
-SELECT 'listeners', (row_number() OVER (ORDER BY songs_listened DESC, first_name, last_name))::int, *
+SELECT 'listeners',
+    (row_number() OVER (ORDER BY songs_listened DESC, first_name, last_name))::int, *
 FROM ({_LISTENERS})
 UNION ALL
 SELECT 'songs', (row_number() OVER (ORDER BY plays DESC, song_title, artist_name))::int, *
@@ -62,7 +63,8 @@ FROM songs GROUP BY year"""
 WEEKLY_CHART = f"""
 WITH {STAR},
 ranked AS (
-    SELECT *, (row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, song_id))::int AS place
+    SELECT *,
+        (row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, song_id))::int AS place
     FROM (
         SELECT date_trunc('week', play_date)::date AS week_start, song_id, count(*) AS plays,
             count(DISTINCT user_id) AS listeners
@@ -81,7 +83,9 @@ WITH {STAR}
 SELECT location,
     (row_number() OVER (PARTITION BY location ORDER BY plays DESC, artist_id))::int AS place,
     artist_id, plays, plays / sum(plays) OVER (PARTITION BY location) AS share
-FROM (SELECT location, artist_id, count(*) AS plays FROM songplays WHERE location <> '' GROUP BY ALL)
+FROM (
+    SELECT location, artist_id, count(*) AS plays FROM songplays WHERE location <> '' GROUP BY ALL
+)
 QUALIFY place <= 3"""
 
 PLAYS_CUBE = f"""
@@ -98,7 +102,8 @@ GROUP BY CUBE (month_start, weekday, level) HAVING count(*) > 0"""
 ARTIST_MONTHS = f"""
 WITH {STAR},
 months AS (
-    SELECT month_start, artist_id, count(*) AS plays, count(*) FILTER (level = 'paid') AS paid_plays,
+    SELECT month_start, artist_id, count(*) AS plays,
+        count(*) FILTER (level = 'paid') AS paid_plays,
         count(DISTINCT user_id) AS listeners,
         count(DISTINCT user_id) FILTER (first_date >= month_start) AS new_listeners
     FROM (

@@ -6,17 +6,28 @@ star would, so such an id multiplies its plays.
 
 from __future__ import annotations
 
-import calendar as civil_calendar
+from calendar import THURSDAY, monthcalendar
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions import calendar
+from playmart.functions.calendar import epoch_day
+from playmart.operators.constraints import rows_per_key
+from playmart.operators.days import covering_days
 from playmart.operators.joins import spread_join, union_all
-from playmart.plans.star import StagedStar, Star, complete, match_catalog, with_versions
+from playmart.operators.ranking import one_row_per_key, top_per_group
+from playmart.plans.star import (
+    CATALOG_IDS,
+    StagedStar,
+    Star,
+    complete,
+    match_catalog,
+    with_versions,
+)
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
+from playmart.scratch import materialize
 
 
 def preview_songplays(star: Star, n: int = 10) -> DataFrame:
@@ -48,45 +59,81 @@ def top_listeners(star: Star, k: int = 10) -> DataFrame:
     )
 
 
-def _with_names(star: Star, rows: DataFrame) -> DataFrame:
-    titles = star.table(SONGS).select("song_id", F.col("title").alias("song_title"))
-    names = star.table(ARTISTS).select("artist_id", F.col("name").alias("artist_name"))
-    return spread_join(spread_join(rows, titles, ["song_id"]), names, ["artist_id"])
+def _titles(star: Star) -> DataFrame:
+    return star.table(SONGS).select("song_id", F.col("title").alias("song_title"))
 
 
-def top_songs(star: Star, k: int = 10) -> DataFrame:
-    """The ``k`` most played pairs of title and artist name."""
-    by_song = star.play_counts().groupBy("song_id", "artist_id").agg(F.sum("plays").alias("plays"))
-    return (
-        _with_names(star, by_song)
-        .groupBy("song_title", "artist_name")
-        .agg(F.sum("plays").alias("plays"))
-        .orderBy(F.desc("plays"), "song_title", "artist_name")
-        .limit(k)
+def _artist_names(star: Star) -> DataFrame:
+    return star.table(ARTISTS).select("artist_id", F.col("name").alias("artist_name"))
+
+
+def top_songs(star: Star, k: int = 10, many_versions: int = 100) -> DataFrame:
+    """The ``k`` most played pairs of title and artist name.
+
+    An artist id with more than ``many_versions`` would pair each of its names with each of its
+    titles. If there is one, the titles that cannot reach the top are ruled out first.
+    """
+    by_song = star.play_counts().groupBy(*CATALOG_IDS).agg(F.sum("plays").alias("plays"))
+    titled, names = spread_join(by_song, _titles(star), ["song_id"]), _artist_names(star)
+    if not rows_per_key(names, "artist_id").where(F.col("row_count") > many_versions).isEmpty():
+        titled = _contending_titles(materialize(titled, "titled-plays"), names, k)
+    return _most_played(spread_join(titled, names, ["artist_id"]), k)
+
+
+def _most_played(named: DataFrame, k: int) -> DataFrame:
+    totals = named.groupBy("song_title", "artist_name").agg(F.sum("plays").alias("plays"))
+    return totals.orderBy(F.desc("plays"), "song_title", "artist_name").limit(k)
+
+
+def _contending_titles(titled: DataFrame, names: DataFrame, k: int) -> DataFrame:
+    """The rows of the titles that could be in the top ``k``.
+
+    Credit all plays to each artist's commonest name alone. That never overstates a pair's total,
+    while a title's sum over those names is the most that any of its pairs can reach.
+    """
+    counted = names.groupBy(*names.columns).count()
+    commonest = one_row_per_key(counted, ["artist_id"], [F.desc("count"), "artist_name"])
+    credited = spread_join(titled, commonest, ["artist_id"]).withColumn(
+        "plays", F.col("plays") * F.col("count")
     )
+    leaders = _most_played(credited, k).collect()
+    entry_bar = leaders[-1].plays if leaders and len(leaders) == k else 0
+    reach = credited.groupBy("song_title").agg(F.sum("plays").alias("reach"))
+    contenders = reach.where(F.col("reach") >= entry_bar)
+    return spread_join(titled, contenders, ["song_title"], "left_semi")
 
 
 def plays_on_day(star: Star, day: int = 5, n: int = 10) -> DataFrame:
-    """The first ``n`` plays on one day of any month, with listener, song and artist names."""
-    plays = star.timed_plays(F.col("day") == day, lambda rows: _with_names(star, rows))
-    listed = plays.join(star.table(USERS).drop("level"), "user_id").select(
-        F.concat("first_name", "last_name").alias("user"),
-        F.col("song_title").alias("song"),
-        F.col("artist_name").alias("artist"),
-        "day",
-        "month",
-        "year",
-        F.explode(F.sequence(F.lit(1), F.least("plays", F.lit(n)))).alias("copy"),
+    """The first ``n`` plays on one day of any month, with listener, song and artist names.
+
+    Only an id's first ``n`` versions, and a play's first ``n`` copies, can be among them. Leaving
+    out the others keeps an id with very many versions from multiplying its plays.
+    """
+
+    def with_text(rows: DataFrame, versions: DataFrame) -> DataFrame:
+        key, text = versions.columns
+        return spread_join(rows, top_per_group(versions, [key], [text], n).drop("place"), [key])
+
+    def with_names(rows: DataFrame) -> DataFrame:
+        return with_text(with_text(rows, _titles(star)), _artist_names(star))
+
+    users = star.table(USERS).select("user_id", F.concat("first_name", "last_name").alias("user"))
+    listed = (
+        with_text(star.timed_plays(F.col("day") == day, with_names), users)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("plays", F.lit(n)))))
+        .select("user", "song_title", "artist_name", "day", "month", "year")
+        .withColumnsRenamed({"song_title": "song", "artist_name": "artist"})
     )
-    return listed.drop("copy").orderBy("user", "song", "artist", "day", "month", "year").limit(n)
+    return listed.orderBy(*listed.columns).limit(n)
 
 
 def plays_on_weekday(
-    star: StagedStar, year: int = 2018, month: int = 11, weekday: int = civil_calendar.THURSDAY
+    star: StagedStar, year: int = 2018, month: int = 11, weekday: int = THURSDAY
 ) -> DataFrame:
     """Every play on one weekday (Monday is 0) of one month, under the names in its own event."""
-    days = (date(year, month, day + 1) for day in range(civil_calendar.monthrange(year, month)[1]))
-    on_weekday = calendar.covering_dates("ts", (day for day in days if day.weekday() == weekday))
+    weeks = monthcalendar(year, month)
+    days = (epoch_day(date(year, month, week[weekday])) for week in weeks if week[weekday])
+    on_weekday = covering_days("ts", days)
     return complete(SONGPLAYS, match_catalog(star.events.where(on_weekday), star.catalog)).select(
         "start_time", "user_id", F.concat("first_name", "last_name").alias("user"), "song", "artist"
     )

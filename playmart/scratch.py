@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 import uuid
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +18,20 @@ _run_folders_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors see. Only a one-machine session may leave it unnamed."""
+    """The folder that all executors see: the one that ``spark.checkpoint.dir`` names.
+
+    Where that is unset, a one-machine session uses its temporary folder, and a cluster its SQL
+    warehouse folder if that is on a shared file system.
+    """
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if re.fullmatch(r"local(\[.*\])?", context.master):
-        return Path(tempfile.gettempdir()).as_uri()
+    if context.master.startswith("local"):
+        return f"file:{tempfile.gettempdir()}"
+    tables_home = spark.conf.get("spark.sql.warehouse.dir")
+    if not tables_home.startswith("file:"):
+        return tables_home.rstrip("/")
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 
 

@@ -45,10 +45,12 @@ def _records(raw: DataFrame) -> DataFrame:
 
 
 def record_members(raw: DataFrame) -> DataFrame:
-    """``file_path``, ``key`` and variant ``value`` for each top-level member of each JSON object."""
-    parsed = _records(raw).withColumn("_parsed", json_values.parse_members(F.col("text")))
-    return parsed.select("file_path", F.explode_outer(json_values.members("_parsed", "text"))).where(
-        F.isnotnull("key")
+    """``file_path``, ``key`` and variant ``value`` for each top-level member of each object."""
+    return (
+        _records(raw)
+        .withColumn("_parsed", json_values.parse_members(F.col("text")))
+        .select("file_path", F.explode_outer(json_values.members("_parsed", "text")))
+        .where(F.isnotnull("key"))
     )
 
 
@@ -66,15 +68,10 @@ def type_records(raw: DataFrame, table: Table, paths: Sequence[str]) -> DataFram
     check_mapping(table, paths)
     numbers = {name: sql_type for name, sql_type in table.columns.items() if sql_type != "string"}
     converted = (json_values.nearest_number(n, numbers[n]).alias(f"_{n}") for n in numbers)
-
-    def name_if_bad(name: str) -> Column:
-        is_double = numbers[name] == "double"
-        fits = F.isnotnull(f"_{name}") if is_double else json_values.is_same_number(name, f"_{name}")
-        return F.when(fits, None).otherwise(F.expr(f"if(`{name}` != '', '{name}', NULL)"))
-
-    bad_column = F.coalesce(*map(name_if_bad, numbers), F.lit(None).cast("string"))
+    typed = (F.col(f"_{name}").alias(name) if name in numbers else name for name in table.columns)
+    misfits = (_name_if_misfit(name, f"_{name}", numbers[name]) for name in numbers)
+    bad_column = F.coalesce(*misfits, F.lit(None).cast("string"))
     outcome = f"if(_malformed, '{MALFORMED}', if(bad_column IS NULL, '{LOADED}', '{BAD_VALUE}'))"
-    typed = (F.expr(f"`_{name}` AS `{name}`") if name in numbers else name for name in table.columns)
     return (
         _find_values(_records(raw), dict(zip(table.columns, paths)), numbers)
         .select("*", *converted)
@@ -83,6 +80,11 @@ def type_records(raw: DataFrame, table: Table, paths: Sequence[str]) -> DataFram
     )
 
 
+def _name_if_misfit(text: str, number: str, sql_type: str) -> Column:
+    fits = F.isnotnull(number) if sql_type == "double" else json_values.is_same_number(text, number)
+    return F.when(fits, None).otherwise(F.expr(f"if(`{text}` != '', '{text}', NULL)"))
+
+
 def _computed_once(*columns: Column | str) -> Column:
     # Spark copies a projection into each filter above it, which would parse every record many
     # times over. It leaves the output of a generator alone.
@@ -95,7 +97,8 @@ def _find_values(records: DataFrame, paths: Mapping[str, str], numbers: Iterable
     One streaming parse serves all top-level keys. Only a mapping with nested paths pays for a
     second parse, of the whole record into a variant.
     """
-    keys = {name: key[1] for name, path in paths.items() if (key := _TOP_LEVEL_PATH.fullmatch(path))}
+    matches = {name: _TOP_LEVEL_PATH.fullmatch(path) for name, path in paths.items()}
+    keys = {name: match[1] for name, match in matches.items() if match}
     types = dict.fromkeys(keys.values(), T.StringType())
     types |= {keys[name]: T.VariantType() for name in numbers if name in keys}
 

@@ -34,7 +34,8 @@ WITH counted AS (
     GROUP BY ALL
 )
 SELECT window_start,
-    (row_number() OVER (PARTITION BY window_start ORDER BY listens DESC, song, artist))::int AS place,
+    (row_number() OVER (PARTITION BY window_start ORDER BY listens DESC, song, artist))::int
+        AS place,
     song, artist, listens
 FROM counted QUALIFY place <= 5"""
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import MINUTE_MS, one_of, slot, utc_date
+from playmart.functions.calendar import MINUTE_MS, slot, utc_date
 from playmart.operators.constraints import where_not_null
-from playmart.plans.increments import distinct_dates
+from playmart.operators.days import distinct_days, on_days
 from playmart.schema import PLAY_PAGE
 from playmart.warehouse import Load, Mode, Table, Warehouse
 
@@ -62,19 +60,23 @@ def update_visits(warehouse: Warehouse, events: DataFrame) -> list[Load]:
         .drop("slot")
     )
     reach = (utc_date(F.col("ts") + gap) for gap in (-VISIT_GAP_MS, VISIT_GAP_MS))
-    days = set(distinct_dates(timed, *reach))
+    days = distinct_days(timed, *reach) - {None}
     if not days:
         return []
 
     # Visits are filed by their end, so one that passes through these days may lie on a later one.
     stored = warehouse.read(VISITS)
-    later = stored.where((F.col("end_date") > min(days)) & ~one_of("end_date", days))
-    passes = F.exists(F.sequence(utc_date("start_ts"), "end_date"), lambda day: one_of(day, days))
-    days |= set(distinct_dates(later.where(passes), F.col("end_date")))
+    passing = (
+        stored.where(f"end_date > date_from_unix_date({min(days)})")
+        .where(~on_days("end_date", days))
+        .withColumn("day", F.explode(F.sequence(utc_date("start_ts"), "end_date")))
+        .where(on_days("day", days))
+    )
+    is_touched = on_days("end_date", days | distinct_days(passing, "end_date"))
 
-    nearby = stored.where(one_of("end_date", days)).drop("end_date")
-    visits = join_close_spans(pieces.unionByName(nearby)).withColumn("end_date", utc_date("end_ts"))
-    return [warehouse.stage(VISITS, visits, Mode.REPLACE_PARTITIONS, emptied=days)]
+    visits = join_close_spans(pieces.unionByName(stored.where(is_touched).drop("end_date")))
+    filed = visits.withColumn("end_date", utc_date("end_ts"))
+    return [warehouse.stage(VISITS, filed, Mode.REPLACE_PARTITIONS, replace_where=is_touched)]
 
 
 def join_close_spans(spans: DataFrame) -> DataFrame:
@@ -103,10 +105,10 @@ def update_advert_upgrades(warehouse: Warehouse, events: DataFrame) -> list[Load
         .where(is_advert | is_upgrade)
         .select("user_id", "ts", "page", utc_date("ts").alias("day"))
     )
-    days = set(distinct_dates(arrived, F.col("day"), utc_date(F.col("ts") + ADVERT_REACH_MS)))
-    eves = {day - timedelta(days=1) for day in days}
-    known = arrived.unionByName(warehouse.read(SALES_EVENTS).where(one_of("day", days | eves)))
-    links = link_adverts(known.where(is_upgrade & one_of("day", days)), known.where(is_advert))
+    days = distinct_days(arrived, "day", utc_date(F.col("ts") + ADVERT_REACH_MS)) - {None}
+    eves = {day - 1 for day in days}
+    known = arrived.unionByName(warehouse.read(SALES_EVENTS).where(on_days("day", days | eves)))
+    links = link_adverts(known.where(is_upgrade & on_days("day", days)), known.where(is_advert))
     return warehouse.stage_all(
         (SALES_EVENTS, arrived.distinct()),
         (ADVERT_UPGRADES, links.withColumn("day", utc_date("upgrade_ts")), Mode.REPLACE_PARTITIONS),

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import one_of, utc_date
+from playmart.functions.calendar import utc_date
+from playmart.operators.days import distinct_days, on_days
 from playmart.plans.builds import rejects
-from playmart.plans.increments import distinct_dates, missing_seconds, without_known
+from playmart.plans.increments import missing_seconds, without_known
 from playmart.plans.loads import stage_with_quarantine
 from playmart.plans.star import complete, songplay_candidates
 from playmart.schema import QUARANTINE, REJECTS, SONGPLAYS, STAGING_EVENTS, TIME, TRACED_EVENTS
@@ -47,7 +48,7 @@ def file_totals(warehouse: Warehouse) -> DataFrame:
 
 
 def append_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> list[Load]:
-    """Append a batch's plays and its new seconds; matches that lack a required value are rejects."""
+    """Append a batch's plays and its new seconds, and set incomplete matches aside."""
     with cached(songplay_candidates(events, catalog)) as candidates:
         return warehouse.stage_all(
             (SONGPLAYS, complete(SONGPLAYS, candidates)),
@@ -61,7 +62,7 @@ def append_distinct_events(warehouse: Warehouse, events: DataFrame) -> list[Load
 
     Copies share their ``ts``, so only the stored events of the batch's own dates are compared.
     """
-    dates = distinct_dates(events, utc_date("ts"))
-    known = warehouse.read(DISTINCT_EVENTS).where(one_of("event_date", dates))
+    days = distinct_days(events, utc_date("ts"))
+    known = warehouse.read(DISTINCT_EVENTS).where(on_days("event_date", days))
     unseen = without_known(events.distinct(), known)
     return [warehouse.stage(DISTINCT_EVENTS, unseen.withColumn("event_date", utc_date("ts")))]

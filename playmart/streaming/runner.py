@@ -30,19 +30,23 @@ def read_inbox(
 
 
 def into_warehouse(
-    stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob
+    stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob, compact_every: int = 100
 ) -> DataStreamWriter:
     """A writer that applies ``job`` to every micro-batch; give it a trigger and start it.
 
     A batch's loads are committed together with its number. Spark repeats the last batch after a
     stop, and the repeat is skipped if that commit had happened. Progress is kept in the warehouse
-    under ``name``, so starting the same name again resumes.
+    under ``name``, so starting the same name again resumes. The small loads that the batches leave
+    are merged after every ``compact_every`` of them.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
         step = f"stream/{name}/{number}"
         if step not in warehouse.steps:
             warehouse.commit(*job(warehouse, batch), step=step)
+        if (number + 1) % compact_every == 0:
+            for table in warehouse.tables:
+                warehouse.compact(table)
 
     progress = f"{warehouse.location}/streams/{name}"
     return stream.writeStream.option("checkpointLocation", progress).foreachBatch(apply)

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import calendar
-from playmart.functions.calendar import DAY_MS, HOUR_MS, one_of, slot, utc_date
+from playmart.functions.calendar import DAY_MS, HOUR_MS, slot, utc_date
 from playmart.operators.constraints import where_not_null
+from playmart.operators.days import distinct_days, on_days
 from playmart.operators.ranking import top_per_group
 from playmart.plans.dimensions import USER_PRECEDENCE
-from playmart.plans.increments import distinct_dates
 from playmart.plans.star import MATCH_KEY, complete
 from playmart.schema import PLAY_PAGE, USERS
 from playmart.warehouse import Load, Mode, Table, Warehouse
 
 LIVE_USERS = Table(
     "live_users",
-    {**USERS.columns, "first_ts": "bigint", "last_ts": "bigint", "events": "bigint", "shard": "int"},
+    {
+        **USERS.columns,
+        "first_ts": "bigint",
+        "last_ts": "bigint",
+        "events": "bigint",
+        "shard": "int",
+    },
     required=USERS.required,
     key="user_id",
     partitioned_by=("shard",),
@@ -95,9 +99,10 @@ def count_hours(warehouse: Warehouse, events: DataFrame) -> list[Load]:
         F.when(F.col("status") >= 400, 1).otherwise(0).alias("errors"),
         month.alias("month_start"),
     )
-    stored = warehouse.read(HOURLY_COUNTS).where(one_of("month_start", distinct_dates(timed, month)))
+    months = distinct_days(timed, month)
     merged = (
-        arrived.unionByName(stored)
+        complete(HOURLY_COUNTS, arrived)
+        .unionByName(warehouse.read(HOURLY_COUNTS).where(on_days("month_start", months)))
         .groupBy("hour_start", "level", "month_start")
         .agg(*_sums("events", "listens", "errors"))
     )
@@ -111,7 +116,7 @@ def update_trending(warehouse: Warehouse, events: DataFrame) -> list[Load]:
     day, and is rewritten whole.
     """
     listens = where_not_null(events, *MATCH_KEY, "ts").where(F.col("page") == PLAY_PAGE)
-    days = set(distinct_dates(listens, utc_date("ts")))
+    days = distinct_days(listens, utc_date("ts")) - {None}
     arrived = listens.select(
         slot("ts", CHART_SLIDE_MS).alias("slot"),
         *MATCH_KEY,
@@ -120,18 +125,18 @@ def update_trending(warehouse: Warehouse, events: DataFrame) -> list[Load]:
     )
     stored = warehouse.read(SLOT_LISTENS)
     merged = (
-        arrived.unionByName(stored.where(one_of("day", days)))
+        arrived.unionByName(stored.where(on_days("day", days)))
         .groupBy("slot", *MATCH_KEY, "day")
         .agg(*_sums("listens"))
     )
     counts = warehouse.stage(SLOT_LISTENS, merged, Mode.REPLACE_PARTITIONS)
 
-    window_days = days | {day - timedelta(days=1) for day in days}
-    bordering = (window_days | {day + timedelta(days=1) for day in days}) - days
+    window_days = days | {day - 1 for day in days}
+    bordering = (window_days | {day + 1 for day in days}) - days
     first_slots = F.sequence(F.col("slot") - (DAY_MS // CHART_SLIDE_MS - 1), "slot")
     windows = (
         warehouse.read_load(counts)
-        .unionByName(stored.where(one_of("day", bordering)))
+        .unionByName(stored.where(on_days("day", bordering)))
         .select(F.explode(first_slots).alias("first_slot"), *MATCH_KEY, "listens")
         .groupBy("first_slot", *MATCH_KEY)
         .agg(*_sums("listens"))
@@ -142,7 +147,7 @@ def update_trending(warehouse: Warehouse, events: DataFrame) -> list[Load]:
         .withColumn("window_start", window_start)
         .drop("first_slot")
     )
-    is_ranked_anew = one_of(F.col("window_start").cast("date"), window_days)
+    is_ranked_anew = on_days("date(window_start)", window_days)
     kept = warehouse.read(TRENDING_SONGS).where(~is_ranked_anew)
     chart = ranked.where(is_ranked_anew).unionByName(kept)
     return [counts, warehouse.stage(TRENDING_SONGS, chart, Mode.REPLACE)]

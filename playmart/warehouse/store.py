@@ -8,13 +8,14 @@ changes nothing that anyone can read.
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 import threading
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import storage
@@ -84,6 +85,11 @@ class Warehouse:
         """The job steps that were completed, each with the number of its latest commit."""
         return self._ledger.steps
 
+    @property
+    def tables(self) -> list[Table]:
+        """The tables that have been created, read or written through this object."""
+        return list(self._declared.values())
+
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent from the catalog. Stored rows stay as they are."""
         with self._changing:
@@ -103,7 +109,8 @@ class Warehouse:
         """
         self._ledger.record([Load(table.name, Mode.DROP) for table in tables], step)
         names = {table.name for table in tables}
-        self.discard(*(load for _, load in self._ledger.retired if load.table in names))
+        for retired in self._ledger.retired.values():
+            self.discard(*(load for load in retired if load.table in names))
         for name in names:
             self.spark.sql(f"DROP VIEW IF EXISTS {self._view(name)}")
             self.spark.sql(f"DROP TABLE IF EXISTS {self._loads(name)}")
@@ -150,7 +157,7 @@ class Warehouse:
         mode: Mode = Mode.APPEND,
         *,
         columns: Sequence[str] | None = None,
-        emptied: Iterable[object] = (),
+        replace_where: Column | None = None,
     ) -> Load:
         """Check ``rows``, convert them to the table's types and write them, not yet visible.
 
@@ -159,8 +166,8 @@ class Warehouse:
             rows: Matched to the table's columns by name, or by position to ``columns`` if given.
             mode: What the commit will do to the earlier rows.
             columns: The insert's column list.
-            emptied: With ``Mode.REPLACE_PARTITIONS``, partition values to be replaced even if
-                ``rows`` has nothing for them.
+            replace_where: With ``Mode.REPLACE_PARTITIONS``, a filter on the partition columns for
+                partitions that are replaced even if ``rows`` has nothing for them.
 
         Raises:
             LoadRefused: A required column holds a null, or ``rows`` itself refuses a record.
@@ -175,7 +182,7 @@ class Warehouse:
             rows.sparkSession.sql(self._insert_statement(table, load_id), rows=rows)
 
         written = self._partition_values(table, load_id) if table.partitioned_by else []
-        cleared = sorted({*written, *map(str, emptied)}) if mode == Mode.REPLACE_PARTITIONS else []
+        cleared = [] if replace_where is None else self._partitions_where(table, replace_where)
         if table.generated_key:
             staged = self.read_load(Load(table.name, mode, load_id))
             next_key = max(next_key, staged.agg(F.max(table.key) + 1).first()[0] or 0)
@@ -193,8 +200,7 @@ class Warehouse:
             self._ledger.record(loads, step)
             for load in loads:
                 self._publish(self._declared[load.table])
-            expired = self._ledger.commits - GRACE_COMMITS
-            self.discard(*(load for commit, load in self._ledger.retired if commit == expired))
+            self.discard(*self._ledger.retired.pop(self._ledger.commits - GRACE_COMMITS, ()))
 
     def append(self, table: Table, rows: DataFrame, columns: Sequence[str] | None = None) -> Load:
         """Add ``rows`` to the table, all or nothing."""
@@ -212,10 +218,17 @@ class Warehouse:
         self.commit(load)
         return load
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as one load if it has several. Rows and keys stay the same."""
-        if len(self._ledger.contents[table.name].loads) > 1:
-            self.replace(table, self.read(table))
+    def compact(self, table: Table, file_bytes: int = 64 * 2**20) -> None:
+        """Merge the loads with less than ``file_bytes`` per bucket. Rows and keys stay the same."""
+        self.create(table)
+        small = [
+            load.load_id
+            for load in self._ledger.contents[table.name].loads.values()
+            if storage.size(self.spark, self.folder(load)) < file_bytes * self.buckets
+        ]
+        if len(small) > 1:
+            rows = self.spark.sql(self._select_statement(table, small))
+            self.commit(dataclasses.replace(self.stage(table, rows), merged=small))
 
     def discard(self, *loads: Load) -> None:
         """Remove the files of loads that this run wrote and that no table shows."""
@@ -295,9 +308,22 @@ class Warehouse:
         paths = [path for (path,) in self.spark.sql(listing).collect()]
         return ["/".join(part.split("=")[1] for part in path.split("/")[1:]) for path in paths]
 
-    def _select_statement(self, table: Table) -> str:
+    def _partitions_where(self, table: Table, condition: Column) -> list[str]:
+        loads = self._ledger.contents[table.name].loads.values()
+        stored = _literals({partition for load in loads for partition in load.written})
+        if not stored:
+            return []
+        values = (
+            f"try_cast(split_part(part, '/', {place}) AS {table.columns[name]}) AS `{name}`"
+            for place, name in enumerate(table.partitioned_by, start=1)
+        )
+        listed = f"SELECT part, {', '.join(values)} FROM VALUES {stored} AS stored (part)"
+        chosen = self.spark.sql(listed).where(condition).select("part")
+        return [part for (part,) in chosen.collect()]
+
+    def _select_statement(self, table: Table, only: Sequence[str] | None = None) -> str:
         contents = self._ledger.contents[table.name]
-        shown = f"load_id IN ({_literals(contents.loads)})" if contents.loads else "false"
+        shown = f"load_id IN ({_literals(only or contents.loads)})" if contents.loads else "false"
         hidden = [f"{name}/{part}" for name, parts in contents.replaced.items() for part in parts]
         if hidden:
             path = ", ".join(f"string(`{name}`)" for name in table.partitioned_by)

@@ -43,6 +43,7 @@ EXPECTED = {
     quality.duplicate_keys_report: quality_sql.REPEATED_KEYS,
     quality.orphan_plays_check: quality_sql.ORPHAN_PLAYS,
     quality.join_fanout_audit: quality_sql.JOIN_FANOUT,
+    quality.reconcile_stored_plays: quality_sql.RECONCILED_PLAYS,
     quality.staging_profile: quality_sql.COLUMN_PROFILES,
     quality.log_key_drift: quality_sql.LOG_KEYS,
     quality.late_arrival_report: quality_sql.LATE_ARRIVALS,

@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, frame, rows_of, sql_rows
 def test_small_artist_audiences_are_exact(spark, any_folder):
     exact = f"""WITH {STAR}
         SELECT artist_id, count(*), count(DISTINCT user_id) FROM songplays GROUP BY artist_id"""
-    assert_same_rows(reports.approx_artist_listeners(spark, any_folder), sql_rows(any_folder, exact))
+    audiences = reports.approx_artist_listeners(spark, any_folder)
+    assert_same_rows(audiences, sql_rows(any_folder, exact))
 
 
 def test_small_period_audiences_are_exact(spark, any_folder):

@@ -155,15 +155,15 @@ def test_stopped_run_resumes_without_showing_or_repeating_anything(spark, wareho
     ],
 )
 def test_failed_step_stores_nothing_and_ends_the_run(
-    spark, warehouse, tmp_path, extra_event, failed_step, cause
+    spark, tmp_path, extra_event, failed_step, cause
 ):
     folders = micro.write_json_folders(tmp_path, [*micro.EVENTS, extra_event])
-    outcomes = etl.run_etl(warehouse, Delivery.from_folders(spark, *folders))
+    report = etl.load_folders(spark, *folders, str(tmp_path / "warehouse"))
+    steps = report.orderBy("step_no").collect()
     statuses = ["loaded"] * failed_step + ["failed"] + ["skipped"] * (6 - failed_step)
-    assert [outcome.status for outcome in outcomes] == statuses
-    assert cause in outcomes[failed_step].refusal
-    stored = counts(warehouse)
-    assert [stored[table.name] > 0 for table in ALL_TABLES] == [s == "loaded" for s in statuses]
+    assert [step.status for step in steps] == statuses
+    assert cause in steps[failed_step].cause
+    assert [step.row_count > 0 for step in steps] == [status == "loaded" for status in statuses]
 
 
 def test_incomplete_rows_are_set_aside_once_per_rebuild(spark, warehouse):
@@ -186,6 +186,14 @@ def test_incomplete_rows_are_set_aside_once_per_rebuild(spark, warehouse):
     assert counts(warehouse)["songplays"] == 5
 
 
+def test_reconciliation_notices_lost_and_doubled_plays(spark, warehouse):
+    star = micro_star(spark)
+    on_the_fifth = star.table(SONGPLAYS).where("day(start_time) = 5")
+    warehouse.append(SONGPLAYS, on_the_fifth.union(on_the_fifth))
+    balance = integrity.reconcile_plays(warehouse, star)
+    assert [day[-1] for day in rows_of(balance)] == [2, -3, 0]
+
+
 def test_refused_insert_leaves_a_filled_table_unchanged(spark, warehouse):
     builds.insert_guarded(warehouse, micro_star(spark))
     report = builds.insert_guarded(warehouse, micro_star(spark, [*micro.EVENTS, {}]))

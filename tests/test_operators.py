@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playmart.functions import calendar
 from playmart.functions.text import match_form
 from playmart.operators import graphs, timeline
+from playmart.operators.days import covering_days
 from playmart.operators.edit_distance import edit_distance_join
 from playmart.operators.ranking import with_identity
 from playmart.operators.repeats import without_repeats
@@ -51,12 +52,13 @@ def member_rows(spark, sets):
 def test_neighbours_and_positions_across_hours(spark):
     draw = random.Random(0)
     steps = [1, calendar.HOUR_MS // 3, calendar.HOUR_MS, calendar.DAY_MS]
-    rows = {(key % 9, draw.randint(-9, 9) * draw.choice(steps), "ab"[key % 2]) for key in range(300)}
+    rows = {(n % 9, draw.randint(-9, 9) * draw.choice(steps), "ab"[n % 2]) for n in range(300)}
     rows.add((99, 0, "a"))
     expected = []
     for key in {row[0] for row in rows}:
         line = [None, *sorted(row[1:] for row in rows if row[0] == key), None]
-        expected += [(key, *line[at], line[at - 1], line[at + 1], at) for at in range(1, len(line) - 1)]
+        for at in range(1, len(line) - 1):
+            expected.append((key, *line[at], line[at - 1], line[at + 1], at))
 
     order = ["ts", "tie"]
     result = frame(spark, "key int, ts bigint, tie string", rows)
@@ -71,7 +73,8 @@ def test_identity_is_gapless_however_the_input_is_split(spark, settings, partiti
     values = [None] * 40 + ["copy"] * 300 + [str(number) for number in range(200)] + ["𝒦", "￮"]
     rows = frame(spark, "value string", zip(values)).repartition(partitions)
     numbered = with_identity(rows, "id", ["value"], seed=2**40, step=3)
-    assert rows_of(numbered) == [(2**40 + 3 * at, *row) for at, row in enumerate(rows_of(zip(values)))]
+    in_order = enumerate(rows_of(zip(values)))
+    assert rows_of(numbered) == [(2**40 + 3 * at, *row) for at, row in in_order]
 
 
 def test_repeats_are_told_apart_as_distinct_does(spark):
@@ -97,8 +100,8 @@ def test_date_filter_covers_scattered_dates(spark):
     days = [date(1969, 12, 1) + timedelta(days=n * (n + 1) // 2) for n in range(60)]
     edges = [calendar.midnight_ms(day) + ms for day in days for ms in (0, calendar.DAY_MS - 1)]
     moments = frame(spark, "ts bigint", zip([*edges, None, edges[-1] + 1, edges[-2] - 1]))
-    assert_same_rows(moments.where(calendar.covering_dates("ts", days)), zip(edges))
-    assert rows_of(moments.where(calendar.covering_dates("ts", [None]))) == [(None,)]
+    assert_same_rows(moments.where(covering_days("ts", map(calendar.epoch_day, days))), zip(edges))
+    assert rows_of(moments.where(covering_days("ts", [None]))) == [(None,)]
 
 
 @pytest.mark.parametrize("max_edits", [1, 2, 3])
@@ -127,7 +130,7 @@ def test_misspelled_titles(spark, any_folder):
     assert_same_rows(quality.match_misspelled_titles(spark, any_folder), expected)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(1, 5), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(text) for text in ("1/2", "1/5", "9/10", "1")])
 def test_similar_pairs(spark, threshold):
     sets = random_sets(threshold.denominator, count=150, elements=120)
     expected = [
@@ -176,8 +179,9 @@ def test_communities_recover_planted_groups_despite_a_hub(spark):
         if draw.random() < (0.7 if a // 20 == b // 20 else 0.03)
     ]
     edges += [(100, node, 4) for node in range(100)]
-    both = graphs.both_directions(frame(spark, "source bigint, target bigint, weight bigint", edges))
-    members = graphs.modular_communities(spark.range(102).toDF("node"), both)
+    one_way = frame(spark, "source bigint, target bigint, weight bigint", edges)
+    nodes = spark.range(102).toDF("node")
+    members = graphs.modular_communities(nodes, graphs.both_directions(one_way))
     communities = defaultdict(set)
     for row in members.where("node != 100").collect():
         communities[row.community].add(row.node)

@@ -1,7 +1,5 @@
 """Typing raw JSON. All records, and the damage done to them, are made up for these tests."""
 
-import json
-
 import pytest
 
 from playmart.operators.constraints import LoadRefused

@@ -1,6 +1,8 @@
 """The plans that large and skewed data would get, provoked here by lowering Spark's thresholds."""
 
 import re
+from collections import Counter
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -21,7 +23,7 @@ from playmart.sources.dataset import Dataset
 from playmart.sources.delivery import type_log
 from playmart.sources.records import good_records
 from playmart.warehouse import Warehouse
-from tests.support import LOG_MAPPING, final_plan
+from tests.support import LOG_MAPPING, final_plan, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SMALL_PARTITIONS = {
@@ -101,6 +103,21 @@ def test_hot_second_is_written_by_several_tasks(skewed, settings, warehouse):
     assert warehouse.read(SONGPLAYS).select("songplay_id").distinct().count() == 150_000
 
 
+def test_predicted_buckets_are_those_of_a_real_write(spark, warehouse, awkward_folder):
+    wide = Warehouse(spark, f"{warehouse.location}-64", buckets=64)
+    by_user = replace(SONGPLAYS, distributed_by="user_id")
+    wide.append(by_user, StagedStar.of(Dataset(spark, awkward_folder)).table(SONGPLAYS))
+    files = wide.read(by_user).select(F.input_file_name()).collect()
+    sizes = Counter(re.search(r"_(\d{5})\.c\d", name)[1] for (name,) in files)
+    largest = max(sizes.values())
+
+    report = quality.distribution_key_skew(spark, awkward_folder)
+    assert rows_of(report.where("column_name = 'user_id'")) == [
+        ("user_id", len(files), len(sizes), largest, largest * 64 / len(files))
+    ]
+    assert report.count() == 4
+
+
 def test_groups_are_cut_down_before_the_shuffle(skewed):
     plan = final_plan(top_per_group(skewed.events, ["song"], ["ts"], 3))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
@@ -114,6 +131,32 @@ def test_elements_in_nearly_all_sets_do_not_pair_them(spark):
     assert nearest == [(501, 1, 500, 4, 1.0), (501, 2, 0, 3, 0.6)]
 
 
+def test_ids_with_very_many_versions_do_not_multiply_the_work(spark):
+    """Joining every version of the one user and the one artist would take 10^10 rows and more."""
+    events = spark.range(100_000).selectExpr(
+        "string(if(id < 100, id % 2, id)) AS song",
+        "song AS artist",
+        "4 * 86400000L AS ts",
+        "1L AS user_id",
+        "1L AS session_id",
+        "string(id) AS first_name",
+        *(f"'' AS {name}" for name in ("last_name", "gender", "level", "location", "user_agent")),
+    )
+    catalog = spark.range(100_000).selectExpr(
+        *(f"string(id) AS {name}" for name in ("song_id", "title", "artist_name")),
+        *(f"'' AS {name}" for name in ("artist_id", "artist_location")),
+        *(f"0 AS {name}" for name in ("year", "duration", "artist_latitude", "artist_longitude")),
+    )
+    star = StagedStar(events, catalog)
+    assert plays.top_songs(star, 2).collect() == [("0", "0", 50), ("0", "1", 50)]
+    assert plays.plays_on_day(star, n=2).collect() == [("0", "0", "0", 5, 1, 1970)] * 2
+
+
+def test_ruling_out_titles_does_not_change_the_top_songs(spark, any_folder):
+    star = StagedStar.of(Dataset(spark, any_folder))
+    assert plays.top_songs(star, many_versions=0).collect() == plays.top_songs(star).collect()
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_folder, stored, settings):
     settings({"spark.sql.maxMetadataStringLength": 2_000})
     thursdays = final_plan(reports.plays_on_weekday(spark, small_folder))
@@ -157,8 +200,11 @@ def test_outputs_are_kept_where_the_session_says(spark, settings, tmp_path):
     assert str(tmp_path) in Warehouse.new(spark, "kept").location
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_falls_back_on_a_local_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    def on_cluster(tables_home):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": tables_home})
+
+    assert scratch.shared_folder(on_cluster("hdfs:/tables")) == "hdfs:/tables"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(on_cluster("file:/tables"))

@@ -12,8 +12,9 @@ from playmart.schema import REJECTS, SONGPLAYS, STAGING_EVENTS, TIME
 from playmart.sources.dataset import LINES_SCHEMA, Dataset
 from playmart.streaming import duckdb_sql as expected
 from playmart.streaming import journeys, loading, totals
-from playmart.streaming.runner import catch_up, read_inbox, replay
+from playmart.streaming.runner import catch_up, into_warehouse, read_inbox, replay
 from playmart.warehouse import Warehouse
+from tests import micro
 from tests.support import (
     assert_matches_sql,
     assert_unique_ids,
@@ -25,6 +26,19 @@ from tests.support import (
 
 HALF_HOUR = 1_800_000
 
+event_jobs = pytest.mark.parametrize(
+    "job, table, sql",
+    [
+        (loading.append_distinct_events, loading.DISTINCT_EVENTS, expected.DISTINCT_EVENTS),
+        (totals.upsert_users, totals.LIVE_USERS, expected.LIVE_USERS),
+        (totals.count_hours, totals.HOURLY_COUNTS, expected.HOURLY_COUNTS),
+        (totals.update_trending, totals.TRENDING_SONGS, expected.TRENDING_SONGS),
+        (journeys.update_visits, journeys.VISITS, expected.VISITS),
+        (journeys.update_advert_upgrades, journeys.ADVERT_UPGRADES, expected.ADVERT_UPGRADES),
+    ],
+    ids=["distinct", "users", "hours", "trending", "visits", "adverts"],
+)
+
 
 class CrashBeforeCommit(Warehouse):
     def commit(self, *loads, step=None):
@@ -64,18 +78,7 @@ def stream_with_crashes(spark, tmp_path, files, schema, job):
     return warehouse
 
 
-@pytest.mark.parametrize(
-    "job, table, sql",
-    [
-        (loading.append_distinct_events, loading.DISTINCT_EVENTS, expected.DISTINCT_EVENTS),
-        (totals.upsert_users, totals.LIVE_USERS, expected.LIVE_USERS),
-        (totals.count_hours, totals.HOURLY_COUNTS, expected.HOURLY_COUNTS),
-        (totals.update_trending, totals.TRENDING_SONGS, expected.TRENDING_SONGS),
-        (journeys.update_visits, journeys.VISITS, expected.VISITS),
-        (journeys.update_advert_upgrades, journeys.ADVERT_UPGRADES, expected.ADVERT_UPGRADES),
-    ],
-    ids=["distinct", "users", "hours", "trending", "visits", "adverts"],
-)
+@event_jobs
 def test_event_jobs_survive_crashes(spark, tmp_path, awkward_folder, job, table, sql):
     events = f"{awkward_folder}/staging_events.parquet"
     warehouse = stream_with_crashes(spark, tmp_path, events, STAGING_EVENTS.ddl, job)
@@ -108,7 +111,8 @@ def test_log_load_survives_crashes(spark, tmp_path, awkward_folder):
 def test_replay_takes_several_batches(warehouse, tmp_path, awkward_folder, files):
     table = tmp_path / "events"
     table.mkdir()
-    for number, part in enumerate(shuffled_parts(f"{awkward_folder}/staging_events.parquet", files)):
+    parts = shuffled_parts(f"{awkward_folder}/staging_events.parquet", files)
+    for number, part in enumerate(parts):
         pq.write_table(part, table / f"{number}.parquet")
     replay([str(table)], STAGING_EVENTS.ddl, warehouse, totals.count_hours)
     assert len(warehouse.steps) >= 2
@@ -116,6 +120,37 @@ def test_replay_takes_several_batches(warehouse, tmp_path, awkward_folder, files
     assert_matches_sql(hours, awkward_folder, expected.HOURLY_COUNTS)
 
 
+def test_long_stream_merges_its_small_loads(spark, warehouse, tmp_path, awkward_folder):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    parts = shuffled_parts(f"{awkward_folder}/staging_events.parquet", 4)
+    for number, part in enumerate(parts):
+        pq.write_table(part, inbox / f"{number}.parquet")
+
+    def append(target, batch):
+        return [target.stage(STAGING_EVENTS, batch)]
+
+    stream = read_inbox(spark, str(inbox), STAGING_EVENTS.ddl, batch_bytes=1)
+    writer = into_warehouse(stream, warehouse, "test", append, compact_every=2)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    stored = warehouse.read(STAGING_EVENTS)
+    assert stored.count() == sum(map(len, parts))
+    assert stored.selectExpr("split_part(input_file_name(), '/', -2)").distinct().count() == 1
+
+
+@event_jobs
+def test_absurd_timestamps_do_not_stop_a_stream(spark, warehouse, job, table, sql):
+    moments = [epoch_ms("0001-01-01"), epoch_ms("9999-12-31T23:59"), 15 * 10**14, 9 * 10**18]
+    pages = ["Play", "UpgradeDone"]
+    events = [{**micro.EVENTS[0], "ts": ts, "page": page} for ts in moments for page in pages]
+    counts = []
+    for _ in range(2):
+        warehouse.commit(*job(warehouse, frame(spark, STAGING_EVENTS.columns, events)))
+        placed = warehouse.read(table).dropna(subset=table.partitioned_by or None)
+        counts.append(placed.count())
+    assert counts[0] == counts[1] > 0
+
+
 def after_batch(warehouse, job, table, *events):
     rows = [{"user_id": 1, "ts": ts, "page": page} for ts, page in events]
     warehouse.commit(*job(warehouse, frame(warehouse.spark, STAGING_EVENTS.columns, rows)))
@@ -134,7 +169,8 @@ def test_late_event_joins_a_visit_to_one_that_ends_days_later(warehouse):
 
 
 def test_late_advert_from_the_day_before_replaces_the_empty_link(warehouse):
-    apply = partial(after_batch, warehouse, journeys.update_advert_upgrades, journeys.ADVERT_UPGRADES)
+    job = journeys.update_advert_upgrades
+    apply = partial(after_batch, warehouse, job, journeys.ADVERT_UPGRADES)
     upgrade = epoch_ms("2019-01-02T00:10")
     too_early = (upgrade - HALF_HOUR - 1, "Advert")
     assert apply((upgrade, "UpgradeDone"), too_early) == [(1, upgrade, None)]

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from playmart.operators.constraints import LoadRefused
 from playmart.warehouse import Mode, Table, Warehouse
@@ -76,10 +77,12 @@ def test_a_table_can_be_replaced_from_itself_under_a_running_reader(warehouse):
 
 
 def test_replacing_partitions_leaves_the_other_files_untouched(warehouse):
-    warehouse.append(SHELVED, notes(warehouse, (1, "a", 1), (2, "b", 2), (3, "c", 3), (4, "d", None)))
+    first = notes(warehouse, (1, "a", 1), (2, "b", 2), (3, "c", 3), (4, "d", None))
+    warehouse.append(SHELVED, first)
     written_at = {file: file.stat().st_mtime_ns for file in data_files(warehouse.location)}
     rows = notes(warehouse, (5, "e", 2))
-    warehouse.commit(warehouse.stage(SHELVED, rows, Mode.REPLACE_PARTITIONS, emptied=[3]))
+    emptied = F.col("shelf") > 2
+    warehouse.commit(warehouse.stage(SHELVED, rows, Mode.REPLACE_PARTITIONS, replace_where=emptied))
 
     expected = [(1, "a", 1), (4, "d", None), (5, "e", 2)]
     assert rows_of(warehouse.read(SHELVED)) == expected
@@ -104,7 +107,21 @@ def test_generated_keys_rise_across_loads_sessions_and_compaction(warehouse):
     assert len({*first, *second, *third}) == 150
 
 
-def test_sorted_table_is_ordered_within_and_across_files_and_splits_a_hot_value(warehouse, settings):
+def test_compaction_merges_only_small_loads_and_keeps_replaced_rows_hidden(warehouse):
+    large = warehouse.append(SHELVED, warehouse.spark.range(10, 50_000).selectExpr("id", "9 shelf"))
+    warehouse.append(SHELVED, notes(warehouse, (1, "kept", 1), (2, "replaced", 2)))
+    rows = notes(warehouse, (3, "new", 2))
+    warehouse.commit(warehouse.stage(SHELVED, rows, Mode.REPLACE_PARTITIONS))
+    warehouse.compact(SHELVED, file_bytes=10_000)
+
+    unused = warehouse.unused_folders()
+    assert len(unused) == 2 and warehouse.folder(large) not in unused
+    stored = reopened(warehouse).read(SHELVED)
+    assert rows_of(stored.where("id < 10")) == [(1, "kept", 1), (3, "new", 2)]
+    assert stored.count() == 49_992
+
+
+def test_sorted_table_is_ordered_across_files_and_splits_a_hot_value(warehouse, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = warehouse.spark.range(3000).selectExpr("id", "if(id % 2 = 0, 0, id * 7 % 50) AS shelf")
     warehouse.append(replace(NOTES, sorted_by="shelf"), rows)
