@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import operator
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -20,9 +18,9 @@ class LoadRefused(Exception):
     """The data breaks a rule of its table, so none of it was stored."""
 
 
-def refuse(reason: Column) -> Column:
-    """An expression that fails the running job; :func:`raising_refusals` reports ``reason``."""
-    return F.raise_error(F.concat(F.lit("refused <<"), reason, F.lit(">>")))
+def refuse(reason_sql: str) -> str:
+    """SQL that fails the running job, for :func:`raising_refusals` to report the reason."""
+    return f"raise_error(concat('refused <<', {reason_sql}, '>>'))"
 
 
 @contextmanager
@@ -52,7 +50,7 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def any_null(columns: Sequence[str]) -> Column:
     """Whether any of ``columns`` is null."""
-    return reduce(operator.or_, (F.col(name).isNull() for name in columns), F.lit(False))
+    return F.expr(" OR ".join(f"`{name}` IS NULL" for name in columns) or "false")
 
 
 def where_not_null(rows: DataFrame, *columns: str) -> DataFrame:
@@ -62,11 +60,9 @@ def where_not_null(rows: DataFrame, *columns: str) -> DataFrame:
 
 def require_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Check ``columns`` as the rows flow by, at no extra pass; a null fails the job."""
+    refusals = {name: refuse(f"'null in required column {name}'") for name in columns}
     return rows.withColumns(
-        {
-            name: F.coalesce(F.col(name), refuse(F.lit(f"null in required column {name}")))
-            for name in columns
-        }
+        {name: F.expr(f"coalesce(`{name}`, {refusal})") for name, refusal in refusals.items()}
     )
 
 

@@ -23,12 +23,9 @@ def spread_join(
     second. Joining on the keys' hash as well meets both. Spark still broadcasts a side that it
     measures to be small.
     """
-    route = F.xxhash64(*keys)
-    return (
-        rows.withColumn("_route", route)
-        .join(lookup.withColumn("_route", route), ["_route", *keys], how)
-        .drop("_route")
-    )
+    routed = ("*", f"xxhash64({', '.join(f'`{key}`' for key in keys)}) AS _route")
+    joined = rows.selectExpr(*routed).join(lookup.selectExpr(*routed), ["_route", *keys], how)
+    return joined.drop("_route")
 
 
 def replicated(dimension: DataFrame, limit_bytes: int = REPLICA_LIMIT_BYTES) -> DataFrame:

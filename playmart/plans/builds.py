@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.calendar import epoch_ms_to_timestamp
 from playmart.operators.constraints import any_null, rows_where
 from playmart.operators.joins import union_all
 from playmart.operators.ranking import with_identity
-from playmart.plans.star import CATALOG_IDS, StagedStar, Star, complete, songplay_candidates
+from playmart.plans.star import CATALOG_IDS, StagedStar, Star, songplay_candidates
 from playmart.schema import REJECTS, SONGPLAYS, STAR_TABLES, TIME
 from playmart.scratch import materialize
-from playmart.session import cached, concurrently
+from playmart.session import concurrently
 from playmart.warehouse import Load, Mode, Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -37,28 +37,27 @@ def store_star(
     warehouse: Warehouse, star: StagedStar, tables: Sequence[Table] = STAR_TABLES
 ) -> None:
     """Rebuild ``tables`` in one commit, setting incomplete rows aside in the rejects table."""
-    names = [table.name for table in tables]
-    set_aside = [warehouse.read(REJECTS).where(~F.col("table_name").isin(names))]
-    contents = {}
-    with ExitStack() as caches:
-        for table in tables:
-            candidates = star.candidates(table)
-            if table is TIME:
-                set_aside.append(rejects(TIME, star.events, ["ts"]))
-            elif table is SONGPLAYS:
-                set_aside.append(rejects(SONGPLAYS, _incomplete_matches(star)))
-            else:
-                candidates = caches.enter_context(cached(candidates))
-                set_aside.append(rejects(table, candidates))
-            contents[table] = complete(table, candidates)
-        contents[REJECTS] = union_all(set_aside)
-        writes = ((table, rows, Mode.REPLACE) for table, rows in contents.items())
-        warehouse.commit(*warehouse.stage_all(*writes))
+    rebuilt = F.col("table_name").isin([table.name for table in tables])
+    set_aside = [warehouse.read(REJECTS).where(~rebuilt), *(_set_aside(star, t) for t in tables)]
+    loads = warehouse.stage_all(
+        *((table, star.table(table), Mode.REPLACE) for table in tables),
+        (REJECTS, union_all(set_aside), Mode.REPLACE),
+    )
+    warehouse.commit(*loads)
+
+
+def _set_aside(star: StagedStar, table: Table) -> DataFrame:
+    if table is TIME:
+        timed = star.events.withColumn("start_time", epoch_ms_to_timestamp("ts"))
+        return rejects(TIME, timed, ["start_time"])
+    if table is SONGPLAYS:
+        return rejects(SONGPLAYS, _incomplete_matches(star))
+    return rejects(table, star.candidates(table))
 
 
 def _incomplete_matches(star: StagedStar) -> DataFrame:
     """Only the few incomplete rows of each side are matched again, not both tables in full."""
-    lacks_own = any_null(["ts", "user_id"])
+    lacks_own = epoch_ms_to_timestamp("ts").isNull() | F.isnull("user_id")
     without_ids = materialize(star.catalog.where(any_null(CATALOG_IDS)), "songs-without-ids")
     return songplay_candidates(star.events.where(lacks_own), star.catalog).unionByName(
         songplay_candidates(star.events.where(~lacks_own), without_ids)

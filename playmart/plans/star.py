@@ -34,9 +34,7 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 def by_match_key(catalog: DataFrame, *columns: str) -> DataFrame:
     """Catalog ``columns``, with title and artist name under the names that the log gives them."""
-    keyed = catalog.select(
-        F.col("title").alias("song"), F.col("artist_name").alias("artist"), *columns
-    )
+    keyed = catalog.selectExpr("title AS song", "artist_name AS artist", *columns)
     return where_not_null(keyed, *MATCH_KEY)
 
 
@@ -234,5 +232,5 @@ def with_versions(star: Star, rows: DataFrame) -> DataFrame:
     for table in (SONGS, ARTISTS):
         counts = rows_per_key(star.table(table), table.key, table.name)
         rows = spread_join(rows, counts, [table.key], "left")
-    versions = F.coalesce(F.col(SONGS.name) * F.col(ARTISTS.name), F.lit(0))
+    versions = F.expr(f"coalesce({SONGS.name} * {ARTISTS.name}, 0)")
     return rows.withColumn("versions", versions).drop(SONGS.name, ARTISTS.name)

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.storage import OwnFolders
+from playmart import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OUTPUT_FOLDER_SETTING = "spark.playmart.output.dir"
@@ -40,10 +40,8 @@ def _run_folder(spark: SparkSession) -> str:
     run = (spark.sparkContext.applicationId, prefix)
     with _run_folders_lock:
         if run not in _run_folders:
-            folders = OwnFolders(spark)
-            token = folders.make(prefix)
-            folders.remove_at_exit(token)
-            _run_folders[run] = prefix + token
+            _run_folders[run] = storage.make_folder(spark, prefix)
+            storage.remove_own(spark, _run_folders[run], at_exit=True)
         return _run_folders[run]
 
 

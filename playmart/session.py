@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# Recording the Python call site of every column slows plan building several times over.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(name: str = "playmart") -> SparkSession:
     """A session for the command line; master, memory and catalog come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.schema import STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.delivery import Delivery
+from playmart.sources.records import across_all_cores
 
 LINES_SCHEMA = "file_path string, line_no bigint, line_text string"
 _FILES_SCHEMA = "file_path string, file_text string"
@@ -16,7 +17,7 @@ _MAPPING_SCHEMA = "column_no bigint, json_path string"
 
 def as_raw_records(lines: DataFrame) -> DataFrame:
     """Rows of a table of log lines as raw records."""
-    return lines.withColumnRenamed("line_text", "text")
+    return across_all_cores(lines.withColumnRenamed("line_text", "text"))
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,8 @@ class Dataset:
     def song_files(self) -> DataFrame:
         """The delivered song files, as raw records."""
         files = self._read("song_files", _FILES_SCHEMA)
-        return files.selectExpr("file_path", "bigint(NULL) AS line_no", "file_text AS text")
+        raw = files.selectExpr("file_path", "bigint(NULL) AS line_no", "file_text AS text")
+        return across_all_cores(raw)
 
     def log_mapping(self) -> list[str]:
         """The log's JSON paths, one per column, in column order."""

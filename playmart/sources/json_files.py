@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playmart.operators.constraints import LoadRefused
 from playmart.operators.joins import spread_join
 from playmart.scratch import materialize
+from playmart.sources.records import across_all_cores
 
 
 def _texts(spark: SparkSession, folder: str, whole_files: bool) -> DataFrame:
@@ -21,7 +22,7 @@ def _texts(spark: SparkSession, folder: str, whole_files: bool) -> DataFrame:
 
 
 def _unnumbered(texts: DataFrame) -> DataFrame:
-    return texts.select("file_path", F.lit(None).cast("bigint").alias("line_no"), "text")
+    return across_all_cores(texts.selectExpr("file_path", "bigint(NULL) AS line_no", "text"))
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:

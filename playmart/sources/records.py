@@ -6,7 +6,7 @@ A raw record is a row of ``file_path``, ``line_no`` and ``text``.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,17 @@ def check_mapping(table: Table, paths: Sequence[str]) -> None:
             raise LoadRefused(f"the mapping holds {path!r}, which is not a JSON path")
 
 
+def across_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal raw records out to all cores if their files would keep fewer than half of them busy.
+
+    Parsing costs far more than reading, and compressed text gives few or unsplittable blocks.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if 2 * scanned.rdd.getNumPartitions() >= cores:
+        return scanned
+    return scanned.repartition(cores)
+
+
 def _records(raw: DataFrame) -> DataFrame:
     return raw.where(~json_values.is_blank(F.col("text")))
 
@@ -91,7 +102,9 @@ def _computed_once(*columns: Column | str) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def _find_values(records: DataFrame, paths: Mapping[str, str], numbers: Iterable[str]) -> DataFrame:
+def _find_values(
+    records: DataFrame, paths: Mapping[str, str], numbers: Collection[str]
+) -> DataFrame:
     """Add each column's value as text, and ``_malformed``.
 
     One streaming parse serves all top-level keys. Only a mapping with nested paths pays for a
@@ -105,7 +118,12 @@ def _find_values(records: DataFrame, paths: Mapping[str, str], numbers: Iterable
     def value(name: str) -> Column:
         if name in keys:
             return F.expr(f"string(_members._{list(types).index(keys[name])}) AS `{name}`")
-        return F.try_variant_get("_variant", paths[name], "string").alias(name)
+        nested = F.try_variant_get("_variant", paths[name], "string")
+        if name not in numbers:
+            # A variant reorders keys and respells numbers, which a text column should not show.
+            as_written = F.when(nested.isNotNull(), F.get_json_object("text", paths[name]))
+            nested = F.coalesce(as_written, nested)
+        return nested.alias(name)
 
     return (
         records.withColumn("_parsed", json_values.parse_members(F.col("text"), types))
@@ -127,12 +145,6 @@ def bad_records(records: DataFrame) -> DataFrame:
 
 def all_or_nothing(records: DataFrame, table: Table) -> DataFrame:
     """The typed records with the columns of ``table``; a bad one refuses the load that reads it."""
-    reason = F.concat_ws(
-        " ",
-        "outcome",
-        F.concat(F.lit("for "), "bad_column"),
-        F.concat(F.lit("in "), "file_path"),
-        F.concat(F.lit("at line "), F.col("line_no").cast("string")),
-    )
-    fits = F.when(F.col("outcome") == LOADED, True).otherwise(refuse(reason))
+    reason = "concat_ws(' ', outcome, 'for ' || bad_column, 'in', file_path, 'at line ' || line_no)"
+    fits = f"if(outcome = '{LOADED}', true, {refuse(reason)})"
     return records.where(fits).select(*table.columns)

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -49,34 +51,31 @@ def write_new(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-class OwnFolders:
-    """Makes new folders, and is able to remove those and no others.
-
-    This is the only place where the library deletes anything, so a mistaken argument or setting
-    cannot cost data that another run wrote.
-    """
+def make_folder(spark: SparkSession, prefix: str) -> str:
+    """Make a new folder whose path is ``prefix`` and a random token, and return that path."""
+    path = prefix + uuid.uuid4().hex
+    files, target = _resolve(spark, path)
+    files.mkdirs(target)
+    _own_folders.add(path)
+    return path
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._made: dict[str, str] = {}
 
-    def make(self, prefix: str) -> str:
-        """Make the folder ``prefix`` + a random token, and return the token."""
-        token = uuid.uuid4().hex
-        files, target = _resolve(self._spark, prefix + token)
-        files.mkdirs(target)
-        self._made[token] = prefix + token
-        return token
+def is_own(path: str) -> bool:
+    """Whether :func:`make_folder` made ``path`` in this run."""
+    return path in _own_folders
 
-    def __contains__(self, token: str) -> bool:
-        return token in self._made
 
-    def remove(self, token: str) -> None:
-        """Remove a folder that :meth:`make` made."""
-        files, target = _resolve(self._spark, self._made.pop(token))
-        files.delete(target, True)
+def remove_own(spark: SparkSession, path: str, at_exit: bool = False) -> None:
+    """Remove a folder that :func:`make_folder` made, now or when the application ends.
 
-    def remove_at_exit(self, token: str) -> None:
-        """Remove a folder that :meth:`make` made when the application ends."""
-        files, target = _resolve(self._spark, self._made[token])
+    This is the only place where the library deletes anything, so a mistaken argument or setting
+    cannot cost data that another run wrote.
+    """
+    if not is_own(path):
+        raise PermissionError(f"{path} was not made by this run")
+    files, target = _resolve(spark, path)
+    if at_exit:
         files.deleteOnExit(target)
+    else:
+        files.delete(target, True)
+    _own_folders.discard(path)

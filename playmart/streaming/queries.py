@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.functions.fingerprint import FINGERPRINT
 from playmart.schema import SONGPLAYS, STAGING_EVENTS
 from playmart.sources.dataset import LINES_SCHEMA, Dataset
 from playmart.sources.records import check_mapping
@@ -38,7 +39,8 @@ def stream_songplays(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
     """Store each event of the stream once, however far apart its copies arrive."""
-    return _after_replay(spark, folder, loading.append_distinct_events, loading.DISTINCT_EVENTS)
+    stored = _after_replay(spark, folder, loading.append_distinct_events, loading.DISTINCT_EVENTS)
+    return stored.drop(*FINGERPRINT)
 
 
 def stream_users_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,10 @@ def _identifiers(names: Iterable[str]) -> str:
     return ", ".join(f"`{name}`" for name in names)
 
 
+def _load_id(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 class Warehouse:
     """The tables in one folder, open to SQL as ``<database>.<table>``. One job writes at a time.
 
@@ -70,7 +74,6 @@ class Warehouse:
         buckets = buckets or spark.sparkContext.defaultParallelism
         self._ledger = Ledger(spark, f"{self.location}/ledger", buckets)
         self.buckets = self._ledger.buckets
-        self._own_folders = storage.OwnFolders(spark)
         self._declared: dict[str, Table] = {}
         self._changing = threading.Lock()
         self._open_database()
@@ -177,7 +180,8 @@ class Warehouse:
         next_key = latest.next_key if latest else 0
         rows = self._prepare(table, rows.toDF(*columns) if columns else rows, next_key)
 
-        load_id = self._own_folders.make(f"{self.location}/{table.name}/load_id=")
+        folder = storage.make_folder(self.spark, f"{self.location}/{table.name}/load_id=")
+        load_id = _load_id(folder)
         with raising_refusals():
             rows.sparkSession.sql(self._insert_statement(table, load_id), rows=rows)
 
@@ -234,12 +238,12 @@ class Warehouse:
         """Remove the files of loads that this run wrote and that no table shows."""
         for load in loads:
             shown = load.load_id in self._ledger.contents[load.table].loads
-            if load.load_id in self._own_folders and not shown:
+            if storage.is_own(self.folder(load)) and not shown:
                 self.spark.sql(
                     f"ALTER TABLE {self._loads(load.table)} "
                     f"DROP IF EXISTS PARTITION (load_id = '{load.load_id}')"
                 )
-                self._own_folders.remove(load.load_id)
+                storage.remove_own(self.spark, self.folder(load))
 
     def folder(self, load: Load) -> str:
         """Where a load's files are."""
@@ -249,7 +253,7 @@ class Warehouse:
         """Folders of dropped, replaced and unfinished loads, which an operator may clear away."""
         in_use = {name for table in self._ledger.contents.values() for name in table.loads}
         folders = storage.matching(self.spark, f"{self.location}/*/load_id=*")
-        return [folder for folder in folders if folder.rpartition("=")[2] not in in_use]
+        return [folder for folder in folders if _load_id(folder) not in in_use]
 
     def _view(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"

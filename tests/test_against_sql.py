@@ -1,5 +1,7 @@
 """Every query that SQL can state, against that SQL, on realistic, awkward and empty data."""
 
+from functools import partial
+
 import pytest
 
 from playmart.discovery import duckdb_sql as discovery_sql
@@ -10,6 +12,7 @@ from playmart.quality import duckdb_sql as quality_sql
 from playmart.quality import queries as quality
 from playmart.reports import duckdb_sql as reports_sql
 from playmart.reports import queries as reports
+from playmart.session import concurrently
 from playmart.streaming import duckdb_sql as streaming_sql
 from playmart.streaming import queries as streaming
 from tests.support import assert_matches_sql, assert_unique_ids
@@ -100,17 +103,30 @@ ALL_OR_NOTHING = [
 ]
 
 
+@pytest.fixture
+def on_every_folder(spark, small_folder, awkward_folder, empty_folder):
+    """Runs a check on the three folders side by side."""
+    folders = (small_folder, awkward_folder, empty_folder)
+    return lambda check: concurrently(spark, *(partial(check, folder) for folder in folders))
+
+
 @pytest.mark.parametrize("query", EXPECTED)
-def test_result(spark, query, any_folder):
-    assert_matches_sql(query(spark, any_folder), any_folder, EXPECTED[query])
+def test_result(spark, query, on_every_folder):
+    def check(folder):
+        assert_matches_sql(query(spark, folder), folder, EXPECTED[query])
+
+    on_every_folder(check)
 
 
 @pytest.mark.parametrize("query", EXPECTED_BUT_FOR_IDS)
-def test_result_with_generated_ids(spark, query, any_folder):
-    plays = query(spark, any_folder)
-    assert plays.dtypes[0] == ("songplay_id", "bigint")
-    assert_unique_ids(plays)
-    assert_matches_sql(plays.drop("songplay_id"), any_folder, EXPECTED_BUT_FOR_IDS[query])
+def test_result_with_generated_ids(spark, query, on_every_folder):
+    def check(folder):
+        plays = query(spark, folder)
+        assert plays.dtypes[0] == ("songplay_id", "bigint")
+        assert_unique_ids(plays)
+        assert_matches_sql(plays.drop("songplay_id"), folder, EXPECTED_BUT_FOR_IDS[query])
+
+    on_every_folder(check)
 
 
 @pytest.mark.parametrize("query", ALL_OR_NOTHING)

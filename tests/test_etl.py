@@ -179,7 +179,7 @@ def test_incomplete_rows_are_set_aside_once_per_rebuild(spark, warehouse):
         ("songplays", ["start_time", "song_id", "artist_id"]),
         ("songplays", ["user_id"]),
         ("songplays", ["user_id"]),
-        ("time", ["ts"]),
+        ("time", ["start_time"]),
         ("users", ["gender"]),
     ]
     assert json.loads(set_aside.where("table_name = 'time'").first().record)["song"] == "Hum"
@@ -201,8 +201,7 @@ def test_refused_insert_leaves_a_filled_table_unchanged(spark, warehouse):
     assert [counts(warehouse)[table.name] for table in STAR_TABLES] == [10, 8, 6, 6, 5]
 
 
-def test_command_line(spark, tmp_path, capsys, tiny_folder, settings):
-    settings({"spark.sql.adaptive.forceOptimizeSkewedJoin": True})
+def test_command_line(spark, tmp_path, capsys, tiny_folder):
     logs, mapping, songs = micro.write_json_folders(tmp_path)
     where = ["--warehouse", str(tmp_path / "warehouse")]
     load = ["load", *where, "--logs", logs, "--mapping", mapping, "--songs", songs]

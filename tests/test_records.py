@@ -134,6 +134,14 @@ def test_mapping_is_positional_and_reaches_nested_values(spark):
     ]
 
 
+def test_nested_values_follow_the_same_rules(spark):
+    paths = [f"$['in'][0]['{name}']" for name in THINGS.columns]
+    cases = [*VALUES, *MISFITS]
+    rows = typed(spark, [f'{{"in": [{{"{case[0]}": {case[1]}}}]}}' for case in cases], paths=paths)
+    assert [(c, value, row[c]) for row, (c, value, _) in zip(rows, VALUES)] == VALUES
+    assert [row.bad_column for row in rows] == [None] * len(VALUES) + [c for c, _ in MISFITS]
+
+
 def test_paths_may_repeat_or_differ_only_in_case(spark):
     (row,) = typed(spark, ['{"n": 1, "N": 2}'], paths=["$['n']", "$['N']", "$['n']", "$['N']"])
     assert row[-4:] == ("1", 2, 1, 2.0)

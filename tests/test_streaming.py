@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playmart.functions.fingerprint import FINGERPRINT
 from playmart.plans import duckdb_sql as plans_sql
 from playmart.schema import REJECTS, SONGPLAYS, STAGING_EVENTS, TIME
 from playmart.sources.dataset import LINES_SCHEMA, Dataset
@@ -82,7 +83,8 @@ def stream_with_crashes(spark, tmp_path, files, schema, job):
 def test_event_jobs_survive_crashes(spark, tmp_path, awkward_folder, job, table, sql):
     events = f"{awkward_folder}/staging_events.parquet"
     warehouse = stream_with_crashes(spark, tmp_path, events, STAGING_EVENTS.ddl, job)
-    assert_matches_sql(warehouse.read(table).drop(*table.partitioned_by), awkward_folder, sql)
+    stored = warehouse.read(table).drop(*table.partitioned_by, *FINGERPRINT)
+    assert_matches_sql(stored, awkward_folder, sql)
 
 
 def test_plays_time_and_rejects_survive_crashes(spark, tmp_path, awkward_folder):

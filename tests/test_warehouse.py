@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from playmart import storage
 from playmart.operators.constraints import LoadRefused
 from playmart.warehouse import Mode, Table, Warehouse
 from playmart.warehouse.store import GRACE_COMMITS
@@ -131,9 +132,10 @@ def test_sorted_table_is_ordered_across_files_and_splits_a_hot_value(warehouse,
     assert max(map(len, files)) < 750
 
 
-def test_drop_removes_only_files_that_this_run_wrote(warehouse):
+def test_drop_removes_only_files_that_this_run_wrote(warehouse, monkeypatch):
     earlier = warehouse.append(NOTES, notes(warehouse, (1, "earlier run", 1)))
     files_before = data_files(warehouse.location)
+    monkeypatch.setattr(storage, "_own_folders", set())
     later = reopened(warehouse)
     later.append(NOTES, notes(later, (2, "this run", 1)))
     later.drop(NOTES, OTHER_NOTES)
@@ -143,6 +145,8 @@ def test_drop_removes_only_files_that_this_run_wrote(warehouse):
     assert data_files(later.location) == files_before
     assert later.unused_folders() == [later.folder(earlier)]
     assert reopened(later).read(NOTES).count() == 0
+    with pytest.raises(PermissionError):
+        storage.remove_own(later.spark, later.folder(earlier))
 
 
 def test_replaced_loads_are_removed_after_a_grace_period(warehouse):
