@@ -47,8 +47,9 @@ def daily_match_rate(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def missing_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """The logged songs that the catalog lacks, their demand, and whether it knows their artist."""
+    logged, listed = where_not_null(events, *MATCH_KEY), by_match_key(catalog).distinct()
     demand = (
-        where_not_null(events, *MATCH_KEY)
+        spread_join(logged, listed, MATCH_KEY, "left_anti")
         .groupBy(*MATCH_KEY)
         .agg(
             F.count("*").alias("events"),
@@ -56,9 +57,8 @@ def missing_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
             F.max("ts").alias("last_ts"),
         )
     )
-    missing = spread_join(demand, by_match_key(catalog).distinct(), MATCH_KEY, "left_anti")
-    names = catalog.select(F.col("artist_name").alias("artist"), F.lit(True).alias("artist_known"))
-    return spread_join(missing, names.distinct(), ["artist"], "left").select(
+    names = catalog.selectExpr("artist_name AS artist", "true AS artist_known").distinct()
+    return spread_join(demand, names, ["artist"], "left").select(
         *demand.columns, F.isnotnull("artist_known").alias("artist_known")
     )
 

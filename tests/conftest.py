@@ -13,6 +13,8 @@ from playmart.warehouse import Warehouse
 from tests.awkward import write_awkward_folder
 from tests.support import write_folder
 
+_SHORT_JOB_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,6 +25,7 @@ def spark(tmp_path_factory):
         .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _SHORT_JOB_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
