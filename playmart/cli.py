@@ -15,11 +15,12 @@ from playmart.operators.constraints import LoadRefused
 from playmart.plans import etl
 from playmart.plans import queries as plan_queries
 from playmart.plans.star import Star, StoredStar
+from playmart.plans.update import apply_delivery
 from playmart.quality import integrity
 from playmart.quality import queries as quality_queries
 from playmart.reports import charts, estimates, plays
 from playmart.reports import queries as report_queries
-from playmart.schema import ALL_TABLES
+from playmart.schema import ALL_TABLES, QUARANTINE, REJECTS
 from playmart.session import start_session
 from playmart.sources.delivery import Delivery
 from playmart.streaming import queries as stream_queries
@@ -102,15 +103,23 @@ def _load(options: argparse.Namespace) -> None:
             raise LoadRefused(f"the run ended at {outcome.table.name}")
 
 
+def _update(options: argparse.Namespace) -> None:
+    """Add only what is new in a delivery to all seven tables, and quarantine bad records."""
+    warehouse = _warehouse(options)
+    folders = (options.logs, options.mapping, options.songs)
+    delivery = Delivery.from_folders(warehouse.spark, *folders, numbered=True)
+    _deliver(apply_delivery(warehouse, delivery), options)
+
+
 def _report(options: argparse.Namespace) -> None:
     """Answer a standard question from the stored star."""
     _deliver(STAR_REPORTS[options.name](StoredStar(_warehouse(options))), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Run a SQL query over the seven tables."""
+    """Run a SQL query over the seven tables, the quarantine and the rejects."""
     warehouse = _warehouse(options)
-    warehouse.create(*ALL_TABLES)
+    warehouse.create(*ALL_TABLES, QUARANTINE, REJECTS)
     _deliver(warehouse.sql(options.statement), options)
 
 
@@ -143,6 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="the warehouse's folder")
     stored.add_argument("--database", help="its name in the catalog")
     stored.add_argument("--buckets", type=int, help="buckets for a new warehouse's plays and time")
+    raw = argparse.ArgumentParser(add_help=False)
+    raw.add_argument("--logs", required=True, help="a folder of JSON-lines activity logs")
+    raw.add_argument("--mapping", required=True, help="the logs' field mapping file")
+    raw.add_argument("--songs", required=True, help="a folder of one-object JSON song files")
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--rows", type=int, default=50, help="how many rows to print")
     shown.add_argument("--output", help="a new folder for the whole result, instead of printing")
@@ -156,11 +169,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_reset, stored)
-    load = command(_load, stored, shown)
-    load.add_argument("--logs", required=True, help="a folder of JSON-lines activity logs")
-    load.add_argument("--mapping", required=True, help="the logs' field mapping file")
-    load.add_argument("--songs", required=True, help="a folder of one-object JSON song files")
+    load = command(_load, stored, raw, shown)
     load.add_argument("--mode", choices=list(etl.RunMode), default=etl.RunMode.OVERWRITE)
+    command(_update, stored, raw, shown)
     command(_report, stored, shown).add_argument("name", choices=STAR_REPORTS)
     command(_sql, stored, shown).add_argument("statement")
     command(_compact, stored)

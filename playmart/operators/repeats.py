@@ -1,12 +1,21 @@
-"""Removing exact repeats of wide rows when only a few of their columns are needed afterwards."""
+"""Finding exact repeats of wide rows by their fingerprints."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
 from playmart.functions.fingerprint import FINGERPRINT, fingerprint
+from playmart.operators.joins import spread_join
 
 
 def without_repeats(rows: DataFrame, *kept: Column | str) -> DataFrame:
     """Like ``rows.distinct().select(*kept)``, but shuffles only ``kept`` and a fingerprint."""
     return rows.select(*kept, *fingerprint(rows.columns)).distinct().drop(*FINGERPRINT)
+
+
+def without_known(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``rows`` that equal no row of ``known``, which has their schema. Other repeats stay."""
+    identity = fingerprint(rows.columns)
+    seen = known.select(*identity).distinct()
+    unseen = spread_join(rows.select("*", *identity), seen, FINGERPRINT, "left_anti")
+    return unseen.select(*rows.columns)

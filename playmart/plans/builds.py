@@ -38,15 +38,16 @@ def store_star(
 ) -> None:
     """Rebuild ``tables`` in one commit, setting incomplete rows aside in the rejects table."""
     rebuilt = F.col("table_name").isin([table.name for table in tables])
-    set_aside = [warehouse.read(REJECTS).where(~rebuilt), *(_set_aside(star, t) for t in tables)]
+    rejected = [warehouse.read(REJECTS).where(~rebuilt), *(set_aside(star, t) for t in tables)]
     loads = warehouse.stage_all(
         *((table, star.table(table), Mode.REPLACE) for table in tables),
-        (REJECTS, union_all(set_aside), Mode.REPLACE),
+        (REJECTS, union_all(rejected), Mode.REPLACE),
     )
     warehouse.commit(*loads)
 
 
-def _set_aside(star: StagedStar, table: Table) -> DataFrame:
+def set_aside(star: StagedStar, table: Table) -> DataFrame:
+    """What ``table`` leaves out of a star, as rows of the rejects table."""
     if table is TIME:
         timed = star.events.withColumn("start_time", epoch_ms_to_timestamp("ts"))
         return rejects(TIME, timed, ["start_time"])

@@ -277,6 +277,27 @@ FROM (
 )
 GROUP BY play_date"""
 
+UPDATED_COUNTS = f"""
+WITH {_NEW_PLAYS}, {SONG_RECORDS},
+all_events AS (FROM staging_events UNION ALL FROM unseen),
+all_songs AS (
+    FROM staging_songs UNION ALL
+    FROM delivered_songs AS sent ANTI JOIN staging_songs AS held ON sent IS NOT DISTINCT FROM held
+),
+earlier AS (
+    FROM ({STAR_COUNTS})
+    UNION ALL SELECT 'staging_events', count(*) FROM staging_events
+    UNION ALL SELECT 'staging_songs', count(*) FROM staging_songs
+),
+{_candidates_of("all_events", "all_songs")},
+rebuilt AS (
+    SELECT table_name, candidate_rows - bad_rows AS row_count FROM ({_CANDIDATE_COUNTS})
+    UNION ALL SELECT 'staging_events', count(*) FROM all_events
+    UNION ALL SELECT 'staging_songs', count(*) FROM all_songs
+)
+SELECT table_name, rebuilt.row_count - earlier.row_count AS added_rows, rebuilt.row_count
+FROM rebuilt JOIN earlier USING (table_name)"""
+
 WIDE_PLAYS = f"""
 WITH {STAR}
 SELECT start_time, year(start_time)::int AS year, month(start_time)::int AS month, user_id,

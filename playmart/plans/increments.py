@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions import calendar
-from playmart.functions.fingerprint import FINGERPRINT, fingerprint
 from playmart.operators.constraints import where_not_null
 from playmart.operators.days import covering_days, distinct_days, on_days
 from playmart.operators.joins import spread_join
+from playmart.operators.repeats import without_known
 from playmart.plans.dimensions import with_action
 from playmart.plans.star import (
     CATALOG_IDS,
@@ -43,16 +43,8 @@ DAILY_PLAYS = Table(
 )
 
 
-def without_known(events: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``events`` that equal no row of ``known`` in all 18 columns. Other repeats stay."""
-    identity = fingerprint(STAGING_EVENTS.columns)
-    seen = known.select(*identity).distinct()
-    return spread_join(events.select("*", *identity), seen, FINGERPRINT, "left_anti").select(
-        *events.columns
-    )
-
-
-def _stage_unseen_events(warehouse: Warehouse, delivered: DataFrame) -> Load:
+def stage_unseen_events(warehouse: Warehouse, delivered: DataFrame) -> Load:
+    """Write the delivered events that equal no staged one in all 18 columns."""
     days = distinct_days(delivered, calendar.utc_date("ts"))
     staged = warehouse.read(STAGING_EVENTS).where(covering_days("ts", days))
     return warehouse.stage(STAGING_EVENTS, without_known(delivered, staged))
@@ -60,7 +52,7 @@ def _stage_unseen_events(warehouse: Warehouse, delivered: DataFrame) -> Load:
 
 def append_new_plays(warehouse: Warehouse, delivered: DataFrame, catalog: DataFrame) -> DataFrame:
     """Stage the delivered events that were not sent before, append their plays and return those."""
-    events = _stage_unseen_events(warehouse, delivered)
+    events = stage_unseen_events(warehouse, delivered)
     star = StagedStar(warehouse.read_load(events), catalog)
     plays = warehouse.stage(SONGPLAYS, star.table(SONGPLAYS))
     warehouse.commit(events, plays)
@@ -119,7 +111,7 @@ def refresh_daily_plays(
         The whole summary with each date's ``action``: 'added', 'rewritten' or 'kept'.
     """
     before = warehouse.read(DAILY_PLAYS)
-    events = _stage_unseen_events(warehouse, delivered)
+    events = stage_unseen_events(warehouse, delivered)
     unseen = warehouse.read_load(events)
     days = distinct_days(StagedStar(unseen, catalog).weighted_plays(), "play_date")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.constraints import LoadRefused
 from playmart.operators.joins import union_all
-from playmart.plans import builds, dimensions, etl, exports, increments, loads
+from playmart.plans import builds, dimensions, etl, exports, increments, loads, update
 from playmart.plans.etl import RunMode
 from playmart.plans.star import StagedStar
 from playmart.schema import (
@@ -267,6 +267,18 @@ def refresh_touched_days(spark: SparkSession, folder: str) -> DataFrame:
     return increments.refresh_daily_plays(warehouse, delivered, catalog)
 
 
+def apply_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring all seven tables of a filled warehouse up to date with the delivery, in one commit."""
+    data, warehouse = Dataset(spark, folder), Warehouse.new(spark, "updated")
+    star = StagedStar.of(data)
+    concurrently(
+        spark,
+        partial(warehouse.append_all, (STAGING_EVENTS, star.events), (STAGING_SONGS, star.catalog)),
+        partial(builds.store_star, warehouse, star),
+    )
+    return update.apply_delivery(warehouse, data.delivery())
+
+
 def export_wide_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Export one flat row per play to monthly folders, and return the written rows."""
     data, warehouse = Dataset(spark, folder), Warehouse.new(spark, "export")

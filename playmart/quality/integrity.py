@@ -61,7 +61,7 @@ def orphan_plays(star: Star) -> DataFrame:
         .agg(F.sum("plays").alias("plays"))
     )
     held = union_all(star.table(table).select(*_labelled_key(table)) for table in _NAMED_DIMENSIONS)
-    return carried.join(held, ["table_name", "key_value"], "left_anti")
+    return carried.join(held.distinct(), ["table_name", "key_value"], "left_anti")
 
 
 def join_fanout(star: Star) -> DataFrame:

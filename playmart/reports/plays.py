@@ -51,7 +51,7 @@ def top_listeners(star: Star, k: int = 10) -> DataFrame:
         .agg(F.sum(F.col("plays") * F.col("versions")).alias("songs_listened"))
     )
     return (
-        by_user.join(star.table(USERS), "user_id")
+        spread_join(star.table(USERS), by_user, ["user_id"])
         .groupBy("first_name", "last_name")
         .agg(F.sum("songs_listened").alias("songs_listened"))
         .orderBy(F.desc("songs_listened"), "first_name", "last_name")
@@ -70,37 +70,48 @@ def _artist_names(star: Star) -> DataFrame:
 def top_songs(star: Star, k: int = 10, many_versions: int = 100) -> DataFrame:
     """The ``k`` most played pairs of title and artist name.
 
-    An artist id with more than ``many_versions`` would pair each of its names with each of its
-    titles. If there is one, the titles that cannot reach the top are ruled out first.
+    A play counts for each title of its song with each name of its artist. If some id has more than
+    ``many_versions``, the ids that cannot reach the top are ruled out before that is spelled out.
     """
-    by_song = star.play_counts().groupBy(*CATALOG_IDS).agg(F.sum("plays").alias("plays"))
-    titled, names = spread_join(by_song, _titles(star), ["song_id"]), _artist_names(star)
-    if not rows_per_key(names, "artist_id").where(F.col("row_count") > many_versions).isEmpty():
-        titled = _contending_titles(materialize(titled, "titled-plays"), names, k)
-    return _most_played(spread_join(titled, names, ["artist_id"]), k)
-
-
-def _most_played(named: DataFrame, k: int) -> DataFrame:
-    totals = named.groupBy("song_title", "artist_name").agg(F.sum("plays").alias("plays"))
+    by_ids = star.play_counts().groupBy(*CATALOG_IDS).agg(F.sum("plays").alias("plays"))
+    texts = (_titles(star), _artist_names(star))
+    versions_per_id = rows_per_key(union_all(rows.toDF("id", "text") for rows in texts), "id")
+    if not versions_per_id.where(F.col("row_count") > many_versions).isEmpty():
+        by_ids = _contenders(by_ids, *texts, k)
+    for versions in texts:
+        by_ids = spread_join(by_ids, versions, versions.columns[:1])
+    return _most_played(by_ids, F.col("plays"), k)
+
+
+def _most_played(named: DataFrame, plays: Column, k: int) -> DataFrame:
+    totals = named.groupBy("song_title", "artist_name").agg(F.sum(plays).alias("plays"))
     return totals.orderBy(F.desc("plays"), "song_title", "artist_name").limit(k)
 
 
-def _contending_titles(titled: DataFrame, names: DataFrame, k: int) -> DataFrame:
-    """The rows of the titles that could be in the top ``k``.
+def _contenders(by_ids: DataFrame, titles: DataFrame, names: DataFrame, k: int) -> DataFrame:
+    """The plays whose song has a title, and whose artist a name, that could be in the top ``k``.
 
-    Credit all plays to each artist's commonest name alone. That never overstates a pair's total,
-    while a title's sum over those names is the most that any of its pairs can reach.
+    Counting only each id's commonest text never overstates a pair, so its ``k``-th total is a bar
+    that the true leaders reach. And no pair of a text can exceed that text's sum with the commonest
+    texts of the other side.
     """
-    counted = names.groupBy(*names.columns).count()
-    commonest = one_row_per_key(counted, ["artist_id"], [F.desc("count"), "artist_name"])
-    credited = spread_join(titled, commonest, ["artist_id"]).withColumn(
-        "plays", F.col("plays") * F.col("count")
-    )
-    leaders = _most_played(credited, k).collect()
-    entry_bar = leaders[-1].plays if leaders and len(leaders) == k else 0
-    reach = credited.groupBy("song_title").agg(F.sum("plays").alias("reach"))
-    contenders = reach.where(F.col("reach") >= entry_bar)
-    return spread_join(titled, contenders, ["song_title"], "left_semi")
+    for versions in (titles, names):
+        key, text = versions.columns
+        counted = versions.groupBy(key, text).agg(F.count("*").alias(f"{text}_copies"))
+        commonest = one_row_per_key(counted, [key], [F.desc(f"{text}_copies"), text])
+        by_ids = spread_join(by_ids, commonest, [key])
+    kept = credited = materialize(by_ids, "credited-plays")
+    leaders = _most_played(credited, F.expr("plays * song_title_copies * artist_name_copies"), k)
+    totals = [leader.plays for leader in leaders.collect()]
+    bar = min(totals, default=0) if len(totals) == k else 0
+
+    for versions, other in ((titles, "artist_name"), (names, "song_title")):
+        key, text = versions.columns
+        per_id = credited.groupBy(key).agg(F.expr(f"sum(plays * {other}_copies) AS reach"))
+        reach = spread_join(versions, per_id, [key]).groupBy(text).agg(F.sum("reach").alias("most"))
+        ids = spread_join(versions, reach.where(F.col("most") >= bar), [text]).select(key)
+        kept = spread_join(kept, ids.distinct(), [key], "left_semi")
+    return kept.select(*CATALOG_IDS, "plays")
 
 
 def plays_on_day(star: Star, day: int = 5, n: int = 10) -> DataFrame:

@@ -32,11 +32,20 @@ class Delivery:
 
     @classmethod
     def from_folders(
-        cls, spark: SparkSession, log_folder: str, mapping_file: str, song_folder: str
+        cls,
+        spark: SparkSession,
+        log_folder: str,
+        mapping_file: str,
+        song_folder: str,
+        numbered: bool = False,
     ) -> Delivery:
-        """JSON-lines logs and one-object song files, at any depth under their folders."""
+        """JSON-lines logs and one-object song files, at any depth under their folders.
+
+        With ``numbered``, a bad log record is reported with its line as well as its file.
+        """
+        read_lines = json_files.read_numbered_lines if numbered else json_files.read_lines
         return cls(
-            json_files.read_lines(spark, log_folder),
+            read_lines(spark, log_folder),
             json_files.read_mapping(spark, mapping_file),
             json_files.read_whole_files(spark, song_folder),
         )

@@ -29,6 +29,16 @@ def read_inbox(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def read_log_inbox(
+    spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataFrame:
+    """The lines of the JSON log files that arrive under ``folder``, without line numbers."""
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return reader.text(folder, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path", "bigint(NULL) AS line_no", "value AS line_text"
+    )
+
+
 def into_warehouse(
     stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob, compact_every: int = 100
 ) -> DataStreamWriter:

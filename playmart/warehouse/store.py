@@ -76,6 +76,7 @@ class Warehouse:
         self.buckets = self._ledger.buckets
         self._declared: dict[str, Table] = {}
         self._changing = threading.Lock()
+        self._inserting: dict[str, threading.Lock] = {}
         self._open_database()
 
     @classmethod
@@ -182,7 +183,8 @@ class Warehouse:
 
         folder = storage.make_folder(self.spark, f"{self.location}/{table.name}/load_id=")
         load_id = _load_id(folder)
-        with raising_refusals():
+        # Spark's inserts into one table share a working folder, so they must take turns.
+        with self._inserting.setdefault(table.name, threading.Lock()), raising_refusals():
             rows.sparkSession.sql(self._insert_statement(table, load_id), rows=rows)
 
         written = self._partition_values(table, load_id) if table.partitioned_by else []

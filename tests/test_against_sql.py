@@ -41,6 +41,7 @@ EXPECTED = {
     plans.upsert_artists: plans_sql.MERGED_ARTISTS,
     plans.extend_time: plans_sql.ADDED_SECONDS,
     plans.refresh_touched_days: plans_sql.REFRESHED_DAYS,
+    plans.apply_delivery: plans_sql.UPDATED_COUNTS,
     plans.export_wide_plays: plans_sql.WIDE_PLAYS,
     quality.required_columns_check: quality_sql.REQUIRED_COLUMN_NULLS,
     quality.duplicate_keys_report: quality_sql.REPEATED_KEYS,

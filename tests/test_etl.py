@@ -222,3 +222,5 @@ def test_command_line(spark, tmp_path, capsys, tiny_folder):
     Path(logs, "cut.json").write_text('{"ts": 15')
     assert main(load) == 1
     assert "cut.json" in capsys.readouterr().out
+    assert "|songplays|5|5|" in printed("update", *load[1:])
+    assert "cut.json|1|" in printed("sql", "SELECT * FROM quarantine", *where)

@@ -7,12 +7,16 @@ import pytest
 
 from playmart.plans import dimensions, exports, increments, loads
 from playmart.plans import queries as plans
+from playmart.plans.builds import store_star
 from playmart.plans.star import StagedStar
+from playmart.plans.update import apply_delivery
+from playmart.quality.integrity import reconcile_plays
 from playmart.schema import (
     QUARANTINE,
     SONGPLAYS,
     STAGING_EVENTS,
     STAGING_SONGS,
+    STAR_TABLES,
     TIME,
     TRACED_EVENTS,
 )
@@ -67,6 +71,23 @@ def test_appending_plays(warehouse, data, new_events):
     assert_appended(before, added, warehouse.read(SONGPLAYS))
 
 
+def test_applying_a_delivery_equals_a_rebuild_and_is_repeatable(warehouse, data):
+    star = StagedStar.of(data)
+    warehouse.append_all((STAGING_EVENTS, star.events), (STAGING_SONGS, star.catalog))
+    store_star(warehouse, star)
+    plays_before = warehouse.read(SONGPLAYS)
+    assert all(row.added_rows > 0 for row in apply_delivery(warehouse, data.delivery()).collect())
+    assert all(row.added_rows == 0 for row in apply_delivery(warehouse, data.delivery()).collect())
+
+    rebuilt = StagedStar(warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
+    for table in STAR_TABLES:
+        assert_same_rows(warehouse.read(table).select(*table.supplied), rebuilt.table(table))
+    assert plays_before.exceptAll(warehouse.read(SONGPLAYS)).isEmpty()
+    assert_unique_ids(warehouse.read(SONGPLAYS))
+    assert reconcile_plays(warehouse, rebuilt).where("unaccounted != 0").isEmpty()
+    assert warehouse.read(QUARANTINE).count() == 17
+
+
 def test_backfilling_plays(warehouse, data, new_songs):
     star = StagedStar.of(data)
     waiting = increments.waiting_events(star.events, star.catalog)

@@ -1,5 +1,8 @@
 """Typing raw JSON. All records, and the damage done to them, are made up for these tests."""
 
+import json
+import random
+
 import pytest
 
 from playmart.operators.constraints import LoadRefused
@@ -114,6 +117,26 @@ def test_anything_but_one_object_is_malformed(spark):
     assert outcomes == dict.fromkeys(MALFORMED, ("malformed", None))
 
 
+def test_randomly_damaged_records_are_malformed_exactly_when_python_says_so(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    draw, texts = random.Random(0), []
+    whole = r'{"name": "a\"\u00e9", "small": -1.0e1, "x": [{"y": null}, true, []], "real": "2"}'
+    for _ in range(20_000):
+        text = whole
+        for _ in range(draw.randint(1, 3)):
+            at, removed = draw.randrange(len(text) + 1), draw.choice([0, 1, 1, 5, 100])
+            text = text[:at] + draw.choice(["", *'{}[]",:\\ 0-.e\t']) + text[at + removed :]
+        texts.append(text)
+    rows = typed(spark, texts)
+    assert [row.text for row in rows if (row.outcome == "malformed") == is_object(row.text)] == []
+    assert {row.outcome for row in rows} == {"loaded", "bad_value", "malformed"}
+
+
 def test_first_misfit_goes_by_column_order(spark):
     (row,) = typed(spark, ['{"real": "x", "big": "y"}'])
     assert row.bad_column == "big"

@@ -131,8 +131,9 @@ def test_elements_in_nearly_all_sets_do_not_pair_them(spark):
     assert nearest == [(501, 1, 500, 4, 1.0), (501, 2, 0, 3, 0.6)]
 
 
-def test_ids_with_very_many_versions_do_not_multiply_the_work(spark):
-    """Joining every version of the one user and the one artist would take 10^10 rows and more."""
+@pytest.mark.parametrize("shared, own", [("artist_id", "song_id"), ("song_id", "artist_id")])
+def test_ids_with_very_many_versions_do_not_multiply_the_work(spark, shared, own):
+    """Joining every version of the one user and the one ``shared`` id would take 10^10 rows."""
     events = spark.range(100_000).selectExpr(
         "string(if(id < 100, id % 2, id)) AS song",
         "song AS artist",
@@ -143,8 +144,8 @@ def test_ids_with_very_many_versions_do_not_multiply_the_work(spark):
         *(f"'' AS {name}" for name in ("last_name", "gender", "level", "location", "user_agent")),
     )
     catalog = spark.range(100_000).selectExpr(
-        *(f"string(id) AS {name}" for name in ("song_id", "title", "artist_name")),
-        *(f"'' AS {name}" for name in ("artist_id", "artist_location")),
+        *(f"string(id) AS {name}" for name in (own, "title", "artist_name")),
+        *(f"'' AS {name}" for name in (shared, "artist_location")),
         *(f"0 AS {name}" for name in ("year", "duration", "artist_latitude", "artist_longitude")),
     )
     star = StagedStar(events, catalog)

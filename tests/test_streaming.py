@@ -13,10 +13,11 @@ from playmart.schema import REJECTS, SONGPLAYS, STAGING_EVENTS, TIME
 from playmart.sources.dataset import LINES_SCHEMA, Dataset
 from playmart.streaming import duckdb_sql as expected
 from playmart.streaming import journeys, loading, totals
-from playmart.streaming.runner import catch_up, into_warehouse, read_inbox, replay
+from playmart.streaming.runner import catch_up, into_warehouse, read_inbox, read_log_inbox, replay
 from playmart.warehouse import Warehouse
 from tests import micro
 from tests.support import (
+    LOG_MAPPING,
     assert_matches_sql,
     assert_unique_ids,
     epoch_ms,
@@ -109,6 +110,14 @@ def test_log_load_survives_crashes(spark, tmp_path, awkward_folder):
     assert_matches_sql(loading.file_totals(warehouse), awkward_folder, expected.FILE_TOTALS)
 
 
+def test_raw_json_files_are_streamed_into_staging(spark, warehouse, tmp_path):
+    logs, _, _ = micro.write_json_folders(tmp_path, [*micro.EVENTS, {"ts": "soon"}])
+    job = partial(loading.load_lines, mapping=LOG_MAPPING)
+    for _ in range(2):
+        catch_up(read_log_inbox(spark, logs, batch_bytes=1), warehouse, "log", job)
+    assert [file[1:3] for file in rows_of(loading.file_totals(warehouse))] == [(2, 0), (4, 1)]
+
+
 @pytest.mark.parametrize("files", [1, 5])
 def test_replay_takes_several_batches(warehouse, tmp_path, awkward_folder, files):
     table = tmp_path / "events"
