@@ -1,7 +1,7 @@
-"""Exact Jaccard similarity between sets, without comparing all sets that share an element.
+"""Exact Jaccard similarity between sets, without pairing up the holders of common elements.
 
 Sets come as distinct rows of ``set_id`` and ``element``, and stay rows throughout: no set is
-gathered in one place, so a huge set is no harder than many small ones. Both operators rest on
+gathered in one place, so a huge set is no harder than many small ones. Both operators use
 prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008):
 with elements ordered from rare to common, sets that share *n* elements still share one after each
 has left out its last *n* - 1.
@@ -14,9 +14,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.fingerprint import FINGERPRINT
 from playmart.operators.joins import spread_join
-from playmart.operators.ranking import top_per_group
+from playmart.operators.ranking import top_per_group, with_identity
 from playmart.scratch import materialize
 
 _TIERS_PER_DOUBLING = 4
@@ -101,7 +100,7 @@ def nearest_sets(members: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
     """For each set, the ``k`` most similar of those that share two elements or more with it.
 
     An element held by at most ``crowd`` sets is counted for each two of them, which is a bounded
-    amount of work per row. Elements held by more never pair up their sets; see :class:`_Crowds`.
+    amount of work per row. Elements held by more are handled by :class:`_Crowds`.
 
     Returns:
         ``set_id``, ``place``, ``other_set_id``, ``shared`` and ``similarity``. Ties go to the
@@ -133,7 +132,8 @@ def nearest_sets(members: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
         "shared",
     )
     if not crowded.isEmpty():
-        directed = _Crowds(spread_join(sized, crowded, ["element"]), crowd).complete(directed, k)
+        ranked = with_identity(crowded, "rank", ["holders", "element"])
+        directed = _Crowds(spread_join(sized, ranked, ["element"]), crowd).complete(directed, k)
 
     scored = directed.where("shared >= 2").withColumn("similarity", _jaccard())
     return top_per_group(scored, ["set_id"], [F.desc("similarity"), "other_set_id"], k).select(
@@ -146,43 +146,39 @@ class _Crowds:
 
     Sets with the same crowded elements form a *kind*, and overlaps are counted between kinds. A
     kind's most crowded element is left out of that join and looked up afterwards, so an element
-    that nearly all sets hold pairs nothing. Among the sets of one kind the smallest are the most
-    similar to any outsider, so only they are candidates on account of crowded elements alone.
+    that nearly all sets hold pairs nothing. At equal overlap the smallest sets are the most
+    similar, so only they are candidates on account of crowded elements alone.
+
+    The work grows with the square of the number of kinds. That number is small for a few crowded
+    elements, however large, but nears the number of sets when there are dozens of huge ones.
     """
 
     def __init__(self, members: DataFrame, crowd: int):
-        kind = F.struct(
-            *(
-                F.bit_xor(F.xxhash64(F.lit(seed), "element")).alias(name)
-                for seed, name in enumerate(FINGERPRINT)
-            )
-        )
-        members = members.withColumn("rank", F.struct("holders", "element"))
+        kind = F.bit_xor(F.xxhash64("rank")).alias("kind")
         self.sets = materialize(
-            members.groupBy("set_id", "size").agg(kind.alias("kind"), F.max("rank").alias("last")),
-            "kinds",
+            members.groupBy("set_id", "size").agg(kind, F.max("rank").alias("last")), "kinds"
         )
         self.elements = materialize(
-            spread_join(members.select("set_id", "rank"), self.sets, ["set_id"])
-            .select("kind", "last", "rank")
+            spread_join(members.drop("size"), self.sets, ["set_id"])
+            .select("kind", "last", "rank", "holders")
             .distinct(),
             "kind-elements",
         )
 
         # One side is dealt into blocks and the other copied to each, to share out a large element.
-        early = self.elements.where(F.col("rank") != F.col("last"))
-        blocks = F.ceil(F.col("rank.holders") / crowd)
-        dealt = early.withColumn("block", F.pmod(F.xxhash64("kind"), blocks))
-        copied = _as_other(early, "rank").withColumn(
-            "block", F.explode(F.sequence(F.lit(0), blocks - 1))
-        )
-        self.early_overlaps = materialize(
+        early, blocks = self.elements.where("rank != last"), F.ceil(F.col("holders") / crowd)
+        dealt = early.withColumn("block", F.pmod("kind", blocks))
+        copied = early.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        one_way = materialize(
             dealt.hint("merge")
-            .join(copied, ["rank", "block"])
+            .join(_as_other(copied, "rank", "block"), ["rank", "block"])
+            .where("kind <= other_kind")
             .groupBy("kind", "other_kind", F.least("last", "other_last").alias("rank"))
             .agg(F.count("*").alias("early")),
             "kind-overlaps",
         )
+        other_way = one_way.select("other_kind", "kind", "rank", "early")
+        self.early_overlaps = one_way.union(other_way.where("kind != other_kind"))
 
     def complete(self, pairs: DataFrame, k: int) -> DataFrame:
         """Add the crowded elements to ``shared``, and the best pairs that share only those."""
@@ -196,6 +192,7 @@ class _Crowds:
         smallest = top_per_group(self.sets, ["kind"], ["size", "set_id"], k + 1)
         related = self._with_overlap(self.early_overlaps).where("overlap >= 2")
         found = spread_join(related, _as_other(smallest), ["other_kind"])
+        found = top_per_group(found, ["kind", "overlap"], ["other_size", "other_set_id"], k + 1)
         found = spread_join(self.sets, found, ["kind"]).where("set_id != other_set_id")
 
         pair = ["set_id", "size", "other_set_id", "other_size"]

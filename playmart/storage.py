@@ -51,11 +51,16 @@ def write_new(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder ``path`` unless it is there."""
+    files, target = _resolve(spark, path)
+    files.mkdirs(target)
+
+
 def make_folder(spark: SparkSession, prefix: str) -> str:
     """Make a new folder whose path is ``prefix`` and a random token, and return that path."""
     path = prefix + uuid.uuid4().hex
-    files, target = _resolve(spark, path)
-    files.mkdirs(target)
+    ensure_folder(spark, path)
     _own_folders.add(path)
     return path
 

@@ -99,6 +99,7 @@ class Warehouse:
         with self._changing:
             for table in tables:
                 if table.name not in self._declared:
+                    storage.ensure_folder(self.spark, f"{self.location}/{table.name}")
                     self.spark.sql(self._create_statement(table))
                     if self._ledger.contents[table.name].loads:
                         self.spark.sql(f"ALTER TABLE {self._loads(table.name)} RECOVER PARTITIONS")
