@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import HOUR_MS, epoch_ms_to_timestamp, midnight_ms, slot
@@ -20,65 +21,50 @@ _PRIOR_LISTENS = 2_000
 
 
 def forecast_week(events: DataFrame, cutoff: date) -> DataFrame:
-    """The ``forecast`` and the ``actual`` listens for the 168 hours from the start of ``cutoff``.
-
-    The log is summed to one row per hour of the week in a single pass, and the model is fitted on
-    those 168 rows. Only listens before the cutoff inform it.
-    """
-    first_hour = midnight_ms(cutoff) // HOUR_MS
-    hourly = (
-        events.where(F.col("page") == PLAY_PAGE)
-        .where(F.col("ts") < (first_hour + WEEK_HOURS) * HOUR_MS)
-        .groupBy((slot("ts", HOUR_MS) - first_hour).alias("offset"))
-        .count()
+    """The ``forecast`` and ``actual`` listens for the 168 hours from the start of ``cutoff``."""
+    start = midnight_ms(cutoff)
+    listens = events.where(F.col("page") == PLAY_PAGE).select(
+        "ts", (slot("ts", HOUR_MS) - start // HOUR_MS).alias("hour")
     )
-    coming = events.sparkSession.range(WEEK_HOURS, numPartitions=1).selectExpr("id", "0L")
-
-    offset, count = F.col("offset"), F.col("count")
-    weeks_back = F.when(offset < 0, -F.floor(offset / WEEK_HOURS))
-
-    def remembered(memory: float) -> Column:
-        return F.coalesce(F.sum(count * F.pow(F.lit(memory), weeks_back - 1)), F.lit(0.0))
-
-    week = (
-        hourly.union(coming)
-        .groupBy(F.pmod(offset, F.lit(WEEK_HOURS)).alias("hour"))
-        .agg(
-            F.sum(F.when(offset >= 0, count)).alias("actual"),
-            F.min(offset).alias("earliest"),
-            remembered(_RHYTHM_MEMORY).alias("usual"),
-            remembered(_LEVEL_MEMORY).alias("recent"),
-        )
+    expected = _expected_week(listens.where(F.col("ts") < start))
+
+    week = listens.where(F.col("ts").between(start, start + WEEK_HOURS * HOUR_MS - 1))
+    hours = events.sparkSession.range(WEEK_HOURS, numPartitions=1).toDF("hour")
+    return hours.join(week.groupBy("hour").count(), "hour", "left").select(
+        epoch_ms_to_timestamp(start + F.col("hour") * HOUR_MS).alias("hour_start"),
+        F.coalesce("count", F.lit(0)).alias("actual"),
+        F.lit(expected)[F.col("hour")].alias("forecast"),
     )
-    hour_start = epoch_ms_to_timestamp((F.col("hour") + first_hour) * HOUR_MS)
-    return _fit(week).select(hour_start.alias("hour_start"), "actual", "forecast")
 
 
-def _fit(week: DataFrame) -> DataFrame:
-    hour = F.col("hour")
-    whole = Window.partitionBy()
+def _expected_week(history: DataFrame) -> np.ndarray:
+    """Fit the model to listens whose ``hour`` counts backward from -1.
 
-    def exposure(memory: float) -> Column:
-        """The summed weights of the weeks in which the log could have seen this hour."""
-        weeks = F.floor((hour - F.min("earliest").over(whole)) / WEEK_HOURS)
-        return (1 - F.pow(F.lit(memory), weeks)) / (1 - memory)
-
-    def rate(window) -> Column:
-        return F.try_divide(F.sum("usual").over(window), F.sum("usual_weeks").over(window))
-
-    def lift(window) -> Column:
-        return F.coalesce(F.try_divide(rate(window), rate(whole)), F.lit(1.0))
-
-    same_day, same_time = Window.partitionBy(F.floor(hour / 24)), Window.partitionBy(hour % 24)
-    smooth = F.col("smooth")
-    own_lift = (F.col("usual") + _PRIOR_LISTENS) / (smooth * F.col("usual_weeks") + _PRIOR_LISTENS)
-    level = F.try_divide(
-        F.sum("recent").over(whole), F.sum(F.col("shape") * F.col("recent_weeks")).over(whole)
-    )
-    return (
-        week.withColumn("usual_weeks", exposure(_RHYTHM_MEMORY))
-        .withColumn("recent_weeks", exposure(_LEVEL_MEMORY))
-        .withColumn("smooth", rate(whole) * lift(same_day) * lift(same_time))
-        .withColumn("shape", smooth * own_lift)
-        .withColumn("forecast", F.coalesce(F.col("shape") * level, F.lit(0.0)))
+    One pass sums the history to one row per hour of the week, which is all that the model needs.
+    """
+    age_weeks = -F.floor(F.col("hour") / WEEK_HOURS) - 1
+    memories = (_RHYTHM_MEMORY, _LEVEL_MEMORY)
+    sums = (
+        history.groupBy("hour")
+        .count()
+        .groupBy(F.pmod("hour", F.lit(WEEK_HOURS)))
+        .agg(F.min("hour"), *(F.sum(F.col("count") * F.pow(m, age_weeks)) for m in memories))
     )
+    earliest, usual, recent = np.zeros((3, WEEK_HOURS))
+    for hour, *values in sums.collect():
+        earliest[hour], usual[hour], recent[hour] = values
+
+    # The summed weights of the weeks in which the log was there to see each hour.
+    weeks_seen = (np.arange(WEEK_HOURS) - earliest.min()) // WEEK_HOURS
+    usual_weeks, recent_weeks = ((1 - memory**weeks_seen) / (1 - memory) for memory in memories)
+    if not recent.any():
+        return np.zeros(WEEK_HOURS)
+    mean_rate = usual.sum() / usual_weeks.sum()
+
+    def lift(axis: int) -> np.ndarray:
+        seen, weeks = (part.reshape(7, 24).sum(axis) for part in (usual, usual_weeks))
+        return np.divide(seen, weeks * mean_rate, out=np.ones_like(seen), where=weeks > 0)
+
+    smooth = mean_rate * np.outer(lift(axis=1), lift(axis=0)).ravel()
+    shape = smooth * (usual + _PRIOR_LISTENS) / (smooth * usual_weeks + _PRIOR_LISTENS)
+    return shape * recent.sum() / (shape * recent_weeks).sum()

@@ -97,6 +97,10 @@ class Star(ABC):
     def table(self, table: Table) -> DataFrame:
         """The rows of a star table."""
 
+    def dimension(self, table: Table) -> DataFrame:
+        """A dimension, ready to be joined to plays."""
+        return self.table(table)
+
     @abstractmethod
     def weighted_plays(self, enrich: Enrich = _unchanged) -> DataFrame:
         """All plays, weighted.
@@ -199,22 +203,25 @@ class StagedStar(Star):
 
 @dataclass(frozen=True)
 class StoredStar(Star):
-    """The star as a warehouse holds it when each table is first asked for.
+    """The star as a warehouse holds it.
 
-    A replicated dimension is broadcast if it measures at most ``replica_limit_bytes``.
+    A replicated dimension is broadcast if it measures at most ``replica_limit_bytes``. It is read
+    and measured once, so make a new ``StoredStar`` after a load.
     """
 
     warehouse: Warehouse
     replica_limit_bytes: int = REPLICA_LIMIT_BYTES
-    _tables: dict[Table, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _replicas: dict[Table, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def table(self, table: Table) -> DataFrame:
-        if table not in self._tables:
-            rows = self.warehouse.read(table)
-            if table.replicated:
-                rows = replicated(rows, self.replica_limit_bytes)
-            self._tables[table] = rows
-        return self._tables[table]
+        return self.warehouse.read(table)
+
+    def dimension(self, table: Table) -> DataFrame:
+        if not table.replicated:
+            return self.table(table)
+        if table not in self._replicas:
+            self._replicas[table] = replicated(self.table(table), self.replica_limit_bytes)
+        return self._replicas[table]
 
     def weighted_plays(self, enrich: Enrich = _unchanged) -> DataFrame:
         plays = self.table(SONGPLAYS).withColumns(
@@ -230,7 +237,7 @@ class StoredStar(Star):
 def with_versions(star: Star, rows: DataFrame) -> DataFrame:
     """Add ``versions``: how many rows a join to songs and artists would make of each row."""
     for table in (SONGS, ARTISTS):
-        counts = rows_per_key(star.table(table), table.key, table.name)
+        counts = rows_per_key(star.dimension(table), table.key, table.name)
         rows = spread_join(rows, counts, [table.key], "left")
     versions = F.expr(f"coalesce({SONGS.name} * {ARTISTS.name}, 0)")
     return rows.withColumn("versions", versions).drop(SONGS.name, ARTISTS.name)

@@ -78,7 +78,7 @@ def join_fanout(star: Star) -> DataFrame:
         )
     )
     user_rows = F.coalesce("user_rows", F.lit(0))
-    user_versions = rows_per_key(star.table(USERS), "user_id", "user_rows")
+    user_versions = rows_per_key(star.dimension(USERS), "user_id", "user_rows")
     return by_user.join(user_versions, "user_id", "left").select(
         "user_id",
         "plays",

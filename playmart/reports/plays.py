@@ -9,15 +9,16 @@ from __future__ import annotations
 from calendar import THURSDAY, monthcalendar
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import epoch_day
 from playmart.operators.constraints import rows_per_key
 from playmart.operators.days import covering_days
 from playmart.operators.joins import spread_join, union_all
-from playmart.operators.ranking import one_row_per_key, top_per_group
+from playmart.operators.ranking import one_row_per_key, top_per_group, with_identity
 from playmart.plans.star import (
     CATALOG_IDS,
     StagedStar,
@@ -28,6 +29,7 @@ from playmart.plans.star import (
 )
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.scratch import materialize
+from playmart.session import concurrently
 
 
 def preview_songplays(star: Star, n: int = 10) -> DataFrame:
@@ -51,7 +53,7 @@ def top_listeners(star: Star, k: int = 10) -> DataFrame:
         .agg(F.sum(F.col("plays") * F.col("versions")).alias("songs_listened"))
     )
     return (
-        spread_join(star.table(USERS), by_user, ["user_id"])
+        spread_join(star.dimension(USERS), by_user, ["user_id"])
         .groupBy("first_name", "last_name")
         .agg(F.sum("songs_listened").alias("songs_listened"))
         .orderBy(F.desc("songs_listened"), "first_name", "last_name")
@@ -60,11 +62,11 @@ def top_listeners(star: Star, k: int = 10) -> DataFrame:
 
 
 def _titles(star: Star) -> DataFrame:
-    return star.table(SONGS).select("song_id", F.col("title").alias("song_title"))
+    return star.dimension(SONGS).select("song_id", F.col("title").alias("song_title"))
 
 
 def _artist_names(star: Star) -> DataFrame:
-    return star.table(ARTISTS).select("artist_id", F.col("name").alias("artist_name"))
+    return star.dimension(ARTISTS).select("artist_id", F.col("name").alias("artist_name"))
 
 
 def top_songs(star: Star, k: int = 10, many_versions: int = 100) -> DataFrame:
@@ -75,8 +77,8 @@ def top_songs(star: Star, k: int = 10, many_versions: int = 100) -> DataFrame:
     """
     by_ids = star.play_counts().groupBy(*CATALOG_IDS).agg(F.sum("plays").alias("plays"))
     texts = (_titles(star), _artist_names(star))
-    versions_per_id = rows_per_key(union_all(rows.toDF("id", "text") for rows in texts), "id")
-    if not versions_per_id.where(F.col("row_count") > many_versions).isEmpty():
+    ids = union_all(star.table(table).select(table.key).toDF("id") for table in (SONGS, ARTISTS))
+    if not rows_per_key(ids, "id").where(F.col("row_count") > many_versions).isEmpty():
         by_ids = _contenders(by_ids, *texts, k)
     for versions in texts:
         by_ids = spread_join(by_ids, versions, versions.columns[:1])
@@ -128,7 +130,7 @@ def plays_on_day(star: Star, day: int = 5, n: int = 10) -> DataFrame:
     def with_names(rows: DataFrame) -> DataFrame:
         return with_text(with_text(rows, _titles(star)), _artist_names(star))
 
-    users = star.table(USERS).select("user_id", F.concat("first_name", "last_name").alias("user"))
+    users = star.dimension(USERS).selectExpr("user_id", "concat(first_name, last_name) AS `user`")
     listed = (
         with_text(star.timed_plays(F.col("day") == day, with_names), users)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("plays", F.lit(n)))))
@@ -192,18 +194,18 @@ def acceptance_report(star: Star) -> AcceptanceReport:
         )
         for place, table in enumerate((SONGPLAYS, ARTISTS, SONGS, USERS, TIME), start=1)
     )
-    by_size = [F.desc("n"), F.asc("label"), F.asc("detail")]
-    sections = (
-        _section("levels", plays_by_level(star).select("level", no_detail, "plays"), by_size[1:]),
-        _section("listeners", top_listeners(star), by_size),
-        _section("songs", top_songs(star), by_size),
+    levels = plays_by_level(star).select("level", no_detail, "plays")
+    by_size = [F.desc("n"), "label", "detail"]
+    sections = concurrently(
+        levels.sparkSession,
+        partial(_section, "levels", levels, ["label"]),
+        partial(_section, "listeners", top_listeners(star), by_size),
+        partial(_section, "songs", top_songs(star), by_size),
     )
     figures = union_all([*counts, *sections])
     return AcceptanceReport(figures, preview_songplays(star), plays_on_day(star))
 
 
-def _section(name: str, summary: DataFrame, order: list[Column]) -> DataFrame:
-    rows = summary.toDF("label", "detail", "n").withColumn("section", F.lit(name))
-    return rows.withColumn(
-        "place", F.row_number().over(Window.partitionBy("section").orderBy(*order))
-    )
+def _section(name: str, summary: DataFrame, order: list[Column | str]) -> DataFrame:
+    placed = with_identity(summary.toDF("label", "detail", "n"), "place", order, seed=1)
+    return placed.withColumns({"section": F.lit(name), "place": F.col("place").cast("int")})

@@ -21,6 +21,7 @@ from tests.support import (
     assert_matches_sql,
     assert_unique_ids,
     epoch_ms,
+    final_plan,
     frame,
     rows_of,
     sql_rows,
@@ -131,6 +132,17 @@ def test_replay_takes_several_batches(warehouse, tmp_path, awkward_folder, files
     assert_matches_sql(hours, awkward_folder, expected.HOURLY_COUNTS)
 
 
+def test_batches_run_with_the_adaptive_execution_that_splits_hot_keys(warehouse, tiny_folder):
+    plans = []
+
+    def look(_, batch):
+        plans.append(final_plan(batch.groupBy("level").count()))
+        return []
+
+    replay([f"{tiny_folder}/staging_events.parquet"], STAGING_EVENTS.ddl, warehouse, look)
+    assert len(plans) == 2 and all("AdaptiveSparkPlan" in plan for plan in plans)
+
+
 def test_long_stream_merges_its_small_loads(spark, warehouse, tmp_path, awkward_folder):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
