@@ -62,7 +62,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def _numbered(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes with an ``id`` from 0 up and their outgoing ``degree``, and edges between those ids.
+    """Nodes with an ``id`` of 0 or more and their outgoing ``degree``, and edges between the ids.
 
     Iterations then shuffle numbers instead of names. Each edge carries its source's degree.
     """

@@ -93,6 +93,7 @@ def run_etl(
         if not refusals:
             pending = [table for table in phase if not _completed_in(warehouse, table)]
             refusals = _run_steps(warehouse, delivery, pending, before_commit)
+    warehouse.discard_unfinished()
     return [
         StepOutcome(table, _completed_in(warehouse, table), refusals.get(table))
         for table in ALL_TABLES
@@ -151,17 +152,13 @@ def _run_steps(
 ) -> dict[Table, str]:
     writes = (partial(_write_step, warehouse, delivery, table) for table in tables)
     results = concurrently(warehouse.spark, *writes)
-    try:
-        for table, result in zip(tables, results):
-            if isinstance(result, LoadRefused):
-                logger.error("%s was not loaded: %s", table.name, result)
-                return {table: str(result)}
-            if before_commit:
-                before_commit(table)
-            warehouse.commit(result, step=_TABLE_STEP + table.name)
-    finally:
-        if any(isinstance(result, LoadRefused) for result in results):
-            warehouse.discard(*(result for result in results if isinstance(result, Load)))
+    for table, result in zip(tables, results):
+        if isinstance(result, LoadRefused):
+            logger.error("%s was not loaded: %s", table.name, result)
+            return {table: str(result)}
+        if before_commit:
+            before_commit(table)
+        warehouse.commit(result, step=_TABLE_STEP + table.name)
     return {}
 
 

@@ -72,7 +72,7 @@ def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob)
 
 
 def replay(
-    tables: Sequence[str], schema: str, warehouse: Warehouse, job: BatchJob, deliveries: int = 2
+    tables: Sequence[str], schema: str, warehouse: Warehouse, job: BatchJob, deliveries: int = 3
 ) -> None:
     """Stream the Parquet ``tables`` at these paths through ``job``, in several micro-batches.
 

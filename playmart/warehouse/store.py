@@ -248,6 +248,14 @@ class Warehouse:
                 )
                 storage.remove_own(self.spark, self.folder(load))
 
+    def discard_unfinished(self) -> None:
+        """:meth:`discard` what was written but never committed. No write may be under way."""
+        retired = {load.load_id for loads in self._ledger.retired.values() for load in loads}
+        for folder in self.unused_folders():
+            table_name = folder.split("/")[-2]
+            if table_name in self._declared and _load_id(folder) not in retired:
+                self.discard(Load(table_name, Mode.APPEND, _load_id(folder)))
+
     def folder(self, load: Load) -> str:
         """Where a load's files are."""
         return f"{self.location}/{load.table}/load_id={load.load_id}"

@@ -143,6 +143,7 @@ def test_stopped_run_resumes_without_showing_or_repeating_anything(spark, wareho
     for _ in range(2):
         assert [step.completed_in for step in attempt(RunMode.RESUME)] == [1, 1, 2, 2, 2, 2, 3]
         assert counts(Warehouse(spark, warehouse.location)) == micro.ROW_COUNTS
+    assert Warehouse(spark, warehouse.location).unused_folders() == []
 
 
 @pytest.mark.parametrize(
