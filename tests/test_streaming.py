@@ -140,7 +140,7 @@ def test_batches_run_with_the_adaptive_execution_that_splits_hot_keys(warehouse,
         return []
 
     replay([f"{tiny_folder}/staging_events.parquet"], STAGING_EVENTS.ddl, warehouse, look)
-    assert len(plans) == 2 and all("AdaptiveSparkPlan" in plan for plan in plans)
+    assert len(plans) == 3 and all("AdaptiveSparkPlan" in plan for plan in plans)
 
 
 def test_long_stream_merges_its_small_loads(spark, warehouse, tmp_path, awkward_folder):
