@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import spread_join
-from playmart.scratch import materialize
+from playmart.scratch import materialize, supersede, view_of
 
 _POOL = -1
 _RANK_ITERATIONS_PER_TABLE = 10
@@ -31,8 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         "links",
     )
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "links")
-    return edges.toDF("node", "component")
+        edges = supersede(edges, _small_star(_large_star(edges)), "links")
+    return view_of(edges, edges.toDF("node", "component"))
 
 
 def _least_neighbours(edges: DataFrame, node_name: str) -> DataFrame:

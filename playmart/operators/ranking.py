@@ -1,13 +1,13 @@
-"""The best rows of each group, and gapless row numbers, without sorting a group in one task."""
+"""Best rows per group, gapless row numbers and running totals, none of them in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.scratch import materialize
+from playmart.scratch import materialize, view_of
 
 
 def top_per_group(
@@ -50,12 +50,39 @@ def with_identity(
     )
     ranges = ranged.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()
 
-    shifts = [0] * (max((number for number, _, _ in ranges), default=0) + 1)
+    shifts = {}
     rows_before = 0
     for number, size, first_serial in sorted(ranges):
         shifts[number] = rows_before - first_serial
         rows_before += size
 
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_range")]
-    position = F.col("_serial") + shift
-    return ranged.select((seed + position * step).alias(name), *rows.columns)
+    position = F.col("_serial") + _by_range(shifts)
+    return view_of(ranged, ranged.select((seed + position * step).alias(name), *rows.columns))
+
+
+def with_total_before(
+    rows: DataFrame, name: str, weight: str, order: Sequence[Column | str]
+) -> DataFrame:
+    """Append the column ``name``: the integer ``weight`` summed over all earlier rows.
+
+    Like :func:`with_identity`, this sums within sorted ranges and shifts each by one number. Rows
+    should be unique in ``order``. The result is a working table that may be discarded.
+    """
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = materialize(
+        rows.repartitionByRange(*order)
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn(name, F.sum(weight).over(so_far) - F.col(weight)),
+        "totals",
+    )
+    shifts = {}
+    total = 0
+    for number, subtotal in sorted(ranged.groupBy("_range").agg(F.sum(weight)).collect()):
+        shifts[number] = total
+        total += subtotal
+    return view_of(ranged, ranged.withColumn(name, F.col(name) + _by_range(shifts)).drop("_range"))
+
+
+def _by_range(values: Mapping[int, int]) -> Column:
+    listed = [values.get(number, 0) for number in range(max(values, default=0) + 1)]
+    return F.from_json(F.lit(str(listed)), "array<bigint>")[F.col("_range")]

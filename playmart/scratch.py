@@ -5,6 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +16,12 @@ from playmart import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OUTPUT_FOLDER_SETTING = "spark.playmart.output.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_lock = threading.Lock()
 _run_folders: dict[tuple[str, str], str] = {}
-_run_folders_lock = threading.Lock()
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_cleaning_writes: Counter[SparkSession] = Counter()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
 def _run_folder(spark: SparkSession) -> str:
     prefix = f"{shared_folder(spark)}/playmart-"
     run = (spark.sparkContext.applicationId, prefix)
-    with _run_folders_lock:
+    with _lock:
         if run not in _run_folders:
             _run_folders[run] = storage.make_folder(spark, prefix)
             storage.remove_own(spark, _run_folders[run], at_exit=True)
@@ -60,12 +67,54 @@ def output_path(spark: SparkSession, label: str) -> str:
     return f"{kept.rstrip('/')}/{label}-{uuid.uuid4().hex}" if kept else working_path(spark, label)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove a write's shuffle files when it ends, unless the session decides that."""
+    with _lock:
+        ours = _cleaning_writes[spark] > 0 or not spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None)
+        if ours:
+            _cleaning_writes[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if ours:
+            with _lock:
+                _cleaning_writes[spark] -= 1
+                if not _cleaning_writes[spark]:
+                    del _cleaning_writes[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table on shared storage, and read them from there.
 
-    This cuts the lineage, and later joins choose their strategy from the table's real size.
+    This cuts the lineage and frees the shuffles behind it, and later joins choose their strategy
+    from the table's real size. The table lasts until :func:`discard` or the application's end.
     """
     spark = rows.sparkSession
-    path = working_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = storage.make_folder(spark, f"{_run_folder(spark)}/{label}-")
+    with _freeing_shuffles(spark):
+        rows.write.mode("append").parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned, once nothing will read them again."""
+    for table in tables:
+        storage.remove_own(table.sparkSession, _table_folders.pop(table))
+
+
+def supersede(table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """Materialize ``rows``, which may read the working table ``table``, and then free that."""
+    successor = materialize(rows, label)
+    discard(table)
+    return successor
+
+
+def view_of(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows``, a projection of the working table ``table``, as the handle that frees it."""
+    _table_folders[rows] = _table_folders.pop(table)
+    return rows

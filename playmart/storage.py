@@ -38,13 +38,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(target) or ()]
 
 
-def write_new(spark: SparkSession, path: str, text: str) -> None:
+def write_new(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Write a small file that appears whole or not at all, and never replaces another."""
     files, target = _resolve(spark, path)
     _, draft = _resolve(spark, f"{target.getParent().toString()}/_draft-{uuid.uuid4().hex}")
     stream = files.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
     if files.exists(target) or not files.rename(draft, target):
