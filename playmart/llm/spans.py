@@ -18,12 +18,10 @@ def cut_ranges(docs: DataFrame, ranges: DataFrame, id_column: str, text: str) ->
     ``removed_spans``, the maximal runs that the ranges cover; ``kept_bytes``, all other bytes; and
     ``kept_text``, the characters that lost no byte, or null for a null text.
     """
-    spans = ranges.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-    spans = spans.select("key", _merged(F.col("ranges")).alias("removed_spans"))
     work = (
         set_aside(docs, key=row_key(id_column, text), text=text)
-        .join(spans, "key", "left")
-        .withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(_SPANS)))
+        .join(maximal_spans(ranges), "key", "left")
+        .withColumn("removed_spans", F.coalesce("spans", F.array().cast(_SPANS)))
     )
     content, removed = text_bytes("text"), F.col("removed_spans")
     characters = bound(content, lambda data: _without(data, _whole_characters(data, removed)))
@@ -36,6 +34,12 @@ def cut_ranges(docs: DataFrame, ranges: DataFrame, id_column: str, text: str) ->
     return restored(work, docs, "removed_spans", "kept_bytes", "kept_text")
 
 
+def maximal_spans(ranges: DataFrame) -> DataFrame:
+    """For each ``key``, the ordered ``spans`` that its ``ranges`` cover."""
+    gathered = ranges.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    return gathered.select("key", _merged(F.col("ranges")).alias("spans"))
+
+
 def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))
 

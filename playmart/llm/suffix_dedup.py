@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.arrays import changes, sliding_min
 from playmart.llm.columns import bound, digest, row_key, text_bytes
-from playmart.llm.spans import cut_ranges
+from playmart.llm.spans import cut_ranges, maximal_spans
 from playmart.llm.workers import arrow_function, rows_in
 from playmart.operators.joins import spread_join
 from playmart.scratch import discard, materialize, supersede
@@ -96,7 +96,7 @@ def _repeated_ranges(texts: DataFrame, window: int, reach: int, bucket_runs: int
         .mapInArrow(partial(_sort_buckets, window=window), "key binary, start int, end int")
     )
     for more in deeper:
-        found = found.unionByName(more)
+        found = found.unionByName(maximal_spans(more).select("key", F.inline("spans")))
     ranges = spread_join(places, found.withColumnRenamed("key", "run_key"), ["run_key"])
     ranges = ranges.selectExpr("key", "first + start AS start", "first + end AS end")
     ranges = materialize(ranges, "repeated-ranges")
