@@ -59,7 +59,7 @@ def pack(
     """One row for each *piece*: the part of a document that lies in one sequence.
 
     A piece has the ``length`` ids from ``start`` of the ``doc_tokens`` that ``doc_id`` has, at
-    ``offset`` in ``sequence_id``. ``ids`` holds them as little-endian 32-bit numbers. No id is lost.
+    ``offset`` in ``sequence_id``. ``ids`` holds them as little-endian 32-bit numbers.
 
     Documents keep the order of their integer ids. That order is cut into blocks of about
     ``block_bytes``, and each block gets the cuts of least padding plus penalties. Sequence ids

@@ -91,7 +91,7 @@ def _later_excerpts(texts: DataFrame, passage_words: int, shingle_words: int) ->
 
 
 def paragraphs(min_words: int, text: bytes) -> list[tuple[int, int, bytes]]:
-    """The lines of ``min_words`` or more, each after its byte range, which includes its line end."""
+    """The lines of ``min_words`` or more, each after its byte range with the line end."""
     found, start = [], 0
     for line in text.split(b"\n"):
         end = min(start + len(line) + 1, len(text))

@@ -114,7 +114,7 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(pages: DataFrame, examples: DataFrame) -> DataFrame:
-    """Each page's verdict by ``URL_RULES``, else by a model of ``examples`` (``url``, ``blocked``)."""
+    """Verdicts by ``URL_RULES``, else by a model of ``examples`` (``url``, ``blocked``)."""
     judged = judge_urls(pages, train_url_model(examples), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 

@@ -33,7 +33,7 @@ def assign_shards(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """A manifest of each row's ``doc_id``, ``size``, ``text_crc32``, ``shard``, ``slot`` and ``key``.
+    """Each row's ``doc_id``, ``size``, ``text_crc32``, ``shard``, ``slot`` and ``key``.
 
     A document's size is its UTF-8 bytes plus ``ID_BYTES``. There are ``shards`` shards, or as many
     as ``target_bytes`` takes, and slots count from 0 in the order of ids. Numeric ``dimensions``
@@ -60,7 +60,8 @@ def assign_shards(
     shards = max(math.ceil(total / target_bytes), 1) if shards is None else shards
     if not axes or not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"sharding needs a dimension and from 1 to {MAX_SHARDS} shards")
-    rows = supersede(rows, _with_unit(rows, max(largest or 0, group_share * total / shards)), "rows")
+    heaviest = max(largest or 0, group_share * total / shards)
+    rows = supersede(rows, _with_unit(rows, heaviest), "rows")
 
     cells = materialize(
         rows.groupBy("unit")
@@ -110,7 +111,7 @@ def _width(axis: str) -> Column:
 
 
 def _with_unit(rows: DataFrame, heaviest: float) -> DataFrame:
-    """Adds ``unit``, which is placed as a whole: a group of equal texts, or a row of a heavy one."""
+    """Adds ``unit``, which is placed whole: a group of equal texts, or a row of a heavy one."""
     rows = rows.withColumn("text_hash", F.col("key.text_hash"))
     groups = rows.groupBy("text_hash").agg((F.sum("size") > heaviest).alias("heavy"))
     unit = F.struct("text_hash", F.when(F.col("heavy"), F.struct("key.id", "serial")).alias("row"))

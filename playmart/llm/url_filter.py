@@ -111,8 +111,8 @@ def judge_urls(
 
     The longest fitting rule decides; of equally long ones, the one with the longer host, and then a
     block. Where none fits, ``rule`` is null and the verdict is ``block`` if the model's probability
-    exceeds ``threshold``, else ``allow``. ``rules`` become part of the plan, so they suit exceptions
-    by the hundred; long lists belong among the model's examples.
+    exceeds ``threshold``, else ``allow``. ``rules`` become part of the plan, so they suit
+    exceptions by the hundred; long lists belong among the model's examples.
 
     A null or malformed URL has an empty host and path, and is scored as such. URLs of any length
     are read whole. Each row is judged alone, and the results replace given columns of their names.

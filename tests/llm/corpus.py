@@ -38,8 +38,8 @@ def texts_of(folder):
 
 def words(count, seed):
     """Random words, of which no run is likely to occur anywhere else."""
-    draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghiklmnoprstu", k=draw.randint(3, 8))) for _ in range(count)]
+    draw, letters = random.Random(seed), "abcdefghiklmnoprstu"
+    return ["".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(count)]
 
 
 def prose(count, seed):

@@ -12,9 +12,9 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 def test_each_stage_acts_on_planted_cases(spark, tiny_folder, tmp_path):
     given = table(tiny_folder, "documents")
     good = {row["doc_id"] for row in table(tiny_folder, "labels") if row["quality"]}
-    english = " ".join(r["text"] for r in given if r["doc_id"] in good and r["lang"] == "en").split()
+    english = " ".join(r["text"] for r in given if r["doc_id"] in good and r["lang"] == "en")
     # New clean texts are made up from every 41st word of the given ones.
-    clean, host, other_host, passage = (" ".join(english[n::41][:300]) for n in range(4))
+    clean, host, other_host, passage = (" ".join(english.split()[n::41][:300]) for n in range(4))
     passage = " ".join(passage.split()[:51])
     planted = {
         1001: clean,

@@ -37,7 +37,7 @@ def compared(monkeypatch):
     """The numbers of pairs that were sent to verification."""
     counts, original = [], linking._links
     monkeypatch.setattr(
-        linking, "_links", lambda pairs, *rest: counts.append(pairs.count()) or original(pairs, *rest)
+        linking, "_links", lambda *args: counts.append(args[0].count()) or original(*args)
     )
     return counts
 
@@ -52,7 +52,8 @@ def test_edges_of_the_definition(spark):
     texts = [None, "", " \n", "", "One", "one ", "É", "é", "a  b", "A\tB", "b a"]
     texts += [" ".join(run), " ".join(run[:81]), " ".join(other), " ".join(other[:80])]
     texts += [long, f"{long} more", long[: len(long) // 2]]
-    assert assert_exact(spark, texts) == [0, 1, 2, 3, 4, 4, 6, 7, 8, 8, 10, 11, 11, 13, 14, 15, 15, 17]
+    classes = assert_exact(spark, texts)
+    assert classes == [0, 1, 2, 3, 4, 4, 6, 7, 8, 8, 10, 11, 11, 13, 14, 15, 15, 17]
 
 
 def test_a_long_chain_is_one_class(spark):
@@ -104,7 +105,8 @@ def test_screen_prunes_by_the_posterior():
 
 def test_nulls_repeats_and_clashing_columns(spark):
     text, other = prose(60, 1), prose(60, 2)
-    rows = [(5, text), (5, text), (None, text), (7, f"{text} x"), (None, other), (8, None), (9, None)]
+    rows = [(5, text), (5, text), (None, text), (7, f"{text} x"), (None, other)]
+    rows += [(8, None), (9, None)]
     docs = with_clashing_columns(documents(spark, rows))
     assert rows_of(near_duplicate_classes(docs).drop("n_shingles")) == [
         (None, None, True),

@@ -59,7 +59,7 @@ def test_queue_finds_the_cheapest_plan():
         penalty = {position: draw.choice([0, 3, 30]) for position in positions}
         best = {0: 0}
         for end in positions[1:]:
-            options = [cost + length - (end - at) for at, cost in best.items() if end - at <= length]
+            options = [cost + length - end + at for at, cost in best.items() if end - at <= length]
             best[end] = min(options) + penalty[end]
         cuts = cheapest_cuts(positions, list(penalty.values()), length)
         assert (cuts[0], cuts[-1]) == (0, positions[-1])

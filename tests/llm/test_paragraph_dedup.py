@@ -21,7 +21,7 @@ def kept_texts(docs, **options):
 def test_paragraphs_match_a_comparison_of_all_pairs(spark, tiny_folder):
     lines = {n: text.splitlines(keepends=True) for n, text in texts_of(tiny_folder).items()}
     places = {(n, at): line for n in lines for at, line in enumerate(lines[n])}
-    sets = {place: shingle_set(line, 5) for place, line in places.items() if len(line.split()) >= 30}
+    sets = {at: shingle_set(line, 5) for at, line in places.items() if len(line.split()) >= 30}
     first = least_of_classes(sets)
     expected = dict.fromkeys(lines, "")
     for place, line in places.items():

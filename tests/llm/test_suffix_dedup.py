@@ -56,7 +56,7 @@ def test_edges_of_the_definition(spark):
 
 def test_crowded_buckets_are_dealt_again_without_loss(spark, monkeypatch):
     passage, line = prose(40, 1), prose(11, 2)
-    texts = [f"{prose(20, n)} {passage if n % 2 else line} {prose(20, -n - 0.5)}" for n in range(80)]
+    texts = [f"{prose(20, n)} {passage if n % 2 else line} {prose(20, n + 80)}" for n in range(80)]
     reaches, original = [], suffix_dedup._shared_runs
     monkeypatch.setattr(
         suffix_dedup, "_shared_runs", lambda *given: reaches.append(given[2]) or original(*given)
