@@ -67,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, each reading the Parquet of the one before."""
+    """Apply the stages to the folder's ``documents``, writing and rereading each result."""
     docs = read_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES):
         result = stage(spark, docs, sf_dir)
