@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 # The number grammar of RFC 8259, and the integers in it that cannot overflow a bigint.
 _JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _PLAIN_INTEGER = r"^-?(0|[1-9][0-9]{0,17})\z"
+# Everything before the next number that lies outside a string, and that number.
+_UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 _END_KEY = "playmart end mark"
 _STRICT = {
@@ -105,3 +107,19 @@ def is_same_number(value: str, integer: str) -> Column:
         f"`{value}` = string(`{integer}`) "
         f"OR trim(BOTH '-0' FROM {mantissa}) = trim(BOTH '-0' FROM string(`{integer}`))"
     )
+
+
+def as_written(value: Column, text: str, path: str) -> Column:
+    """``value``, parsed from ``path`` of the JSON column ``text``, with its numbers as written.
+
+    Parsers respell numbers, ``1.10`` as ``1.1``. So the few values that may hold one are read again
+    from a copy of the text in which every number is a string between marks.
+    """
+    mark = F.concat(F.lit("#"), F.xxhash64(text).cast("string"), F.lit("#"))
+    opening, closing = F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"'))
+    quoting = F.concat(F.lit("$1"), opening, F.lit("$2"), closing)
+    again = F.get_json_object(F.regexp_replace(text, F.lit(_UP_TO_NUMBER), quoting), path)
+    for added in (opening, closing, mark):
+        again = F.replace(again, added)
+    is_suspect = F.ascii(value).isin(*b"-0123456789[{") | value.contains("Infinity")
+    return F.coalesce(F.when(is_suspect, again), value)

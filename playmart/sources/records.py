@@ -117,13 +117,12 @@ def _find_values(
 
     def value(name: str) -> Column:
         if name in keys:
-            return F.expr(f"string(_members._{list(types).index(keys[name])}) AS `{name}`")
-        nested = F.try_variant_get("_variant", paths[name], "string")
+            found = F.expr(f"string(_members._{list(types).index(keys[name])})")
+        else:
+            found = F.try_variant_get("_variant", paths[name], "string")
         if name not in numbers:
-            # A variant reorders keys and respells numbers, which a text column should not show.
-            as_written = F.when(nested.isNotNull(), F.get_json_object("text", paths[name]))
-            nested = F.coalesce(as_written, nested)
-        return nested.alias(name)
+            found = json_values.as_written(found, "text", paths[name])
+        return found.alias(name)
 
     return (
         records.withColumn("_parsed", json_values.parse_members(F.col("text"), types))

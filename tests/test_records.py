@@ -41,6 +41,10 @@ VALUES = [
     ("name", r'"a\"b\\c\né🎵"', 'a"b\\c\né🎵'),
     ("name", "1999", "1999"),
     ("name", "12.0", "12.0"),
+    *(("name", text, text) for text in ("1.10", "20190201.0", "1e999", "-1E999", "-0", "1e2")),
+    ("name", "3.14159265358979323846", "3.14159265358979323846"),
+    ("name", r'"1.10 \"2.0\\"', '1.10 "2.0\\'),
+    ("name", '[1.50,{"a1":"2.50","b":-3e0}]', '[1.50,{"a1":"2.50","b":-3e0}]'),
     ("name", "true", "true"),
     ("name", '{"z":1,"a":[2,null]}', '{"z":1,"a":[2,null]}'),
     ("name", "null", None),
