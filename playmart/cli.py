@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.discovery import queries as discovery_queries
 from playmart.models import queries as model_queries
 from playmart.operators.constraints import LoadRefused
-from playmart.plans import etl
+from playmart.plans import etl, upkeep
 from playmart.plans import queries as plan_queries
 from playmart.plans.star import Star, StoredStar
 from playmart.plans.update import apply_delivery
@@ -20,10 +20,11 @@ from playmart.quality import integrity
 from playmart.quality import queries as quality_queries
 from playmart.reports import charts, estimates, plays
 from playmart.reports import queries as report_queries
-from playmart.schema import ALL_TABLES, QUARANTINE, REJECTS
+from playmart.schema import ALL_TABLES, QUARANTINE, REJECTS, SONG_QUARANTINE
 from playmart.session import start_session
 from playmart.sources.delivery import Delivery
 from playmart.streaming import queries as stream_queries
+from playmart.streaming.raw_to_star import stream_folders
 from playmart.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -77,7 +78,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(start_session(), options.warehouse, options.database, options.buckets)
+    logs = [options.logs] if "logs" in options else []
+    return Warehouse(start_session(), options.warehouse, options.database, options.buckets, logs)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -111,29 +113,51 @@ def _update(options: argparse.Namespace) -> None:
     _deliver(apply_delivery(warehouse, delivery), options)
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Load the logs and song files that have arrived since the last call, as a stream."""
+    sources = ([options.logs], options.mapping, options.songs)
+    writer = stream_folders(start_session(), *sources, options.warehouse, options.buckets)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase users from staging and the star, and list the old files that still hold them."""
+    spark = start_session()
+    for path in upkeep.erase_users(spark, options.warehouse, spark.read.parquet(options.users)):
+        print(path)
+
+
 def _report(options: argparse.Namespace) -> None:
     """Answer a standard question from the stored star."""
     _deliver(STAR_REPORTS[options.name](StoredStar(_warehouse(options))), options)
 
 
+def _counts(options: argparse.Namespace) -> None:
+    """Count the rows of the seven tables."""
+    _deliver(_warehouse(options).row_counts(ALL_TABLES), options)
+
+
 def _sql(options: argparse.Namespace) -> None:
-    """Run a SQL query over the seven tables, the quarantine and the rejects."""
+    """Run a SQL query over the seven tables, the quarantines and the rejects."""
     warehouse = _warehouse(options)
-    warehouse.create(*ALL_TABLES, QUARANTINE, REJECTS)
+    warehouse.create(*ALL_TABLES, QUARANTINE, REJECTS, SONG_QUARANTINE)
     _deliver(warehouse.sql(options.statement), options)
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Merge the small loads of each of the seven tables."""
+    """Merge the small files of each of the seven tables."""
     warehouse = _warehouse(options)
     for table in ALL_TABLES:
-        warehouse.compact(table)
+        upkeep.merge_small_files(warehouse, table)
 
 
 def _unused(options: argparse.Namespace) -> None:
-    """List the folders of dropped, replaced and unfinished loads."""
-    for folder in _warehouse(options).unused_folders():
-        print(folder)
+    """List the folders of dropped, replaced and unfinished loads, and other superseded files."""
+    warehouse = _warehouse(options)
+    folders = set(warehouse.unused_folders())
+    files = (path for table in (*ALL_TABLES, REJECTS) for path in warehouse.unused_files(table))
+    for path in sorted(folders.union(f for f in files if f.rpartition("/")[0] not in folders)):
+        print(path)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -151,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the warehouse's folder")
     stored.add_argument("--database", help="its name in the catalog")
-    stored.add_argument("--buckets", type=int, help="buckets for a new warehouse's plays and time")
+    stored.add_argument("--buckets", type=int, help="buckets of plays and time, if new or reset")
     raw = argparse.ArgumentParser(add_help=False)
     raw.add_argument("--logs", required=True, help="a folder of JSON-lines activity logs")
     raw.add_argument("--mapping", required=True, help="the logs' field mapping file")
@@ -172,6 +196,9 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_load, stored, raw, shown)
     load.add_argument("--mode", choices=list(etl.RunMode), default=etl.RunMode.OVERWRITE)
     command(_update, stored, raw, shown)
+    command(_stream, stored, raw)
+    command(_erase, stored).add_argument("users", help="a Parquet table with the column user_id")
+    command(_counts, stored, shown)
     command(_report, stored, shown).add_argument("name", choices=STAR_REPORTS)
     command(_sql, stored, shown).add_argument("statement")
     command(_compact, stored)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.discovery.sequences import artist_ties, session_steps
+from playmart.discovery.sequences import session_steps
 from playmart.functions.text import lower_case
 from playmart.operators import graphs
 from playmart.operators.constraints import where_not_null
@@ -38,22 +38,29 @@ def flow_rank(plays: DataFrame, iterations: int = 20) -> DataFrame:
     return graphs.page_rank(nodes, edges, iterations).toDF("artist_id", "score")
 
 
-def scenes(plays: DataFrame) -> DataFrame:
+def scenes(plays: DataFrame, count: int = 24) -> DataFrame:
     """Each played artist's scene, which stands in for the genres that the catalog lacks.
 
-    A scene's artists are heard back to back far more often than their popularity explains.
-    ``scene_id`` is its best connected artist, and ``ties`` tells how much listening an artist's
-    place rests on. An artist who is never heard next to another is a scene of one.
+    The artists of each of up to ``count`` scenes share sessions far more often than their
+    popularity explains. ``scene_id`` is its artist with the most ``sessions``, which also tell how
+    much listening an artist's place rests on. An artist heard in no session is a scene of one.
     """
-    plays = materialize(plays.select(*SESSION_KEY, "ts", "artist_id"), "plays")
-    ties = materialize(artist_ties(plays), "artist-ties")
-    members = graphs.modular_communities(plays.select(F.col("artist_id").alias("node")), ties)
+    heard = materialize(plays.select("artist_id", *SESSION_KEY).distinct(), "heard")
+    memberships = where_not_null(heard, "session_id").select(
+        F.col("artist_id").alias("node"), F.struct(*SESSION_KEY).alias("group")
+    )
+    members = graphs.group_communities(memberships, count)
     named = members.groupBy("community").agg(
         F.max(F.struct("degree", "node"))["node"].alias("scene_id"),
         F.count("*").alias("scene_size"),
     )
-    return spread_join(members, named, ["community"]).selectExpr(
-        "node AS artist_id", "scene_id", "scene_size", "coalesce(degree, 0) AS ties"
+    placed = spread_join(members, named, ["community"]).withColumnRenamed("node", "artist_id")
+    everyone = heard.select("artist_id").distinct()
+    return everyone.join(placed, "artist_id", "left").selectExpr(
+        "artist_id",
+        "coalesce(scene_id, artist_id) AS scene_id",
+        "coalesce(scene_size, 1) AS scene_size",
+        "coalesce(degree, 0) AS sessions",
     )
 
 

@@ -8,19 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.constraints import where_not_null
+from playmart.operators.joins import spread_join
 from playmart.operators.set_similarity import similar_pairs
 from playmart.plans.star import MATCH_KEY
 from playmart.schema import PLAY_PAGE
+from playmart.scratch import materialize
 
 
 def twin_listeners(
-    events: DataFrame, threshold: Fraction = Fraction(1, 2), min_songs: int = 8
+    events: DataFrame,
+    threshold: Fraction = Fraction(1, 2),
+    min_songs: int = 8,
+    miss_probability: float = 1e-3,
 ) -> DataFrame:
-    """All pairs of users with ``min_songs`` each who share ``threshold`` of the songs of either."""
+    """Pairs of users with ``min_songs`` each who share ``threshold`` of the songs of either.
+
+    A pair right at the threshold is missed with ``miss_probability``. The figures are exact.
+    """
     played = where_not_null(events, "user_id", *MATCH_KEY).where(F.col("page") == PLAY_PAGE)
-    songs = played.select(F.col("user_id").alias("set_id"), F.xxhash64(*MATCH_KEY).alias("element"))
+    heard = played.select(F.col("user_id").alias("set_id"), *MATCH_KEY).distinct()
+    numbered = played.select(*MATCH_KEY).distinct()
+    numbered = materialize(numbered.withColumn("element", F.monotonically_increasing_id()), "songs")
+    songs = spread_join(heard, numbered, MATCH_KEY).select("set_id", "element")
     users = ("set_id", "other_set_id")
-    return similar_pairs(songs.distinct(), threshold, min_songs).select(
+    return similar_pairs(songs, threshold, min_songs, miss_probability).select(
         F.least(*users).alias("user_a"),
         F.greatest(*users).alias("user_b"),
         F.col("shared").alias("shared_songs"),

@@ -86,3 +86,9 @@ def calendar_fields(moment: Column | str) -> dict[str, Column]:
         "year": F.year(moment),
         "weekday": weekday_digit(moment),
     }
+
+
+def lacks_timestamp(ts: str) -> Column:
+    """Whether :func:`epoch_ms_to_timestamp` gives null, as a filter that reaches the scan."""
+    limit = ((2**63 - 1) // 10**6 + 1) * SECOND_MS
+    return F.isnull(ts) | (F.col(ts) >= limit) | (F.col(ts) <= -limit)

@@ -33,7 +33,6 @@ _FEATURES = (
     "is_free",
     *(f"{page}_share" for page in _TELLING_PAGES),
 )
-_TRAINING_WEEKS = 3
 _REGULARIZATION = 0.03
 # Added to a user's events and days, so that a newcomer's rates start out modest.
 _PRIOR_EVENTS, _PRIOR_DAYS = 10, 7
@@ -60,13 +59,17 @@ CHURN = Outcome("churned", 14, eligible="days_in_month > 0", happened="later_eve
 UPGRADE = Outcome("upgraded", 28, eligible="is_free = 1", happened="later_upgrades > 0")
 
 
-def predict(events: DataFrame, outcome: Outcome, cutoff: date, model_path: str) -> DataFrame:
+def predict(
+    events: DataFrame, outcome: Outcome, cutoff: date, model_path: str, training_weeks: int = 3
+) -> DataFrame:
     """Each eligible user's ``probability`` at the start of ``cutoff``, beside what really happened.
 
-    The fitted model is saved in the new folder ``model_path``.
+    ``training_weeks`` bounds the labelled rows: every eligible user gives one at each of that many
+    weekly dates, the last of them one horizon before the cutoff. Features always cover a user's
+    whole history. The fitted model is saved in the new folder ``model_path``.
     """
     last_known = cutoff - timedelta(days=outcome.horizon_days)
-    earlier = [last_known - timedelta(weeks=weeks) for weeks in range(_TRAINING_WEEKS)]
+    earlier = [last_known - timedelta(weeks=weeks) for weeks in range(training_weeks)]
     cases = materialize(
         user_histories(events, [cutoff, *earlier], outcome.horizon_days)
         .where(outcome.eligible)

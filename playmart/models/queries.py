@@ -25,22 +25,24 @@ def recommend_artists(
     """Ten unheard artists for each listener, learned from the plays before the cutoff."""
     data = Dataset(spark, folder)
     star = StagedStar(data.events().where(F.col("ts") < midnight_ms(cutoff)), data.catalog())
-    plays = materialize(
-        star.weighted_plays().select(*SESSION_KEY, "ts", "artist_id", "plays"), "plays"
-    )
+    plays = materialize(star.weighted_plays().select(*SESSION_KEY, "artist_id", "plays"), "plays")
     return ArtistRecommender.train(plays, output_path(spark, "recommender")).recommend(plays)
 
 
-def predict_churn(spark: SparkSession, folder: str, cutoff: date = date(2019, 1, 18)) -> DataFrame:
+def predict_churn(
+    spark: SparkSession, folder: str, cutoff: date = date(2019, 1, 18), training_weeks: int = 3
+) -> DataFrame:
     """The chance that each user of the last four weeks stays away for the next two."""
-    events = Dataset(spark, folder).events()
-    return propensity.predict(events, propensity.CHURN, cutoff, output_path(spark, "churn"))
+    events, path = Dataset(spark, folder).events(), output_path(spark, "churn")
+    return propensity.predict(events, propensity.CHURN, cutoff, path, training_weeks)
 
 
-def predict_upgrade(spark: SparkSession, folder: str, cutoff: date = date(2019, 1, 4)) -> DataFrame:
+def predict_upgrade(
+    spark: SparkSession, folder: str, cutoff: date = date(2019, 1, 4), training_weeks: int = 3
+) -> DataFrame:
     """The chance that each free user upgrades within four weeks."""
-    events = Dataset(spark, folder).events()
-    return propensity.predict(events, propensity.UPGRADE, cutoff, output_path(spark, "upgrade"))
+    events, path = Dataset(spark, folder).events(), output_path(spark, "upgrade")
+    return propensity.predict(events, propensity.UPGRADE, cutoff, path, training_weeks)
 
 
 def listener_segments(spark: SparkSession, folder: str) -> DataFrame:

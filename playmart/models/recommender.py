@@ -1,23 +1,26 @@
-"""Artist recommendations from what other listeners play next to a user's favourites.
+"""Artist recommendations from the scenes that a user listens to.
 
-A neighbourhood model scores a few artists for each one that a user has heard, so the work grows
-with the plays. Scoring by latent factors would grow with users times artists.
+The scenes are learned from all sessions. An artist's score is the user's taste for their scene
+times the artist's share of its audience. Within a scene everyone ranks artists alike, so a user's
+exact best follow from the head of each scene's list, and the work grows with the plays. Scoring by
+latent factors would grow with users times artists.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.discovery.sequences import artist_ties
+from playmart.discovery.artists import scenes
 from playmart.operators.joins import spread_join
 from playmart.operators.ranking import top_per_group, with_identity
+from playmart.operators.timeline import with_position
 from playmart.scratch import materialize
 from playmart.session import concurrently
 
-# Listeners added to every artist's total, so that a tie seen once is not taken for a certainty.
+# Listeners added to every scene's total, so that the artists of a tiny one are no certainty.
 _PRIOR_LISTENERS = 5
 _RANKS_PER_ROW = 1_000
 
@@ -27,60 +30,68 @@ class ArtistRecommender:
     """A saved model.
 
     Attributes:
-        neighbours: How strongly hearing the artist ``source`` speaks for the artist ``target``.
+        members: Every ``artist_id`` with its ``scene_id``, its ``rank`` there and its ``share``.
         popular: Every known ``artist_id`` with its ``rank`` by listeners, from 0.
     """
 
-    neighbours: DataFrame
+    members: DataFrame
     popular: DataFrame
 
     @classmethod
-    def train(cls, plays: DataFrame, path: str, neighbours: int = 20) -> ArtistRecommender:
-        """Learn each artist's strongest ``neighbours`` and save the model in the new ``path``."""
-
-        def save_neighbours() -> None:
-            ties = materialize(artist_ties(plays), "artist-ties")
-            totals = ties.groupBy("source").agg(F.sum("weight").alias("total"))
-            affinity = F.col("weight") / (F.col("total") + _PRIOR_LISTENERS)
-            strongest = top_per_group(ties, ["source"], [F.desc("weight"), "target"], neighbours)
-            weighed = strongest.join(totals, "source").withColumn("affinity", affinity)
-            weighed.select("source", "target", "affinity").write.parquet(f"{path}/neighbours")
+    def train(cls, plays: DataFrame, path: str) -> ArtistRecommender:
+        """Learn the scenes and their audiences, and save the model in the new folder ``path``."""
+        users = F.count_distinct("user_id").alias("users")
+        audiences = materialize(plays.groupBy("artist_id").agg(users), "audiences")
+        by_audience = [F.desc("users"), "artist_id"]
+
+        def save_members() -> None:
+            members = scenes(plays).join(audiences, "artist_id")
+            members = with_position(members, ["scene_id"], by_audience, "place")
+            totals = members.groupBy("scene_id").agg(F.sum("users").alias("total"))
+            share = f"users / (total + {_PRIOR_LISTENERS}) AS share"
+            shares = spread_join(members, totals, ["scene_id"])
+            shares = shares.selectExpr("artist_id", "scene_id", "place - 1 AS rank", share)
+            shares.write.parquet(f"{path}/members")
 
         def save_popular() -> None:
-            audiences = plays.groupBy("artist_id").agg(F.count_distinct("user_id").alias("users"))
-            ranked = with_identity(audiences, "rank", [F.desc("users"), "artist_id"])
+            ranked = with_identity(audiences, "rank", by_audience)
             ranked.select("rank", "artist_id").write.parquet(f"{path}/popular")
 
-        concurrently(plays.sparkSession, save_neighbours, save_popular)
+        concurrently(plays.sparkSession, save_members, save_popular)
         return cls.load(plays.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ArtistRecommender:
         """The model that :meth:`train` saved in ``path``."""
-        neighbours = spark.read.schema("source string, target string, affinity double")
+        members = spark.read.schema("artist_id string, scene_id string, rank bigint, share double")
         popular = spark.read.schema("rank bigint, artist_id string")
-        return cls(neighbours.parquet(f"{path}/neighbours"), popular.parquet(f"{path}/popular"))
+        return cls(members.parquet(f"{path}/members"), popular.parquet(f"{path}/popular"))
 
     def recommend(self, plays: DataFrame, k: int = 10) -> DataFrame:
         """For each user in ``plays``, ``k`` artists that they have not played, best first.
 
-        Where a user's favourites have too few unheard neighbours, the most popular artists fill
-        the list, with scores of 0 and below.
+        Where a user's scenes have too few unheard artists, the most popular ones fill the list,
+        with scores of 0 and below.
         """
         heard = materialize(
             plays.groupBy("user_id", "artist_id").agg(F.sum("plays").alias("plays")), "heard"
         )
-        favourites = heard.withColumnRenamed("artist_id", "source")
-        votes = spread_join(favourites, self.neighbours, ["source"]).selectExpr(
-            "user_id", "target AS artist_id", "sqrt(plays) * affinity AS score"
+        # Someone who has heard n artists of a list finds k unheard ones among its first n + k.
+        enough = (F.count("*") + k).alias("ranks")
+        tastes = (
+            spread_join(heard, self.members, ["artist_id"])
+            .groupBy("user_id", "scene_id")
+            .agg(F.sum(F.sqrt("plays")).alias("taste"), enough)
+        )
+        votes = spread_join(_each_rank(tastes), self.members, ["scene_id", "rank"]).selectExpr(
+            "user_id", "artist_id", "taste * share AS score"
         )
         by_taste = materialize(_best_unheard(votes, heard, k), "recommended")
 
         served = by_taste.where(F.col("place") == k).select("user_id")
         short = spread_join(heard, served, ["user_id"], "left_anti")
-        # Someone who has heard n artists finds k unheard ones among the n + k most popular.
-        needs = short.groupBy("user_id").agg((F.count("*") + k).alias("ranks"))
-        fillers = spread_join(_each_rank(needs, F.col("ranks")), self.popular, ["rank"])
+        needs = short.groupBy("user_id").agg(enough)
+        fillers = spread_join(_each_rank(needs), self.popular, ["rank"])
         unheard_fillers = fillers.join(short, ["user_id", "artist_id"], "left_anti").selectExpr(
             "user_id", "artist_id", "1 / (rank + 1) - 1 AS score"
         )
@@ -103,10 +114,9 @@ def _best_unheard(votes: DataFrame, heard: DataFrame, k: int) -> DataFrame:
     return _best(totals.agg(F.sum("score").alias("score")).where(F.col("score") > 0), k)
 
 
-def _each_rank(users: DataFrame, ranks: Column) -> DataFrame:
-    """A row per user and ``rank`` below ``ranks``, in two steps so that no array grows large."""
+def _each_rank(rows: DataFrame) -> DataFrame:
+    """Each row with every ``rank`` below its ``ranks``, in two steps so that no array is large."""
+    ranks = F.col("ranks")
     starts = F.sequence(F.lit(0), ranks - 1, F.lit(_RANKS_PER_ROW))
     block = F.sequence("start", F.least(F.col("start") + _RANKS_PER_ROW, ranks) - 1)
-    return users.withColumn("start", F.explode(starts)).select(
-        "user_id", F.explode(block).alias("rank")
-    )
+    return rows.withColumn("start", F.explode(starts)).withColumn("rank", F.explode(block))

@@ -8,6 +8,7 @@ never fit worse than that plain rule.
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from playmart.operators.constraints import where_not_null
 from playmart.schema import PLAY_PAGE
 from playmart.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _HOURS = range(24)
 
 
@@ -64,6 +67,8 @@ def segment_listeners(
         segment = nearest_segment(centres)
         if centres.keys() == earlier.keys() and _greatest_move(earlier, centres) <= settled:
             break
+    else:
+        logger.warning("the segments had not settled after %d iterations", max_iterations)
 
     _mean_profiles(users, segment).write.parquet(model_path)
     return users.select("user_id", "listens", "peak_hour", segment.alias("segment"))

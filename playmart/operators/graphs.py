@@ -6,15 +6,21 @@ shuffle, and joins on a hub are split. Iterations are cut apart by tables on sha
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+import math
+from itertools import count
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import spread_join
-from playmart.scratch import materialize, supersede, view_of
+from playmart.scratch import discard, materialize, supersede, view_of
+
+logger = logging.getLogger(__name__)
 
 _POOL = -1
 _RANK_ITERATIONS_PER_TABLE = 10
-_UPHILL_ONLY_PASSES = 2
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -123,55 +129,87 @@ def page_rank(
     return own.select("node", score.alias("score"))
 
 
-def both_directions(edges: DataFrame) -> DataFrame:
-    """Each row of ``edges`` as it is, and again with ``source`` and ``target`` swapped."""
-    ends = ("source", "target")
-    swapped = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
-    others = [name for name in edges.columns if name not in ends]
-    return edges.select(F.inline(F.array(F.struct(*ends), swapped)), *others)
-
-
-def modular_communities(nodes: DataFrame, edges: DataFrame, passes: int = 7) -> DataFrame:
-    """Each ``node``'s ``community`` and ``degree``, for weighted ``edges`` in both directions.
+def group_communities(
+    memberships: DataFrame, communities: int, tolerance: float = 1e-4
+) -> DataFrame:
+    """Each ``node``'s ``community`` and ``degree``, from the ``group`` values that nodes share.
 
-    In every pass a node joins the neighbouring community that raises modularity most, so hubs do
-    not swallow the graph and the number of communities follows from the data. All nodes move at
-    once. To keep neighbours from trading places, moves go to larger communities only, except for
-    a changing half of the nodes in the later passes.
+    Nodes start out hashed into ``communities``. Then groups and nodes take turns in joining the
+    community that holds more of their partners than its size explains (Barber, "Modularity and
+    community detection in bipartite networks", 2007). Once a pass raises modularity by at most
+    ``tolerance``, communities merge where that raises it more, and the passes end if none do. A
+    pass costs one row for each membership, however large a group is.
     """
-    nodes, edges = _numbered(nodes, edges)
-    edges = materialize(edges, "edges")
-    total = nodes.agg(F.sum("degree")).first()[0]
-    # Ids depend on partitioning, so names decide all ties and draws.
-    seed = F.xxhash64("node")
-    members = nodes.select("id", "degree", seed.alias("seed"), seed.alias("community"))
-    for number in range(passes if total else 0):
-        members = materialize(_move_nodes(edges, members, total, number), "members")
-    return members.join(nodes.drop("degree"), "id").select("node", "community", "degree")
-
-
-def _move_nodes(edges: DataFrame, members: DataFrame, total: int, number: int) -> DataFrame:
-    neighbours = members.select(F.col("id").alias("target"), "community")
-    pulls = spread_join(edges, neighbours, ["target"]).withColumnRenamed("source", "id")
-    # Only the row for a node's own community carries its seed.
-    options = (
-        pulls.unionByName(members.withColumn("weight", F.lit(0)), allowMissingColumns=True)
-        .groupBy("id", "degree", "community")
-        .agg(F.sum("weight").alias("weight"), F.max("seed").alias("seed"))
-    )
-    volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-
-    gain = f"weight - degree * ((volume - if(seed IS NULL, 0, degree)) / {total})"
-    is_free = f"xxhash64('pass {number}', seed) > 0" if number >= _UPHILL_ONLY_PASSES else "false"
+    links = materialize(memberships.select("node", "group").distinct(), "memberships")
+    start = F.pmod(F.xxhash64("node"), F.lit(communities)).cast("int").alias("community")
+    degrees = links.groupBy("node").agg(F.count("*").alias("degree"))
+    nodes = materialize(degrees.select("*", start, F.lit(0.0).alias("gain")), "nodes")
+
+    shares, modularity = _community_shares(nodes, communities)[0], -math.inf
+    for passes in count(1):
+        before = modularity
+        groups = materialize(_best_communities(links, nodes, "group", shares), "groups")
+        shares, _ = _community_shares(groups, communities)
+        nodes = supersede(nodes, _best_communities(links, groups, "node", shares), "nodes")
+        shares, modularity = _community_shares(nodes, communities)
+        logger.info("modularity is %.4f after %d passes", modularity, passes)
+        if modularity - before <= tolerance:
+            targets = _merge_targets(links, nodes, groups, communities, tolerance)
+            if len(set(targets)) == communities:
+                break
+            merged = F.lit(targets)[F.col("community")]
+            nodes = view_of(nodes, nodes.withColumn("community", merged))
+            shares, _ = _community_shares(nodes, communities)
+        discard(groups)
+    discard(links, groups)
+    return nodes.select("node", "community", "degree")
+
+
+def _merge_targets(
+    links: DataFrame, nodes: DataFrame, groups: DataFrame, communities: int, tolerance: float
+) -> list[int]:
+    """The community that each one joins, if the pair that gains most is merged again and again."""
+    ends = spread_join(links, nodes.selectExpr("node", "community AS of_node"), ["node"])
+    ends = spread_join(ends, groups.selectExpr("`group`", "community AS of_group"), ["group"])
+    between = np.zeros((communities, communities))
+    for of_node, of_group, links_between in ends.groupBy("of_node", "of_group").count().collect():
+        between[of_node, of_group] = links_between
+    between /= between.sum() or 1
+    surplus = between - np.outer(between.sum(axis=1), between.sum(axis=0))
+
+    targets = np.arange(communities)
+    while True:
+        members = np.eye(communities)[targets]
+        gains = np.triu(members.T @ (surplus + surplus.T) @ members, 1)
+        if gains.max() <= tolerance:
+            return targets.tolist()
+        staying, joining = np.unravel_index(gains.argmax(), gains.shape)
+        targets[targets == joining] = staying
+
+
+def _community_shares(placed: DataFrame, communities: int) -> tuple[list[float], float]:
+    """Each community's share of all memberships, and the modularity."""
+    totals = placed.groupBy("community").agg(F.sum("degree"), F.sum("gain")).collect()
+    volumes = {community: volume for community, volume, _ in totals}
+    total = sum(volumes.values()) or 1
+    modularity = sum(gain for _, _, gain in totals) / total
+    return [volumes.get(number, 0) / total for number in range(communities)], modularity
+
+
+def _best_communities(
+    links: DataFrame, partners: DataFrame, moving: str, shares: list[float]
+) -> DataFrame:
+    """A window holds one row per community here, not one per partner."""
+    fixed = partners.columns[0]
+    pulls = spread_join(links, partners.select(fixed, "community"), [fixed])
+    degree = F.sum("count").over(Window.partitionBy(moving))
+    share = F.from_json(F.lit(str(shares)), "array<double>")[F.col("community")]
+    gain = (F.col("count") - F.col("degree") * share).alias("gain")
     return (
-        spread_join(options, volumes, ["community"])
-        .withColumn("option", F.struct("volume", "community"))
-        .groupBy("id", "degree")
-        .agg(
-            F.expr(f"max(struct({gain}, seed IS NOT NULL, option)).option AS best"),
-            F.expr("max(if(seed IS NULL, NULL, option)) AS home"),
-            F.max("seed").alias("seed"),
-        )
-        .withColumn("community", F.expr(f"if(best > home OR {is_free}, best, home).community"))
-        .select(*members.columns)
+        pulls.groupBy(moving, "community")
+        .count()
+        .withColumn("degree", degree)
+        .groupBy(moving, "degree")
+        .agg(F.max(F.struct(gain, "community")).alias("best"))
+        .select(moving, "degree", "best.*")
     )

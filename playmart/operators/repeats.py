@@ -1,21 +1,18 @@
-"""Finding exact repeats of wide rows by their fingerprints."""
+"""Leaving out rows that are stored already."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions.fingerprint import FINGERPRINT, fingerprint
 from playmart.operators.joins import spread_join
 
 
-def without_repeats(rows: DataFrame, *kept: Column | str) -> DataFrame:
-    """Like ``rows.distinct().select(*kept)``, but shuffles only ``kept`` and a fingerprint."""
-    return rows.select(*kept, *fingerprint(rows.columns)).distinct().drop(*FINGERPRINT)
-
-
 def without_known(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The ``rows`` that equal no row of ``known``, which has their schema. Other repeats stay."""
-    identity = fingerprint(rows.columns)
-    seen = known.select(*identity).distinct()
-    unseen = spread_join(rows.select("*", *identity), seen, FINGERPRINT, "left_anti")
-    return unseen.select(*rows.columns)
+    """The ``rows`` that equal no row of ``known``, which has their columns. Other repeats stay.
+
+    Values are compared as ``distinct`` does: nulls are equal, and so are NaNs.
+    """
+    whole = F.struct(*rows.columns).alias("row")
+    unseen = spread_join(rows.select(whole), known.select(whole).distinct(), ["row"], "left_anti")
+    return unseen.select("row.*")

@@ -1,24 +1,22 @@
-"""Exact Jaccard similarity between sets, without pairing up the holders of common elements.
+"""Jaccard similarity between sets, without pairing up the holders of common elements.
 
 Sets come as distinct rows of ``set_id`` and ``element``, and stay rows throughout: no set is
-gathered in one place, so a huge set is no harder than many small ones. Both operators use
-prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008):
-with elements ordered from rare to common, sets that share *n* elements still share one after each
-has left out its last *n* - 1.
+gathered in one place, so a huge set is no harder than many small ones.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import spread_join
 from playmart.operators.ranking import top_per_group, with_identity
 from playmart.scratch import materialize
 
-_TIERS_PER_DOUBLING = 4
+_SETS_PER_BLOCK = 256
 CROWD = 256
 
 
@@ -30,69 +28,64 @@ def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
     return rows.toDF(*(name if name in unchanged else f"other_{name}" for name in rows.columns))
 
 
-def similar_pairs(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
-    """All pairs of sets with at least ``min_size`` elements and a similarity of ``threshold``.
+def similar_pairs(
+    members: DataFrame, threshold: Fraction, min_size: int = 1, miss_probability: float = 1e-6
+) -> DataFrame:
+    """The pairs of sets with at least ``min_size`` elements and a similarity of ``threshold``.
+
+    Candidates come from :func:`colliding_sets`, and each is verified on its whole sets.
 
     Returns:
         ``set_id``, ``other_set_id``, ``shared`` and ``similarity``, once per pair.
     """
-    top, bottom = threshold.numerator, threshold.denominator
-    tier = F.floor(F.log2(F.count("*")) * _TIERS_PER_DOUBLING).alias("tier")
-    tiered = materialize(
-        spread_join(members, members.groupBy("element").agg(tier), ["element"]), "elements"
+    members = materialize(members, "elements")
+    candidates = colliding_sets(members, threshold, min_size, miss_probability)
+    top, bottom = threshold.as_integer_ratio()
+    return (
+        spread_join(members, candidates, ["set_id"])
+        .join(_as_other(members, "element"), ["other_set_id", "element"])
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("shared"))
+        .where(f"shared * {top + bottom} >= (size + other_size) * {top}")
+        .select("set_id", "other_set_id", "shared", _jaccard().alias("similarity"))
     )
 
-    # A set's prefix ends with a whole tier of rarity, which spares ranking its elements one by one.
-    # The smaller set of a pair must share more of itself, and so gets by with a shorter prefix.
-    by_tier = Window.partitionBy("set_id").orderBy(F.desc("tier"))
-    size, from_here = F.col("size"), F.col("from_here")
-    after = from_here - F.col("count")
-    in_long = from_here * bottom >= size * top
-    in_short = from_here * (top + bottom) >= size * 2 * top
-    prefixes = materialize(
-        tiered.groupBy("set_id", "tier")
-        .count()
-        .withColumn("from_here", F.sum("count").over(by_tier))
-        .withColumn("size", F.sum("count").over(Window.partitionBy("set_id")))
-        .where(size >= min_size)
-        .groupBy("set_id", "size")
-        .agg(
-            F.max(F.when(in_short, F.col("tier"))).alias("short_end"),
-            F.min(F.when(in_short, after)).alias("short_rest"),
-            F.max(F.when(in_long, F.col("tier"))).alias("long_end"),
-            F.min(F.when(in_long, after)).alias("long_rest"),
-        ),
-        "prefixes",
-    )
-    shareable = tiered.where(F.col("tier") > 0)
-
-    def prefix(kind: str) -> DataFrame:
-        ends = prefixes.selectExpr("set_id", "size", f"{kind}_end AS end", f"{kind}_rest AS rest")
-        return spread_join(shareable, ends, ["set_id"]).where("tier <= end").drop("tier")
-
-    def reaches(shared: Column) -> Column:
-        return shared * (top + bottom) >= (size + F.col("other_size")) * top
-
-    is_smaller = F.expr("size < other_size OR size = other_size AND set_id < other_set_id")
-    # Beyond the prefix that ends first, a pair can share no more than that set has left.
-    unseen = F.expr("if(end <= other_end, rest, other_rest)")
-    pair = ["set_id", "other_set_id", "size", "other_size"]
-    candidates = (
-        prefix("short")
-        .join(_as_other(prefix("long"), "element"), "element")
-        .where(is_smaller & (size * bottom >= F.col("other_size") * top))
-        .groupBy(*pair, unseen.alias("unseen"))
-        .agg(F.count("*").alias("seen"))
-        .where(reaches(F.col("seen") + F.col("unseen")))
+
+def colliding_sets(
+    members: DataFrame, threshold: Fraction, min_size: int, miss_probability: float
+) -> DataFrame:
+    """The pairs, smaller set first and with their sizes, that agree in a band of MinHashes.
+
+    A band gets one more hash for each tenfold of sets, so a set with a similarity of 0.1 to all
+    others meets less than one of them per band, however common its elements are. There are enough
+    bands to miss a pair right at ``threshold`` with at most ``miss_probability``.
+    """
+    sets = members.agg(F.count_distinct("set_id")).first()[0]
+    width = math.ceil(math.log10(max(sets, 10)))
+    collision = min(float(threshold) ** width, 1 - miss_probability)
+    bands = math.ceil(math.log(miss_probability) / math.log1p(-collision))
+    hashes = (F.min(F.xxhash64("element", "band", F.lit(row))) for row in range(width))
+    entries = materialize(
+        members.hint("rebalance", "set_id")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("set_id", "band")
+        .agg(F.count("*").alias("size"), F.xxhash64(*hashes).alias("bucket"))
+        .where(F.col("size") >= min_size)
+        .drop("band"),
+        "buckets",
     )
-    elements = shareable.select("set_id", "element")
+    # One side is dealt into blocks and the other copied to each, to share out a large bucket.
+    shared = spread_join(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    blocks = F.ceil(F.col("count") / _SETS_PER_BLOCK)
+    dealt = shared.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
+    copied = shared.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     return (
-        spread_join(elements, candidates.select(*pair), ["set_id"])
-        .join(_as_other(elements, "element"), ["other_set_id", "element"])
-        .groupBy(*pair)
-        .agg(F.count("*").alias("shared"))
-        .where(reaches(F.col("shared")))
-        .select("set_id", "other_set_id", "shared", _jaccard().alias("similarity"))
+        dealt.hint("merge")
+        .join(_as_other(copied, "bucket", "block"), ["bucket", "block"])
+        .where("size < other_size OR size = other_size AND set_id < other_set_id")
+        .where(f"size * {threshold.denominator} >= other_size * {threshold.numerator}")
+        .select("set_id", "other_set_id", "size", "other_size")
+        .distinct()
     )
 
 

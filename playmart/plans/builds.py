@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.calendar import epoch_ms_to_timestamp
+from playmart.functions.calendar import lacks_timestamp
 from playmart.operators.constraints import any_null, rows_where
 from playmart.operators.joins import union_all
 from playmart.operators.ranking import with_identity
-from playmart.plans.star import CATALOG_IDS, StagedStar, Star, songplay_candidates
+from playmart.plans.star import StagedStar, Star, complete
 from playmart.schema import REJECTS, SONGPLAYS, STAR_TABLES, TIME
-from playmart.scratch import materialize
-from playmart.session import concurrently
+from playmart.session import cached, concurrently
 from playmart.warehouse import Load, Mode, Table, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -36,33 +36,29 @@ def rejects(table: Table, rows: DataFrame, required: Sequence[str] | None = None
 def store_star(
     warehouse: Warehouse, star: StagedStar, tables: Sequence[Table] = STAR_TABLES
 ) -> None:
-    """Rebuild ``tables`` in one commit, setting incomplete rows aside in the rejects table."""
+    """Rebuild ``tables`` in one commit, setting incomplete rows aside in the rejects table.
+
+    A table's candidates are computed once, for both its rows and its rejects.
+    """
     rebuilt = F.col("table_name").isin([table.name for table in tables])
-    rejected = [warehouse.read(REJECTS).where(~rebuilt), *(set_aside(star, t) for t in tables)]
-    loads = warehouse.stage_all(
-        *((table, star.table(table), Mode.REPLACE) for table in tables),
-        (REJECTS, union_all(rejected), Mode.REPLACE),
-    )
+    writes, rejected = [], [warehouse.read(REJECTS).where(~rebuilt)]
+    with ExitStack() as kept:
+        for table in tables:
+            candidates = star.candidates(table)
+            if table is TIME:
+                rejected.append(untimed_events(star.events))
+            else:
+                rejected.append(rejects(table, kept.enter_context(cached(candidates))))
+            writes.append((table, complete(table, candidates), Mode.REPLACE))
+        loads = warehouse.stage_all(*writes, (REJECTS, union_all(rejected), Mode.REPLACE))
     warehouse.commit(*loads)
 
 
-def set_aside(star: StagedStar, table: Table) -> DataFrame:
-    """What ``table`` leaves out of a star, as rows of the rejects table."""
-    if table is TIME:
-        timed = star.events.withColumn("start_time", epoch_ms_to_timestamp("ts"))
-        return rejects(TIME, timed, ["start_time"])
-    if table is SONGPLAYS:
-        return rejects(SONGPLAYS, _incomplete_matches(star))
-    return rejects(table, star.candidates(table))
-
-
-def _incomplete_matches(star: StagedStar) -> DataFrame:
-    """Only the few incomplete rows of each side are matched again, not both tables in full."""
-    lacks_own = epoch_ms_to_timestamp("ts").isNull() | F.isnull("user_id")
-    without_ids = materialize(star.catalog.where(any_null(CATALOG_IDS)), "songs-without-ids")
-    return songplay_candidates(star.events.where(lacks_own), star.catalog).unionByName(
-        songplay_candidates(star.events.where(~lacks_own), without_ids)
-    )
+def untimed_events(events: DataFrame) -> DataFrame:
+    """The events that give the time table no row, as rows of the rejects table."""
+    untimed = events.where(lacks_timestamp("ts"))
+    no_time = F.lit(None).cast(TIME.columns["start_time"])
+    return rejects(TIME, untimed.withColumn("start_time", no_time), ["start_time"])
 
 
 def insert_guarded(warehouse: Warehouse, star: StagedStar) -> DataFrame:

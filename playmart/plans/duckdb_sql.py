@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from playmart.schema import ARTISTS, SONGS, STAR_TABLES, USERS
 from playmart.sources.duckdb_sql import (
+    ALL_LOG_RECORDS,
     CATALOG_COLUMNS,
     EVENT_COLUMNS,
     SERVER_LOG_RECORDS,
@@ -306,3 +307,46 @@ SELECT start_time, year(start_time)::int AS year, month(start_time)::int AS mont
 FROM songplays AS p
 LEFT JOIN ({CURRENT_USERS}) AS u USING (user_id)
 LEFT JOIN ({CURRENT_ARTISTS}) AS a USING (artist_id)"""
+
+_STAR_TOTALS = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}', count(*) FILTER (complete),
+        count({"*" if table.generated_key else f"DISTINCT {table.key}"}) FILTER (complete),
+        count(*) FILTER (NOT complete)
+    FROM (SELECT *, {_IS_COMPLETE[table.name]} AS complete FROM {table.name}_candidates)"""
+    for table in STAR_TABLES
+    if table.name != "time"
+)
+
+STREAMED_TOTALS = f"""
+WITH {ALL_LOG_RECORDS}, {SONG_RECORDS}, {_candidates_of("delivered_events", "delivered_songs")}
+SELECT 'staging_events' AS table_name, count(*) FILTER (outcome = 'loaded') AS row_count,
+    NULL::bigint AS key_count, count(*) FILTER (outcome <> 'loaded') AS set_aside
+FROM log_records
+UNION ALL
+SELECT 'staging_songs', count(*) FILTER (outcome = 'loaded'), NULL,
+    count(*) FILTER (outcome <> 'loaded')
+FROM song_records
+UNION ALL
+SELECT 'time', count(DISTINCT ts - ts % 1000), count(DISTINCT ts - ts % 1000), count(*) - count(ts)
+FROM delivered_events
+UNION ALL {_STAR_TOTALS}"""
+
+_ERASED_ROWS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, listed.user_id, count(t.user_id) AS rows_before,
+        0::bigint AS rows_after
+    FROM listed LEFT JOIN {name} AS t USING (user_id) GROUP BY listed.user_id
+    UNION ALL SELECT '{name}', NULL, count(*), count(*)
+    FROM {name} ANTI JOIN listed USING (user_id)"""
+    for name in ("staging_events", "songplays", "users")
+)
+
+ERASURE_COUNTS = f"""
+WITH {STAR}, listed AS (SELECT DISTINCT user_id FROM erasure_requests WHERE user_id IS NOT NULL)
+{_ERASED_ROWS}
+UNION ALL SELECT 'staging_songs', NULL, count(*), count(*) FROM staging_songs
+UNION ALL SELECT 'songs', NULL, count(*), count(*) FROM songs
+UNION ALL SELECT 'artists', NULL, count(*), count(*) FROM artists
+UNION ALL SELECT 'time', NULL, (SELECT count(*) FROM "time"), count(DISTINCT ts - ts % 1000)
+FROM staging_events ANTI JOIN listed USING (user_id)"""

@@ -58,10 +58,15 @@ class StepOutcome:
         return "loaded" if self.completed_in else "failed" if self.refusal else "skipped"
 
 
-def reset_schema(warehouse: Warehouse) -> None:
-    """Drop the seven tables, where present, and create them again, typed and empty."""
-    warehouse.drop(*ALL_TABLES, step=_RESET_STEP)
+def reset_schema(warehouse: Warehouse) -> dict[str, int]:
+    """Drop the seven tables, where present, and create them again, typed and empty.
+
+    Returns:
+        The folders that earlier runs left on disk, with their bytes. They are logged too.
+    """
+    warehouse.drop(*ALL_TABLES, step=_RESET_STEP, rebucket=True)
     warehouse.create(*ALL_TABLES)
+    return warehouse.report_unused()
 
 
 def run_etl(
@@ -94,6 +99,8 @@ def run_etl(
             pending = [table for table in phase if not _completed_in(warehouse, table)]
             refusals = _run_steps(warehouse, delivery, pending, before_commit)
     warehouse.discard_unfinished()
+    if mode == RunMode.RESUME:
+        warehouse.report_unused()
     return [
         StepOutcome(table, _completed_in(warehouse, table), refusals.get(table))
         for table in ALL_TABLES
@@ -107,9 +114,13 @@ def load_folders(
     song_folder: str,
     location: str,
     mode: RunMode = RunMode.OVERWRITE,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Load folders of raw JSON into the warehouse at ``location``, and report on the steps."""
-    warehouse = Warehouse(spark, location)
+    """Load folders of raw JSON into the warehouse at ``location``, and report on the steps.
+
+    A new or overwritten warehouse gets ``buckets``, by default as many as the logs' size needs.
+    """
+    warehouse = Warehouse(spark, location, buckets=buckets, sized_for=[log_folder])
     delivery = Delivery.from_folders(spark, log_folder, mapping_file, song_folder)
     return run_report(warehouse, run_etl(warehouse, delivery, mode))
 

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart import storage
 from playmart.operators.constraints import where_not_null
 from playmart.operators.joins import spread_join
 from playmart.plans.dimensions import current_artists, current_users
 from playmart.plans.star import complete, match_catalog
 from playmart.schema import SONGPLAYS, STAGING_EVENTS
-from playmart.warehouse import Table, Warehouse
+from playmart.warehouse import Table
+
+logger = logging.getLogger(__name__)
 
 WIDE_PLAYS = Table(
     "wide_plays",
@@ -34,6 +41,7 @@ WIDE_PLAYS = Table(
 
 SAMPLED_EVENTS = Table("sampled_events", STAGING_EVENTS.columns, keeps_arrival_order=True)
 
+_EXPORT_MARK = "_EXPORT"
 _SAMPLE_STEPS = 2**32
 
 
@@ -61,9 +69,35 @@ def wide_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def export_wide_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> str:
-    """Replace the export, and return the folder that holds its ``year=/month=`` folders."""
-    return warehouse.folder(warehouse.replace(WIDE_PLAYS, wide_plays(events, catalog)))
+def replace_export(rows: DataFrame, destination: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Make ``rows`` the only content of ``destination``, and return them as they are stored there.
+
+    They are written beside it first, so a failed run leaves the earlier export in place. That one
+    is then kept under another name and logged, because the library never deletes a given path.
+
+    Raises:
+        FileExistsError: ``destination`` holds something other than an earlier export.
+    """
+    spark = rows.sparkSession
+    destination = storage.qualified(spark, destination)
+    is_export = storage.exists(spark, f"{destination}/{_EXPORT_MARK}")
+    if not is_export and storage.matching(spark, f"{destination}/*"):
+        raise FileExistsError(f"{destination} is neither empty nor an earlier export")
+
+    token = uuid.uuid4().hex
+    draft, earlier = f"{destination}.draft-{token}", f"{destination}.replaced-{token}"
+    rows.hint("rebalance", *folders).write.partitionBy(*folders).parquet(draft)
+    storage.write_new(spark, f"{draft}/{_EXPORT_MARK}", "")
+    if storage.exists(spark, destination):
+        storage.rename(spark, destination, earlier)
+        logger.warning("the earlier export is kept in %s, and may be cleared", earlier)
+    storage.rename(spark, draft, destination)
+    return spark.read.schema(rows.schema).parquet(destination).select(*rows.columns)
+
+
+def export_wide_plays(events: DataFrame, catalog: DataFrame, destination: str) -> DataFrame:
+    """Replace the ``year=/month=`` folders in ``destination``, and return the written rows."""
+    return replace_export(wide_plays(events, catalog), destination, WIDE_PLAYS.partitioned_by)
 
 
 def sample_users(events: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:

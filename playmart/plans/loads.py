@@ -68,9 +68,10 @@ def load_file_by_file(warehouse: Warehouse, lines: DataFrame, mapping: Sequence[
 
 
 def stage_with_quarantine(warehouse: Warehouse, records: DataFrame) -> list[Load]:
-    """Write good events with their origin, and bad lines to the quarantine, for one commit."""
-    with cached(_without_good_texts(records)) as checked:
+    """Write good events to staging, their origins, and bad lines to the quarantine."""
+    with cached(without_good_texts(records)) as checked:
         return warehouse.stage_all(
+            (STAGING_EVENTS, good_records(checked, STAGING_EVENTS)),
             (TRACED_EVENTS, good_records(checked, TRACED_EVENTS)),
             (QUARANTINE, bad_records(checked)),
         )
@@ -89,7 +90,7 @@ def screen(warehouse: Warehouse, table: Table, records: DataFrame) -> DataFrame:
 
     Screening the same delivery again quarantines nothing twice.
     """
-    checked = materialize(_without_good_texts(records), "delivery")
+    checked = materialize(without_good_texts(records), "delivery")
     bad = bad_records(checked)
     if bad_count := bad.count():
         logger.warning("%d bad records for %s are in the quarantine", bad_count, table.name)
@@ -97,5 +98,6 @@ def screen(warehouse: Warehouse, table: Table, records: DataFrame) -> DataFrame:
     return good_records(checked, table)
 
 
-def _without_good_texts(records: DataFrame) -> DataFrame:
+def without_good_texts(records: DataFrame) -> DataFrame:
+    """Typed records that keep their raw text only if the quarantine needs it."""
     return records.withColumn("text", F.when(F.col("outcome") != LOADED, F.col("text")))

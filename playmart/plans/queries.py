@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.constraints import LoadRefused
 from playmart.operators.joins import union_all
-from playmart.plans import builds, dimensions, etl, exports, increments, loads, update
+from playmart.plans import builds, dimensions, etl, exports, increments, loads, update, upkeep
 from playmart.plans.etl import RunMode
 from playmart.plans.star import StagedStar
 from playmart.schema import (
@@ -27,6 +27,7 @@ from playmart.schema import (
     TIME,
     USERS,
 )
+from playmart.scratch import materialize, output_path
 from playmart.session import concurrently
 from playmart.sources.dataset import Dataset
 from playmart.sources.delivery import type_log, type_songs
@@ -37,7 +38,8 @@ logger = logging.getLogger(__name__)
 
 def reset_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Reset a warehouse that holds the staged tables, and describe the seven empty tables."""
-    data, warehouse = Dataset(spark, folder), Warehouse.new(spark, "reset")
+    data = Dataset(spark, folder)
+    warehouse = data.new_warehouse("reset")
     warehouse.append_all((STAGING_EVENTS, data.events()), (STAGING_SONGS, data.catalog()))
     etl.reset_schema(warehouse)
     return etl.describe_schema(warehouse)
@@ -45,7 +47,7 @@ def reset_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def etl_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Load the raw delivery into all seven tables, and report each step's status and rows."""
-    warehouse = Warehouse.new(spark, "etl")
+    warehouse = Dataset(spark, folder).new_warehouse("etl")
     outcomes = etl.run_etl(warehouse, Dataset(spark, folder).delivery())
     return etl.run_report(warehouse, outcomes).drop("completed_in", "cause")
 
@@ -55,7 +57,7 @@ def etl_rerun_append(spark: SparkSession, folder: str) -> DataFrame:
     delivery = Dataset(spark, folder).delivery()
 
     def run_twice(mode: RunMode) -> DataFrame:
-        warehouse = Warehouse.new(spark, f"etl-{mode}")
+        warehouse = Dataset(spark, folder).new_warehouse(f"etl-{mode}")
         etl.run_etl(warehouse, delivery, mode)
         counts = warehouse.row_counts(ALL_TABLES).collect()
         first_counts = F.create_map(*(F.lit(value) for row in counts for value in row))
@@ -82,7 +84,8 @@ def etl_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         if table is SONGPLAYS:
             raise _Stopped
 
-    delivery, stopped = Dataset(spark, folder).delivery(), Warehouse.new(spark, "etl-resumed")
+    data = Dataset(spark, folder)
+    delivery, stopped = data.delivery(), data.new_warehouse("etl-resumed")
     with suppress(_Stopped):
         etl.run_etl(stopped, delivery, before_commit=stop_at_songplays)
 
@@ -113,20 +116,22 @@ def load_song_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_files_all_or_nothing(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the clients' uploads file by file, and report which files were refused."""
-    data, warehouse = Dataset(spark, folder), Warehouse.new(spark, "uploads")
+    data = Dataset(spark, folder)
+    warehouse = data.new_warehouse("uploads")
     return loads.load_file_by_file(warehouse, data.retry_lines(), data.log_mapping())
 
 
 def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the good lines of the clients' uploads, quarantine the rest, and list every outcome."""
-    data, warehouse = Dataset(spark, folder), Warehouse.new(spark, "uploads")
+    data = Dataset(spark, folder)
+    warehouse = data.new_warehouse("uploads")
     records = type_log(data.retry_lines(), data.log_mapping())
     warehouse.commit(*loads.stage_with_quarantine(warehouse, records))
     return loads.line_outcomes(warehouse)
 
 
 def _built(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    warehouse = Warehouse.new(spark, table.name)
+    warehouse = Dataset(spark, folder).new_warehouse(table.name)
     builds.store_star(warehouse, StagedStar.of(Dataset(spark, folder)), [table])
     return warehouse.read(table)
 
@@ -158,7 +163,7 @@ def build_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Store all five star tables in one commit, and count their rows."""
-    warehouse = Warehouse.new(spark, "star")
+    warehouse = Dataset(spark, folder).new_warehouse("star")
     builds.store_star(warehouse, StagedStar.of(Dataset(spark, folder)))
     return warehouse.row_counts(STAR_TABLES)
 
@@ -166,7 +171,7 @@ def star_counts(spark: SparkSession, folder: str) -> DataFrame:
 def guarded_star_insert(spark: SparkSession, folder: str) -> DataFrame:
     """Insert into each star table unless a row lacks a required value, and report the outcomes."""
     star = StagedStar.of(Dataset(spark, folder))
-    return builds.insert_guarded(Warehouse.new(spark, "star"), star)
+    return builds.insert_guarded(Dataset(spark, folder).new_warehouse("star"), star)
 
 
 def assign_songplay_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +191,7 @@ def artists_one_row_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_level_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store the periods in which each user held each subscription level."""
-    warehouse = Warehouse.new(spark, "level-history")
+    warehouse = Dataset(spark, folder).new_warehouse("level-history")
     history = dimensions.level_history(Dataset(spark, folder).events())
     return warehouse.read_load(warehouse.replace(dimensions.LEVEL_HISTORY, history))
 
@@ -195,7 +200,7 @@ def _before_delivery(
     data: Dataset, delivered_table: Table, *stored: tuple[Table, DataFrame]
 ) -> tuple[Warehouse, DataFrame]:
     """A warehouse that holds ``stored``, and the delivery's good records for a staging table."""
-    warehouse = Warehouse.new(data.spark, "increment")
+    warehouse = data.new_warehouse("increment")
 
     def screen() -> DataFrame:
         if delivered_table is STAGING_EVENTS:
@@ -267,29 +272,69 @@ def refresh_touched_days(spark: SparkSession, folder: str) -> DataFrame:
     return increments.refresh_daily_plays(warehouse, delivered, catalog)
 
 
-def apply_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring all seven tables of a filled warehouse up to date with the delivery, in one commit."""
-    data, warehouse = Dataset(spark, folder), Warehouse.new(spark, "updated")
-    star = StagedStar.of(data)
+def _filled(data: Dataset, label: str) -> Warehouse:
+    """A new warehouse with the folder's staged tables, their star and its rejects."""
+    warehouse, star = data.new_warehouse(label), StagedStar.of(data)
     concurrently(
-        spark,
+        data.spark,
         partial(warehouse.append_all, (STAGING_EVENTS, star.events), (STAGING_SONGS, star.catalog)),
         partial(builds.store_star, warehouse, star),
     )
-    return update.apply_delivery(warehouse, data.delivery())
+    return warehouse
+
+
+def apply_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring all seven tables of a filled warehouse up to date with the delivery, in one commit."""
+    data = Dataset(spark, folder)
+    return update.apply_delivery(_filled(data, "updated"), data.delivery())
+
+
+def compact_small_loads(spark: SparkSession, folder: str, appends: int = 12) -> DataFrame:
+    """Store the plays by many appends, merge their small files twice, and return the rows."""
+    data = Dataset(spark, folder)
+    warehouse = data.new_warehouse("compacted")
+    plays = builds.numbered_songplays(StagedStar.of(data))
+    for part in range(appends):
+        warehouse.append(SONGPLAYS, plays.where(F.col(SONGPLAYS.key) % appends == part))
+    files_before = len(warehouse.files(SONGPLAYS))
+    for _ in range(2):
+        upkeep.compact_songplays(spark, warehouse.location)
+
+    reopened = Warehouse(spark, warehouse.location)
+    return reopened.read(SONGPLAYS).selectExpr(
+        "*", f"{files_before}L AS files_before", f"{len(reopened.files(SONGPLAYS))}L AS files_after"
+    )
+
+
+def erase_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the users who asked for it from a filled warehouse, and count rows before and after."""
+    data = Dataset(spark, folder)
+    location, requests = _filled(data, "erased").location, data.erasure_requests()
+
+    def counts(name: str) -> DataFrame:
+        counted = upkeep.rows_per_user(Warehouse(spark, location), requests)
+        return materialize(counted.withColumnRenamed("row_count", name), name)
+
+    before = counts("rows_before")
+    upkeep.erase_users(spark, location, requests)
+    both = before.unionByName(counts("rows_after"), allowMissingColumns=True)
+    return both.groupBy("table_name", "user_id").agg(
+        *(F.sum(name).alias(name) for name in ("rows_before", "rows_after"))
+    )
 
 
-def export_wide_plays(spark: SparkSession, folder: str) -> DataFrame:
+def export_wide_plays(
+    spark: SparkSession, folder: str, destination: str | None = None
+) -> DataFrame:
     """Export one flat row per play to monthly folders, and return the written rows."""
-    data, warehouse = Dataset(spark, folder), Warehouse.new(spark, "export")
-    written_to = exports.export_wide_plays(warehouse, data.events(), data.catalog())
-    logger.info("the plays are exported to %s", written_to)
-    return warehouse.read(exports.WIDE_PLAYS)
+    data, destination = Dataset(spark, folder), destination or output_path(spark, "wide-plays")
+    logger.info("exporting the plays to %s", destination)
+    return exports.export_wide_plays(data.events(), data.catalog(), destination)
 
 
 def sample_users_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Store all activity of a repeatable tenth of the users, and count it per user."""
-    warehouse = Warehouse.new(spark, "sample")
+    warehouse = Dataset(spark, folder).new_warehouse("sample")
     warehouse.replace(exports.SAMPLED_EVENTS, exports.sample_users(Dataset(spark, folder).events()))
     return (
         warehouse.read(exports.SAMPLED_EVENTS)

@@ -9,6 +9,7 @@ a user, song or artist, so its key may repeat. :mod:`playmart.quality` measures
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -21,6 +22,7 @@ from playmart.operators.joins import REPLICA_LIMIT_BYTES, replicated, spread_joi
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.sources.dataset import Dataset
 from playmart.warehouse import Table, Warehouse
+from playmart.warehouse.store import INPUT_BYTES_PER_BUCKET, bucket_of
 
 MATCH_KEY = ["song", "artist"]
 CATALOG_IDS = ["song_id", "artist_id"]
@@ -211,6 +213,7 @@ class StoredStar(Star):
 
     warehouse: Warehouse
     replica_limit_bytes: int = REPLICA_LIMIT_BYTES
+    bucket_limit_bytes: int = 2 * INPUT_BYTES_PER_BUCKET
     _replicas: dict[Table, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def table(self, table: Table) -> DataFrame:
@@ -230,8 +233,18 @@ class StoredStar(Star):
         return enrich(plays)
 
     def timed_plays(self, when: Column, enrich: Enrich = _unchanged) -> DataFrame:
-        """Joins the time table first, while the plays are still in the buckets it shares."""
-        return enrich(self.weighted_plays().join(self.table(TIME).where(when), "start_time"))
+        """Joins the time table first, while the plays are still in the buckets it shares.
+
+        A bucket is joined by one task. So if a hot second has swollen one, or all have outgrown
+        ``bucket_limit_bytes``, the join is shuffled instead, which lets Spark split it.
+        """
+        plays, seconds = self.weighted_plays(), self.table(TIME).where(when)
+        sizes = Counter()
+        for path, size in self.warehouse.files(SONGPLAYS).items():
+            sizes[bucket_of(path)] += size
+        if max(sizes.values(), default=0) > self.bucket_limit_bytes:
+            return enrich(spread_join(plays, seconds, ["start_time"]))
+        return enrich(plays.join(seconds, "start_time"))
 
 
 def with_versions(star: Star, rows: DataFrame) -> DataFrame:

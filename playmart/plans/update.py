@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import union_all
 from playmart.operators.repeats import without_known
-from playmart.plans.builds import set_aside
+from playmart.plans.builds import rejects, untimed_events
 from playmart.plans.increments import missing_seconds, stage_unseen_events
 from playmart.plans.loads import screen
-from playmart.plans.star import StagedStar
+from playmart.plans.star import StagedStar, complete, songplay_candidates
 from playmart.schema import (
     ALL_TABLES,
     ARTISTS,
@@ -27,7 +27,7 @@ from playmart.schema import (
     TIME,
     USERS,
 )
-from playmart.session import concurrently
+from playmart.session import cached, concurrently
 from playmart.sources.delivery import Delivery, type_log, type_songs
 from playmart.warehouse import Load, Warehouse
 
@@ -50,9 +50,7 @@ def apply_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
         return warehouse.stage(STAGING_SONGS, without_known(songs, warehouse.read(STAGING_SONGS)))
 
     staged = concurrently(warehouse.spark, stage_events, stage_songs)
-    old = StagedStar(*map(warehouse.read, STAGING_TABLES))
-    new = StagedStar(*map(warehouse.read_load, staged))
-    loads = [*staged, *_stage_star(warehouse, old, new)]
+    loads = [*staged, *stage_star_additions(warehouse, *staged)]
     warehouse.commit(*loads)
 
     added = (
@@ -64,17 +62,25 @@ def apply_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     return report.join(warehouse.row_counts(ALL_TABLES), "table_name")
 
 
-def _stage_star(warehouse: Warehouse, old: StagedStar, new: StagedStar) -> list[Load]:
-    # New events meet the whole catalog. Old events are read again only for the sake of new songs.
-    matches = [StagedStar(new.events, old.catalog.unionByName(new.catalog))]
+def stage_star_additions(warehouse: Warehouse, events: Load, songs: Load) -> list[Load]:
+    """Write what two staging loads, not yet committed, add to the star and to its rejects.
+
+    New events meet the whole catalog. Old events are read once, and only if there are new songs.
+    """
+    old = StagedStar(*map(warehouse.read, STAGING_TABLES))
+    new = StagedStar(warehouse.read_load(events), warehouse.read_load(songs))
+    matches = songplay_candidates(new.events, old.catalog.unionByName(new.catalog))
     if not new.catalog.isEmpty():
-        matches.append(StagedStar(old.events, new.catalog))
-
-    incomplete = [set_aside(star, SONGPLAYS) for star in matches]
-    incomplete += [set_aside(new, table) for table in (*_VERSIONED, TIME)]
-    return warehouse.stage_all(
-        (SONGPLAYS, union_all(star.table(SONGPLAYS) for star in matches)),
-        *((table, without_known(new.table(table), warehouse.read(table))) for table in _VERSIONED),
-        (TIME, missing_seconds(warehouse, new.events)),
-        (REJECTS, union_all(incomplete)),
-    )
+        matches = matches.unionByName(songplay_candidates(old.events, new.catalog))
+
+    is_version = F.col("table_name").isin([table.name for table in _VERSIONED])
+    versions = union_all(rejects(table, new.candidates(table)) for table in _VERSIONED)
+    versions = without_known(versions, warehouse.read(REJECTS).where(is_version))
+    with cached(matches):
+        rejected = [rejects(SONGPLAYS, matches), versions, untimed_events(new.events)]
+        return warehouse.stage_all(
+            (SONGPLAYS, complete(SONGPLAYS, matches)),
+            *((t, without_known(new.table(t), warehouse.read(t))) for t in _VERSIONED),
+            (TIME, missing_seconds(warehouse, new.events)),
+            (REJECTS, union_all(rejected)),
+        )

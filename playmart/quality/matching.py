@@ -13,7 +13,7 @@ from playmart.functions.text import match_form
 from playmart.operators.constraints import where_not_null
 from playmart.operators.edit_distance import edit_distance_join
 from playmart.operators.joins import spread_join
-from playmart.operators.repeats import without_repeats
+from playmart.operators.timeline import with_closest
 from playmart.plans.star import CATALOG_IDS, MATCH_KEY, by_match_key
 from playmart.schema import PLAY_PAGE
 
@@ -64,27 +64,37 @@ def missing_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def one_song_per_listen(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each distinct listen with the one matching song whose duration is nearest to its length."""
+    """Each distinct listen with the one matching song whose duration is nearest to its length.
+
+    Only the closest duration on either side can win, so a title's lengths and durations are merged
+    in order instead of paired. Without a finite difference, the title's least ids win.
+    """
     played = where_not_null(events, *MATCH_KEY, "ts", "user_id").where(F.col("page") == PLAY_PAGE)
-    # NaN stands for a missing length: it ranks last like one, and unlike null it joins to itself.
-    length = F.coalesce("length", F.lit(float("nan"))).alias("length")
-    candidates = where_not_null(by_match_key(catalog, *CATALOG_IDS, "duration"), *CATALOG_IDS)
-
-    difference = F.least(F.abs(F.col("duration") - F.col("length")), F.lit(float("inf")))
-    choices = (
-        played.select(*MATCH_KEY, length)
-        .distinct()
-        .join(candidates.distinct(), MATCH_KEY)
-        .groupBy(*MATCH_KEY, "length")
-        .agg(
-            F.min(F.struct(difference.alias("difference"), *CATALOG_IDS)).alias("nearest"),
-            F.count_distinct("song_id").alias("candidates"),
-        )
+    songs = by_match_key(catalog, *CATALOG_IDS, "duration AS length")
+    songs = where_not_null(songs, *CATALOG_IDS)
+    least_ids = F.min(F.struct(*CATALOG_IDS)).alias("ids")
+    never = F.lit(float("inf"))
+    is_finite = F.abs("length") < never
+
+    lengths = played.where(is_finite).select(*MATCH_KEY, "length").distinct()
+    durations = songs.where(is_finite).groupBy(*MATCH_KEY, "length").agg(least_ids)
+    closest = with_closest(lengths, durations, MATCH_KEY, "length")
+    titles = songs.groupBy(*MATCH_KEY).agg(
+        least_ids, F.count_distinct("song_id").alias("candidates")
     )
+
+    def option(difference: Column, ids: str) -> Column:
+        ranked = F.struct(F.least(difference, never).alias("difference"), F.col(ids).alias("ids"))
+        return F.when(F.isnotnull(ids), ranked)
+
+    sides = (option(F.expr(f"abs({s}.length - length)"), f"{s}.ids") for s in ("below", "above"))
     from_event = ["ts", "user_id", "session_id", "level"]
-    listens = without_repeats(played, *MATCH_KEY, length, *from_event)
-    return spread_join(listens, choices, [*MATCH_KEY, "length"]).select(
-        *from_event, "nearest.song_id", "nearest.artist_id", "candidates"
+    listens = played.distinct().select(*MATCH_KEY, "length", *from_event)
+    listens = spread_join(listens, titles, MATCH_KEY)
+    return (
+        spread_join(listens, closest, [*MATCH_KEY, "length"], "left")
+        .withColumn("nearest", F.least(*sides, option(never, "ids")))
+        .select(*from_event, "nearest.ids.*", "candidates")
     )
 
 

@@ -11,7 +11,6 @@ from playmart.quality.profile import column_profile, distribution_skew
 from playmart.schema import SONGPLAYS, STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.dataset import Dataset
 from playmart.sources.delivery import type_log
-from playmart.warehouse import Warehouse
 
 
 def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +35,8 @@ def join_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_stored_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Store the fact table, and account for each day's matches as stored or rejected."""
-    star, warehouse = StagedStar.of(Dataset(spark, folder)), Warehouse.new(spark, "reconciled")
+    data = Dataset(spark, folder)
+    star, warehouse = StagedStar.of(data), data.new_warehouse("reconciled")
     store_star(warehouse, star, [SONGPLAYS])
     return integrity.reconcile_plays(warehouse, star)
 

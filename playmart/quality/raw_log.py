@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_date
-from playmart.functions.fingerprint import FINGERPRINT, fingerprint
 from playmart.functions.json_values import json_type
-from playmart.schema import STAGING_EVENTS, TRACED_EVENTS
-from playmart.sources.records import good_records, record_members
+from playmart.schema import STAGING_EVENTS
+from playmart.sources.records import LOADED, record_members
 
 _DATE_FOLDERS = r"(?:^|/)((?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*\z"
 
@@ -39,15 +38,16 @@ def late_arrivals(records: DataFrame) -> DataFrame:
     folders = F.regexp_extract("file_path", _DATE_FOLDERS, 1)
     arrival_date = F.translate(folders, "/", "-").try_cast("date")
     copies = (
-        good_records(records, TRACED_EVENTS)
+        records.where(F.col("outcome") == LOADED)
         .groupBy(
-            *fingerprint(STAGING_EVENTS.columns),
+            *STAGING_EVENTS.columns,
             arrival_date.alias("arrival_date"),
             F.datediff(arrival_date, utc_date("ts")).alias("days_late"),
         )
         .agg(F.count("*").alias("copies"), F.min("file_path").alias("first_file"))
     )
-    is_first = F.row_number().over(Window.partitionBy(*FINGERPRINT).orderBy("first_file")) == 1
+    same_event = Window.partitionBy(*STAGING_EVENTS.columns)
+    is_first = F.row_number().over(same_event.orderBy("first_file")) == 1
     return (
         copies.withColumn("repeats", F.col("copies") - is_first.cast("int"))
         .groupBy("arrival_date", "days_late")

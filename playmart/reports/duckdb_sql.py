@@ -227,3 +227,78 @@ loads AS (
 SELECT epoch_ms(ts)::date AS listen_date, count(*) AS listens, max(playing)::bigint AS peak,
     first(ts ORDER BY playing DESC, ts) AS peak_ts
 FROM loads WHERE delta = 1 GROUP BY 1"""
+
+CLIENT_HEALTH = r"""
+WITH parsed AS (
+    SELECT *, regexp_extract(
+        user_agent, '^"?([A-Za-z]+)/([0-9.]+) \(([A-Za-z]+); ([A-Za-z]+) [0-9.]+\)',
+        ['app', 'version', 'device', 'system']) AS part
+    FROM staging_events
+),
+clients AS (
+    SELECT nullif(part.app, '') AS app, nullif(part.version, '') AS app_version,
+        nullif(part.device, '') AS device, nullif(part.system, '') AS system_name,
+        count(*) AS events, count(*) FILTER (page = 'Play') AS listens,
+        count(DISTINCT user_id) AS users, count(*) FILTER (status >= 400) AS errors
+    FROM parsed GROUP BY ALL
+)
+SELECT *, errors / events AS error_rate,
+    (sum(errors) OVER () - errors) / nullif(sum(events) OVER () - events, 0) AS others_error_rate
+FROM clients"""
+
+ACCOUNT_OVERLAPS = """
+WITH stays AS (
+    SELECT user_id, location, min(ts) AS since, max(ts) AS until FROM staging_events
+    WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND ts IS NOT NULL AND location <> ''
+    GROUP BY user_id, session_id, location
+),
+periods AS (
+    SELECT *, lead(ts) OVER (PARTITION BY user_id ORDER BY ts) - ts AS ms
+    FROM (SELECT user_id, since AS ts FROM stays UNION SELECT user_id, until FROM stays)
+),
+loads AS (
+    SELECT user_id, ts, ms, count(DISTINCT location) AS locations,
+        count(DISTINCT location) FILTER (since <= ts AND ts < until) AS running
+    FROM periods JOIN stays USING (user_id) GROUP BY ALL
+)
+SELECT user_id, locations, coalesce(sum(ms) FILTER (running >= 1), 0)::bigint AS active_ms,
+    coalesce(sum(ms) FILTER (running >= 2), 0)::bigint AS overlap_ms,
+    max(running) AS peak_locations, min(ts) FILTER (running >= 2) AS first_overlap_ts
+FROM loads WHERE locations >= 2 GROUP BY user_id, locations"""
+
+LISTENER_RECAPS = """
+WITH heard AS (
+    SELECT DISTINCT *, epoch_ms(ts)::date AS day FROM staging_events
+    WHERE page = 'Play' AND user_id IS NOT NULL AND ts IS NOT NULL AND song || artist IS NOT NULL
+),
+totals AS (
+    SELECT user_id, count(*) AS listens,
+        sum(if(length BETWEEN 1 AND 86400, floor(length), 0))::bigint AS seconds
+    FROM heard GROUP BY user_id
+),
+fans AS (
+    SELECT user_id, artist, count(*) AS n,
+        rank() OVER (PARTITION BY artist ORDER BY count(*) DESC) AS place
+    FROM heard GROUP BY user_id, artist
+),
+favourites AS (
+    SELECT user_id, list(artist ORDER BY n DESC, artist)[:5] AS top_artists,
+        first(place ORDER BY n DESC, artist) AS fan_place
+    FROM fans GROUP BY user_id
+),
+best_songs AS (
+    SELECT user_id, song AS top_song, artist AS top_song_artist FROM heard GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, song, artist) = 1
+),
+runs AS (
+    SELECT user_id, day, day - (dense_rank() OVER (PARTITION BY user_id ORDER BY day))::int AS run
+    FROM heard
+),
+streaks AS (
+    SELECT user_id, max(n)::int AS longest_streak
+    FROM (SELECT user_id, count(DISTINCT day) AS n FROM runs GROUP BY user_id, run) GROUP BY user_id
+)
+SELECT user_id, listens, seconds, top_artists, top_song, top_song_artist, longest_streak, fan_place,
+    (rank() OVER (ORDER BY listens) - 1) / count(*) OVER () AS ahead_of
+FROM totals JOIN favourites USING (user_id) JOIN best_songs USING (user_id)
+    JOIN streaks USING (user_id)"""

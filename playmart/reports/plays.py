@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import epoch_day
-from playmart.operators.constraints import rows_per_key
 from playmart.operators.days import covering_days
 from playmart.operators.joins import spread_join, union_all
-from playmart.operators.ranking import one_row_per_key, top_per_group, with_identity
+from playmart.operators.ranking import top_per_group, with_identity
 from playmart.plans.star import (
     CATALOG_IDS,
     StagedStar,
@@ -69,51 +68,58 @@ def _artist_names(star: Star) -> DataFrame:
     return star.dimension(ARTISTS).select("artist_id", F.col("name").alias("artist_name"))
 
 
-def top_songs(star: Star, k: int = 10, many_versions: int = 100) -> DataFrame:
+def top_songs(star: Star, k: int = 10) -> DataFrame:
     """The ``k`` most played pairs of title and artist name.
 
-    A play counts for each title of its song with each name of its artist. If some id has more than
-    ``many_versions``, the ids that cannot reach the top are ruled out before that is spelled out.
+    A play counts for each title of its song with each name of its artist, and an id may have very
+    many. Counting only each id's ``k`` commonest never overstates a pair, so the ``k``-th such
+    total is a bar that the true leaders reach. Only texts that might reach it are spelled out.
     """
     by_ids = star.play_counts().groupBy(*CATALOG_IDS).agg(F.sum("plays").alias("plays"))
-    texts = (_titles(star), _artist_names(star))
-    ids = union_all(star.table(table).select(table.key).toDF("id") for table in (SONGS, ARTISTS))
-    if not rows_per_key(ids, "id").where(F.col("row_count") > many_versions).isEmpty():
-        by_ids = _contenders(by_ids, *texts, k)
-    for versions in texts:
-        by_ids = spread_join(by_ids, versions, versions.columns[:1])
-    return _most_played(by_ids, F.col("plays"), k)
+    versions = (_titles(star), _artist_names(star))
+    counted = (texts.groupBy(texts.columns).count() for texts in versions)
+    writes = (partial(materialize, rows, "top-songs") for rows in (by_ids, *counted))
+    by_ids, titles, names = concurrently(by_ids.sparkSession, *writes)
 
+    commonest = (_commonest(texts, texts.columns[:1], k) for texts in (titles, names))
+    totals = [leader.plays for leader in _most_played(by_ids, *commonest, k).collect()]
+    bar = min(totals, default=0) if len(totals) == k else 0
+    sides = ((titles, names), (names, titles))
+    contenders = (_contenders(by_ids, texts, partners, bar, k) for texts, partners in sides)
+    return _most_played(by_ids, *contenders, k)
 
-def _most_played(named: DataFrame, plays: Column, k: int) -> DataFrame:
-    totals = named.groupBy("song_title", "artist_name").agg(F.sum(plays).alias("plays"))
-    return totals.orderBy(F.desc("plays"), "song_title", "artist_name").limit(k)
 
+def _commonest(texts: DataFrame, group: list[str], k: int) -> DataFrame:
+    key, text = texts.columns[:2]
+    return top_per_group(texts, group, [F.desc("count"), text], k).select(key, text, "count")
 
-def _contenders(by_ids: DataFrame, titles: DataFrame, names: DataFrame, k: int) -> DataFrame:
-    """The plays whose song has a title, and whose artist a name, that could be in the top ``k``.
 
-    Counting only each id's commonest text never overstates a pair, so its ``k``-th total is a bar
-    that the true leaders reach. And no pair of a text can exceed that text's sum with the commonest
-    texts of the other side.
-    """
-    for versions in (titles, names):
-        key, text = versions.columns
-        counted = versions.groupBy(key, text).agg(F.count("*").alias(f"{text}_copies"))
-        commonest = one_row_per_key(counted, [key], [F.desc(f"{text}_copies"), text])
-        by_ids = spread_join(by_ids, commonest, [key])
-    kept = credited = materialize(by_ids, "credited-plays")
-    leaders = _most_played(credited, F.expr("plays * song_title_copies * artist_name_copies"), k)
-    totals = [leader.plays for leader in leaders.collect()]
-    bar = min(totals, default=0) if len(totals) == k else 0
+def _most_played(by_ids: DataFrame, titles: DataFrame, names: DataFrame, k: int) -> DataFrame:
+    plays = F.sum(F.col("plays") * F.col("count")).alias("plays")
+    titled = spread_join(by_ids, titles, ["song_id"]).groupBy("song_title", "artist_id").agg(plays)
+    named = spread_join(titled, names, ["artist_id"]).groupBy("song_title", "artist_name")
+    return named.agg(plays).orderBy(F.desc("plays"), "song_title", "artist_name").limit(k)
 
-    for versions, other in ((titles, "artist_name"), (names, "song_title")):
-        key, text = versions.columns
-        per_id = credited.groupBy(key).agg(F.expr(f"sum(plays * {other}_copies) AS reach"))
-        reach = spread_join(versions, per_id, [key]).groupBy(text).agg(F.sum("reach").alias("most"))
-        ids = spread_join(versions, reach.where(F.col("most") >= bar), [text]).select(key)
-        kept = spread_join(kept, ids.distinct(), [key], "left_semi")
-    return kept.select(*CATALOG_IDS, "plays")
+
+def _contenders(
+    by_ids: DataFrame, texts: DataFrame, partners: DataFrame, bar: int, k: int
+) -> DataFrame:
+    """The ``texts`` that would reach ``bar`` if every play met the commonest of its ``partners``.
+
+    Texts of a single id rank alike with every partner, so only the first ``k`` of those are needed.
+    """
+    (key, text, _), partner_key = texts.columns, partners.columns[0]
+    most = partners.groupBy(partner_key).agg(F.max("count").alias("most"))
+    per_id = spread_join(by_ids, most, [partner_key]).groupBy(key)
+    reaching = (
+        spread_join(texts, per_id.agg(F.expr("sum(plays * most) AS reach")), [key])
+        .groupBy(text)
+        .agg(F.expr("try_sum(reach * count) AS reach"), F.count("*").alias("ids"))
+        .where(F.coalesce(F.col("reach") >= bar, F.lit(True)))
+    )
+    shared_text = F.when(F.col("ids") > 1, F.col(text)).alias("shared_text")
+    kept = spread_join(texts, reaching, [text]).select(key, text, "count", shared_text)
+    return _commonest(kept, [key, "shared_text"], k)
 
 
 def plays_on_day(star: Star, day: int = 5, n: int = 10) -> DataFrame:

@@ -7,12 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.etl import run_etl
+from playmart.plans.exports import replace_export
 from playmart.plans.star import StagedStar, StoredStar
-from playmart.reports import audience, charts, estimates, plays, sessions
+from playmart.reports import audience, charts, estimates, listeners, plays, sessions
 from playmart.schema import SONGPLAYS, SONGS, TIME
+from playmart.scratch import output_path
 from playmart.session import concurrently
 from playmart.sources.dataset import Dataset
-from playmart.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +57,7 @@ def warehouse_check_report(spark: SparkSession, folder: str) -> DataFrame:
 
     The report's two listings of plays are saved in the warehouse's ``acceptance`` folder.
     """
-    warehouse = Warehouse.new(spark, "acceptance")
+    warehouse = Dataset(spark, folder).new_warehouse("acceptance")
     run_etl(warehouse, Dataset(spark, folder).delivery())
     report = plays.acceptance_report(StoredStar(warehouse))
     listings = f"{warehouse.location}/acceptance"
@@ -71,14 +72,14 @@ def warehouse_check_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def colocate_plays_with_time(spark: SparkSession, folder: str) -> DataFrame:
     """Store plays and time in the same buckets, and report listening by weekday and hour."""
-    star, warehouse = _star(spark, folder), Warehouse.new(spark, "colocated")
+    star, warehouse = _star(spark, folder), Dataset(spark, folder).new_warehouse("colocated")
     warehouse.append_all((SONGPLAYS, star.table(SONGPLAYS)), (TIME, star.table(TIME)))
     return plays.plays_by_weekday_and_hour(StoredStar(warehouse))
 
 
 def sorted_songs_year_report(spark: SparkSession, folder: str) -> DataFrame:
     """Store the songs ordered by release year, and summarize each year from the stored table."""
-    warehouse = Warehouse.new(spark, "sorted-songs")
+    warehouse = Dataset(spark, folder).new_warehouse("sorted-songs")
     warehouse.replace(SONGS, _star(spark, folder).table(SONGS))
     return plays.songs_by_year(warehouse.read(SONGS))
 
@@ -145,7 +146,7 @@ def approx_artist_listeners(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_users_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Store a small summary per day, and estimate longer periods' audiences from those alone."""
-    warehouse = Warehouse.new(spark, "audience")
+    warehouse = Dataset(spark, folder).new_warehouse("audience")
     days = estimates.daily_audience(Dataset(spark, folder).events())
     warehouse.replace(estimates.DAILY_AUDIENCE, days)
     return estimates.audience_rollup(warehouse.read(estimates.DAILY_AUDIENCE))
@@ -159,3 +160,22 @@ def approx_session_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_songs(spark: SparkSession, folder: str) -> DataFrame:
     """The songs that take a large share of all listening, and so skew the catalog match."""
     return estimates.heavy_songs(Dataset(spark, folder).events())
+
+
+def client_health_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Audience and error rate of each app version, device and system, against all others."""
+    return listeners.client_health(Dataset(spark, folder).events())
+
+
+def shared_account_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each account is in use in several places at once."""
+    return listeners.account_overlaps(Dataset(spark, folder).events())
+
+
+def export_listener_recaps(
+    spark: SparkSession, folder: str, destination: str | None = None
+) -> DataFrame:
+    """Export a personal recap for every listener, and return the written rows."""
+    destination = destination or output_path(spark, "recaps")
+    logger.info("exporting the recaps to %s", destination)
+    return replace_export(listeners.recaps(Dataset(spark, folder).events()), destination)

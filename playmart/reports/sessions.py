@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from playmart.functions.calendar import DAY_MS, MINUTE_MS, SECOND_MS, slot, utc_date
 from playmart.operators.constraints import where_not_null
 from playmart.operators.joins import spread_join
-from playmart.operators.repeats import without_repeats
 from playmart.operators.timeline import with_next
 from playmart.schema import PLAY_PAGE, SESSION_KEY
 
@@ -17,8 +16,8 @@ def session_summary(events: DataFrame) -> DataFrame:
     """Each session's span, events, listens, different songs and last known level."""
     is_listen = F.col("page") == PLAY_PAGE
     names_song = is_listen & F.isnotnull("song") & F.isnotnull("artist")
-    rows = without_repeats(
-        where_not_null(events, *SESSION_KEY, "ts"),
+    distinct_events = where_not_null(events, *SESSION_KEY, "ts").distinct()
+    rows = distinct_events.select(
         *SESSION_KEY,
         "ts",
         "level",
@@ -44,7 +43,7 @@ def skip_rates(events: DataFrame) -> DataFrame:
 
     has_length = (F.col("length") > 0) & (F.col("length") < float("inf"))
     played = where_not_null(timed, "song", "artist").where(F.col("page") == PLAY_PAGE)
-    listens = without_repeats(played.where(has_length), *moment, "song", "artist", "length")
+    listens = played.where(has_length).distinct().select(*moment, "song", "artist", "length")
     is_skipped = F.col("next.ts") - F.col("ts") < F.col("length") * (SECOND_MS // 2)
     return (
         spread_join(listens, where_not_null(ends, "next"), moment)
@@ -77,7 +76,7 @@ def peak_concurrent_listens(events: DataFrame) -> DataFrame:
     in_minute = F.sum("delta").over(Window.partitionBy("minute").orderBy("ts"))
     summit = F.when(F.col("begun") > 0, F.struct("load", (-F.col("ts")).alias("earliness")))
     minutes = (
-        without_repeats(played, "ts", "length")
+        played.distinct()
         .select(F.inline(changes))
         .where(F.col("delta") != 0)
         .groupBy("ts")

@@ -131,10 +131,10 @@ STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 ALL_TABLES = STAGING_TABLES + STAR_TABLES
 
-# Staged events that remember the line they came from.
+# The line that each event of a line-by-line load came from.
 TRACED_EVENTS = Table(
     "traced_events",
-    {"file_path": "string", "line_no": "bigint", **STAGING_EVENTS.columns},
+    {"file_path": "string", "line_no": "bigint", "ts": "bigint", "user_id": "bigint"},
     keeps_arrival_order=True,
 )
 
@@ -150,6 +150,9 @@ QUARANTINE = Table(
     },
 )
 
+# A stream of both kinds of records keeps its bad song files apart from its bad log lines.
+SONG_QUARANTINE = Table("song_quarantine", QUARANTINE.columns)
+
 # Rows set aside from a star table for lack of a required value, as JSON.
 REJECTS = Table(
     "rejects", {"table_name": "string", "missing_columns": "array<string>", "record": "string"}

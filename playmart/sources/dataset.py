@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.schema import STAGING_EVENTS, STAGING_SONGS
 from playmart.sources.delivery import Delivery
 from playmart.sources.records import across_all_cores
+from playmart.warehouse import Warehouse
 
 LINES_SCHEMA = "file_path string, line_no bigint, line_text string"
 _FILES_SCHEMA = "file_path string, file_text string"
 _MAPPING_SCHEMA = "column_no bigint, json_path string"
+_REQUESTS_SCHEMA = "request_id bigint, user_id bigint, requested_ts bigint"
 
 
 def as_raw_records(lines: DataFrame) -> DataFrame:
@@ -57,6 +59,14 @@ class Dataset:
         """The log lines, their mapping and the song files."""
         return Delivery(self.log_lines(), self.log_mapping(), self.song_files())
 
+    def erasure_requests(self) -> DataFrame:
+        """The requests of users to be forgotten."""
+        return self._read("erasure_requests", _REQUESTS_SCHEMA)
+
+    def new_warehouse(self, label: str) -> Warehouse:
+        """An empty warehouse with enough buckets for the folder's events."""
+        return Warehouse.new(self.spark, label, map(self.path, (STAGING_EVENTS.name, "log_lines")))
+
     def path(self, name: str) -> str:
         """Where the table ``name`` lies."""
         return f"{self.folder}/{name}.parquet"

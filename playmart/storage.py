@@ -38,6 +38,27 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(target) or ()]
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The path and the bytes of each Parquet file at any depth under ``folder``."""
+    files, target = _resolve(spark, folder)
+    sizes = {}
+    for status in files.listStatus(target):
+        path = status.getPath().toString()
+        if status.isDirectory():
+            sizes |= file_sizes(spark, path)
+        elif path.endswith(".parquet"):
+            sizes[path] = status.getLen()
+    return sizes
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    files, source = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    if files.exists(target) or not files.rename(source, target):
+        raise FileExistsError(new_path)
+
+
 def write_new(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Write a small file that appears whole or not at all, and never replaces another."""
     files, target = _resolve(spark, path)
@@ -47,8 +68,7 @@ def write_new(spark: SparkSession, path: str, content: str | bytes) -> None:
         stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
-    if files.exists(target) or not files.rename(draft, target):
-        raise FileExistsError(path)
+    rename(spark, draft.toString(), path)
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
@@ -73,8 +93,8 @@ def is_own(path: str) -> bool:
 def remove_own(spark: SparkSession, path: str, at_exit: bool = False) -> None:
     """Remove a folder that :func:`make_folder` made, now or when the application ends.
 
-    This is the only place where the library deletes anything, so a mistaken argument or setting
-    cannot cost data that another run wrote.
+    Only this and :func:`remove_own_file` delete anything, so a mistaken argument or setting cannot
+    cost data that another run wrote.
     """
     if not is_own(path):
         raise PermissionError(f"{path} was not made by this run")
@@ -84,3 +104,9 @@ def remove_own(spark: SparkSession, path: str, at_exit: bool = False) -> None:
     else:
         files.delete(target, True)
     _own_folders.discard(path)
+
+
+def remove_own_file(spark: SparkSession, path: str) -> bool:
+    """Remove a file if it lies right in a folder that :func:`make_folder` made, and say whether."""
+    files, target = _resolve(spark, path)
+    return is_own(path.rpartition("/")[0]) and files.delete(target, False)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import MINUTE_MS, slot, utc_date
-from playmart.operators.constraints import where_not_null
 from playmart.operators.days import distinct_days, on_days
 from playmart.schema import PLAY_PAGE
+from playmart.streaming.runner import reads
 from playmart.warehouse import Load, Mode, Table, Warehouse
 
 VISITS = Table(
@@ -40,15 +40,17 @@ ADVERT_UPGRADES = Table(
 )
 ADVERT_REACH_MS = 30 * MINUTE_MS
 _ADVERT_PAGE, _UPGRADE_PAGE = "Advert", "UpgradeDone"
+_OF_USER_AND_TIME = "user_id IS NOT NULL AND ts IS NOT NULL"
+_OF_SALES = f"page IN ('{_ADVERT_PAGE}', '{_UPGRADE_PAGE}')"
 
 
-def update_visits(warehouse: Warehouse, events: DataFrame) -> list[Load]:
+@reads("user_id", "ts", "page", where=_OF_USER_AND_TIME)
+def update_visits(warehouse: Warehouse, timed: DataFrame) -> list[Load]:
     """Merge a batch into the stored visits; a late event may extend a visit or join two.
 
     Events within one half hour of the clock always belong to one visit, so they are summed first.
     That leaves even the busiest account at most 48 pieces a day to be put in order.
     """
-    timed = where_not_null(events, "user_id", "ts")
     pieces = (
         timed.groupBy("user_id", slot("ts", VISIT_GAP_MS).alias("slot"))
         .agg(
@@ -97,14 +99,11 @@ def join_close_spans(spans: DataFrame) -> DataFrame:
     )
 
 
+@reads("user_id", "ts", "page", where=f"{_OF_USER_AND_TIME} AND {_OF_SALES}")
 def update_advert_upgrades(warehouse: Warehouse, events: DataFrame) -> list[Load]:
     """Store a batch's adverts and upgrades, and link again the upgrades of the days they reach."""
     is_advert, is_upgrade = F.col("page") == _ADVERT_PAGE, F.col("page") == _UPGRADE_PAGE
-    arrived = (
-        where_not_null(events, "user_id", "ts")
-        .where(is_advert | is_upgrade)
-        .select("user_id", "ts", "page", utc_date("ts").alias("day"))
-    )
+    arrived = events.withColumn("day", utc_date("ts"))
     days = distinct_days(arrived, "day", utc_date(F.col("ts") + ADVERT_REACH_MS)) - {None}
     eves = {day - 1 for day in days}
     known = arrived.unionByName(warehouse.read(SALES_EVENTS).where(on_days("day", days | eves)))

@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_date
-from playmart.functions.fingerprint import FINGERPRINT, fingerprint
 from playmart.operators.days import distinct_days, on_days
+from playmart.operators.repeats import without_known
 from playmart.plans.builds import rejects
 from playmart.plans.increments import missing_seconds
 from playmart.plans.loads import stage_with_quarantine
-from playmart.plans.star import complete, songplay_candidates
+from playmart.plans.star import MATCH_KEY, complete, songplay_candidates
 from playmart.schema import QUARANTINE, REJECTS, SONGPLAYS, STAGING_EVENTS, TIME, TRACED_EVENTS
 from playmart.session import cached
 from playmart.sources.dataset import as_raw_records
 from playmart.sources.delivery import type_log
+from playmart.streaming.runner import reads
 from playmart.warehouse import Load, Table, Warehouse
 
 DISTINCT_EVENTS = Table(
     "distinct_events",
-    {**STAGING_EVENTS.columns, **dict.fromkeys(FINGERPRINT, "bigint"), "event_date": "date"},
+    {**STAGING_EVENTS.columns, "event_date": "date"},
     partitioned_by=("event_date",),
 )
 
@@ -48,6 +49,7 @@ def file_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+@reads(*MATCH_KEY, "ts", "user_id", "level", "session_id", "location", "user_agent")
 def append_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) -> list[Load]:
     """Append a batch's plays and its new seconds, and set incomplete matches aside."""
     with cached(songplay_candidates(events, catalog)) as candidates:
@@ -61,15 +63,9 @@ def append_plays(warehouse: Warehouse, events: DataFrame, catalog: DataFrame) ->
 def append_distinct_events(warehouse: Warehouse, events: DataFrame) -> list[Load]:
     """Append each event of a batch that is not stored yet, once.
 
-    Copies share their ``ts``, so only the batch's own dates are read from the stored table, and of
-    those only the 16 bytes of each row's fingerprint.
+    Copies share their ``ts``, so only the batch's own dates are read from the stored table.
     """
     days = distinct_days(events, utc_date("ts"))
     known = warehouse.read(DISTINCT_EVENTS).where(on_days("event_date", days))
-    unseen = (
-        events.select("*", *fingerprint(STAGING_EVENTS.columns))
-        .dropDuplicates(list(FINGERPRINT))
-        .join(known, list(FINGERPRINT), "left_anti")
-        .withColumn("event_date", utc_date("ts"))
-    )
+    unseen = without_known(events.distinct(), known).withColumn("event_date", utc_date("ts"))
     return [warehouse.stage(DISTINCT_EVENTS, unseen)]

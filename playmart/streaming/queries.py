@@ -6,24 +6,40 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.functions.fingerprint import FINGERPRINT
 from playmart.schema import SONGPLAYS, STAGING_EVENTS
 from playmart.sources.dataset import LINES_SCHEMA, Dataset
 from playmart.sources.records import check_mapping
-from playmart.streaming import journeys, loading, totals
+from playmart.streaming import journeys, loading, raw_to_star, totals
 from playmart.streaming.runner import BatchJob, replay
 from playmart.warehouse import Table, Warehouse
 
 
+def _replayed(data: Dataset, job: BatchJob, label: str) -> Warehouse:
+    warehouse = data.new_warehouse(label)
+    replay([data.path(STAGING_EVENTS.name)], STAGING_EVENTS.ddl, warehouse, job)
+    return warehouse
+
+
 def _after_replay(spark: SparkSession, folder: str, job: BatchJob, table: Table) -> DataFrame:
-    warehouse = Warehouse.new(spark, table.name)
-    replay([Dataset(spark, folder).path(STAGING_EVENTS.name)], STAGING_EVENTS.ddl, warehouse, job)
+    warehouse = _replayed(Dataset(spark, folder), job, table.name)
     return warehouse.read(table).drop(*table.partitioned_by)
 
 
+def stream_raw_to_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream raw logs and song files into all seven tables, and count what each holds or lacks."""
+    data = Dataset(spark, folder)
+    warehouse, mapping = data.new_warehouse("streamed-star"), data.log_mapping()
+    check_mapping(STAGING_EVENTS, mapping)
+    tables = [data.path(name) for name in ("log_lines", "retry_lines", "song_files")]
+    job = partial(raw_to_star.load_raw, mapping=mapping)
+    replay(tables, raw_to_star.RAW_SCHEMA, warehouse, job)
+    return raw_to_star.table_totals(warehouse)
+
+
 def stream_load_log(spark: SparkSession, folder: str) -> DataFrame:
     """Stream server logs and client uploads into staging, and total the outcome per file."""
-    data, warehouse = Dataset(spark, folder), Warehouse.new(spark, "streamed-log")
+    data = Dataset(spark, folder)
+    warehouse = data.new_warehouse("streamed-log")
     mapping = data.log_mapping()
     check_mapping(STAGING_EVENTS, mapping)
     job = partial(loading.load_lines, mapping=mapping)
@@ -33,19 +49,20 @@ def stream_load_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_songplays(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the fact and time tables current from the event stream, and return the plays."""
-    job = partial(loading.append_plays, catalog=Dataset(spark, folder).catalog())
+    job = loading.append_plays.given(catalog=Dataset(spark, folder).catalog())
     return _after_replay(spark, folder, job, SONGPLAYS)
 
 
 def stream_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
     """Store each event of the stream once, however far apart its copies arrive."""
-    stored = _after_replay(spark, folder, loading.append_distinct_events, loading.DISTINCT_EVENTS)
-    return stored.drop(*FINGERPRINT)
+    return _after_replay(spark, folder, loading.append_distinct_events, loading.DISTINCT_EVENTS)
 
 
 def stream_users_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one row per user current from the event stream."""
-    return _after_replay(spark, folder, totals.upsert_users, totals.LIVE_USERS)
+    warehouse = _replayed(Dataset(spark, folder), totals.upsert_users, totals.LIVE_USERS.name)
+    totals.fold_user_changes(warehouse)
+    return warehouse.read(totals.LIVE_USERS)
 
 
 def stream_hourly_listens(spark: SparkSession, folder: str) -> DataFrame:

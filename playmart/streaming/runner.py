@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from playmart import storage
 from playmart.operators.joins import union_all
-from playmart.scratch import working_path
-from playmart.session import concurrently
+from playmart.operators.ranking import with_total_before
+from playmart.scratch import discard, working_path
+from playmart.session import cached, concurrently
 from playmart.warehouse import Load, Warehouse
+from playmart.warehouse.ledger import STREAM_STEP
 
 # Writes what one micro-batch changes, and returns the loads to commit.
 BatchJob = Callable[[Warehouse, DataFrame], Sequence[Load]]
@@ -21,6 +24,39 @@ BatchJob = Callable[[Warehouse, DataFrame], Sequence[Load]]
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
 
+@dataclass(frozen=True)
+class NarrowJob:
+    """A batch job that needs only some ``columns``, of the rows that meet a SQL ``condition``.
+
+    Spark pushes nothing from inside a batch down to its source, so :func:`into_warehouse` narrows
+    the stream itself.
+    """
+
+    apply: Callable[..., Sequence[Load]]
+    columns: Sequence[str]
+    condition: str
+
+    def __call__(self, warehouse: Warehouse, rows: DataFrame) -> Sequence[Load]:
+        return self.apply(warehouse, self.narrow(rows))
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """What the job needs of ``rows``."""
+        return rows.select(*self.columns).where(self.condition)
+
+    def given(self, **arguments) -> NarrowJob:
+        """The job with further arguments filled in."""
+        return replace(self, apply=partial(self.apply, **arguments))
+
+
+def reads(*columns: str, where: str = "true") -> Callable[[Callable], NarrowJob]:
+    """Declares a function to be a :class:`NarrowJob`."""
+    return lambda apply: NarrowJob(apply, columns, where)
+
+
+def _needed(rows: DataFrame, job: BatchJob) -> DataFrame:
+    return job.narrow(rows) if isinstance(job, NarrowJob) else rows
+
+
 def read_inbox(
     spark: SparkSession, folder: str, schema: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
@@ -39,27 +75,38 @@ def read_log_inbox(
     )
 
 
+def read_song_inbox(
+    spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataFrame:
+    """The one-object JSON song files that arrive under ``folder``."""
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path", "value AS file_text")
+
+
 def into_warehouse(
     stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob, compact_every: int = 100
 ) -> DataStreamWriter:
     """A writer that applies ``job`` to every micro-batch; give it a trigger and start it.
 
-    A batch's loads are committed together with its number. Spark repeats the last batch after a
-    stop, and the repeat is skipped if that commit had happened. Progress is kept in the warehouse
-    under ``name``, so starting the same name again resumes. The small loads that the batches leave
-    are merged after every ``compact_every`` of them.
+    A batch is read once, and its loads are committed together with its number. Spark repeats the
+    last batch after a stop, and the repeat is skipped if that commit had happened. Progress is kept
+    in the warehouse under ``name``, so starting the same name again resumes. The small loads that
+    the batches leave are merged after every ``compact_every`` of them.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        step = f"stream/{name}/{number}"
+        step = f"{STREAM_STEP}{name}/{number}"
         if step not in warehouse.steps:
-            warehouse.commit(*job(warehouse, batch), step=step)
+            with cached(batch):
+                loads = job(warehouse, batch)
+            warehouse.commit(*loads, step=step)
         if (number + 1) % compact_every == 0:
             for table in warehouse.tables:
                 warehouse.compact(table)
 
-    progress = f"{warehouse.location}/streams/{name}"
-    return stream.writeStream.option("checkpointLocation", progress).foreachBatch(apply)
+    writer = _needed(stream, job).writeStream.foreachBatch(apply)
+    return writer.option("checkpointLocation", f"{warehouse.location}/streams/{name}")
 
 
 def catch_up(stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob) -> None:
@@ -76,27 +123,33 @@ def replay(
 ) -> None:
     """Stream the Parquet ``tables`` at these paths through ``job``, in several micro-batches.
 
-    Tables of several files are streamed where they lie. A file cannot be split between batches,
-    so a table of one file is handed to an inbox, unchanged and in order, in ``deliveries`` parts.
-    The stream stops after each part, and resumes from its saved progress for the next.
+    What the job needs of each table arrives in an inbox, in stored order, in ``deliveries`` equal
+    parts, however the table is divided into files. The stream stops after each part, and resumes
+    from its saved progress for the next. To stream files where they lie, use :func:`read_inbox`.
     """
     spark = warehouse.spark
-    streams, arrivals = [], []
-    for path in tables:
-        rows = spark.read.schema(schema).parquet(path)
-        if len(rows.inputFiles()) > 1:
-            batch_bytes = min(storage.size(spark, path) // deliveries, DEFAULT_BATCH_BYTES)
-            streams.append(partial(read_inbox, spark, path, schema, batch_bytes))
-        else:
-            inbox = working_path(spark, "inbox")
-            streams.append(partial(read_inbox, spark, inbox, schema))
-            arrivals.append(partial(_deliver, rows, rows.count() // deliveries + 1, inbox))
-
-    for part in range(deliveries if arrivals else 1):
-        concurrently(spark, *(partial(arrive, part) for arrive in arrivals))
-        catch_up(union_all(stream() for stream in streams), warehouse, "replay", job)
-
-
-def _deliver(rows: DataFrame, part_rows: int, inbox: str, part: int) -> None:
-    in_part = F.col("_metadata.row_index").between(part * part_rows, (part + 1) * part_rows - 1)
-    rows.where(in_part).write.parquet(f"{inbox}/{part}")
+    inboxes = [working_path(spark, "inbox") for _ in tables]
+    readers = (spark.read.schema(schema).parquet(path) for path in tables)
+    waiting = concurrently(spark, *(partial(_in_parts, rows, job, deliveries) for rows in readers))
+    for part in range(deliveries):
+        for parts, inbox in zip(waiting, inboxes):
+            storage.ensure_folder(spark, inbox)
+            if storage.exists(spark, f"{parts}/part={part}"):
+                storage.rename(spark, f"{parts}/part={part}", f"{inbox}/{part}")
+        stream = union_all(read_inbox(spark, inbox, schema) for inbox in inboxes)
+        catch_up(stream, warehouse, "replay", job)
+
+
+def _in_parts(rows: DataFrame, job: BatchJob, parts: int) -> str:
+    """Write a scanned table to folders ``part=0`` and so on, and return where they lie."""
+    placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), "_metadata.row_index")
+    files = with_total_before(placed.groupBy("_file").count(), "_before", "count", ["_file"])
+    part_rows = (files.agg(F.sum("count")).first()[0] or 0) // parts + 1
+    if isinstance(job, NarrowJob):
+        placed = placed.where(job.condition)
+    path = working_path(rows.sparkSession, "parts")
+    placed.join(files, "_file").selectExpr(
+        *_needed(rows, job).columns, f"(_before + row_index) div {part_rows} AS part"
+    ).write.partitionBy("part").parquet(path)
+    discard(files)
+    return path

@@ -7,28 +7,24 @@ from pyspark.sql import functions as F
 
 from playmart.functions import calendar
 from playmart.functions.calendar import DAY_MS, HOUR_MS, slot, utc_date
-from playmart.operators.constraints import where_not_null
 from playmart.operators.days import distinct_days, on_days
 from playmart.operators.ranking import top_per_group
 from playmart.plans.dimensions import USER_PRECEDENCE
 from playmart.plans.star import MATCH_KEY, complete
 from playmart.schema import PLAY_PAGE, USERS
+from playmart.streaming.runner import reads
 from playmart.warehouse import Load, Mode, Table, Warehouse
 
 LIVE_USERS = Table(
     "live_users",
-    {
-        **USERS.columns,
-        "first_ts": "bigint",
-        "last_ts": "bigint",
-        "events": "bigint",
-        "shard": "int",
-    },
+    {**USERS.columns, "first_ts": "bigint", "last_ts": "bigint", "events": "bigint"},
     required=USERS.required,
     key="user_id",
-    partitioned_by=("shard",),
 )
-USER_SHARDS = 16
+
+# What recent batches brought for each of their users, until it is folded into the live users.
+USER_CHANGES = Table("user_changes", LIVE_USERS.columns, required=USERS.required)
+USERS_PER_CHANGE = 4
 
 HOURLY_COUNTS = Table(
     "hourly_counts",
@@ -69,27 +65,59 @@ def _sums(*columns: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in columns]
 
 
+def _all_set(*columns: str) -> str:
+    return " AND ".join(f"{name} IS NOT NULL" for name in columns)
+
+
+@reads(*USERS.columns, "ts", where=_all_set(*USERS.required))
 def upsert_users(warehouse: Warehouse, events: DataFrame) -> list[Load]:
-    """Merge a batch into the shards of its users. A late event never replaces a newer profile."""
-    shard = F.pmod(F.hash("user_id"), F.lit(USER_SHARDS)).alias("shard")
-    profiled = complete(USERS, events)
-    touched = [number for (number,) in profiled.select(shard).distinct().collect()]
-    arrived = profiled.groupBy(*USERS.columns, shard).agg(
+    """Merge a batch into :func:`current_users`. A late event never replaces a newer profile.
+
+    A small batch only appends its changes. They are folded in once they number a quarter of the
+    stored users, so rewriting costs a constant for each change.
+    """
+    arrived = events.groupBy(*USERS.columns).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("events")
     )
+    changes = warehouse.read(USER_CHANGES).unionByName(arrived)
+    if USERS_PER_CHANGE * changes.count() < warehouse.read(LIVE_USERS).count():
+        return [warehouse.stage(USER_CHANGES, arrived)]
+    return _folded(warehouse, changes)
+
+
+def current_users(warehouse: Warehouse) -> DataFrame:
+    """One row per user as of the last batch, with the changes that are not folded in yet."""
+    return _merged_users(warehouse, warehouse.read(USER_CHANGES))
+
+
+def fold_user_changes(warehouse: Warehouse) -> None:
+    """Bring the table of live users itself up to date. Its stream must not be running."""
+    changes = warehouse.read(USER_CHANGES)
+    if not changes.isEmpty():
+        warehouse.commit(*_folded(warehouse, changes))
+
+
+def _merged_users(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     latest = F.max(F.struct("last_ts", *USER_PRECEDENCE[1:])).alias("latest")
-    merged = (
-        arrived.unionByName(warehouse.read(LIVE_USERS).where(F.col("shard").isin(touched)))
-        .groupBy("user_id", "shard")
+    return (
+        changes.unionByName(warehouse.read(LIVE_USERS))
+        .groupBy("user_id")
         .agg(latest, F.min("first_ts").alias("first_ts"), *_sums("events"))
-        .select("user_id", "shard", "latest.*", "first_ts", "events")
+        .select("user_id", "latest.*", "first_ts", "events")
+        .select(*LIVE_USERS.columns)
+    )
+
+
+def _folded(warehouse: Warehouse, changes: DataFrame) -> list[Load]:
+    return warehouse.stage_all(
+        (LIVE_USERS, _merged_users(warehouse, changes), Mode.REPLACE),
+        (USER_CHANGES, changes.limit(0), Mode.REPLACE),
     )
-    return [warehouse.stage(LIVE_USERS, merged, Mode.REPLACE_PARTITIONS)]
 
 
-def count_hours(warehouse: Warehouse, events: DataFrame) -> list[Load]:
+@reads("ts", "level", "page", "status", where=_all_set("ts"))
+def count_hours(warehouse: Warehouse, timed: DataFrame) -> list[Load]:
     """Add a batch's requests, listens and errors to the hour and level in which each happened."""
-    timed = where_not_null(events, "ts")
     month = calendar.month_start(utc_date("ts"))
     arrived = timed.select(
         calendar.epoch_ms_to_timestamp(slot("ts", HOUR_MS) * HOUR_MS).alias("hour_start"),
@@ -109,13 +137,13 @@ def count_hours(warehouse: Warehouse, events: DataFrame) -> list[Load]:
     return [warehouse.stage(HOURLY_COUNTS, merged, Mode.REPLACE_PARTITIONS)]
 
 
-def update_trending(warehouse: Warehouse, events: DataFrame) -> list[Load]:
+@reads(*MATCH_KEY, "ts", "page", where=f"page = '{PLAY_PAGE}' AND {_all_set(*MATCH_KEY, 'ts')}")
+def update_trending(warehouse: Warehouse, listens: DataFrame) -> list[Load]:
     """Add a batch to the listens per six-hour slot, and rank the 24-hour windows near it again.
 
     Each listen is stored once, not in all four of its windows. The chart itself has twenty rows a
     day, and is rewritten whole.
     """
-    listens = where_not_null(events, *MATCH_KEY, "ts").where(F.col("page") == PLAY_PAGE)
     days = distinct_days(listens, utc_date("ts")) - {None}
     arrived = listens.select(
         slot("ts", CHART_SLIDE_MS).alias("slot"),

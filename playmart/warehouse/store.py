@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import dataclasses
 import hashlib
+import logging
+import re
 import threading
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
@@ -26,9 +28,15 @@ from playmart.session import concurrently
 from playmart.warehouse.ledger import Ledger, Load, Mode
 from playmart.warehouse.table import Table
 
+logger = logging.getLogger(__name__)
+
 # A replaced load outlives this many commits, so that queries which began before them can finish.
 GRACE_COMMITS = 20
 
+MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
+INPUT_BYTES_PER_BUCKET = 512 * 2**20
+FILE_COLUMN = "file_name"
+
 Write = tuple[Table, DataFrame] | tuple[Table, DataFrame, Mode]
 
 
@@ -48,6 +56,17 @@ def _load_id(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def file_name(path: str) -> str:
+    """The last part of ``path``. Spark's names differ among all files of an unpartitioned table."""
+    return path.rpartition("/")[2]
+
+
+def bucket_of(path: str) -> int | None:
+    """The bucket in the name that Spark gave a file, if its table has buckets."""
+    match = re.search(r"_(\d+)\.[^/]*$", path)
+    return int(match[1]) if match else None
+
+
 class Warehouse:
     """The tables in one folder, open to SQL as ``<database>.<table>``. One job writes at a time.
 
@@ -56,8 +75,9 @@ class Warehouse:
         location: A folder on any Hadoop-compatible file system. All state is kept there, so a
             session with an empty catalog can open an existing warehouse.
         database: The name in the catalog; by default one made from the location.
-        buckets: Buckets per distributed table of a new warehouse; by default one per core. An
-            existing warehouse keeps the number it has.
+        buckets: Buckets per distributed table. An existing warehouse keeps the number it has
+            until it is reset.
+        sized_for: Without ``buckets``, input paths whose bytes say how many are needed.
     """
 
     def __init__(
@@ -66,23 +86,30 @@ class Warehouse:
         location: str,
         database: str | None = None,
         buckets: int | None = None,
+        sized_for: Iterable[str] = (),
     ):
         self.spark = spark
         self.location = storage.qualified(spark, location)
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"playmart_{digest[:16]}"
-        buckets = buckets or spark.sparkContext.defaultParallelism
-        self._ledger = Ledger(spark, f"{self.location}/ledger", buckets)
-        self.buckets = self._ledger.buckets
+        size = sum(storage.size(spark, path) for path in sized_for if storage.exists(spark, path))
+        needed = min(max(size // INPUT_BYTES_PER_BUCKET + 1, MIN_BUCKETS), MAX_BUCKETS)
+        self._ledger = Ledger(spark, f"{self.location}/ledger", buckets or needed)
+        self._wanted_buckets = buckets or max(needed, self.buckets)
         self._declared: dict[str, Table] = {}
         self._changing = threading.Lock()
         self._inserting: dict[str, threading.Lock] = {}
         self._open_database()
 
     @classmethod
-    def new(cls, spark: SparkSession, label: str) -> Warehouse:
+    def new(cls, spark: SparkSession, label: str, sized_for: Iterable[str] = ()) -> Warehouse:
         """An empty warehouse in a new folder, for a job that was given no location."""
-        return cls(spark, output_path(spark, label))
+        return cls(spark, output_path(spark, label), sized_for=sized_for)
+
+    @property
+    def buckets(self) -> int:
+        """The number of buckets of each distributed table."""
+        return self._ledger.buckets
 
     @property
     def steps(self) -> Mapping[str, int]:
@@ -106,12 +133,15 @@ class Warehouse:
                     self._publish(table)
                     self._declared[table.name] = table
 
-    def drop(self, *tables: Table, step: str | None = None) -> None:
+    def drop(self, *tables: Table, step: str | None = None, rebucket: bool = False) -> None:
         """Drop the tables that are present, with their rows, and mark ``step`` complete.
 
         Files that this run wrote are removed. Those of earlier runs are never read again, and
-        :meth:`unused_folders` lists them.
+        :meth:`unused_folders` lists them. With ``rebucket``, for which ``tables`` must include all
+        distributed ones, the buckets that the warehouse was opened with take effect.
         """
+        if rebucket:
+            self._ledger.buckets = self._wanted_buckets
         self._ledger.record([Load(table.name, Mode.DROP) for table in tables], step)
         names = {table.name for table in tables}
         for retired in self._ledger.retired.values():
@@ -131,6 +161,20 @@ class Warehouse:
         rows = self.spark.table(self._loads(load.table)).where(F.col("load_id") == load.load_id)
         return rows.select(*self._declared[load.table].columns)
 
+    def files(self, table: Table) -> dict[str, int]:
+        """The path and the bytes of each file that an unpartitioned table consists of."""
+        return {path: size for path, size in self._all_files(table) if self._shows(table, path)}
+
+    def unused_files(self, table: Table) -> dict[str, int]:
+        """The path and the bytes of each of its dropped, superseded and unfinished files."""
+        return {path: size for path, size in self._all_files(table) if not self._shows(table, path)}
+
+    def read_files(self, table: Table, paths: Iterable[str] | None = None) -> DataFrame:
+        """The rows in ``paths``, by default the table's :meth:`files`, with ``FILE_COLUMN``."""
+        paths = self.files(table) if paths is None else paths
+        rows = self.spark.read.schema(table.ddl).parquet(*paths)
+        return rows.select(*table.columns, F.col("_metadata.file_name").alias(FILE_COLUMN))
+
     def sql(self, query: str) -> DataFrame:
         """A SQL query in which the tables created so far go by their bare names."""
         catalog = self.spark.catalog
@@ -163,6 +207,7 @@ class Warehouse:
         *,
         columns: Sequence[str] | None = None,
         replace_where: Column | None = None,
+        arranged: bool = False,
     ) -> Load:
         """Check ``rows``, convert them to the table's types and write them, not yet visible.
 
@@ -173,6 +218,7 @@ class Warehouse:
             columns: The insert's column list.
             replace_where: With ``Mode.REPLACE_PARTITIONS``, a filter on the partition columns for
                 partitions that are replaced even if ``rows`` has nothing for them.
+            arranged: Whether ``rows`` are dealt out to the writing tasks already.
 
         Raises:
             LoadRefused: A required column holds a null, or ``rows`` itself refuses a record.
@@ -180,7 +226,7 @@ class Warehouse:
         self.create(table)
         latest = self._ledger.contents[table.name].latest
         next_key = latest.next_key if latest else 0
-        rows = self._prepare(table, rows.toDF(*columns) if columns else rows, next_key)
+        rows = self._prepare(table, rows.toDF(*columns) if columns else rows, next_key, arranged)
 
         folder = storage.make_folder(self.spark, f"{self.location}/{table.name}/load_id=")
         load_id = _load_id(folder)
@@ -199,6 +245,18 @@ class Warehouse:
         """:meth:`stage` for several tables side by side."""
         return concurrently(self.spark, *(partial(self.stage, *write) for write in writes))
 
+    def in_place_of(self, load: Load, paths: Iterable[str]) -> Load:
+        """An appending ``load``, changed so that its commit takes ``paths`` out of the table."""
+        paths = set(paths)
+        going = [_load_id(path).split("/") for path in sorted(paths)]
+        others = self.files(self._declared[load.table]).keys() - paths
+        staying = {_load_id(path).split("/")[0] for path in others}
+        return dataclasses.replace(
+            load,
+            merged=sorted({load_id for load_id, _ in going} - staying),
+            superseded=[f"{load_id}/{name}" for load_id, name in going if load_id in staying],
+        )
+
     def commit(self, *loads: Load, step: str | None = None) -> None:
         """Publish ``loads`` and mark ``step`` complete, all together or not at all."""
         if len({load.table for load in loads}) < len(loads):
@@ -248,6 +306,16 @@ class Warehouse:
                 )
                 storage.remove_own(self.spark, self.folder(load))
 
+    def discard_files(self, table: Table, paths: Iterable[str]) -> list[str]:
+        """Remove those of ``paths`` that this run wrote and no table shows; return the others."""
+        kept = [
+            path
+            for path in paths
+            if self._shows(table, path) or not storage.remove_own_file(self.spark, path)
+        ]
+        self.spark.catalog.refreshTable(self._loads(table.name))
+        return kept
+
     def discard_unfinished(self) -> None:
         """:meth:`discard` what was written but never committed. No write may be under way."""
         retired = {load.load_id for loads in self._ledger.retired.values() for load in loads}
@@ -266,6 +334,24 @@ class Warehouse:
         folders = storage.matching(self.spark, f"{self.location}/*/load_id=*")
         return [folder for folder in folders if _load_id(folder) not in in_use]
 
+    def report_unused(self) -> dict[str, int]:
+        """The bytes in each of :meth:`unused_folders`, which are also logged as a warning."""
+        sizes = {folder: storage.size(self.spark, folder) for folder in self.unused_folders()}
+        for folder, size in sizes.items():
+            logger.warning("%s is in no table, and its %d bytes may be cleared", folder, size)
+        return sizes
+
+    def _all_files(self, table: Table) -> Iterable[tuple[str, int]]:
+        if table.partitioned_by:
+            raise ValueError(f"{table.name} is replaced by partitions, not by files")
+        self.create(table)
+        return storage.file_sizes(self.spark, f"{self.location}/{table.name}").items()
+
+    def _shows(self, table: Table, path: str) -> bool:
+        contents = self._ledger.contents[table.name]
+        load_id, _, name = _load_id(path).rpartition("/")
+        return load_id in contents.loads and name not in contents.superseded.get(load_id, ())
+
     def _view(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
@@ -299,12 +385,12 @@ class Warehouse:
             clauses += [f"TBLPROPERTIES ({', '.join(pairs)})"]
         return " ".join(clauses)
 
-    def _prepare(self, table: Table, rows: DataFrame, next_key: int) -> DataFrame:
+    def _prepare(self, table: Table, rows: DataFrame, next_key: int, arranged: bool) -> DataFrame:
         numbered_here = table.generated_key and table.key not in rows.columns
         given = table.supplied if numbered_here else list(table.columns)
         rows = conform(rows, {name: table.columns[name] for name in given})
         rows = require_not_null(rows, [name for name in given if name in table.required])
-        rows = table.arrange(rows, self.buckets)
+        rows = rows if arranged else table.arrange(rows, self.buckets)
         if numbered_here:
             # Numbered in the writing task, after the last shuffle, so no retry can repeat a key.
             rows = rows.withColumn(table.key, F.monotonically_increasing_id() + next_key)
@@ -343,6 +429,8 @@ class Warehouse:
         if hidden:
             path = ", ".join(f"string(`{name}`)" for name in table.partitioned_by)
             shown += f" AND concat_ws('/', load_id, {path}) NOT IN ({_literals(sorted(hidden))})"
+        if superseded := sorted(name for names in contents.superseded.values() for name in names):
+            shown += f" AND _metadata.file_name NOT IN ({_literals(superseded)})"
         return f"SELECT {_identifiers(table.columns)} FROM {self._loads(table.name)} WHERE {shown}"
 
     def _publish(self, table: Table) -> None:

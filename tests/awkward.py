@@ -136,6 +136,7 @@ def write_awkward_folder(folder: Path, seed: int = 0, damaged_delivery: bool = T
         folder,
         staging_events=events,
         staging_songs=catalog,
+        erasure_requests=enumerate([1, 1, 99, None, 500]),
         log_lines=sent.lines(log, [f"activity/{day}/node.json" for day in days]),
         retry_lines=[
             *staged.lines(uploads, [f"retry/2019/02/01/{number}.json" for number in range(16)]),

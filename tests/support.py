@@ -23,6 +23,7 @@ INPUT_TABLES = {
     "retry_lines": LINES,
     "song_files": {"file_path": "string", "file_text": "string"},
     "log_paths": {"column_no": "bigint", "json_path": "string"},
+    "erasure_requests": {"request_id": "bigint", "user_id": "bigint", "requested_ts": "bigint"},
 }
 
 _ARROW_TYPES = {
@@ -31,7 +32,12 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
 }
-_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+_SPARK_TYPES = {
+    "varchar": "string",
+    "varchar[]": "array<string>",
+    "integer": "int",
+    "timestamp": "timestamp_ntz",
+}
 
 
 def log_key(column: str) -> str:

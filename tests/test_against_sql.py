@@ -42,6 +42,7 @@ EXPECTED = {
     plans.extend_time: plans_sql.ADDED_SECONDS,
     plans.refresh_touched_days: plans_sql.REFRESHED_DAYS,
     plans.apply_delivery: plans_sql.UPDATED_COUNTS,
+    plans.erase_users: plans_sql.ERASURE_COUNTS,
     plans.export_wide_plays: plans_sql.WIDE_PLAYS,
     quality.required_columns_check: quality_sql.REQUIRED_COLUMN_NULLS,
     quality.duplicate_keys_report: quality_sql.REPEATED_KEYS,
@@ -72,9 +73,13 @@ EXPECTED = {
     reports.active_users_rolling: reports_sql.ROLLING_ACTIVE_USERS,
     reports.cohort_retention: reports_sql.COHORT_RETENTION,
     reports.upgrade_funnel: reports_sql.UPGRADE_FUNNEL,
+    reports.client_health_report: reports_sql.CLIENT_HEALTH,
+    reports.shared_account_overlaps: reports_sql.ACCOUNT_OVERLAPS,
+    reports.export_listener_recaps: reports_sql.LISTENER_RECAPS,
     reports.session_summary: reports_sql.SESSION_SUMMARIES,
     reports.song_skip_rates: reports_sql.SKIP_RATES,
     reports.peak_concurrent_listens: reports_sql.DAILY_PEAKS,
+    streaming.stream_raw_to_star: plans_sql.STREAMED_TOTALS,
     streaming.stream_load_log: streaming_sql.FILE_TOTALS,
     streaming.stream_dedupe_events: streaming_sql.DISTINCT_EVENTS,
     streaming.stream_users_upsert: streaming_sql.LIVE_USERS,

@@ -215,7 +215,10 @@ def test_command_line(spark, tmp_path, capsys, tiny_folder):
     assert "|songplays|3|loaded|5|" in printed(*load)
     assert "|Ana|Lee|10|" in printed("report", "top_listeners", *where)
     assert "|5|" in printed("sql", "SELECT count(*) FROM songplays NATURAL JOIN time", *where)
-    assert printed("compact", *where) == printed("unused", *where) == ""
+    assert printed("unused", *where) == printed("compact", *where) == ""
+    merged = [folder.split("/")[-2] for folder in printed("unused", *where).split()]
+    assert merged == ["staging_events", "staging_songs"]
+    assert "|staging_events|6 " in printed("counts", *where)
     assert "|paid|" in printed("query", "plays_by_level", "--data", tiny_folder)
     assert "stream_songplays" in printed("list")
 

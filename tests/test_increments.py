@@ -180,14 +180,17 @@ def test_short_mapping_fails_the_load_with_its_cause(spark, tmp_path, caplog):
     assert [row.status for row in statuses] == ["failed"] + ["skipped"] * 6
 
 
-def test_export_has_monthly_folders_and_a_rerun_replaces_it(spark, warehouse, data):
-    exports.export_wide_plays(warehouse, data.events(), data.catalog())
+def test_export_has_monthly_folders_and_a_rerun_replaces_it(spark, tmp_path, data):
+    folder = tmp_path / "export"
+    exports.export_wide_plays(data.events(), data.catalog(), str(folder))
     this_year = data.events().where("ts >= 1546300800000")
-    folder = exports.export_wide_plays(warehouse, this_year, data.catalog())
-    months = {path.parts[-2:] for path in Path(urlparse(folder).path).glob("year=*/month=*")}
+    written = exports.export_wide_plays(this_year, data.catalog(), str(folder))
+    months = {path.parts[-2:] for path in folder.glob("year=*/month=*")}
     assert months == {("year=2019", "month=1"), ("year=2019", "month=3")}
-    exported = spark.read.parquet(folder).select(*exports.WIDE_PLAYS.columns)
-    assert_same_rows(warehouse.read(exports.WIDE_PLAYS), exported)
+    assert_same_rows(written, exports.wide_plays(this_year, data.catalog()))
+    assert_same_rows(written, spark.read.parquet(str(folder)).select(*written.columns))
+    with pytest.raises(FileExistsError):
+        exports.replace_export(written, str(tmp_path))
 
 
 def test_sample_holds_all_rows_of_about_a_tenth_of_the_users(spark, large_folder):

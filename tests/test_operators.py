@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from fractions import Fraction
 from itertools import combinations, permutations
@@ -16,7 +16,7 @@ from playmart.operators import graphs, timeline
 from playmart.operators.days import covering_days
 from playmart.operators.edit_distance import edit_distance_join
 from playmart.operators.ranking import with_identity
-from playmart.operators.repeats import without_repeats
+from playmart.operators.repeats import without_known
 from playmart.operators.set_similarity import nearest_sets, similar_pairs
 from playmart.quality import queries as quality
 from tests.support import assert_same_rows, frame, rows_of, sql_rows
@@ -81,7 +81,9 @@ def test_repeats_are_told_apart_as_distinct_does(spark):
     texts, numbers = [None, "", "a", "ab", "b"], [None, 0.0, -0.0, math.nan, -math.nan]
     rows = [(a, b, x) for a in texts for b in texts for x in numbers] * 2
     table = frame(spark, "a string, b string, x double", rows)
-    assert without_repeats(table, F.lit(1)).count() == table.distinct().count() == 75
+    known = table.where("a IS NULL OR b = ''").distinct()
+    assert table.distinct().count() == 75 and without_known(table, table.distinct()).isEmpty()
+    assert without_known(table, known).count() == 2 * 4 * 4 * len(numbers)
 
 
 def test_match_form(spark):
@@ -171,19 +173,15 @@ def test_connected_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert_same_rows(graphs.connected_components(frame(spark, "a int, b int", links)), expected)
 
 
-def test_communities_recover_planted_groups_despite_a_hub(spark):
+def test_communities_recover_planted_groups_despite_a_hub(spark, caplog):
     draw = random.Random(0)
-    edges = [
-        (a, b, 3 if a // 20 == b // 20 else 1)
-        for a, b in combinations(range(100), 2)
-        if draw.random() < (0.7 if a // 20 == b // 20 else 0.03)
-    ]
-    edges += [(100, node, 4) for node in range(100)]
-    one_way = frame(spark, "source bigint, target bigint, weight bigint", edges)
-    nodes = spark.range(102).toDF("node")
-    members = graphs.modular_communities(nodes, graphs.both_directions(one_way))
-    communities = defaultdict(set)
-    for row in members.where("node != 100").collect():
-        communities[row.community].add(row.node)
-    planted = [set(range(start, start + 20)) for start in range(0, 100, 20)]
-    assert sorted(communities.values(), key=min) == [*planted, {101}]
+    planted = [range(start, start + 40) for start in range(0, 200, 40)]
+    groups = [[200, *draw.sample(planted[number % 5], 6)] for number in range(1500)]
+    rows = [(node, number) for number, group in enumerate([*groups, range(200)]) for node in group]
+    with caplog.at_level("INFO", graphs.logger.name):
+        members = graphs.group_communities(frame(spark, "node bigint, group bigint", rows), 24)
+    community = {row.node: row.community for row in members.collect()}
+    leading = [Counter(map(community.get, nodes)).most_common(1)[0] for nodes in planted]
+    assert len({label for label, _ in leading}) == 5 and min(size for _, size in leading) >= 36
+    modularity = [r.args[0] for r in caplog.records if r.name == graphs.logger.name]
+    assert len(modularity) > 7 and modularity[-1] - modularity[-2] <= 1e-4

@@ -8,17 +8,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from playmart import scratch
+from playmart import scratch, storage
 from playmart.discovery import queries as discovery
 from playmart.operators.joins import replicated, spread_join
 from playmart.operators.ranking import top_per_group
 from playmart.operators.set_similarity import nearest_sets
+from playmart.operators.timeline import in_ranges, with_next
 from playmart.plans import builds
 from playmart.plans.star import StagedStar, StoredStar
 from playmart.quality import queries as quality
+from playmart.quality.matching import one_song_per_listen
 from playmart.reports import plays
 from playmart.reports import queries as reports
-from playmart.schema import SONGPLAYS, SONGS, STAGING_EVENTS
+from playmart.schema import SONGPLAYS, SONGS, STAGING_EVENTS, TIME, USERS
 from playmart.sources.dataset import Dataset
 from playmart.sources.delivery import type_log
 from playmart.sources.records import good_records
@@ -153,9 +155,71 @@ def test_ids_with_very_many_versions_do_not_multiply_the_work(spark, shared, own
     assert plays.plays_on_day(star, n=2).collect() == [("0", "0", "0", 5, 1, 1970)] * 2
 
 
-def test_ruling_out_titles_does_not_change_the_top_songs(spark, any_folder):
-    star = StagedStar.of(Dataset(spark, any_folder))
-    assert plays.top_songs(star, many_versions=0).collect() == plays.top_songs(star).collect()
+def test_top_songs_with_a_hot_song_id_artist_id_and_title_at_once(spark):
+    catalog = spark.range(135_000).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id)) AS song_id",
+        "if(id div 3 % 3 = 0, 'hot', string(id)) AS artist_id",
+        "if(id div 9 % 3 = 0, 'Hot', string(id)) AS title",
+        "string(1000000 + id) AS artist_name",
+        "'' AS artist_location",
+        "id AS duration",
+        *(f"0 AS {name}" for name in ("year", "artist_latitude", "artist_longitude")),
+    )
+    events = catalog.selectExpr("title AS song", "artist_name AS artist", "0L AS ts", "1L user_id")
+    # 15,000 plays have both hot ids and 15,000 versions have the title; 10,000 more have it once.
+    total = 15_000 * 15_000 + 10_000
+    leaders = plays.top_songs(StagedStar(events, catalog), 2).collect()
+    assert leaders == [("Hot", "1000000", total), ("Hot", "1000001", total)]
+
+
+def test_one_title_with_very_many_lengths_and_candidates(spark, settings):
+    settings(SMALL_PARTITIONS | {"spark.sql.shuffle.partitions": 8})
+    numbers = spark.range(50_000).selectExpr("id", "'Dawn' AS song", "'Alder' AS artist")
+    events = numbers.selectExpr(
+        "*", "'Play' page", "id + 0.75D length", "id ts", "1L user_id", "1L session_id", "'' level"
+    )
+    catalog = numbers.selectExpr(
+        "song title", "artist artist_name", "string(id) song_id", "'' artist_id", "1D * id duration"
+    )
+    matched = one_song_per_listen(events, catalog)
+    assert matched.where("song_id = least(ts + 1, 49999) AND candidates = 50000").count() == 50_000
+    far_apart = one_song_per_listen(events, catalog.where("duration IN (0, 40000)"))
+    assert rows_of(far_apart.groupBy("song_id").count()) == [("0", 20_000), ("40000", 30_000)]
+
+
+def test_hot_second_is_joined_to_time_by_several_tasks(skewed, settings, warehouse):
+    warehouse.append_all((SONGPLAYS, skewed.table(SONGPLAYS)), (TIME, skewed.table(TIME)))
+    settings(NO_BROADCAST | SMALL_PARTITIONS)
+    star = StoredStar(warehouse, bucket_limit_bytes=2**20)
+    assert "skew=true" in final_plan(plays.plays_by_weekday_and_hour(star))
+
+
+def test_burst_in_one_session_and_millisecond_is_spread(spark, settings):
+    settings(SMALL_PARTITIONS | {"spark.sql.shuffle.partitions": 8})
+    burst = spark.range(60_000).selectExpr("1 AS session", "0L AS ts", "id")
+    ranges = in_ranges(burst, ["session"], ["ts", "id"]).groupBy("_range").count()
+    assert ranges.agg(F.max("count")).first()[0] < 15_000
+    steps = with_next(burst, ["session"], ["ts", "id"], ["id"])
+    assert steps.where("next.id = id + 1").count() == steps.count() - 1 == 59_999
+
+
+@pytest.mark.parametrize("table", [SONGPLAYS, USERS])
+def test_rows_and_rejects_come_from_one_scan_of_the_log(spark, warehouse, awkward_folder, table):
+    data, passed = Dataset(spark, awkward_folder), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            passed.add(len(batch))
+            yield batch
+
+    events = data.events().mapInArrow(counting, STAGING_EVENTS.ddl)
+    builds.store_star(warehouse, StagedStar(events, data.catalog()), [table])
+    assert passed.value == data.events().count()
+
+
+def test_untimed_events_are_filtered_in_the_scan(spark, small_folder):
+    plan = final_plan(builds.untimed_events(Dataset(spark, small_folder).events()))
+    assert "PushedFilters: [Or(Or(IsNull(ts)" in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_folder, stored, settings):
@@ -209,3 +273,10 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     assert scratch.shared_folder(on_cluster("hdfs:/tables")) == "hdfs:/tables"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(on_cluster("file:/tables"))
+
+
+def test_superseded_working_tables_are_freed(spark):
+    first = scratch.materialize(spark.range(3).coalesce(1), "probe")
+    (file,) = first.inputFiles()
+    second = scratch.supersede(first, first.selectExpr("id + 1"), "probe")
+    assert not storage.exists(spark, file) and rows_of(second) == [(1,), (2,), (3,)]

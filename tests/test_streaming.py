@@ -1,18 +1,18 @@
 """Streams give the batch result whatever the arrival order, batch boundaries and crashes."""
 
 import random
+from dataclasses import replace
 from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playmart.functions.fingerprint import FINGERPRINT
 from playmart.plans import duckdb_sql as plans_sql
 from playmart.schema import REJECTS, SONGPLAYS, STAGING_EVENTS, TIME
 from playmart.sources.dataset import LINES_SCHEMA, Dataset
 from playmart.streaming import duckdb_sql as expected
-from playmart.streaming import journeys, loading, totals
+from playmart.streaming import journeys, loading, raw_to_star, runner, totals
 from playmart.streaming.runner import catch_up, into_warehouse, read_inbox, read_log_inbox, replay
 from playmart.warehouse import Warehouse
 from tests import micro
@@ -85,13 +85,13 @@ def stream_with_crashes(spark, tmp_path, files, schema, job):
 def test_event_jobs_survive_crashes(spark, tmp_path, awkward_folder, job, table, sql):
     events = f"{awkward_folder}/staging_events.parquet"
     warehouse = stream_with_crashes(spark, tmp_path, events, STAGING_EVENTS.ddl, job)
-    stored = warehouse.read(table).drop(*table.partitioned_by, *FINGERPRINT)
+    stored = warehouse.read(table).drop(*table.partitioned_by)
     assert_matches_sql(stored, awkward_folder, sql)
 
 
 def test_plays_time_and_rejects_survive_crashes(spark, tmp_path, awkward_folder):
     data = Dataset(spark, awkward_folder)
-    job = partial(loading.append_plays, catalog=data.catalog())
+    job = loading.append_plays.given(catalog=data.catalog())
     events = data.path(STAGING_EVENTS.name)
     warehouse = stream_with_crashes(spark, tmp_path, events, STAGING_EVENTS.ddl, job)
 
@@ -117,17 +117,22 @@ def test_raw_json_files_are_streamed_into_staging(spark, warehouse, tmp_path):
     for _ in range(2):
         catch_up(read_log_inbox(spark, logs, batch_bytes=1), warehouse, "log", job)
     assert [file[1:3] for file in rows_of(loading.file_totals(warehouse))] == [(2, 0), (4, 1)]
+    assert warehouse.read(STAGING_EVENTS).count() == len(micro.EVENTS)
 
 
 @pytest.mark.parametrize("files", [1, 5])
-def test_replay_takes_several_batches(warehouse, tmp_path, awkward_folder, files):
+def test_replay_stops_and_resumes_on_any_files(
+    warehouse, tmp_path, awkward_folder, monkeypatch, files
+):
+    starts = []
+    monkeypatch.setattr(runner, "catch_up", lambda *given: starts.append(catch_up(*given)))
     table = tmp_path / "events"
     table.mkdir()
     parts = shuffled_parts(f"{awkward_folder}/staging_events.parquet", files)
     for number, part in enumerate(parts):
         pq.write_table(part, table / f"{number}.parquet")
     replay([str(table)], STAGING_EVENTS.ddl, warehouse, totals.count_hours)
-    assert len(warehouse.steps) >= 2
+    assert len(warehouse.steps) == len(starts) == 3
     hours = warehouse.read(totals.HOURLY_COUNTS).drop("month_start")
     assert_matches_sql(hours, awkward_folder, expected.HOURLY_COUNTS)
 
@@ -199,3 +204,53 @@ def test_late_advert_from_the_day_before_replaces_the_empty_link(warehouse):
     assert apply((upgrade, "UpgradeDone"), too_early) == [(1, upgrade, None)]
     assert apply((upgrade - HALF_HOUR, "Advert")) == [(1, upgrade, upgrade - HALF_HOUR)]
     assert apply((upgrade + 1, "Advert")) == [(1, upgrade, upgrade - HALF_HOUR)]
+
+
+def test_a_batch_is_read_once_and_only_as_far_as_needed(spark, warehouse, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": 2_000})
+    events = [{**micro.EVENTS[0], "page": page} for page in ("Advert", "UpgradeDone")] * 50
+    frame(spark, STAGING_EVENTS.columns, events).write.parquet(str(tmp_path / "inbox"))
+    job, plans = journeys.update_advert_upgrades, []
+
+    def watched(target, batch):
+        plans.append(spark.streams.active[0]._jsq.explainInternal(False))
+        return job.apply(target, batch)
+
+    stream = read_inbox(spark, str(tmp_path / "inbox"), STAGING_EVENTS.ddl)
+    writer = into_warehouse(stream, warehouse, "test", replace(job, apply=watched))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert "In(page, [Advert,UpgradeDone])" in plans[0]
+    assert "ReadSchema: struct<page:string,ts:bigint,user_id:bigint>" in plans[0]
+    assert query.lastProgress.numInputRows == len(events)
+
+
+def test_small_batch_leaves_the_stored_users_alone(spark, warehouse):
+    def apply(users, **changed):
+        events = [{**micro.EVENTS[0], "user_id": user, **changed} for user in users]
+        loads = totals.upsert_users(warehouse, frame(spark, STAGING_EVENTS.columns, events))
+        warehouse.commit(*loads)
+        return warehouse.files(totals.LIVE_USERS)
+
+    assert apply(range(100), ts=5) == apply([7], ts=9, level="free") == apply([7], ts=1)
+    current = rows_of(totals.current_users(warehouse))
+    assert len(current) == 100 and current[7] == (7, "Ana", "Lee", "F", "free", 1, 9, 3)
+    totals.fold_user_changes(warehouse)
+    assert rows_of(warehouse.read(totals.LIVE_USERS)) == current
+
+
+def test_raw_folders_reach_the_star_whichever_arrives_first(spark, tmp_path):
+    logs, mapping, songs = micro.write_json_folders(tmp_path, songs=micro.SONGS[:2])
+    location = str(tmp_path / "warehouse")
+
+    def run():
+        writer = raw_to_star.stream_folders(spark, [logs], mapping, songs, location)
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return rows_of(Warehouse(spark, location).read(SONGPLAYS))
+
+    early_plays = run()
+    micro.write_json_folders(tmp_path, songs=[*micro.SONGS, {"year": "made-up fault"}])
+    assert set(run()) > set(early_plays) and len(early_plays) == 3
+    counted = raw_to_star.table_totals(Warehouse(spark, location)).collect()
+    assert {row.table_name: row.row_count for row in counted} == micro.ROW_COUNTS
+    assert [row.table_name for row in counted if row.set_aside] == ["staging_songs"]
