@@ -18,16 +18,25 @@ from playmart.scratch import materialize
 
 _SETS_PER_BLOCK = 256
 CROWD = 256
+_PAIR = ["set_id", "size", "other_set_id", "other_size"]
 
 
-def _jaccard() -> Column:
-    return F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+def _jaccard(shared: str = "shared") -> Column:
+    return F.expr(f"({shared}) / (size + other_size - ({shared}))")
 
 
 def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
     return rows.toDF(*(name if name in unchanged else f"other_{name}" for name in rows.columns))
 
 
+def _in_blocks(rows: DataFrame, others: DataFrame, key: str, holders: str) -> DataFrame:
+    """Join on ``key``. One side is dealt into blocks and the other copied, to share the work."""
+    blocks = F.ceil(F.col(holders) / _SETS_PER_BLOCK)
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
+    copied = others.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return dealt.hint("merge").join(_as_other(copied, key, "block"), [key, "block"])
+
+
 def similar_pairs(
     members: DataFrame, threshold: Fraction, min_size: int = 1, miss_probability: float = 1e-6
 ) -> DataFrame:
@@ -74,17 +83,12 @@ def colliding_sets(
         .drop("band"),
         "buckets",
     )
-    # One side is dealt into blocks and the other copied to each, to share out a large bucket.
     shared = spread_join(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"])
-    blocks = F.ceil(F.col("count") / _SETS_PER_BLOCK)
-    dealt = shared.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
-    copied = shared.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
     return (
-        dealt.hint("merge")
-        .join(_as_other(copied, "bucket", "block"), ["bucket", "block"])
+        _in_blocks(shared, shared, "bucket", "count")
         .where("size < other_size OR size = other_size AND set_id < other_set_id")
         .where(f"size * {threshold.denominator} >= other_size * {threshold.numerator}")
-        .select("set_id", "other_set_id", "size", "other_size")
+        .select(*_PAIR)
         .distinct()
     )
 
@@ -93,7 +97,7 @@ def nearest_sets(members: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
     """For each set, the ``k`` most similar of those that share two elements or more with it.
 
     An element held by at most ``crowd`` sets is counted for each two of them, which is a bounded
-    amount of work per row. Elements held by more are handled by :class:`_Crowds`.
+    amount of work per row. Elements held by more are handled by :func:`_with_crowds`.
 
     Returns:
         ``set_id``, ``place``, ``other_set_id``, ``shared`` and ``similarity``. Ties go to the
@@ -126,80 +130,58 @@ def nearest_sets(members: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
     )
     if not crowded.isEmpty():
         ranked = with_identity(crowded, "rank", ["holders", "element"])
-        directed = _Crowds(spread_join(sized, ranked, ["element"]), crowd).complete(directed, k)
+        directed = _with_crowds(directed, spread_join(sized, ranked, ["element"]), k)
+
+    return _nearest(directed, k).select("set_id", "place", "other_set_id", "shared", "similarity")
 
-    scored = directed.where("shared >= 2").withColumn("similarity", _jaccard())
-    return top_per_group(scored, ["set_id"], [F.desc("similarity"), "other_set_id"], k).select(
-        "set_id", "place", "other_set_id", "shared", "similarity"
-    )
 
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    scored = pairs.where("shared >= 2").withColumn("similarity", _jaccard())
+    return top_per_group(scored, ["set_id"], [F.desc("similarity"), "other_set_id"], k)
 
-class _Crowds:
-    """The exact part that crowded elements play in similarity.
 
-    Sets with the same crowded elements form a *kind*, and overlaps are counted between kinds. A
-    kind's most crowded element is left out of that join and looked up afterwards, so an element
-    that nearly all sets hold pairs nothing. At equal overlap the smallest sets are the most
-    similar, so only they are candidates on account of crowded elements alone.
+def _with_crowds(pairs: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Add the crowded ``members`` to ``shared``, and the pairs that could win by those alone.
 
-    The work grows with the square of the number of kinds. That number is small for a few crowded
-    elements, however large, but nears the number of sets when there are dozens of huge ones.
+    Sets with the same crowded elements are of one *kind*, of which only the smallest can win so.
+    A set's ``k``-th similarity among the known pairs and a few likely ones is a bar for the rest.
+    Those are tested by their sizes and a 64-bit signature inside the join, so only the few that may
+    pass become rows. The number of such tests is still a crowd's sets times its kinds.
     """
+    members = materialize(members.drop("element"), "crowd-members")
+    bits = F.expr("bit_or(shiftleft(1L, int(rank % 64))) AS bits")
+    masks = members.groupBy("set_id", F.expr("rank div 64 AS word")).agg(bits)
+    sets = members.groupBy("set_id", "size").agg(
+        F.count("*").alias("crowds"), bits, F.bit_xor(F.xxhash64("rank")).alias("kind")
+    )
+    sets = materialize(sets.where("crowds >= 2"), "crowd-sets")
+    # One more than k, because a set may be among the smallest of its own kind.
+    smallest = top_per_group(sets, ["crowds", "bits", "kind"], ["size", "set_id"], k + 1)
+    held = spread_join(members, sets, ["set_id", "size"])
+    offered = spread_join(members, smallest, ["set_id", "size"])
+
+    def counted(known: DataFrame, guessed: DataFrame) -> DataFrame:
+        """Both as distinct pairs, with the crowded elements added to ``shared``."""
+        guessed = guessed.where("set_id != other_set_id").select(*_PAIR, F.lit(0).alias("shared"))
+        words = spread_join(_most_shared(known, guessed), masks, ["set_id"], "left")
+        words = spread_join(words, _as_other(masks, "word"), ["other_set_id", "word"], "left")
+        shared = "max(shared) + coalesce(sum(bit_count(bits & other_bits)), 0) AS shared"
+        return words.groupBy(*_PAIR).agg(F.expr(shared))
+
+    likely = top_per_group(offered, ["rank"], [F.col("size") / F.col("crowds"), "set_id"], 4 * k)
+    known = counted(pairs, spread_join(held, _as_other(likely, "rank"), ["rank"]))
+    known = materialize(_nearest(known, k), "known-neighbours")
+    bars = known.where(F.col("place") == k).selectExpr("set_id", "similarity AS bar")
+    hopeful = spread_join(held, bars, ["set_id"], "left").fillna(0.0, "bar")
+
+    # Each bit in which two signatures differ stands for an element that only one of the sets has.
+    unshared = "bit_count(bits ^ other_bits)"
+    at_most = f"least(crowds, other_crowds, (crowds + other_crowds - {unshared}) / 2)"
+    passing = _in_blocks(hopeful.where("crowds / size >= bar"), offered, "rank", "holders").where(
+        (F.expr(at_most) >= 2) & (_jaccard(at_most) >= F.col("bar"))
+    )
+    return _most_shared(known.select(*_PAIR, "shared"), counted(pairs.limit(0), passing))
+
 
-    def __init__(self, members: DataFrame, crowd: int):
-        kind = F.bit_xor(F.xxhash64("rank")).alias("kind")
-        self.sets = materialize(
-            members.groupBy("set_id", "size").agg(kind, F.max("rank").alias("last")), "kinds"
-        )
-        self.elements = materialize(
-            spread_join(members.drop("size"), self.sets, ["set_id"])
-            .select("kind", "last", "rank", "holders")
-            .distinct(),
-            "kind-elements",
-        )
-
-        # One side is dealt into blocks and the other copied to each, to share out a large element.
-        early, blocks = self.elements.where("rank != last"), F.ceil(F.col("holders") / crowd)
-        dealt = early.withColumn("block", F.pmod("kind", blocks))
-        copied = early.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        one_way = materialize(
-            dealt.hint("merge")
-            .join(_as_other(copied, "rank", "block"), ["rank", "block"])
-            .where("kind <= other_kind")
-            .groupBy("kind", "other_kind", F.least("last", "other_last").alias("rank"))
-            .agg(F.count("*").alias("early")),
-            "kind-overlaps",
-        )
-        other_way = one_way.select("other_kind", "kind", "rank", "early")
-        self.early_overlaps = one_way.union(other_way.where("kind != other_kind"))
-
-    def complete(self, pairs: DataFrame, k: int) -> DataFrame:
-        """Add the crowded elements to ``shared``, and the best pairs that share only those."""
-        kinds = self.sets.drop("size")
-        known = spread_join(pairs, kinds, ["set_id"], "left")
-        known = spread_join(known, _as_other(kinds), ["other_set_id"], "left")
-        known = spread_join(known, self.early_overlaps.drop("rank"), ["kind", "other_kind"], "left")
-        known = self._with_overlap(known.withColumn("rank", F.least("last", "other_last")))
-
-        # One more than k, because a set may be among the smallest of its own kind.
-        smallest = top_per_group(self.sets, ["kind"], ["size", "set_id"], k + 1)
-        related = self._with_overlap(self.early_overlaps).where("overlap >= 2")
-        found = spread_join(related, _as_other(smallest), ["other_kind"])
-        found = top_per_group(found, ["kind", "overlap"], ["other_size", "other_set_id"], k + 1)
-        found = spread_join(self.sets, found, ["kind"]).where("set_id != other_set_id")
-
-        pair = ["set_id", "size", "other_set_id", "other_size"]
-        return (
-            known.select(*pair, (F.col("shared") + F.col("overlap")).alias("shared"))
-            .unionByName(found.select(*pair, F.col("overlap").alias("shared")))
-            .groupBy(*pair)
-            .agg(F.max("shared").alias("shared"))
-        )
-
-    def _with_overlap(self, pairs: DataFrame) -> DataFrame:
-        """``early`` lacks at most ``rank``, the lesser of the two kinds' last elements."""
-        held = self.elements.select("kind", "rank", F.lit(True).alias("holds"))
-        pairs = spread_join(pairs, held, ["kind", "rank"], "left")
-        pairs = spread_join(pairs, _as_other(held, "rank"), ["other_kind", "rank"], "left")
-        both_hold = F.when(F.col("holds") & F.col("other_holds"), 1).otherwise(0)
-        return pairs.withColumn("overlap", F.coalesce("early", F.lit(0)) + both_hold)
+def _most_shared(pairs: DataFrame, more: DataFrame) -> DataFrame:
+    return pairs.unionByName(more).groupBy(*_PAIR).agg(F.max("shared").alias("shared"))

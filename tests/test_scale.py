@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from playmart.sources.dataset import Dataset
 from playmart.sources.delivery import type_log
 from playmart.sources.records import good_records
 from playmart.warehouse import Warehouse
-from tests.support import LOG_MAPPING, final_plan, rows_of
+from tests.support import LOG_MAPPING, final_plan, frame, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SMALL_PARTITIONS = {
@@ -133,6 +134,23 @@ def test_elements_in_nearly_all_sets_do_not_pair_them(spark):
     assert nearest == [(501, 1, 500, 4, 1.0), (501, 2, 0, 3, 0.6)]
 
 
+def test_twenty_giant_elements_with_all_sorts_of_holders(spark):
+    """Nearly every one of the 12,000 sets is a kind of its own."""
+    draw = np.random.default_rng(0)
+    giants, own = (draw.random((12_000, 20)) < 0.35).astype(int), draw.integers(1, 30, 12_000)
+    rows = np.argwhere(giants).tolist()
+    rows += [(n, 100 * (n + 1) + at) for n, count in enumerate(own) for at in range(count)]
+    nearest = nearest_sets(frame(spark, "set_id bigint, element bigint", rows), 5)
+
+    sizes, expected = giants.sum(axis=1) + own, []
+    for n in range(0, len(giants), 100):
+        shared = giants @ giants[n]
+        ranked = np.argsort(-shared / (sizes + sizes[n] - shared), kind="stable")
+        best = ranked[(shared[ranked] >= 2) & (ranked != n)][:5]
+        expected += [(n, place, other) for place, other in enumerate(best, start=1)]
+    assert [row[:3] for row in rows_of(nearest) if row[0] % 100 == 0] == expected
+
+
 @pytest.mark.parametrize("shared, own", [("artist_id", "song_id"), ("song_id", "artist_id")])
 def test_ids_with_very_many_versions_do_not_multiply_the_work(spark, shared, own):
     """Joining every version of the one user and the one ``shared`` id would take 10^10 rows."""
