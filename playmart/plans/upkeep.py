@@ -37,7 +37,7 @@ def merge_small_files(
 ) -> int:
     """Merge the files below half of ``target_bytes`` until no bucket has two, and count them.
 
-    Other files are not touched, and no row or key changes. Each round is one commit.
+    Other files are not touched, and no row or key changes. Each pass is one commit.
     """
     merged = 0
     while groups := _merge_groups(warehouse.files(table), target_bytes):
