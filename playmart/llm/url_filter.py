@@ -146,7 +146,7 @@ def _terms(host: str, path: str, gram_sizes: Sequence[int]) -> Column:
         count = F.greatest(F.size(chars) - size + 1, F.lit(0))
         return F.transform(
             F.slice(chars, 1, count),
-            lambda _, at: F.hash(F.lit(field), F.slice(chars, at + 1, size)),
+            lambda _, at: F.hash(F.lit(field), *(chars[at + step] for step in range(size))),
         )
 
     def all_grams(field: int, column: str) -> Column:
