@@ -17,10 +17,12 @@ from playmart.scratch import materialize, supersede
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
-_BLANKS = r"[\x20\x09-\x0D]+"
-_SMALL_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
-# Capitals, digits and the punctuation of prose. Blanks, small letters and the rest are classes too.
-_RARER_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}]""")
+_OTHER_BLANK = r"[\x09-\x0D]"
+_SPACES_AND_SMALL_LETTERS = r"[a-z ]+|[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# A histogram has blanks, small letters, these classes (symbols, capitals, digits and the
+# punctuation of prose), and all other characters.
+_RARER_CLASSES = (SYMBOL, r"[\p{Lu}\p{Lt}]", r"\p{N}", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}]""")
+_SYMBOL_BIN = 2
 _WINDOW_WORDS = 3
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -34,6 +36,8 @@ class QualityRules:
     A histogram of ``n`` observations strays from its source by a divergence in proportion to
     ``1 / n``. So the squared distance may exceed its limit's square by ``noise / n``, which keeps
     short documents from being rejected by chance.
+
+    A language's reference has ``common_words``, and needs ``min_documents`` distinct texts.
     """
 
     min_words: int = 50
@@ -42,54 +46,52 @@ class QualityRules:
     char_noise: float = 12.0
     max_word_distance: float = 0.3
     word_noise: float = 5.0
+    common_words: int = 20
+    min_documents: int = 10
+
+
+DEFAULT_RULES = QualityRules()
 
 
 def fit_references(
-    docs: DataFrame,
-    text: str = "text",
-    language: str = "lang",
-    common_words: int = 20,
-    min_words: int = 50,
-    min_documents: int = 10,
+    docs: DataFrame, rules: QualityRules = DEFAULT_RULES, text: str = "text", language: str = "lang"
 ) -> DataFrame:
     """One row per ``language``, with its ``common`` words and usual histograms, from all ``docs``.
 
-    ``usual_chars`` and ``usual_words`` hold each bin's median share among the distinct texts of
-    ``min_words`` or more, so neither junk nor a mass of copies shifts them. A language with fewer
-    than ``min_documents`` such texts gets no reference. A null language is named ``''``.
+    ``usual_chars`` and ``usual_words`` hold each bin's median share among the distinct texts that
+    are long enough, so neither junk nor a mass of copies shifts them. A language with too few such
+    texts gets no reference. A null language is named ``''``.
     """
     texts = docs.select(_filled(language).alias("language"), _filled(text).alias("text"))
-    counts = texts.select("language", F.explode(_terms("text")).alias("term"))
-    counts = counts.groupBy("language", "term").count()
-    vocabularies = materialize(
-        top_per_group(counts, ["language"], [F.desc("count"), "term"], common_words)
-        .groupBy("language")
-        .agg(F.sort_array(F.collect_list("term")).alias("common")),
-        "common-words",
-    )
-    profiles = (
-        spread_join(texts, vocabularies, ["language"])
-        .select("language", digest("text"), F.inline(F.array(_histograms("text", "common"))))
-        .where(_total("words") >= min_words)
-        .distinct()
-        .select("language", *(_per_mille(name).alias(name) for name in ("chars", "words")))
-    )
-    usual = (
-        profiles.groupBy("language")
-        .agg(
-            F.count("*").alias("documents"),
-            _medians("chars", len(_RARER_CLASSES) + 3).alias("usual_chars"),
-            _medians("words", common_words + 1).alias("usual_words"),
-        )
-        .where(F.col("documents") >= min_documents)
-    )
+    vocabularies = _vocabularies(texts, rules)
+    usual = _usual_histograms(_profiled(texts, vocabularies), rules)
     return supersede(vocabularies, vocabularies.join(usual, "language"), "references")
 
 
+def quality_report(
+    docs: DataFrame,
+    rules: QualityRules = DEFAULT_RULES,
+    id_column: str = "doc_id",
+    text: str = "text",
+    language: str = "lang",
+) -> DataFrame:
+    """``doc_id`` and the ``RESULTS`` that :func:`judge_quality` gives without references.
+
+    As no text is returned, one narrow table of measurements serves both fitting and judging.
+    """
+    texts = docs.select(id_column, _filled(language), _filled(text))
+    texts = texts.toDF("doc_id", "language", "text")
+    vocabularies = _vocabularies(texts, rules)
+    measured = _with_fields(_profiled(texts, vocabularies), _counts("text"))
+    measured = supersede(vocabularies, measured.drop("text", "common"), "measurements")
+    compared = spread_join(measured, _usual_histograms(measured, rules), ["language"], "left")
+    return _with_verdicts(compared, rules).select("doc_id", *RESULTS)
+
+
 def judge_quality(
     docs: DataFrame,
     references: DataFrame | None = None,
-    rules: QualityRules = QualityRules(),
+    rules: QualityRules = DEFAULT_RULES,
     text: str = "text",
     language: str = "lang",
 ) -> DataFrame:
@@ -108,37 +110,17 @@ def judge_quality(
     need no care, and an empty table gives an empty result.
     """
     if references is None:
-        references = fit_references(docs, text, language, min_words=rules.min_words)
+        references = fit_references(docs, rules, text, language)
     work = set_aside(docs, text=_filled(text), language=_filled(language))
-    # Through a generator, the costly columns are computed once however they are used later.
     work = spread_join(work, references, ["language"], "left")
-    work = work.select("*", F.inline(F.array(_counts("text"))))
-    work = work.select("*", F.inline(F.array(_histograms("text", "common"))))
-
-    long_enough = F.col("n_words") >= rules.min_words
-    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    has_language = F.col("language") != ""
-    work = work.withColumns(
-        {
-            "base_failed": ~long_enough | repetitive,
-            "char_distance": F.when(long_enough, jensen_shannon("chars", "usual_chars")),
-            "word_distance": F.when(
-                long_enough & has_language, jensen_shannon("words", "usual_words")
-            ),
-        }
-    )
-    kept = (
-        ~F.col("base_failed")
-        & _within("char_distance", rules.max_char_distance, rules.char_noise, "chars")
-        & _within("word_distance", rules.max_word_distance, rules.word_noise, "words")
-    )
-    return restored(work.withColumn("kept", kept), docs, *RESULTS)
+    work = _with_fields(_with_fields(work, _counts("text")), _histograms("text", "common"))
+    return restored(_with_verdicts(work, rules), docs, *RESULTS)
 
 
 def drop_low_quality(
     docs: DataFrame,
     references: DataFrame | None = None,
-    rules: QualityRules = QualityRules(),
+    rules: QualityRules = DEFAULT_RULES,
     text: str = "text",
     language: str = "lang",
 ) -> DataFrame:
@@ -157,6 +139,60 @@ def jensen_shannon(first: str, second: str) -> Column:
     return F.sqrt(F.abs(_total(F.zip_with(_shares(first), _shares(second), divergence))))
 
 
+def _vocabularies(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    terms = texts.select("language", F.explode(_terms("text")).alias("term"))
+    counts = terms.groupBy("language", "term").count()
+    return materialize(
+        top_per_group(counts, ["language"], [F.desc("count"), "term"], rules.common_words)
+        .groupBy("language")
+        .agg(F.sort_array(F.collect_list("term")).alias("common")),
+        "common-words",
+    )
+
+
+def _profiled(texts: DataFrame, vocabularies: DataFrame) -> DataFrame:
+    work = spread_join(texts, vocabularies, ["language"], "left")
+    return _with_fields(work, _histograms("text", "common")).withColumn("digest", digest("text"))
+
+
+def _usual_histograms(profiled: DataFrame, rules: QualityRules) -> DataFrame:
+    return (
+        profiled.where(_total("words") >= rules.min_words)
+        .select("language", "digest", "chars", "words")
+        .distinct()
+        .select("language", *(_per_mille(name).alias(name) for name in ("chars", "words")))
+        .groupBy("language")
+        .agg(
+            F.count("*").alias("documents"),
+            _medians("chars", len(_RARER_CLASSES) + 3).alias("usual_chars"),
+            _medians("words", rules.common_words + 1).alias("usual_words"),
+        )
+        .where(F.col("documents") >= rules.min_documents)
+    )
+
+
+def _with_verdicts(work: DataFrame, rules: QualityRules) -> DataFrame:
+    long_enough = F.col("n_words") >= rules.min_words
+    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    has_language = F.col("language") != ""
+    work = work.withColumns(
+        {
+            "n_symbols": F.col("chars")[_SYMBOL_BIN].cast("bigint"),
+            "base_failed": ~long_enough | repetitive,
+            "char_distance": F.when(long_enough, jensen_shannon("chars", "usual_chars")),
+            "word_distance": F.when(
+                long_enough & has_language, jensen_shannon("words", "usual_words")
+            ),
+        }
+    )
+    kept = (
+        ~F.col("base_failed")
+        & _within("char_distance", rules.max_char_distance, rules.char_noise, "chars")
+        & _within("word_distance", rules.max_word_distance, rules.word_noise, "words")
+    )
+    return work.withColumn("kept", kept)
+
+
 def _within(distance: str, limit: float, noise: float, histogram: str) -> Column:
     allowed = limit**2 + F.try_divide(F.lit(noise), _total(histogram))
     return F.coalesce(F.pow(distance, 2) <= allowed, F.lit(True))
@@ -186,55 +222,86 @@ def _medians(shares: str, bins: int) -> Column:
 
 
 def _terms(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.array_remove(F.split(F.lower(text), r"\P{L}+"), "")
 
 
-def _histograms(text: str, common: str) -> Column:
-    """``chars`` by class, and ``words`` by common word with a last bin for all others."""
+def _with_fields(rows: DataFrame, values: Column) -> DataFrame:
+    """Adds the fields of a struct. Through a generator they are computed once, however used."""
+    return rows.select("*", F.inline(F.array(values)))
 
-    def with_rest(counts: Column, total: Column) -> Column:
-        return bound(counts, lambda named: F.array_append(named, total - _total(named).cast("int")))
 
-    def by_class(packed: Column) -> Column:
-        return bound(
-            F.regexp_replace(packed, _SMALL_LETTERS, ""),
-            lambda rarer: F.array(
-                F.length(text) - F.length(packed),
-                F.length(packed) - F.length(rarer),
-                *(F.regexp_count(rarer, F.lit(pattern)) for pattern in _RARER_CLASSES),
-            ),
-        )
+def _histograms(text: str, common: str) -> Column:
+    """``chars`` by class, and ``words`` by common word with a last bin for all others."""
 
     def by_word(terms: Column) -> Column:
         named = F.transform(common, lambda w: F.size(terms) - F.size(F.array_remove(terms, w)))
-        return with_rest(named, F.size(terms))
+        return _with_rest(named, F.size(terms))
 
-    chars = with_rest(bound(F.regexp_replace(text, _BLANKS, ""), by_class), F.length(text))
+    chars = _with_rest(_class_counts(text), F.length(text))
     return F.struct(chars.alias("chars"), bound(_terms(text), by_word).alias("words"))
 
 
+def _with_rest(counts: Column, total: Column) -> Column:
+    return bound(counts, lambda named: F.array_append(named, total - _total(named).cast("int")))
+
+
+def _class_counts(text: str) -> Column:
+    def counted(rarer: Column, spaces: Column) -> Column:
+        return F.array(
+            spaces + F.regexp_count(rarer, F.lit(_OTHER_BLANK)),
+            F.length(text) - spaces - F.length(rarer),
+            *(F.regexp_count(rarer, F.lit(pattern)) for pattern in _RARER_CLASSES),
+        )
+
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    rarer = F.regexp_replace(text, _SPACES_AND_SMALL_LETTERS, "")
+    return bound(rarer, lambda left: bound(spaces, lambda count: counted(left, count)))
+
+
 def _counts(text: str) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
     def counted(words: Column) -> Column:
-        values = (
-            F.size(words),
-            F.length(F.concat_ws("", words)),
-            F.regexp_count(text, F.lit(SYMBOL)),
-            bound(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-            F.when(F.size(words) > _WINDOW_WORDS, _repeat_words(words)).otherwise(0),
+        values = {
+            "n_words": F.size(words),
+            "word_chars": F.length(F.concat_ws("", words)),
+            "n_dup_lines": bound(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
+            "n_repeat_words": F.when(F.size(words) > _WINDOW_WORDS, _repeat_words(words)),
+        }
+        zero = F.lit(0).cast("bigint")
+        return F.struct(*(F.coalesce(value, zero).alias(name) for name, value in values.items()))
+
+    spaced = F.regexp_replace(text, _OTHER_BLANK, " ")
+    return bound(F.array_remove(F.split(spaced, " "), ""), counted)
+
+
+def _window(words: Column, at: Column) -> list[Column]:
+    return [words[at], *(words[at + step] for step in range(1, _WINDOW_WORDS))]
+
+
+def _suspects(words: Column) -> Column:
+    """The places of the windows that share a hash, from sorted numbers that hold hash and place."""
+    keys = F.transform(
+        F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS),
+        lambda at: F.shiftleft(F.xxhash64(*_window(words, at)), 32) + at,
+    )
+
+    def paired(ordered: Column) -> Column:
+        later = F.filter(
+            F.sequence(F.lit(1), F.size(ordered) - 1),
+            lambda n: F.shiftright(ordered[n].bitwiseXOR(ordered[n - 1]), 32) == 0,
         )
-        return F.struct(*(value.cast("bigint").alias(n) for n, value in zip(COUNTS, values)))
+        both = F.flatten(F.transform(later, lambda n: F.array(ordered[n - 1], ordered[n])))
+        return F.transform(F.array_distinct(both), lambda key: key.bitwiseAND(2**31 - 1))
 
-    return bound(F.regexp_extract_all(text, F.lit(WORD), 0), counted)
+    return bound(F.sort_array(keys), paired).cast("array<int>")
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorts the windows, each followed by its place, so that equal ones become neighbours."""
+    """Sorts the suspect windows, each followed by its place, so that equal ones are neighbours."""
     steps = range(_WINDOW_WORDS)
     placed = F.transform(
-        F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS),
-        lambda at: F.concat_ws(" ", *(words[at + step] for step in steps), at.cast("string")),
+        _suspects(words), lambda at: F.concat_ws(" ", *_window(words, at), at.cast("string"))
     )
 
     def repeated(entries: Column) -> Column:

@@ -11,7 +11,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import quality
 from playmart.llm.columns import text_bytes
 from playmart.llm.kd_search import quantized, top_k
 from playmart.llm.minhash import Similarity
@@ -19,6 +18,7 @@ from playmart.llm.near_dedup import near_duplicate_classes
 from playmart.llm.packing import pack
 from playmart.llm.paragraph_dedup import remove_repeated_paragraphs
 from playmart.llm.piece_encoding import encode
+from playmart.llm.quality import quality_report
 from playmart.llm.sharding import assign_shards
 from playmart.llm.suffix_dedup import remove_repeated_windows
 from playmart.llm.token_counts import count_tokens
@@ -51,8 +51,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, its distances from its language, and whether it is kept."""
-    judged = quality.judge_quality(read_table(spark, folder, "documents"))
-    return judged.select("doc_id", *quality.RESULTS)
+    return quality_report(read_table(spark, folder, "documents"))
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:

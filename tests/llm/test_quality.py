@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from playmart.llm import queries
 from playmart.llm.quality import (
     COUNTS,
+    RESULTS,
     drop_low_quality,
     fit_references,
     jensen_shannon,
     judge_quality,
+    quality_report,
 )
 from tests.llm.corpus import assert_no_python, prose, table, texts_of, with_clashing_columns
 from tests.support import frame, rows_of
@@ -43,9 +45,11 @@ def clean_text(small_folder):
     return next(fitting)["text"]
 
 
-def test_counts_are_exact_and_verdicts_agree_with_unseen_labels(spark, small_folder):
+def test_counts_are_exact_and_verdicts_agree_with_unseen_labels(spark, small_folder, references):
     result = queries.quality_verdicts(spark, small_folder)
-    assert_no_python(result)
+    judged = judge_quality(queries.read_table(spark, small_folder, "documents"), references)
+    assert_no_python(judged)
+    assert rows_of(result) == rows_of(judged.select("doc_id", *RESULTS))
     rows, texts = {row.doc_id: row for row in result.collect()}, texts_of(small_folder)
     assert {n: row[1:6] for n, row in rows.items()} == {n: plain_counts(texts[n]) for n in texts}
     for row in rows.values():
@@ -117,4 +121,5 @@ def test_nulls_repeats_and_clashing_columns(spark, references, clean_text):
     assert rows_of(kept) == rows_of(docs.where("text IS NOT NULL"))
     judged = judge_quality(docs)
     assert rows_of(judged.select("kept", "words")) == [(False, "given")] + [(True, "given")] * 3
-    assert judge_quality(docs.limit(0)).isEmpty()
+    assert rows_of(quality_report(docs)) == rows_of(judged.select("doc_id", *RESULTS))
+    assert judge_quality(docs.limit(0)).isEmpty() and quality_report(docs.limit(0)).isEmpty()
