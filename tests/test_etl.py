@@ -218,7 +218,7 @@ def test_command_line(spark, tmp_path, capsys, tiny_folder):
     assert printed("unused", *where) == printed("compact", *where) == ""
     merged = [folder.split("/")[-2] for folder in printed("unused", *where).split()]
     assert merged == ["staging_events", "staging_songs"]
-    assert "|staging_events|6 " in printed("counts", *where)
+    assert "|staging_events|6|" in printed("counts", *where)
     assert "|paid|" in printed("query", "plays_by_level", "--data", tiny_folder)
     assert "stream_songplays" in printed("list")
 
