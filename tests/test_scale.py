@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 from dataclasses import replace
+from fractions import Fraction
+from math import comb
 from types import SimpleNamespace
 
 import numpy as np
@@ -13,7 +15,7 @@ from playmart import scratch, storage
 from playmart.discovery import queries as discovery
 from playmart.operators.joins import replicated, spread_join
 from playmart.operators.ranking import top_per_group
-from playmart.operators.set_similarity import nearest_sets
+from playmart.operators.set_similarity import colliding_sets, nearest_sets
 from playmart.operators.timeline import in_ranges, with_next
 from playmart.plans import builds
 from playmart.plans.star import StagedStar, StoredStar
@@ -134,6 +136,18 @@ def test_elements_in_nearly_all_sets_do_not_pair_them(spark):
     assert nearest == [(501, 1, 500, 4, 1.0), (501, 2, 0, 3, 0.6)]
 
 
+def test_a_falling_share_of_pairs_collides_when_all_sets_hold_only_hits(spark, record_property):
+    def colliding_share(sets):
+        draws = spark.range(20 * sets).selectExpr(
+            "id div 20 AS set_id", "pmod(xxhash64(id), 200) AS element"
+        )
+        candidates = colliding_sets(draws.distinct(), Fraction(1, 2), 1, 1e-3).count()
+        record_property(f"candidates_of_{sets}", candidates)
+        return candidates / comb(sets, 2)
+
+    assert 0 < colliding_share(10_000) < colliding_share(1_000) / 3
+
+
 def test_twenty_giant_elements_with_all_sorts_of_holders(spark):
     """Nearly every one of the 12,000 sets is a kind of its own."""
     draw = np.random.default_rng(0)
