@@ -72,23 +72,35 @@ def top_songs(star: Star, k: int = 10) -> DataFrame:
     """The ``k`` most played pairs of title and artist name.
 
     A play counts for each title of its song with each name of its artist, and an id may have very
-    many. Counting only each id's ``k`` commonest never overstates a pair, so the ``k``-th such
-    total is a bar that the true leaders reach. Only texts that might reach it are spelled out.
+    many. So each id's ``k`` commonest are counted first. If that left any out, the ``k``-th total
+    is a bar that the true leaders reach, and only texts that might reach it are spelled out.
     """
     by_ids = star.play_counts().groupBy(*CATALOG_IDS).agg(F.sum("plays").alias("plays"))
     versions = (_titles(star), _artist_names(star))
-    counted = (texts.groupBy(texts.columns).count() for texts in versions)
-    writes = (partial(materialize, rows, "top-songs") for rows in (by_ids, *counted))
-    by_ids, titles, names = concurrently(by_ids.sparkSession, *writes)
+    by_ids, (titles, most_titles), (names, most_names) = concurrently(
+        by_ids.sparkSession,
+        partial(materialize, by_ids, "song-plays"),
+        *(partial(_counted_texts, texts) for texts in versions),
+    )
 
     commonest = (_commonest(texts, texts.columns[:1], k) for texts in (titles, names))
-    totals = [leader.plays for leader in _most_played(by_ids, *commonest, k).collect()]
+    leaders = _most_played(by_ids, *commonest, k)
+    if max(most_titles, most_names) <= k:
+        return leaders
+    totals = [leader.plays for leader in leaders.collect()]
     bar = min(totals, default=0) if len(totals) == k else 0
     sides = ((titles, names), (names, titles))
     contenders = (_contenders(by_ids, texts, partners, bar, k) for texts, partners in sides)
     return _most_played(by_ids, *contenders, k)
 
 
+def _counted_texts(versions: DataFrame) -> tuple[DataFrame, int]:
+    """A table of each id's distinct texts with their ``count``, and the most that any id has."""
+    texts = materialize(versions.groupBy(versions.columns).count(), "texts")
+    most = texts.groupBy(texts.columns[0]).count().agg(F.max("count")).first()[0]
+    return texts, most or 0
+
+
 def _commonest(texts: DataFrame, group: list[str], k: int) -> DataFrame:
     key, text = texts.columns[:2]
     return top_per_group(texts, group, [F.desc("count"), text], k).select(key, text, "count")

@@ -204,6 +204,26 @@ def test_top_songs_with_a_hot_song_id_artist_id_and_title_at_once(spark):
     assert leaders == [("Hot", "1000000", total), ("Hot", "1000001", total)]
 
 
+@pytest.mark.parametrize("varying", ["title", "artist_name"])
+def test_top_song_may_be_the_rarest_text_of_each_of_its_ids(spark, varying):
+    versions = spark.range(9).selectExpr(
+        "string(id div 3) AS song_id",
+        "song_id AS artist_id",
+        "'Same' AS title",
+        "'Same' AS artist_name",
+        "string(id) AS artist_location",
+        "id AS duration",
+        *(f"0 AS {name}" for name in ("year", "artist_latitude", "artist_longitude")),
+    )
+    catalog = versions.withColumn(varying, F.expr("if(duration % 3 = 0, 'Same', song_id)"))
+    events = catalog.selectExpr("title AS song", "artist_name AS artist", "0L AS ts", "1L user_id")
+    # An id has 2 * 2 + 3 plays, each with three versions on the other side. These 21 count twice
+    # for the id's own text, and once for the text that all three ids have.
+    star = StagedStar(events, catalog)
+    assert plays.top_songs(star, 1).collect() == [("Same", "Same", 3 * 21)]
+    assert [leader.plays for leader in plays.top_songs(star, 2).collect()] == [3 * 21, 2 * 21]
+
+
 def test_one_title_with_very_many_lengths_and_candidates(spark, settings):
     settings(SMALL_PARTITIONS | {"spark.sql.shuffle.partitions": 8})
     numbers = spark.range(50_000).selectExpr("id", "'Dawn' AS song", "'Alder' AS artist")
