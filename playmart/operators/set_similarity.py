@@ -145,8 +145,6 @@ def _with_crowds(pairs: DataFrame, members: DataFrame, k: int) -> DataFrame:
 
     Sets with the same crowded elements are of one *kind*, of which only the smallest can win so.
     A set's ``k``-th similarity among the known pairs and a few likely ones is a bar for the rest.
-    Those are tested by their sizes and a 64-bit signature inside the join, so only the few that may
-    pass become rows. The number of such tests is still a crowd's sets times its kinds.
     """
     members = materialize(members.drop("element"), "crowd-members")
     bits = F.expr("bit_or(shiftleft(1L, int(rank % 64))) AS bits")
@@ -173,14 +171,32 @@ def _with_crowds(pairs: DataFrame, members: DataFrame, k: int) -> DataFrame:
     known = materialize(_nearest(known, k), "known-neighbours")
     bars = known.where(F.col("place") == k).selectExpr("set_id", "similarity AS bar")
     hopeful = spread_join(held, bars, ["set_id"], "left").fillna(0.0, "bar")
+    passing = _within_reach(hopeful, offered)
+    return _most_shared(known.select(*_PAIR, "shared"), counted(pairs.limit(0), passing))
+
+
+def _within_reach(hopeful: DataFrame, offered: DataFrame) -> DataFrame:
+    """The pairs that may reach the ``bar`` of their ``hopeful`` set by crowded elements alone.
+
+    With elements in the order of their signature bits, two sets need only meet at their first
+    common one, and share none that either has skipped by then. So a crowd is put on *shelves* by
+    the number skipped, and a set visits only the shelves that leave its bar within reach. There,
+    signatures are compared inside the join, so that only the few pairs that pass become rows.
+    """
+    skipped = "bit_count(bits & ~shiftleft(-1L, int(rank % 64)))"
+    reachable = f"filter(sequence(0, rank % 64), n -> (crowds - {skipped}) / (size + n) >= bar)"
+    visits = hopeful.withColumn("shelf", F.expr(f"explode({reachable})"))
+    visits = materialize(visits.withColumn("shelf", F.expr("64 * rank + shelf")), "shelf-visits")
+    shelved = offered.withColumn("shelf", F.expr(f"64 * rank + {skipped}"))
+    visitors = visits.groupBy("shelf").count()
+    sides = (spread_join(side, visitors, ["shelf"]) for side in (visits, shelved))
 
     # Each bit in which two signatures differ stands for an element that only one of the sets has.
     unshared = "bit_count(bits ^ other_bits)"
     at_most = f"least(crowds, other_crowds, (crowds + other_crowds - {unshared}) / 2)"
-    passing = _in_blocks(hopeful.where("crowds / size >= bar"), offered, "rank", "holders").where(
+    return _in_blocks(*sides, "shelf", "count").where(
         (F.expr(at_most) >= 2) & (_jaccard(at_most) >= F.col("bar"))
     )
-    return _most_shared(known.select(*_PAIR, "shared"), counted(pairs.limit(0), passing))
 
 
 def _most_shared(pairs: DataFrame, more: DataFrame) -> DataFrame:

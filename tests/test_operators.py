@@ -145,9 +145,9 @@ def test_similar_pairs(spark, threshold):
     assert {(frozenset(row[:2]), *row[2:]) for row in found} == set(expected)
 
 
-@pytest.mark.parametrize("crowd", [1, 12, 35, 1000])
-def test_nearest_sets_are_exact_however_many_elements_are_crowded(spark, crowd):
-    sets = random_sets(crowd)
+@pytest.mark.parametrize("crowd, elements", [(1, 30), (2, 400), (12, 30), (35, 30), (1000, 30)])
+def test_nearest_sets_are_exact_however_many_elements_are_crowded(spark, crowd, elements):
+    sets = random_sets(crowd, elements=elements)
     neighbours = defaultdict(list)
     for (a, one), (b, other) in permutations(enumerate(sets), 2):
         if len(one & other) >= 2:
