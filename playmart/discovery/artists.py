@@ -38,18 +38,19 @@ def flow_rank(plays: DataFrame, iterations: int = 20) -> DataFrame:
     return graphs.page_rank(nodes, edges, iterations).toDF("artist_id", "score")
 
 
-def scenes(plays: DataFrame, count: int = 24) -> DataFrame:
+def scenes(plays: DataFrame) -> DataFrame:
     """Each played artist's scene, which stands in for the genres that the catalog lacks.
 
-    The artists of each of up to ``count`` scenes share sessions far more often than their
-    popularity explains. ``scene_id`` is its artist with the most ``sessions``, which also tell how
-    much listening an artist's place rests on. An artist heard in no session is a scene of one.
+    The artists of a scene share sessions far more often than their popularity explains, and the
+    number of scenes follows from the plays. ``scene_id`` is a scene's artist with the most
+    ``sessions``, which also tell how much listening an artist's place rests on. An artist heard in
+    no session is a scene of one.
     """
     heard = materialize(plays.select("artist_id", *SESSION_KEY).distinct(), "heard")
     memberships = where_not_null(heard, "session_id").select(
         F.col("artist_id").alias("node"), F.struct(*SESSION_KEY).alias("group")
     )
-    members = graphs.group_communities(memberships, count)
+    members = graphs.group_communities(memberships)
     named = members.groupBy("community").agg(
         F.max(F.struct("degree", "node"))["node"].alias("scene_id"),
         F.count("*").alias("scene_size"),

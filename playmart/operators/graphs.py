@@ -10,8 +10,7 @@ import logging
 import math
 from itertools import count
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import spread_join
@@ -21,6 +20,8 @@ logger = logging.getLogger(__name__)
 
 _POOL = -1
 _RANK_ITERATIONS_PER_TABLE = 10
+# A merge is never undone, so merges wait until moving single nodes gains no more than this.
+_SLOW_PASS_GAIN = 0.01
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -129,87 +130,121 @@ def page_rank(
     return own.select("node", score.alias("score"))
 
 
-def group_communities(
-    memberships: DataFrame, communities: int, tolerance: float = 1e-4
-) -> DataFrame:
+def group_communities(memberships: DataFrame, *, tolerance: float = 1e-4) -> DataFrame:
     """Each ``node``'s ``community`` and ``degree``, from the ``group`` values that nodes share.
 
-    Nodes start out hashed into ``communities``. Then groups and nodes take turns in joining the
+    Every node starts as a community of its own, so their number follows from the data, and nodes
+    that no chain of groups connects never share one. Groups and nodes take turns in joining the
     community that holds more of their partners than its size explains (Barber, "Modularity and
-    community detection in bipartite networks", 2007). Once a pass raises modularity by at most
-    ``tolerance``, communities merge where that raises it more, and the passes end if none do. A
-    pass costs one row for each membership, however large a group is.
+    community detection in bipartite networks", 2007). Once that slows down, communities also merge
+    wherever it raises modularity. The passes end when one gains at most ``tolerance`` and no merge
+    gains anything. A pass costs one row for each membership, however large a group is.
     """
     links = materialize(memberships.select("node", "group").distinct(), "memberships")
-    start = F.pmod(F.xxhash64("node"), F.lit(communities)).cast("int").alias("community")
-    degrees = links.groupBy("node").agg(F.count("*").alias("degree"))
-    nodes = materialize(degrees.select("*", start, F.lit(0.0).alias("gain")), "nodes")
+    links = supersede(links, _with_degrees(links), "memberships")
+    total = links.count() or 1
+    alone = links.selectExpr("node", "node_degree AS degree", "node AS community").distinct()
+    nodes = materialize(alone, "nodes")
 
-    shares, modularity = _community_shares(nodes, communities)[0], -math.inf
+    modularity = -math.inf
     for passes in count(1):
-        before = modularity
-        groups = materialize(_best_communities(links, nodes, "group", shares), "groups")
-        shares, _ = _community_shares(groups, communities)
-        nodes = supersede(nodes, _best_communities(links, groups, "node", shares), "nodes")
-        shares, modularity = _community_shares(nodes, communities)
+        groups = materialize(_best_communities(links, nodes, "group", total), "groups")
+        nodes = supersede(nodes, _best_communities(links, groups, "node", total), "nodes")
+        before, modularity = modularity, (nodes.agg(F.sum("gain")).first()[0] or 0) / total
         logger.info("modularity is %.4f after %d passes", modularity, passes)
-        if modularity - before <= tolerance:
-            targets = _merge_targets(links, nodes, groups, communities, tolerance)
-            if len(set(targets)) == communities:
-                break
-            merged = F.lit(targets)[F.col("community")]
-            nodes = view_of(nodes, nodes.withColumn("community", merged))
-            shares, _ = _community_shares(nodes, communities)
+        settled = modularity - before <= tolerance
+        if settled or modularity - before <= _SLOW_PASS_GAIN:
+            offers = materialize(_merge_offers(links, nodes, groups, total), "offers")
+            if not offers.isEmpty():
+                nodes, settled = supersede(nodes, _merged(nodes, offers, total), "nodes"), False
+            discard(offers)
         discard(groups)
-    discard(links, groups)
+        if settled:
+            break
+    discard(links)
     return nodes.select("node", "community", "degree")
 
 
-def _merge_targets(
-    links: DataFrame, nodes: DataFrame, groups: DataFrame, communities: int, tolerance: float
-) -> list[int]:
-    """The community that each one joins, if the pair that gains most is merged again and again."""
-    ends = spread_join(links, nodes.selectExpr("node", "community AS of_node"), ["node"])
-    ends = spread_join(ends, groups.selectExpr("`group`", "community AS of_group"), ["group"])
-    between = np.zeros((communities, communities))
-    for of_node, of_group, links_between in ends.groupBy("of_node", "of_group").count().collect():
-        between[of_node, of_group] = links_between
-    between /= between.sum() or 1
-    surplus = between - np.outer(between.sum(axis=1), between.sum(axis=0))
-
-    targets = np.arange(communities)
-    while True:
-        members = np.eye(communities)[targets]
-        gains = np.triu(members.T @ (surplus + surplus.T) @ members, 1)
-        if gains.max() <= tolerance:
-            return targets.tolist()
-        staying, joining = np.unravel_index(gains.argmax(), gains.shape)
-        targets[targets == joining] = staying
-
-
-def _community_shares(placed: DataFrame, communities: int) -> tuple[list[float], float]:
-    """Each community's share of all memberships, and the modularity."""
-    totals = placed.groupBy("community").agg(F.sum("degree"), F.sum("gain")).collect()
-    volumes = {community: volume for community, volume, _ in totals}
-    total = sum(volumes.values()) or 1
-    modularity = sum(gain for _, _, gain in totals) / total
-    return [volumes.get(number, 0) / total for number in range(communities)], modularity
-
-
-def _best_communities(
-    links: DataFrame, partners: DataFrame, moving: str, shares: list[float]
-) -> DataFrame:
-    """A window holds one row per community here, not one per partner."""
+def _with_degrees(links: DataFrame) -> DataFrame:
+    counted = links
+    for side in ("node", "group"):
+        degrees = links.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
+        counted = spread_join(counted, degrees, [side])
+    return counted
+
+
+def _greatest_gain(gain: Column, label: str, *carried: str) -> Column:
+    """Ties go by the label's hash, so that those along a chain do not all fall the same way."""
+    return F.max(F.struct(gain.alias("gain"), F.xxhash64(label), label, *carried)).alias("best")
+
+
+def _best_communities(links: DataFrame, partners: DataFrame, moving: str, total: int) -> DataFrame:
+    """The ``community`` of ``partners`` that each of the ``moving`` side gains most by joining."""
     fixed = partners.columns[0]
-    pulls = spread_join(links, partners.select(fixed, "community"), [fixed])
-    degree = F.sum("count").over(Window.partitionBy(moving))
-    share = F.from_json(F.lit(str(shares)), "array<double>")[F.col("community")]
-    gain = (F.col("count") - F.col("degree") * share).alias("gain")
-    return (
-        pulls.groupBy(moving, "community")
+    shares = partners.groupBy("community").agg((F.sum("degree") / total).alias("share"))
+    pulls = (
+        spread_join(links, partners.select(fixed, "community"), [fixed])
+        .groupBy(moving, F.col(f"{moving}_degree").alias("degree"), "community")
         .count()
-        .withColumn("degree", degree)
+    )
+    return (
+        spread_join(pulls, shares, ["community"])
         .groupBy(moving, "degree")
-        .agg(F.max(F.struct(gain, "community")).alias("best"))
-        .select(moving, "degree", "best.*")
+        .agg(_greatest_gain(F.expr("count - degree * share"), "community"))
+        .select(moving, "degree", "best.gain", "best.community")
+    )
+
+
+def _merge_offers(links: DataFrame, nodes: DataFrame, groups: DataFrame, total: int) -> DataFrame:
+    """Each ``community`` that gains most by merging with a larger one, its ``target``.
+
+    The pair that gains most of all is always among them, so there is none only if no merge gains.
+    ``of_nodes`` and ``of_groups`` count the memberships of the community's nodes and of its groups.
+    """
+    volumes = (
+        nodes.selectExpr("community", "double(degree) AS of_nodes", "0D AS of_groups")
+        .union(groups.selectExpr("community", "0D", "double(degree)"))
+        .groupBy("community")
+        .agg(F.sum("of_nodes").alias("of_nodes"), F.sum("of_groups").alias("of_groups"))
+        .where("of_nodes > 0")
+    )
+    ends = spread_join(links, nodes.selectExpr("node", "community AS one"), ["node"])
+    ends = spread_join(ends, groups.selectExpr("`group`", "community AS other"), ["group"])
+    pairs = (
+        ends.where("one != other")
+        .selectExpr("stack(2, one, other, other, one) AS (community, target)")
+        .groupBy("community", "target")
+        .count()
+    )
+    pairs = spread_join(pairs, volumes, ["community"])
+    pairs = spread_join(pairs, volumes.toDF("target", "their_nodes", "their_groups"), ["target"])
+    by_chance = F.expr("of_nodes * their_groups + their_nodes * of_groups") / total
+    smaller = "(of_nodes + of_groups, community) < (their_nodes + their_groups, target)"
+    return (
+        pairs.withColumns({"gain": F.col("count") - by_chance, "smaller": F.expr(smaller)})
+        .where("gain > 0")
+        .groupBy("community", "of_nodes", "of_groups")
+        .agg(_greatest_gain(F.col("gain"), "target", "smaller"))
+        .where("best.smaller")
+        .select("community", "of_nodes", "of_groups", "best.gain", "best.target")
+    )
+
+
+def _merged(nodes: DataFrame, offers: DataFrame, total: int) -> DataFrame:
+    """``nodes`` after those of the ``offers`` that are sure to raise modularity together.
+
+    A target that stays where it is takes its best offer, and each other one that would still gain
+    if it had no link to any of the rest.
+    """
+    targets = offers.groupBy("target").agg(
+        F.sum("of_nodes").alias("all_nodes"),
+        F.sum("of_groups").alias("all_groups"),
+        _greatest_gain(F.col("gain"), "community"),
+    )
+    staying = targets.join(offers.selectExpr("community AS target"), "target", "left_anti")
+    crowding = F.expr("of_nodes * (all_groups - of_groups) + of_groups * (all_nodes - of_nodes)")
+    taken = spread_join(offers, staying, ["target"]).where(
+        F.expr("community = best.community") | (F.col("gain") > crowding / total)
     )
+    moved = spread_join(nodes, taken.select("community", "target"), ["community"], "left")
+    return moved.selectExpr("node", "degree", "coalesce(target, community) AS community")

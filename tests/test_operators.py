@@ -179,7 +179,7 @@ def test_communities_recover_planted_groups_despite_a_hub(spark, caplog):
     groups = [[200, *draw.sample(planted[number % 5], 6)] for number in range(1500)]
     rows = [(node, number) for number, group in enumerate([*groups, range(200)]) for node in group]
     with caplog.at_level("INFO", graphs.logger.name):
-        members = graphs.group_communities(frame(spark, "node bigint, group bigint", rows), 24)
+        members = graphs.group_communities(frame(spark, "node bigint, group bigint", rows))
     community = {row.node: row.community for row in members.collect()}
     leading = [Counter(map(community.get, nodes)).most_common(1)[0] for nodes in planted]
     assert len({label for label, _ in leading}) == 5 and min(size for _, size in leading) >= 36
