@@ -40,32 +40,32 @@ _EXCERPTS = "array<struct<start: int, end: int, high: bigint, low: bigint>>"
 def remove_repeated_paragraphs(
     docs: DataFrame,
     similarity: Similarity = PARAGRAPH_SIMILARITY,
-    min_words: int = 30,
+    *,
     passage_words: int | None = 50,
     id_column: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
     """``docs`` without the paragraphs and passages that came before, by id and then by position.
 
-    A paragraph of ``min_words`` or more goes, with its line end, if a chain of similar paragraphs
+    A paragraph, however short, goes with its line end if a chain of equal or similar paragraphs
     ties it to an earlier one. A passage of ``passage_words`` or more that is repeated word for word
     is cut wherever it lies; a few words at its ends may stay, and repeats of over half that length
     may be cut too. ``None`` leaves passages alone. The results are those of :func:`cut_ranges`, and
     replace given columns of their names.
 
-    Null, empty and short texts lose nothing, and texts of any length are searched whole. Null ids
+    Null texts and blank lines hold no paragraph. Texts of any length are searched whole. Null ids
     come last. Rows equal in id and text are one occurrence and get equal results. An empty table
     gives an empty result.
     """
     texts = docs.select(row_key(id_column, text).alias("key"), text_bytes(text).alias("text"))
-    later = _later_paragraphs(texts, similarity, min_words)
+    later = _later_paragraphs(texts, similarity)
     if passage_words is not None:
         later = later.union(_later_excerpts(texts, passage_words, similarity.shingle_words))
     return cut_ranges(docs, later, id_column, text)
 
 
-def _later_paragraphs(texts: DataFrame, similarity: Similarity, min_words: int) -> DataFrame:
-    split = arrow_function(texts.sparkSession, partial(paragraphs, min_words), _PARAGRAPHS)
+def _later_paragraphs(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    split = arrow_function(texts.sparkSession, paragraphs, _PARAGRAPHS)
     units = texts.select("key", F.inline(split("text")))
     units = units.selectExpr("struct(key, start, end) AS place", "text")
     return similarity_classes(units, similarity).where("place != first_place").select("place.*")
@@ -90,12 +90,12 @@ def _later_excerpts(texts: DataFrame, passage_words: int, shingle_words: int) ->
     return supersede(shared, later.select("place.*"), "later-excerpts")
 
 
-def paragraphs(min_words: int, text: bytes) -> list[tuple[int, int, bytes]]:
-    """The lines of ``min_words`` or more, each after its byte range with the line end."""
+def paragraphs(text: bytes) -> list[tuple[int, int, bytes]]:
+    """The lines that are not blank, each after its byte range with the line end."""
     found, start = [], 0
     for line in text.split(b"\n"):
         end = min(start + len(line) + 1, len(text))
-        if len(line.split(maxsplit=min_words)) >= min_words:
+        if line.strip():
             found.append((start, end, line))
         start = end
     return found

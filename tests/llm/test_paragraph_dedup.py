@@ -21,7 +21,7 @@ def kept_texts(docs, **options):
 def test_paragraphs_match_a_comparison_of_all_pairs(spark, tiny_folder):
     lines = {n: text.splitlines(keepends=True) for n, text in texts_of(tiny_folder).items()}
     places = {(n, at): line for n in lines for at, line in enumerate(lines[n])}
-    sets = {at: shingle_set(line, 5) for at, line in places.items() if len(line.split()) >= 30}
+    sets = {at: shingle_set(line, 5) for at, line in places.items()}
     first = least_of_classes(sets)
     expected = dict.fromkeys(lines, "")
     for place, line in places.items():
@@ -46,7 +46,14 @@ def test_query_cuts_every_long_repeat_and_no_unique_text(spark, small_folder):
 
     touched = {n for n, row in rows.items() if row.n_removed}
     assert {n for first, n in later_holders(texts, 50) if n != first} <= touched
-    assert touched <= {n for _, n in later_holders(texts, 20)}
+
+    lines = {n: list(enumerate(text.splitlines(keepends=True))) for n, text in texts.items()}
+    short = {(n, at): line for n in lines for at, line in lines[n] if len(line.split()) < 30}
+    least = least_of_classes({place: shingle_set(line, 5) for place, line in short.items()})
+    copies = {place for place in short if least[place] != place}
+    assert {n for n, _ in copies} <= touched
+    for n in texts.keys() - {n for _, n in later_holders(texts, 20)}:
+        assert rows[n].text == "".join(line for at, line in lines[n] if (n, at) not in copies)
     assert all(rows[n].text == texts[n] for n in texts.keys() - touched)
 
 
@@ -58,12 +65,24 @@ def test_chains_of_near_copies_leave_their_first(spark):
     texts = [f"{first}\nshort line", f"short line\n{third}\nend", second, unlike]
     assert kept_texts(documents(spark, texts)) == {
         0: texts[0],
-        1: "short line\nend",
+        1: "end",
         2: "",
         3: unlike,
     }
 
 
+def test_short_paragraphs_and_near_copies_in_short_lines_stay_only_once(spark):
+    repeated = [prose(length, length) for length in (1, 4, 12, 27)]
+    top, bottom = prose(27, 50), prose(27, 51)
+    texts = ["\n\n".join(repeated), f"{top}\n{bottom}", f"{edited(top, {26}, 'a')}\n{bottom}"]
+    expected = [*texts[:2], ""]
+    for n, line in enumerate(repeated):
+        above, below = prose(8, 100 + n), prose(40, 200 + n)
+        texts.append(f"{above}\n\n{line}\n{below}")
+        expected.append(f"{above}\n\n{below}")
+    assert kept_texts(documents(spark, texts)) == dict(enumerate(expected))
+
+
 def test_a_passage_inside_other_paragraphs_stays_only_once(spark):
     passage = prose(50, 1)
     texts = [f"{prose(200, n + 10)} {passage} {prose(200, n + 100)}" for n in range(30)]
