@@ -95,6 +95,7 @@ class Warehouse:
         size = sum(storage.size(spark, path) for path in sized_for if storage.exists(spark, path))
         needed = min(max(size // INPUT_BYTES_PER_BUCKET + 1, MIN_BUCKETS), MAX_BUCKETS)
         self._ledger = Ledger(spark, f"{self.location}/ledger", buckets or needed)
+        self._lists_folder = f"{self.location}/ledger/superseded"
         self._wanted_buckets = buckets or max(needed, self.buckets)
         self._declared: dict[str, Table] = {}
         self._changing = threading.Lock()
@@ -163,11 +164,15 @@ class Warehouse:
 
     def files(self, table: Table) -> dict[str, int]:
         """The path and the bytes of each file that an unpartitioned table consists of."""
-        return {path: size for path, size in self._all_files(table) if self._shows(table, path)}
+        sizes = self._all_files(table)
+        shown = self._shown(table, sizes)
+        return {path: size for path, size in sizes.items() if path in shown}
 
     def unused_files(self, table: Table) -> dict[str, int]:
         """The path and the bytes of each of its dropped, superseded and unfinished files."""
-        return {path: size for path, size in self._all_files(table) if not self._shows(table, path)}
+        sizes = self._all_files(table)
+        shown = self._shown(table, sizes)
+        return {path: size for path, size in sizes.items() if path not in shown}
 
     def read_files(self, table: Table, paths: Iterable[str] | None = None) -> DataFrame:
         """The rows in ``paths``, by default the table's :meth:`files`, with ``FILE_COLUMN``."""
@@ -251,10 +256,14 @@ class Warehouse:
         going = [_load_id(path).split("/") for path in sorted(paths)]
         others = self.files(self._declared[load.table]).keys() - paths
         staying = {_load_id(path).split("/")[0] for path in others}
+        touched = {load_id for load_id, _ in going}
+        if names := [(name,) for load_id, name in going if load_id in staying]:
+            listed = self.spark.createDataFrame(names, f"{FILE_COLUMN} string").repartition(1)
+            listed.write.parquet(f"{self._lists_folder}/{load.load_id}")
         return dataclasses.replace(
             load,
-            merged=sorted({load_id for load_id, _ in going} - staying),
-            superseded=[f"{load_id}/{name}" for load_id, name in going if load_id in staying],
+            merged=sorted(touched - staying),
+            superseded=[f"{load_id}/{load.load_id}" for load_id in sorted(touched & staying)],
         )
 
     def commit(self, *loads: Load, step: str | None = None) -> None:
@@ -308,10 +317,10 @@ class Warehouse:
 
     def discard_files(self, table: Table, paths: Iterable[str]) -> list[str]:
         """Remove those of ``paths`` that this run wrote and no table shows; return the others."""
+        paths = list(paths)
+        shown = self._shown(table, paths)
         kept = [
-            path
-            for path in paths
-            if self._shows(table, path) or not storage.remove_own_file(self.spark, path)
+            path for path in paths if path in shown or not storage.remove_own_file(self.spark, path)
         ]
         self.spark.catalog.refreshTable(self._loads(table.name))
         return kept
@@ -341,16 +350,28 @@ class Warehouse:
             logger.warning("%s is in no table, and its %d bytes may be cleared", folder, size)
         return sizes
 
-    def _all_files(self, table: Table) -> Iterable[tuple[str, int]]:
+    def _all_files(self, table: Table) -> dict[str, int]:
         if table.partitioned_by:
             raise ValueError(f"{table.name} is replaced by partitions, not by files")
         self.create(table)
-        return storage.file_sizes(self.spark, f"{self.location}/{table.name}").items()
-
-    def _shows(self, table: Table, path: str) -> bool:
-        contents = self._ledger.contents[table.name]
-        load_id, _, name = _load_id(path).rpartition("/")
-        return load_id in contents.loads and name not in contents.superseded.get(load_id, ())
+        return storage.file_sizes(self.spark, f"{self.location}/{table.name}")
+
+    def _shown(self, table: Table, paths: Iterable[str]) -> set[str]:
+        loads = self._ledger.contents[table.name].loads
+        live = {path for path in paths if _load_id(path).rpartition("/")[0] in loads}
+        if live and (superseded := self._superseded_statement(table)):
+            gone = {name for (name,) in self.spark.sql(superseded).collect()}
+            return {path for path in live if file_name(path) not in gone}
+        return live
+
+    def _superseded_statement(self, table: Table) -> str:
+        """A query for the names of the table's superseded files, or nothing if it has none."""
+        names = set().union(*self._ledger.contents[table.name].superseded.values())
+        files = {name for name in names if name.endswith(".parquet")}
+        sources = [f"VALUES {_literals(sorted(files))} AS named ({FILE_COLUMN})"] if files else []
+        if lists := ",".join(sorted(names - files)):
+            sources.append(f"parquet.`{self._lists_folder.replace('`', '``')}/{{{lists}}}`")
+        return " UNION ALL ".join(f"SELECT {FILE_COLUMN} FROM {source}" for source in sources)
 
     def _view(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -429,9 +450,15 @@ class Warehouse:
         if hidden:
             path = ", ".join(f"string(`{name}`)" for name in table.partitioned_by)
             shown += f" AND concat_ws('/', load_id, {path}) NOT IN ({_literals(sorted(hidden))})"
-        if superseded := sorted(name for names in contents.superseded.values() for name in names):
-            shown += f" AND _metadata.file_name NOT IN ({_literals(superseded)})"
-        return f"SELECT {_identifiers(table.columns)} FROM {self._loads(table.name)} WHERE {shown}"
+        rows = f"{self._loads(table.name)} WHERE {shown}"
+        if superseded := self._superseded_statement(table):
+            # Broadcasting the names leaves the rows in their buckets and in their order.
+            rows = (
+                f"(SELECT *, _metadata.file_name AS _file FROM {rows}) AS stored LEFT ANTI JOIN "
+                f"(SELECT /*+ BROADCAST */ * FROM ({superseded})) AS gone "
+                f"ON stored._file = gone.{FILE_COLUMN}"
+            )
+        return f"SELECT {_identifiers(table.columns)} FROM {rows}"
 
     def _publish(self, table: Table) -> None:
         view = self._view(table.name)

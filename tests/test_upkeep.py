@@ -1,5 +1,6 @@
 """Merging files, erasing users, and warehouses that outlive many commits and runs."""
 
+import dataclasses
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -62,6 +63,34 @@ def test_only_small_files_are_merged_and_only_once(spark, warehouse):
         assert ids == sorted(ids)
 
 
+def test_superseded_files_are_joined_from_a_table(spark, warehouse, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    warehouse.append(NUMBERS, spark.range(100))
+    paths = sorted(warehouse.files(NUMBERS))[:2]
+    for path in paths:
+        load = warehouse.stage(NUMBERS, warehouse.read_files(NUMBERS, [path]).select("id"))
+        warehouse.commit(warehouse.in_place_of(load, [path]))
+
+    reopened = Warehouse(spark, warehouse.location)
+    counts = reopened.read(NUMBERS).groupBy("id").count()
+    assert "Exchange hashpartitioning" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(counts) == [(n, 1) for n in range(100)]
+    assert reopened.sql("SELECT * FROM numbers").count() == 100
+    texts = [entry.read_text() for entry in tmp_path.rglob("*.json")]
+    texts.append(reopened.sql("SHOW CREATE TABLE numbers").first()[0])
+    assert not any(store.file_name(path) in text for path in paths for text in texts)
+
+
+def test_files_that_an_older_ledger_names_stay_hidden(spark, warehouse):
+    first = warehouse.append(NUMBERS, spark.range(100))
+    path = min(warehouse.files(NUMBERS))
+    load = warehouse.stage(NUMBERS, warehouse.read_files(NUMBERS, [path]).select("id"))
+    named = [f"{first.load_id}/{store.file_name(path)}"]
+    warehouse.commit(dataclasses.replace(load, superseded=named))
+    reopened = Warehouse(spark, warehouse.location)
+    assert reopened.read(NUMBERS).count() == 100 and path not in reopened.files(NUMBERS)
+
+
 def test_erasure_leaves_no_trace_and_touches_no_other_file(spark, filled, tmp_path):
     users = frame(spark, "user_id bigint", [(2,), (2,), (None,), (77,)])
     others = set(tmp_path.rglob("*.parquet")) - files_with_user_two(tmp_path)
