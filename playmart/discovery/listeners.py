@@ -26,10 +26,10 @@ def twin_listeners(
     A pair right at the threshold is missed with ``miss_probability``. The figures are exact.
     """
     played = where_not_null(events, "user_id", *MATCH_KEY).where(F.col("page") == PLAY_PAGE)
-    heard = played.select(F.col("user_id").alias("set_id"), *MATCH_KEY).distinct()
+    heard = played.select(F.col("user_id").alias("set_id"), *MATCH_KEY)
     numbered = played.select(*MATCH_KEY).distinct()
     numbered = materialize(numbered.withColumn("element", F.monotonically_increasing_id()), "songs")
-    songs = spread_join(heard, numbered, MATCH_KEY).select("set_id", "element")
+    songs = spread_join(heard, numbered, MATCH_KEY).select("set_id", "element").distinct()
     users = ("set_id", "other_set_id")
     return similar_pairs(songs, threshold, min_songs, miss_probability).select(
         F.least(*users).alias("user_a"),

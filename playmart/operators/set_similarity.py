@@ -9,12 +9,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import spread_join
 from playmart.operators.ranking import top_per_group, with_identity
-from playmart.scratch import materialize
+from playmart.scratch import discard, materialize, supersede
 
 _SETS_PER_BLOCK = 256
 CROWD = 256
@@ -37,57 +37,136 @@ def _in_blocks(rows: DataFrame, others: DataFrame, key: str, holders: str) -> Da
     return dealt.hint("merge").join(_as_other(copied, key, "block"), [key, "block"])
 
 
+def _reaches(shared: str, threshold: Fraction) -> str:
+    top, bottom = threshold.as_integer_ratio()
+    return f"({shared}) * {top + bottom} >= (size + other_size) * {top}"
+
+
 def similar_pairs(
-    members: DataFrame, threshold: Fraction, min_size: int = 1, miss_probability: float = 1e-6
+    members: DataFrame,
+    threshold: Fraction,
+    min_size: int = 1,
+    miss_probability: float = 1e-6,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """The pairs of sets with at least ``min_size`` elements and a similarity of ``threshold``.
 
-    Candidates come from :func:`colliding_sets`, and each is verified on its whole sets.
+    With elements ordered by their number of holders, a set's *prefix* lasts while ``threshold`` of
+    it is left. The rarest element that two similar sets share lies in both prefixes. If at most
+    ``crowd`` sets hold it, the pair is sure to be found there. So only the sets whose prefix has a
+    more common element need :func:`colliding_sets`. Each candidate is verified on its whole sets.
 
     Returns:
         ``set_id``, ``other_set_id``, ``shared`` and ``similarity``, once per pair.
     """
     members = materialize(members, "elements")
-    candidates = colliding_sets(members, threshold, min_size, miss_probability)
-    top, bottom = threshold.as_integer_ratio()
+    holders = members.groupBy("element").agg(F.expr(f"least(count(*), {crowd + 1}) AS holders"))
+    members = supersede(members, spread_join(members, holders, ["element"]), "elements")
+    prefixes = materialize(_prefixes(members, threshold, min_size), "prefixes")
+    common = members.where("holders > 1")
+
+    candidates = _meeting_in_prefixes(common, prefixes, threshold, crowd)
+    crowded = prefixes.where(F.col("holders") > crowd).select("set_id")
+    if not crowded.isEmpty():
+        hashed = spread_join(members.drop("holders"), crowded, ["set_id"], "left_semi")
+        hashed = materialize(hashed, "crowded-sets")
+        colliding = colliding_sets(hashed, threshold, min_size, miss_probability, screened=True)
+        candidates = candidates.union(colliding).distinct()
+        discard(hashed)
+    candidates = supersede(prefixes, candidates, "candidates")
+
+    common = common.drop("holders")
     return (
-        spread_join(members, candidates, ["set_id"])
-        .join(_as_other(members, "element"), ["other_set_id", "element"])
-        .groupBy(*candidates.columns)
+        spread_join(common, candidates, ["set_id"])
+        .join(_as_other(common, "element"), ["other_set_id", "element"])
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
-        .where(f"shared * {top + bottom} >= (size + other_size) * {top}")
+        .where(_reaches("shared", threshold))
         .select("set_id", "other_set_id", "shared", _jaccard().alias("similarity"))
     )
 
 
+def _prefixes(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """For each number of ``holders`` in a set's prefix, what is ``left`` there and ``after``."""
+    whole = Window.partitionBy("set_id")
+    left = F.sum("count").over(whole.orderBy(F.desc("holders")))
+    return (
+        members.groupBy("set_id", "holders")
+        .count()
+        .withColumns({"size": F.sum("count").over(whole), "left": left})
+        .where(f"size >= {min_size} AND holders > 1")
+        .where(f"left * {threshold.denominator} >= size * {threshold.numerator}")
+        .selectExpr("set_id", "holders", "size", "left", "left - count AS after")
+    )
+
+
+def _meeting_in_prefixes(
+    members: DataFrame, prefixes: DataFrame, threshold: Fraction, crowd: int
+) -> DataFrame:
+    """The pairs, smaller set first, that share enough rare elements of their prefixes.
+
+    Two sets share at most those, and what comes after the prefix that ends first.
+    """
+    rare, whole = F.col("holders") <= crowd, Window.partitionBy("set_id")
+    prefixes = prefixes.where(rare).withColumns(
+        {"last": F.max("holders").over(whole), "after": F.min("after").over(whole)}
+    )
+    fields = ["size", "set_id", "left", "last", "after"]
+    later = F.slice("sets", F.col("at") + 2, F.size("sets"))
+    return (
+        spread_join(members.where(rare), prefixes, ["set_id", "holders"])
+        .groupBy("element")
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("sets"))
+        .select("sets", F.posexplode("sets").alias("at", "one"))
+        .select("one.*", F.inline(later).alias(*(f"other_{name}" for name in fields)))
+        .where(_reaches("size", threshold))
+        .groupBy(*_PAIR)
+        .agg(
+            F.expr("count(*) + max(if(last <= other_last, after, other_after)) AS by_count"),
+            F.expr("max(least(left, other_left)) AS by_position"),
+        )
+        .where(_reaches("least(by_count, by_position)", threshold))
+        .select(*_PAIR)
+    )
+
+
 def colliding_sets(
-    members: DataFrame, threshold: Fraction, min_size: int, miss_probability: float
+    members: DataFrame,
+    threshold: Fraction,
+    min_size: int,
+    miss_probability: float,
+    screened: bool = False,
 ) -> DataFrame:
     """The pairs, smaller set first and with their sizes, that agree in a band of MinHashes.
 
     A band gets one more hash for each tenfold of sets, so a set with a similarity of 0.1 to all
     others meets less than one of them per band, however common its elements are. There are enough
-    bands to miss a pair right at ``threshold`` with at most ``miss_probability``.
+    bands to miss a pair right at ``threshold`` with at most ``miss_probability``. ``screened``
+    leaves out the pairs whose 64-bit signatures prove that they differ in too many elements.
     """
     sets = members.agg(F.count_distinct("set_id")).first()[0]
     width = math.ceil(math.log10(max(sets, 10)))
     collision = min(float(threshold) ** width, 1 - miss_probability)
     bands = math.ceil(math.log(miss_probability) / math.log1p(-collision))
     hashes = (F.min(F.xxhash64("element", "band", F.lit(row))) for row in range(width))
+    bits = F.expr("bit_or(shiftleft(1L, hash(element) & 63)) AS bits")
+    # In the order of their sets, a task that runs out of memory spills each band of a set once.
     entries = materialize(
         members.hint("rebalance", "set_id")
+        .sortWithinPartitions("set_id")
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("set_id", "band")
-        .agg(F.count("*").alias("size"), F.xxhash64(*hashes).alias("bucket"))
+        .agg(F.count("*").alias("size"), bits, F.xxhash64(*hashes).alias("bucket"))
         .where(F.col("size") >= min_size)
         .drop("band"),
         "buckets",
     )
     shared = spread_join(entries, entries.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    at_most = "least(size, (size + other_size - bit_count(bits ^ other_bits)) div 2)"
     return (
         _in_blocks(shared, shared, "bucket", "count")
         .where("size < other_size OR size = other_size AND set_id < other_set_id")
-        .where(f"size * {threshold.denominator} >= other_size * {threshold.numerator}")
+        .where(_reaches(at_most if screened else "size", threshold))
         .select(*_PAIR)
         .distinct()
     )
