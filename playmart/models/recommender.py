@@ -17,12 +17,14 @@ from playmart.discovery.artists import scenes
 from playmart.operators.joins import spread_join
 from playmart.operators.ranking import top_per_group, with_identity
 from playmart.operators.timeline import with_position
-from playmart.scratch import materialize
+from playmart.scratch import materialize, supersede
 from playmart.session import concurrently
 
 # Listeners added to every scene's total, so that the artists of a tiny one are no certainty.
 _PRIOR_LISTENERS = 5
 _RANKS_PER_ROW = 1_000
+# Which of so many first artists of a scene a user has heard fits in the bits of one number.
+_HEAD = 62
 
 
 @dataclass(frozen=True)
@@ -78,15 +80,18 @@ class ArtistRecommender:
         )
         # Someone who has heard n artists of a list finds k unheard ones among its first n + k.
         enough = (F.count("*") + k).alias("ranks")
-        tastes = (
+        head = F.expr(f"bit_or(if(rank < {_HEAD}, shiftleft(1L, int(rank)), 0)) AS head")
+        tastes = materialize(
             spread_join(heard, self.members, ["artist_id"])
             .groupBy("user_id", "scene_id")
-            .agg(F.sum(F.sqrt("plays")).alias("taste"), enough)
+            .agg(F.sum(F.sqrt("plays")).alias("taste"), enough, head),
+            "tastes",
         )
-        votes = spread_join(_each_rank(tastes), self.members, ["scene_id", "rank"]).selectExpr(
+        wanted = _each_rank(self._within_reach(tastes, k))
+        votes = spread_join(wanted, self.members, ["scene_id", "rank"]).selectExpr(
             "user_id", "artist_id", "taste * share AS score"
         )
-        by_taste = materialize(_best_unheard(votes, heard, k), "recommended")
+        by_taste = supersede(tastes, _best_unheard(votes, heard, k), "recommended")
 
         served = by_taste.where(F.col("place") == k).select("user_id")
         short = spread_join(heard, served, ["user_id"], "left_anti")
@@ -103,6 +108,20 @@ class ArtistRecommender:
         )
         return _best(options, k).select("user_id", "place", "artist_id", "score")
 
+    def _within_reach(self, tastes: DataFrame, k: int) -> DataFrame:
+        """The ``tastes`` that may give a user one of their ``k`` best, and in how many ``ranks``.
+
+        Each scene whose first unheard artist is better takes one of the places. A scene whose
+        whole head was heard is kept as it is.
+        """
+        firsts = tastes.withColumn("rank", F.expr("bigint(bit_count(head & ~(head + 1)))"))
+        in_head = F.col("rank") < _HEAD
+        offered = spread_join(firsts.where(in_head), self.members, ["scene_id", "rank"])
+        leading = _best(offered.withColumn("score", F.expr("taste * share")), k)
+        needed = F.bit_count("head") + k + 1 - F.col("place")
+        leading = leading.withColumn("ranks", F.coalesce(F.when(needed <= _HEAD, needed), "ranks"))
+        return leading.select(*tastes.columns).union(firsts.where(~in_head).drop("rank"))
+
 
 def _best(options: DataFrame, k: int) -> DataFrame:
     return top_per_group(options, ["user_id"], [F.desc("score"), "artist_id"], k)
