@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import spread_join
+from playmart.operators.joins import sift, spread_join
 
 
 def without_known(rows: DataFrame, known: DataFrame) -> DataFrame:
@@ -16,3 +16,20 @@ def without_known(rows: DataFrame, known: DataFrame) -> DataFrame:
     whole = F.struct(*rows.columns).alias("row")
     unseen = spread_join(rows.select(whole), known.select(whole).distinct(), ["row"], "left_anti")
     return unseen.select("row.*")
+
+
+def new_rows(rows: DataFrame, known: DataFrame, *, once: bool = False) -> DataFrame:
+    """:func:`without_known` for wide rows that are cheap to read again, each ``once`` if asked.
+
+    Only hashes are shuffled for the rows that are alone with theirs. The others are compared by
+    their values, so equal hashes never lose a row.
+    """
+    columns = rows.columns
+    rows, known = (
+        side.select(*columns, F.xxhash64(*columns).alias("_hash")) for side in (rows, known)
+    )
+    hashes = rows.select("_hash").union(known.select("_hash"))
+    repeated = hashes.groupBy("_hash").count().where("count > 1")
+    doubtful, alone = (side.drop("_hash") for side in sift(rows, repeated, ["_hash"]))
+    rivals, _ = sift(known, repeated, ["_hash"])
+    return alone.union(without_known(doubtful.distinct() if once else doubtful, rivals))

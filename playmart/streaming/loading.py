@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.calendar import utc_date
 from playmart.operators.days import distinct_days, on_days
-from playmart.operators.repeats import without_known
+from playmart.operators.repeats import new_rows
 from playmart.plans.builds import rejects
 from playmart.plans.increments import missing_seconds
 from playmart.plans.loads import stage_with_quarantine
@@ -67,5 +67,5 @@ def append_distinct_events(warehouse: Warehouse, events: DataFrame) -> list[Load
     """
     days = distinct_days(events, utc_date("ts"))
     known = warehouse.read(DISTINCT_EVENTS).where(on_days("event_date", days))
-    unseen = without_known(events.distinct(), known).withColumn("event_date", utc_date("ts"))
+    unseen = new_rows(events, known, once=True).withColumn("event_date", utc_date("ts"))
     return [warehouse.stage(DISTINCT_EVENTS, unseen)]

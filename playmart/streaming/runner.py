@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -141,15 +141,35 @@ def replay(
 
 
 def _in_parts(rows: DataFrame, job: BatchJob, parts: int) -> str:
-    """Write a scanned table to folders ``part=0`` and so on, and return where they lie."""
-    placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), "_metadata.row_index")
-    files = with_total_before(placed.groupBy("_file").count(), "_before", "count", ["_file"])
-    part_rows = (files.agg(F.sum("count")).first()[0] or 0) // parts + 1
-    if isinstance(job, NarrowJob):
-        placed = placed.where(job.condition)
+    """Write a scanned table to folders ``part=0`` and so on, and return where they lie.
+
+    Each part is copied from its own stretch of the files, as one write of all would sort the rows.
+    """
     path = working_path(rows.sparkSession, "parts")
-    placed.join(files, "_file").selectExpr(
-        *_needed(rows, job).columns, f"(_before + row_index) div {part_rows} AS part"
-    ).write.partitionBy("part").parquet(path)
-    discard(files)
+    begun = [*_part_starts(rows, parts), F.lit(False)]
+
+    def write(part: int) -> None:
+        stretch = _needed(rows.where(begun[part] & ~begun[part + 1]), job)
+        if not stretch.isEmpty():
+            stretch.write.parquet(f"{path}/part={part}")
+
+    concurrently(rows.sparkSession, *(partial(write, part) for part in range(len(begun) - 1)))
     return path
+
+
+def _part_starts(rows: DataFrame, parts: int) -> list[Column]:
+    """For each equal part of a scanned table that has rows: whether a row is in it or after it."""
+    file, index = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    sizes = rows.select(file.alias("file")).groupBy("file").count()
+    files = with_total_before(sizes, "before", "count", ["file"])
+    part_rows = (files.agg(F.sum("count")).first()[0] or 0) // parts + 1
+    starts = (
+        files.withColumn("part", F.expr(f"explode(sequence(0L, {parts - 1}))"))
+        .selectExpr("part", "file", f"part * {part_rows} - before AS first", "count")
+        .where("first >= 0 AND first < count")
+        .collect()
+    )
+    discard(files)
+    return [
+        (file >= name) & ((file > name) | (index >= first)) for _, name, first, _ in sorted(starts)
+    ]
