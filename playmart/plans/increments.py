@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions import calendar
 from playmart.operators.constraints import where_not_null
 from playmart.operators.days import covering_days, distinct_days, on_days
-from playmart.operators.joins import spread_join
+from playmart.operators.joins import dealt_join, sift
 from playmart.operators.repeats import without_known
 from playmart.plans.dimensions import with_action
 from playmart.plans.star import (
@@ -74,9 +74,17 @@ def extend_time(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
 
 
 def waiting_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The events that name a song, a user and a time, but match no catalog row."""
+    """The events that name a song, a user and a time, but match no catalog row.
+
+    The missing songs are found first, so that few events of listed ones are shuffled.
+    """
+    events = complete(WAITING_EVENTS, events)
     listed = by_match_key(catalog).distinct()
-    waiting = spread_join(complete(WAITING_EVENTS, events), listed, MATCH_KEY, "left_anti")
+    # Spark would move an anti join ahead of ``distinct``, and gather a hit's rows in one task.
+    named = events.select(*MATCH_KEY).distinct()
+    named = named.join(listed.withColumn("listed", F.lit(True)), MATCH_KEY, "left")
+    doubtful, _ = sift(events, named.where(F.isnull("listed")), MATCH_KEY)
+    waiting = dealt_join(doubtful, listed, MATCH_KEY, "left_anti")
     return waiting.select(*WAITING_EVENTS.columns)
 
 
@@ -85,7 +93,7 @@ def backfill_plays(warehouse: Warehouse, delivered_catalog: DataFrame) -> DataFr
     waiting = warehouse.read(WAITING_EVENTS)
     identified = where_not_null(delivered_catalog, *CATALOG_IDS)
     plays, still_waiting = warehouse.stage_all(
-        (SONGPLAYS, StagedStar(waiting, identified).table(SONGPLAYS)),
+        (SONGPLAYS, StagedStar(waiting, identified, deal_hits=True).table(SONGPLAYS)),
         (WAITING_EVENTS, waiting_events(waiting, identified), Mode.REPLACE),
     )
     warehouse.commit(plays, still_waiting)

@@ -257,7 +257,7 @@ def extend_time(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_unmatched_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Recover the plays whose songs came only with the catalog delivery, and return them."""
     data = Dataset(spark, folder)
-    star = StagedStar.of(data)
+    star = StagedStar(data.events(), data.catalog(), deal_hits=True)
     plays = (SONGPLAYS, star.table(SONGPLAYS))
     waiting = (increments.WAITING_EVENTS, increments.waiting_events(star.events, star.catalog))
     return increments.backfill_plays(*_before_delivery(data, STAGING_SONGS, plays, waiting))

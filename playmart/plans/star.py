@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import calendar
 from playmart.operators.constraints import rows_per_key, where_not_null
-from playmart.operators.joins import REPLICA_LIMIT_BYTES, replicated, spread_join
+from playmart.operators.joins import REPLICA_LIMIT_BYTES, dealt_join, replicated, spread_join
 from playmart.schema import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.sources.dataset import Dataset
 from playmart.warehouse import Table, Warehouse
@@ -40,9 +40,15 @@ def by_match_key(catalog: DataFrame, *columns: str) -> DataFrame:
     return where_not_null(keyed, *MATCH_KEY)
 
 
-def match_catalog(events: DataFrame, catalog: DataFrame, *catalog_columns: str) -> DataFrame:
-    """Every pair of an event and a catalog row that match, with ``start_time`` and the ids."""
-    matched = events.join(by_match_key(catalog, *CATALOG_IDS, *catalog_columns), MATCH_KEY)
+def match_catalog(
+    events: DataFrame, catalog: DataFrame, *catalog_columns: str, deal_hits: bool = False
+) -> DataFrame:
+    """Every pair of an event and a catalog row that match, with ``start_time`` and the ids.
+
+    ``deal_hits`` spends a second scan of the events on sharing each hit out among many tasks.
+    """
+    songs = by_match_key(catalog, *CATALOG_IDS, *catalog_columns)
+    matched = dealt_join(events, songs, MATCH_KEY) if deal_hits else events.join(songs, MATCH_KEY)
     return matched.withColumn("start_time", calendar.epoch_ms_to_timestamp("ts"))
 
 
@@ -51,9 +57,11 @@ def complete(table: Table, candidates: DataFrame) -> DataFrame:
     return where_not_null(candidates, *table.required_supplied)
 
 
-def songplay_candidates(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def songplay_candidates(
+    events: DataFrame, catalog: DataFrame, deal_hits: bool = False
+) -> DataFrame:
     """One row per matching pair, still without ``songplay_id``."""
-    return match_catalog(events, catalog).select(*SONGPLAYS.supplied)
+    return match_catalog(events, catalog, deal_hits=deal_hits).select(*SONGPLAYS.supplied)
 
 
 def user_candidates(events: DataFrame) -> DataFrame:
@@ -122,10 +130,14 @@ class Star(ABC):
 
 @dataclass(frozen=True)
 class StagedStar(Star):
-    """The star computed on demand from the staging tables. Its plays have no ``songplay_id``."""
+    """The star computed on demand from the staging tables. Its plays have no ``songplay_id``.
+
+    ``deal_hits`` is passed on to :func:`match_catalog` for the table of plays.
+    """
 
     events: DataFrame
     catalog: DataFrame
+    deal_hits: bool = False
 
     @classmethod
     def of(cls, data: Dataset) -> StagedStar:
@@ -135,7 +147,7 @@ class StagedStar(Star):
     def candidates(self, table: Table) -> DataFrame:
         """The rows meant for a star table, before its required columns are checked."""
         builders = {
-            SONGPLAYS: lambda: songplay_candidates(self.events, self.catalog),
+            SONGPLAYS: lambda: songplay_candidates(self.events, self.catalog, self.deal_hits),
             USERS: lambda: user_candidates(self.events),
             SONGS: lambda: song_candidates(self.catalog),
             ARTISTS: lambda: artist_candidates(self.catalog),
