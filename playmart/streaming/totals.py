@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions import calendar
 from playmart.functions.calendar import DAY_MS, HOUR_MS, slot, utc_date
 from playmart.operators.days import distinct_days, on_days
+from playmart.operators.joins import sift
 from playmart.operators.ranking import top_per_group
 from playmart.plans.dimensions import USER_PRECEDENCE
 from playmart.plans.star import MATCH_KEY, complete
@@ -59,6 +60,7 @@ TRENDING_SONGS = Table(
 )
 CHART_SLIDE_MS = 6 * HOUR_MS
 CHART_SIZE = 5
+_SLOTS_PER_WINDOW = DAY_MS // CHART_SLIDE_MS
 
 
 def _sums(*columns: str) -> list[Column]:
@@ -161,10 +163,12 @@ def update_trending(warehouse: Warehouse, listens: DataFrame) -> list[Load]:
 
     window_days = days | {day - 1 for day in days}
     bordering = (window_days | {day + 1 for day in days}) - days
-    first_slots = F.sequence(F.col("slot") - (DAY_MS // CHART_SLIDE_MS - 1), "slot")
+    slots = warehouse.read_load(counts).unionByName(stored.where(on_days("day", bordering)))
+    first_slots = F.sequence(F.col("slot") - (_SLOTS_PER_WINDOW - 1), "slot")
+    # A song has one row per slot, and its windows are listed only after the shuffle.
     windows = (
-        warehouse.read_load(counts)
-        .unionByName(stored.where(on_days("day", bordering)))
+        _contending(slots)
+        .repartition(*MATCH_KEY)
         .select(F.explode(first_slots).alias("first_slot"), *MATCH_KEY, "listens")
         .groupBy("first_slot", *MATCH_KEY)
         .agg(*_sums("listens"))
@@ -179,3 +183,18 @@ def update_trending(warehouse: Warehouse, listens: DataFrame) -> list[Load]:
     kept = warehouse.read(TRENDING_SONGS).where(~is_ranked_anew)
     chart = ranked.where(is_ranked_anew).unionByName(kept)
     return [counts, warehouse.stage(TRENDING_SONGS, chart, Mode.REPLACE)]
+
+
+def _contending(slots: DataFrame) -> DataFrame:
+    """All ``slots`` of the songs that may reach a chart.
+
+    A song in a window's chart has at least the listens of the fifth song of each of its slots. So
+    in its best slot there, it has at least a quarter of what the fifth has.
+    """
+    leaders = top_per_group(slots, ["slot"], [F.desc("listens")], CHART_SIZE)
+    bars = leaders.where(F.col("place") == CHART_SIZE).selectExpr("slot", "listens AS bar")
+    strong = slots.join(F.broadcast(bars), "slot", "left").where(
+        f"listens * {_SLOTS_PER_WINDOW} >= coalesce(bar, 0)"
+    )
+    contending, _ = sift(slots, strong, MATCH_KEY)
+    return contending
