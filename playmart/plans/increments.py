@@ -13,7 +13,7 @@ from playmart.functions import calendar
 from playmart.operators.constraints import where_not_null
 from playmart.operators.days import covering_days, distinct_days, on_days
 from playmart.operators.joins import dealt_join, sift
-from playmart.operators.repeats import without_known
+from playmart.operators.repeats import new_rows
 from playmart.plans.dimensions import with_action
 from playmart.plans.star import (
     CATALOG_IDS,
@@ -47,7 +47,7 @@ def stage_unseen_events(warehouse: Warehouse, delivered: DataFrame) -> Load:
     """Write the delivered events that equal no staged one in all 18 columns."""
     days = distinct_days(delivered, calendar.utc_date("ts"))
     staged = warehouse.read(STAGING_EVENTS).where(covering_days("ts", days))
-    return warehouse.stage(STAGING_EVENTS, without_known(delivered, staged))
+    return warehouse.stage(STAGING_EVENTS, new_rows(delivered, staged))
 
 
 def append_new_plays(warehouse: Warehouse, delivered: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import union_all
+from playmart.operators.joins import sift, union_all
 from playmart.operators.repeats import without_known
 from playmart.plans.builds import rejects, untimed_events
 from playmart.plans.increments import missing_seconds, stage_unseen_events
 from playmart.plans.loads import screen
-from playmart.plans.star import StagedStar, complete, songplay_candidates
+from playmart.plans.star import MATCH_KEY, StagedStar, by_match_key, complete, songplay_candidates
 from playmart.schema import (
     ALL_TABLES,
     ARTISTS,
@@ -66,12 +66,14 @@ def stage_star_additions(warehouse: Warehouse, events: Load, songs: Load) -> lis
     """Write what two staging loads, not yet committed, add to the star and to its rejects.
 
     New events meet the whole catalog. Old events are read once, and only if there are new songs.
+    Those that cannot match one are left out before the shuffle.
     """
     old = StagedStar(*map(warehouse.read, STAGING_TABLES))
     new = StagedStar(warehouse.read_load(events), warehouse.read_load(songs))
     matches = songplay_candidates(new.events, old.catalog.unionByName(new.catalog))
     if not new.catalog.isEmpty():
-        matches = matches.unionByName(songplay_candidates(old.events, new.catalog))
+        affected, _ = sift(old.events, by_match_key(new.catalog), MATCH_KEY)
+        matches = matches.unionByName(songplay_candidates(affected, new.catalog))
 
     is_version = F.col("table_name").isin([table.name for table in _VERSIONED])
     versions = union_all(rejects(table, new.candidates(table)) for table in _VERSIONED)
